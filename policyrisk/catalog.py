@@ -13,10 +13,11 @@ from policyrisk.queries import (
     portfolio,
     preparation,
     scores,
+    steps,
     streams,
 )
 
-MODULES = (extracts, preparation, models, scores, audits, portfolio, incremental, streams)
+MODULES = (extracts, preparation, models, scores, audits, portfolio, incremental, streams, steps)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function

@@ -40,7 +40,7 @@ PASSES_PER_REFRESH = 8
 REFRESHES_PER_CHECKPOINT = 8
 
 BLOCK_CELLS = 2**20
-MIN_ROW_FITS_PER_TASK = 8_000
+MIN_ROW_FITS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 2_000_000
 TASKS_PER_REDUCER = 32
 

@@ -20,6 +20,7 @@ from policyrisk.sources.store import Load, Store
 from policyrisk.sources.tables import small_table
 
 ENCODING, TREES = "encoding", "trees"
+ENCODING_SCHEMA = "feature_no int, column_name string, level_value string"
 TREE_SCHEMA = (
     "model_name string, tree_no int, "
     "feature array<int>, threshold array<double>, gain array<double>, value array<double>"
@@ -121,19 +122,22 @@ class RiskModels:
             "importance double, importance_rank int",
         )
 
-    def write(self, load: Load) -> None:
-        """Store the models as plain tables, as part of a load."""
-        spark = load.store.spark
-        features = [(name, None) for name in self.encoding.numbers] + list(self.encoding.levels)
-        features = [(feature_no, *feature) for feature_no, feature in enumerate(features)]
+    def tree_table(self, spark: SparkSession) -> DataFrame:
+        """One row per tree, with the arrays of ``Ensemble``."""
         trees = [
             (name, tree_no, *(part.tolist() for part in tree))
             for name, ensemble in self.ensembles.items()
-            for tree_no, tree in enumerate(zip(*ensemble))
+            for tree_no, tree in enumerate(zip(*ensemble), start=1)
         ]
-        schema = "feature_no int, column_name string, level_value string"
-        load.replace(ENCODING, small_table(spark, features, schema))
-        load.replace(TREES, small_table(spark, trees, TREE_SCHEMA))
+        return small_table(spark, trees, TREE_SCHEMA)
+
+    def write(self, load: Load) -> None:
+        """Store the models as plain tables, as part of a load."""
+        spark = load.store.spark
+        features = [(name, None) for name in self.encoding.numbers] + list(self.encoding.levels)
+        numbered = [(feature_no, *feature) for feature_no, feature in enumerate(features)]
+        load.replace(ENCODING, small_table(spark, numbered, ENCODING_SCHEMA))
+        load.replace(TREES, self.tree_table(spark))
         self.tiers.write(load)
 
     def save(self, spark: SparkSession, path: str) -> None:

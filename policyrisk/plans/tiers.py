@@ -31,14 +31,14 @@ class Tiers:
 
     def __init__(self, tables: Mapping[str, DataFrame]):
         self.lookups = {
-            code: Lookup(tables[code].select(code, tier), [code])
-            for code, tier in TIER_COLUMNS.items()
+            code: Lookup(table.select(code, TIER_COLUMNS[code]), [code])
+            for code, table in tables.items()
         }
 
     @classmethod
     def from_volumes(cls, counts: Mapping[str, DataFrame]) -> "Tiers":
         """Rank the codes of each ``code_volumes`` table."""
-        return cls({c: with_tier(counts[c], "policies", tier) for c, tier in TIER_COLUMNS.items()})
+        return cls({c: with_tier(rows, "policies", TIER_COLUMNS[c]) for c, rows in counts.items()})
 
     @classmethod
     def learn(cls, raw: DataFrame) -> "Tiers":

@@ -1,43 +1,5 @@
 -- Distinct rows with filled numbers, lower-case text, real dates and marked claims.
-WITH typed AS (
-    SELECT
-        CASE
-            WHEN regexp_full_match(COLUMNS('date'), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
-                AND NOT ends_with(COLUMNS('date'), '/0000')
-            THEN try_strptime(COLUMNS('date'), '%m/%d/%Y')::DATE
-        END,
-        lower(COLUMNS([
-            'transaction_type', 'agency_code', 'prior_insurance_company', 'garaging_city',
-            'garaging_address', 'garaging_address_2', 'policy_coverages_desc', 'rating_program',
-            'prior_insurance_limits', 'payplan_description', 'agency_type', 'commission_type',
-            'signing_method', 'driver_one_gender', 'driver_one_marital_status',
-            'non_renewal_reason', 'claim_coverage', 'claim_status', 'feature_status'
-        ])),
-        coalesce(COLUMNS([
-            'policy_id', 'territory_code', 'driver_one_age', 'term', 'term_length',
-            'policy_coverages_count', 'flag_transfer_discount', 'is_renewal', 'was_reinstated',
-            'flagged_for_non_renewal', 'payplan_autopay_required', 'autopay_enrolled',
-            'policy_drivers', 'policy_drivers_excluded', 'policy_drivers_unlicensed',
-            'policy_drivers_minor', 'flag_excluded_driver', 'flag_unlicensed', 'flag_minor',
-            'policy_vehicles', 'claim_with_payment', 'feature_with_payment'
-        ]), 0),
-        if(NOT isnan(COLUMNS('premium|usage|incurred')), COLUMNS('premium|usage|incurred'), 0)
-    FROM (SELECT DISTINCT * FROM policy_transactions)
-)
-SELECT
-    policy_id,
-    if(claim_date_of_loss IS NULL, transaction_type, 'claim') AS transaction_type,
-    policy_transaction_date, policy_start_date, policy_end_date, effective_date_endorsement,
-    claim_date_of_loss, original_inception_date, term_inception_date, expiration_date,
-    effective_date_new_business, effective_date_renewal, effective_date_cancel, territory_code,
-    agency_code, driver_one_age, prior_insurance_company, garaging_city, garaging_address,
-    garaging_address_2, written_premium_total, written_premium_incr, policy_coverages_desc,
-    rating_program, term, term_length, prior_insurance_limits, payplan_description, agency_type,
-    commission_type, signing_method, driver_one_gender, driver_one_marital_status,
-    non_renewal_reason, policy_coverages_count, flag_transfer_discount, is_renewal,
-    was_reinstated, flagged_for_non_renewal, payplan_autopay_required, autopay_enrolled,
-    policy_drivers, policy_drivers_excluded, policy_drivers_unlicensed, policy_drivers_minor,
-    flag_excluded_driver, flag_unlicensed, flag_minor, policy_vehicles, usage_index_min,
-    usage_index_max, usage_index_avg, incurred_loss_dcc_total, claim_coverage, claim_status,
-    claim_with_payment, feature_status, feature_with_payment
-FROM typed
+WITH deduplicated AS ${dedup_rows},
+filled AS (WITH policy_transactions AS (FROM deduplicated) FROM ${fill_numeric_nulls}),
+lowered AS (WITH policy_transactions AS (FROM filled) FROM ${lowercase_strings})
+FROM (WITH policy_transactions AS (FROM lowered) FROM ${relabel_claims})

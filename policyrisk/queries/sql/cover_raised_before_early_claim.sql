@@ -1,15 +1,7 @@
 -- Terms with a rise in coverages and an early loss after it. Missing numbers stay null here.
 WITH dated AS (
-    SELECT
-        policy_id,
-        lower(transaction_type) AS kind,
-        policy_coverages_count AS coverages,
-        CASE
-            WHEN regexp_full_match(COLUMNS('date'), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
-                AND NOT ends_with(COLUMNS('date'), '/0000')
-            THEN try_strptime(COLUMNS('date'), '%m/%d/%Y')::DATE
-        END
-    FROM policy_transactions
+    SELECT *, lower(transaction_type) AS kind, policy_coverages_count AS coverages
+    FROM ${parse_dates}
 ),
 opened AS (
     SELECT policy_id, policy_start_date, min(coverages) AS opening_coverages

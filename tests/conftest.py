@@ -5,6 +5,7 @@ import os
 import pytest
 
 from policyrisk.session import build_session
+from tests.tables import write_awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -54,3 +55,13 @@ def like_a_cluster(settings):
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
