@@ -18,6 +18,7 @@ from policyrisk.sources.store import Load
 from policyrisk.streaming.runtime import apply_to_store
 
 FILES_PER_BATCH = 10_000
+LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 GLOB_ESCAPES = str.maketrans({character: f"\\{character}" for character in "\\*?[]{}"})
 
 
@@ -44,7 +45,7 @@ def start_file_loading(
 
     The stream carries only the names of the files. Their contents are read in parallel blocks.
     """
-    source = spark.readStream.format("binaryFile").schema("path string")
+    source = spark.readStream.format("binaryFile").schema(LISTING_SCHEMA)
     source = source.options(maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge="36500d")
     names = source.load(landing).select(F.col("_metadata.file_path").alias("file_id"))
 
