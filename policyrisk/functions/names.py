@@ -1,6 +1,7 @@
-"""Column names: quoting them, and deriving them from the words of a header."""
+"""Names and texts inside SQL, and the column names that follow from the words of a header."""
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +15,16 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """Any text as an SQL string. Hexadecimal form leaves nothing in it for the parser to act on."""
+    return f"string(X'{text.encode().hex()}')"
+
+
+def literal_array(texts: Iterable[str]) -> str:
+    """The texts as an SQL array of strings."""
+    return f"CAST(array({', '.join(map(literal, texts))}) AS array<string>)"
+
+
 def normal_name(header: str) -> str:
     """The column name for a header: lower case, with underscores between the words."""
     return re.sub(WORD_BREAK, "_", header.lower())

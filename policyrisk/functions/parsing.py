@@ -5,6 +5,8 @@ every cast. The readers are applied to dozens of columns at a time, and are writ
 because that is far quicker to build than a tree of ``Column`` calls.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,27 +20,34 @@ MONTH_DAY_YEAR = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan")
 
 
+def reader_sql(text: str, kind: str) -> str:
+    """SQL that reads the expression ``text`` as a ``date``, ``int``, ``bigint`` or ``double``."""
+    value = f"try_cast({text} AS {kind})"
+    if kind == "date":
+        month_and_day = f"replace(substring_index({text}, '/', 2), '/', '-')"
+        value = f"try_cast(concat(substring({text}, -4), '-', {month_and_day}) AS date)"
+        valid = f"{text} RLIKE r'{MONTH_DAY_YEAR}'"
+    elif kind == "double":
+        valid = f"{text} RLIKE r'{DECIMAL}' AND abs({value}) < double('Infinity')"
+    else:
+        valid = f"{text} RLIKE r'{INTEGER}'"
+    return f"CASE WHEN {valid} THEN {value} END"
+
+
 def parse_date(name: str) -> Column:
-    """The day that month/day/year text names, with or without zero padding."""
-    text = quoted(name)
-    iso = f"concat(substring({text}, -4), '-', replace(substring_index({text}, '/', 2), '/', '-'))"
-    return F.expr(f"CASE WHEN {text} RLIKE r'{MONTH_DAY_YEAR}' THEN try_cast({iso} AS date) END")
+    """The day that a column's month/day/year text names, with or without zero padding."""
+    return F.expr(reader_sql(quoted(name), "date"))
 
 
 def parse_number(name: str, kind: str) -> Column:
-    """Text as an ``int``, ``bigint`` or ``double``; null unless it is finite and in range."""
-    text = quoted(name)
-    number = f"try_cast({text} AS {kind})"
-    if kind == "double":
-        valid = f"{text} RLIKE r'{DECIMAL}' AND abs({number}) < double('Infinity')"
-    else:
-        valid = f"{text} RLIKE r'{INTEGER}'"
-    return F.expr(f"CASE WHEN {valid} THEN {number} END")
+    """A column's text as an ``int``, ``bigint`` or ``double``, if it is finite and in range."""
+    return F.expr(reader_sql(quoted(name), kind))
 
 
-def is_unreadable(name: str, parsed: Column) -> Column:
-    """Whether the column holds text of which ``parsed`` made nothing."""
-    return F.nvl2(F.expr(quoted(name)), F.isnull(parsed), F.lit(False))
+def has_invalid_date(names: Sequence[str]) -> Column:
+    """Whether any of the columns holds text that is no date. Equal texts are parsed once."""
+    texts = f"array_distinct(array({', '.join(map(quoted, names))}))"
+    return F.expr(f"exists({texts}, text -> text IS NOT NULL AND {reader_sql('text', 'date')} IS NULL)")
 
 
 def null_if_missing(text: Column) -> Column:

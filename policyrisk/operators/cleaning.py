@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policyrisk.functions.names import normal_name, quoted
-from policyrisk.functions.parsing import is_unreadable, parse_date
+from policyrisk.functions.parsing import parse_date
 from policyrisk.operators.profiling import as_cells
 
 
@@ -50,9 +50,9 @@ def count_invalid_dates(rows: DataFrame, columns: Iterable[str]) -> dict[str, in
 
 
 def _parse_date_or_fail(name: str) -> Column:
-    date = parse_date(name)
-    message = F.concat(F.lit(f"Invalid date in {name}: "), F.col(quoted(name)))
-    return F.when(is_unreadable(name, date), F.raise_error(message)).otherwise(date)
+    text = F.col(quoted(name))
+    failure = F.raise_error(F.concat(F.lit(f"Invalid date in {name}: "), text))
+    return F.when(text.isNotNull(), F.coalesce(parse_date(name), failure))
 
 
 def _text_columns(rows: DataFrame, among: Iterable[str] | None = None) -> list[str]:

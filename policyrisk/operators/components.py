@@ -8,7 +8,7 @@ are complete drop out of the later ones.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policyrisk.operators.joins import salted_join
+from policyrisk.operators.joins import can_be_hot, salted_join
 from policyrisk.sources.scratch import materialize
 
 
@@ -17,20 +17,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after one of its nodes. Nodes linked only to themselves get no row.
     """
-    edges = _simplify(edges)
-    steps = []
-    while not edges.isEmpty():
-        leaders = materialize(_choose_leaders(edges, seed=len(steps)))
-        steps.append(leaders)
-        moved = edges
-        for end in ("a", "b"):
-            moved = _rename_nodes(moved, end, leaders, census=edges)
-        edges = _simplify(moved)
-
-    components = steps.pop() if steps else edges
-    for leaders in reversed(steps):
-        components = _rename_nodes(leaders, "leader", components, census=leaders)
-    return components.toDF("node", "component")
+    return _contract(_simplify(edges), step=0).toDF("node", "component")
+
+
+def _contract(edges: DataFrame, step: int) -> DataFrame:
+    """Merge nodes into their leaders, solve the smaller graph, and hand its components down."""
+    n_edges = edges.count()
+    if n_edges == 0:
+        return edges.limit(0)
+
+    def rename(rows: DataFrame, columns: list[str], names: DataFrame) -> DataFrame:
+        renamed = rows
+        for column in columns:
+            new_names = names.toDF(column, "_name")
+            if can_be_hot(n_edges):
+                renamed = salted_join(renamed, new_names, [column], "left", census=rows)
+            else:
+                renamed = renamed.join(new_names, column, "left")
+            renamed = renamed.withColumn(column, F.coalesce("_name", column)).select(rows.columns)
+        return renamed
+
+    leaders = materialize(_choose_leaders(edges, seed=step))
+    components = _contract(_simplify(rename(edges, ["a", "b"], leaders)), step + 1)
+    components = rename(leaders, ["leader"], components)
+    return materialize(components) if can_be_hot(n_edges) else components
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
@@ -45,9 +55,3 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     )
     best = F.min_by("leader", F.xxhash64(F.lit(seed), "leader"))
     return offers.groupBy("node").agg(best.alias("leader"))
-
-
-def _rename_nodes(rows: DataFrame, column: str, names: DataFrame, census: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their new names, where ``names`` has one."""
-    joined = salted_join(rows, names.toDF(column, "_name"), [column], "left", census)
-    return joined.withColumn(column, F.coalesce("_name", column)).drop("_name")

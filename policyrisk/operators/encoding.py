@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from policyrisk.functions.names import quoted
+from policyrisk.functions.names import literal, quoted
 from policyrisk.functions.values import whole_number
 from policyrisk.operators.profiling import as_cells
 
@@ -41,8 +41,8 @@ def fill_and_truncate(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def indicator_list(columns: Sequence[str]) -> Column:
     """The sorted ``<column>_<value>`` of each non-null column: a one-hot row in sparse form."""
-    names = (F.concat(F.lit(f"{name}_"), F.expr(f"string({quoted(name)})")) for name in columns)
-    return F.sort_array(F.array_compact(F.array(*names)))
+    names = (f"concat({literal(name)}, '_', string({quoted(name)}))" for name in columns)
+    return F.expr(f"sort_array(array_compact(array({', '.join(names)})))")
 
 
 def count_levels(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -106,10 +106,7 @@ class Encoding:
         names = [*keep, *self.features]
         if len(set(names)) < len(names):
             raise ValueError("Two columns of the wide matrix would have the same name.")
-        ones = (
-            F.equal_null(F.expr(f"string({quoted(column)})"), F.lit(value)).cast("int")
-            for column, value in self.levels
-        )
+        ones = (F.expr(f"int(string({quoted(c)}) <=> {literal(value)})") for c, value in self.levels)
         return rows.select(*keep, *map(whole_number, self.numbers), *ones).toDF(*names)
 
     def assemble(self, rows: DataFrame) -> DataFrame:

@@ -50,6 +50,11 @@ def salted_join(
     return _in_order_of(rows, left.join(right, [*key, "_slice"], how).drop("_slice"))
 
 
+def can_be_hot(n_rows: int) -> bool:
+    """Whether a table of this size can have a key that is worth salting."""
+    return n_rows > ROWS_PER_SLICE
+
+
 def _hot_keys(rows: DataFrame, key: list[str]) -> DataFrame:
     slices = F.least(F.ceil(F.col("_rows") / ROWS_PER_SLICE), F.lit(MAX_SLICES)).cast("int")
     return (
@@ -62,6 +67,23 @@ def _hot_keys(rows: DataFrame, key: list[str]) -> DataFrame:
     )
 
 
+class KeySet:
+    """Distinct integer keys, written and counted once, by which rows of large tables are picked."""
+
+    def __init__(self, rows: DataFrame, key: str):
+        self.key = key
+        self.table = materialize(rows.select(key).distinct())
+        self.size = self.table.count()
+
+    def pick(self, rows: DataFrame) -> DataFrame:
+        """The rows with one of the keys. Only a set too large to broadcast makes them move."""
+        if self.size == 0:
+            return rows.where(F.lit(False))
+        if self.size * 8 <= MAX_BROADCAST_BYTES:
+            return _in_order_of(rows, rows.join(F.broadcast(self.table), self.key, "left_semi"))
+        return salted_join(rows, self.table, [self.key], "left_semi")
+
+
 class Lookup:
     """A table with one row per key that is usually small, though nothing guarantees it.
 

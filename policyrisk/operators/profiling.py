@@ -1,16 +1,22 @@
 """Describing a table: its cells, their types and ranges, and its most frequent values."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StructField
 
-from policyrisk.functions.names import quoted
+from policyrisk.functions.names import literal_array, quoted
 from policyrisk.functions.parsing import parse_number
 
 TYPES_BY_WIDTH = ("empty", "bigint", "double", "string")
 
+# While profiling, a value is kept in the one of these columns that holds it exactly.
+SLOT_TYPES = {"whole": "bigint", "fraction": "double", "text": "string"}
+COLUMNS_PER_SCAN = 12
+
 # Hash buckets per value that can be frequent. More buckets let fewer rare values through.
 BUCKETS_PER_FREQUENT_VALUE = 16
 
@@ -36,31 +42,32 @@ def inferred_type(name: str) -> Column:
 def profile_columns(rows: DataFrame) -> DataFrame:
     """One row per column: missing and distinct values, numeric range, text length and padding.
 
-    All columns share one scan. Equal values are counted before the shuffle, so neither a constant
-    column nor a unique one puts more than its share into a task.
+    Equal values are counted before the shuffle, so neither a constant column nor a unique one puts
+    more than its share into a task. Columns are scanned a few at a time, which reads a columnar
+    table once in all and keeps each task's table of counts small.
     """
     fields = rows.schema.fields
-    cells = ", ".join(_typed_cell(number, field) for number, field in enumerate(fields))
-    values = (
-        rows.selectExpr(f"stack({len(fields)}, {cells}) AS (column_no, whole, fraction, text)")
-        .groupBy("column_no", "whole", "fraction", "text")
-        .count()
-    )
-    no_values = rows.sparkSession.range(len(fields), numPartitions=1).select(
-        F.col("id").cast("int").alias("column_no"), F.lit(0).alias("count")
+    parts = []
+    for slot in SLOT_TYPES:
+        numbers = [i for i, field in enumerate(fields) if _slot(field) == slot]
+        parts += [_numbered_cells(rows, few, slot) for few in batched(numbers, COLUMNS_PER_SCAN)]
+    cells = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    values = cells.groupBy(cells.columns).count()
+    no_values = rows.sparkSession.range(len(fields), numPartitions=1).selectExpr(
+        "int(id) AS column_no", "0 AS count", *(f"{kind}(NULL) {slot}" for slot, kind in SLOT_TYPES.items())
     )
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
-    number, text = F.coalesce("fraction", F.col("whole").cast("double")), F.col("text")
+    number, text = F.expr("coalesce(nanvl(fraction, NULL), double(whole))"), F.col("text")
     missing = number.isNull() & text.isNull()
-    is_text = F.get(F.lit([_slot(field) == "string" for field in fields]), "column_no")
+    is_text = F.col("column_no").isin([i for i, field in enumerate(fields) if _slot(field) == "text"])
     return (
         values.unionByName(no_values, allowMissingColumns=True)
         .groupBy("column_no")
         .agg(
-            F.get(F.lit(rows.columns), "column_no").alias("column_name"),
+            F.expr(f"{literal_array(rows.columns)}[column_no] AS column_name"),
             F.sum("count").alias("n_rows"),
             rows_where(missing).alias("n_missing"),
             F.count_if(~missing).alias("n_distinct"),
@@ -75,19 +82,15 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 def _slot(field: StructField) -> str:
     if isinstance(field.dataType, IntegralType):
-        return "bigint"
-    return "double" if isinstance(field.dataType, FractionalType) else "string"
+        return "whole"
+    return "fraction" if isinstance(field.dataType, FractionalType) else "text"
 
 
-def _typed_cell(number: int, field: StructField) -> str:
-    """A column's number, then its value in the one of three slots that holds it exactly."""
-    name = quoted(field.name)
-    value = f"nanvl({name}, NULL)" if _slot(field) == "double" else name
-    slots = (
-        f"CAST({value if kind == _slot(field) else 'NULL'} AS {kind})"
-        for kind in ("bigint", "double", "string")
-    )
-    return f"{number}, {', '.join(slots)}"
+def _numbered_cells(rows: DataFrame, numbers: Sequence[int], slot: str) -> DataFrame:
+    """The values of the columns with these numbers, as ``column_no`` and ``slot``."""
+    names = rows.columns
+    cells = ", ".join(f"{i}, {SLOT_TYPES[slot]}({quoted(names[i])})" for i in numbers)
+    return rows.selectExpr(f"stack({len(numbers)}, {cells}) AS (column_no, {slot})")
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:

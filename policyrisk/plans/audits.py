@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policyrisk import rules
-from policyrisk.functions.parsing import is_unreadable, parse_date
+from policyrisk.functions.parsing import has_invalid_date
 from policyrisk.functions.values import flag
 from policyrisk.operators.profiling import as_cells, frequent_values
 from policyrisk.plans import history, matrices
@@ -66,8 +66,7 @@ def duplicate_rows(raw: DataFrame) -> DataFrame:
 
 def date_anomalies(raw: DataFrame) -> DataFrame:
     """Per policy and rule of ``DATE_RULES``, how many of its distinct rows break the rule."""
-    invalid = F.array_max(F.array(*(is_unreadable(c, parse_date(c)) for c in DATE_COLUMNS)))
-    rows = conform(raw).distinct().withColumn("has_invalid_date", invalid)
+    rows = conform(raw).distinct().withColumn("has_invalid_date", has_invalid_date(DATE_COLUMNS))
     broken = F.array(*(F.when(F.expr(test), name) for name, test in DATE_RULES.items()))
     return (
         standardize(rows, POLICY, "has_invalid_date", *EVENT_DATES)

@@ -1,5 +1,7 @@
 """Judging the models: on held-out policies, on later years, and against a plain baseline."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -12,8 +14,7 @@ from policyrisk.operators.encoding import FEATURES
 from policyrisk.operators.metrics import classifier_metrics, surprise
 from policyrisk.plans import history
 from policyrisk.plans.preparation import policy_values
-from policyrisk.plans.tiers import Tiers
-from policyrisk.plans.training import TrainingSet
+from policyrisk.plans.training import TrainingSet, learn_encoding, needed_by
 from policyrisk.schema import POLICY
 from policyrisk.sources.scratch import materialize
 from policyrisk.sources.tables import small_table
@@ -41,54 +42,49 @@ def holdout_evaluation(raw: DataFrame, settings: Settings = Settings()) -> DataF
 def out_of_time_backtest(raw: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """For each start year but the first, the AUC of models fitted on all earlier years.
 
-    Both models use only what is known when a policy starts.
+    Both models use only what is known when a policy starts. The AUC is null unless the earlier
+    years and the tested one each have policies with and without the event.
     """
     models = (rules.CLAIM_MODEL.excluding(*rules.HINDSIGHT, name="claim"), rules.ENDORSEMENT_MODEL)
-    year = F.col("start_year")
-    tiers = Tiers.learn(raw)
     starts = history.policy_facts(raw).select(POLICY, F.year("first_start_date").alias("start_year"))
-    data = TrainingSet(policy_values(raw, tiers).join(starts.dropna(), POLICY), tiers, models)
-
-    sizes = dict(data.policies.groupBy(year).count().collect())
-    n_train = {y: sum(n for earlier, n in sizes.items() if earlier < y) for y in sorted(sizes)[1:]}
-    fits = {
-        (model, y): Fit(F.when(year < y, F.col(model.label)), model.inputs, settings)
-        for model in models
-        for y in n_train
-    }
-    fitted = dict(zip(fits, fit_boosted_trees(data.policies, data.encoding, list(fits.values()))))
+    policies = materialize(needed_by(policy_values(raw), models).join(starts.dropna(), POLICY))
+    encoding = learn_encoding(policies, models)
+    tests = _earlier_years(policies, models)
+    policies = encoding.assemble(policies)
+
+    year, years = F.col("start_year"), sorted({start_year for _, start_year, _, _ in tests})
+    fits = {(m, y): Fit(F.when(year < y, F.col(m.label)), m.inputs, settings) for m in models for y in years}
+    fitted = dict(zip(fits, fit_boosted_trees(policies, encoding, list(fits.values()))))
     chances = {
-        model: prediction.staged_probabilities(
-            {y: fitted[model, y] for y in n_train}, year, [settings.n_estimators]
-        )[0]
-        for model in models
+        m: prediction.staged_probabilities({y: fitted[m, y] for y in years}, year, [settings.n_estimators])[0]
+        for m in models
     }
-    scored = _one_row_per_model(data.policies.where(year.isin(list(n_train))), chances, "start_year")
-    metrics = classifier_metrics(scored, ["model_name", "start_year"], rules.DECISION_THRESHOLD)
-
-    earlier = small_table(
-        raw.sparkSession,
-        [
-            (model.name, y, n_train[y], y > first_mixed_year)
-            for model in models
-            for first_mixed_year in [_first_year_with_both_labels(data.policies, model.label)]
-            for y in n_train
-        ],
-        "model_name string, start_year int, n_train bigint, learnable boolean",
-    )
-    return metrics.join(earlier, ["model_name", "start_year"]).select(
-        "model_name",
-        "start_year",
-        "n_train",
-        F.col("n").alias("n_test"),
-        F.col("positives").alias("test_positives"),
-        F.when(F.col("learnable"), F.col("auc")).alias("auc"),
+    scored = _one_row_per_model(policies.where(year.isin(years)), chances, "start_year")
+
+    key = ["model_name", "start_year"]
+    schema = "model_name string, start_year int, n_train bigint, train_positives bigint"
+    return (
+        classifier_metrics(scored, key, rules.DECISION_THRESHOLD)
+        .join(small_table(raw.sparkSession, tests, schema), key)
+        .selectExpr(
+            *key,
+            "n_train",
+            "n AS n_test",
+            "positives AS test_positives",
+            "IF(train_positives IN (0, n_train), NULL, auc) AS auc",
+        )
     )
 
 
-def _first_year_with_both_labels(policies: DataFrame, label: str) -> float:
-    firsts = policies.groupBy(label).agg(F.min("start_year")).collect()
-    return max(first for _, first in firsts) if len(firsts) == 2 else float("inf")
+def _earlier_years(policies: DataFrame, models: Sequence[rules.ModelSpec]) -> list[tuple]:
+    """Per model and start year but the first: the policies and the events of all earlier years."""
+    events = (F.sum(model.label).alias(model.name) for model in models)
+    years = sorted(policies.groupBy("start_year").agg(F.count("*").alias("n"), *events).collect())
+    return [
+        (model.name, tested.start_year, sum(y.n for y in years[:i]), sum(y[model.name] for y in years[:i]))
+        for model in models
+        for i, tested in enumerate(years[1:], start=1)
+    ]
 
 
 def _one_row_per_model(
@@ -141,11 +137,12 @@ def logistic_baseline(raw: DataFrame, penalty: float = 0.005) -> DataFrame:
     of the standardised features.
     """
     model = rules.CLAIM_MODEL_AT_START
-    policies = TrainingSet.of(raw, model).policies.select(POLICY, model.label, FEATURES)
+    policies = materialize(needed_by(policy_values(raw), [model]))
     if policies.select(model.label).distinct().count() < 2:
-        return policies.select(POLICY, model.label, F.col(model.label).cast("double").alias("probability"))
+        return policies.selectExpr(POLICY, model.label, f"double({model.label}) AS probability")
+    vectors = learn_encoding(policies, [model]).assemble(policies).select(POLICY, model.label, FEATURES)
     regression = LogisticRegression(
         featuresCol=FEATURES, labelCol=model.label, regParam=2 * penalty, tol=1e-14, maxIter=1000
     )
-    scored = regression.fit(policies).transform(policies)
+    scored = regression.fit(vectors).transform(vectors)
     return scored.select(POLICY, model.label, vector_to_array("probability")[1].alias("probability"))

@@ -12,17 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policyrisk.functions.csv_text import split_record
-from policyrisk.functions.names import normal_names
-from policyrisk.functions.parsing import null_if_missing, parse_date, parse_number
+from policyrisk.functions.names import literal_array, normal_names
+from policyrisk.functions.parsing import null_if_missing, parse_date, reader_sql
 from policyrisk.operators.joins import Lookup
 from policyrisk.operators.profiling import inferred_type
-from policyrisk.schema import (
-    DATE_COLUMNS,
-    NUMBER_COLUMNS,
-    REQUIRED_COLUMNS,
-    TRANSACTION_COLUMNS,
-    TRANSACTION_TYPES,
-)
+from policyrisk.schema import DATE_COLUMNS, REQUIRED_COLUMNS, TRANSACTION_COLUMNS, TRANSACTION_TYPES
 from policyrisk.sources.csv_records import read_csv_records
 from policyrisk.sources.store import Load, Store
 
@@ -43,9 +37,17 @@ def _headers(records: DataFrame) -> DataFrame:
     return records.where("record_no = 0").select("file_id", _once(names).alias("column_names"))
 
 
+def _bodies(records: DataFrame) -> DataFrame:
+    """The records below the headers. Checking one costs far more than moving it, so records that
+    come from only a few files are dealt out to all cores."""
+    bodies = records.where("record_no <> 0")
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    return bodies.repartition(cores) if len(records.inputFiles()) < cores else bodies
+
+
 def _judge_headers(files: DataFrame) -> DataFrame:
     names = F.col("column_names")
-    missing = F.array_except(F.split(F.lit(",".join(REQUIRED_COLUMNS)), ","), names)
+    missing = F.array_except(F.expr(literal_array(REQUIRED_COLUMNS)), names)
     repeated = F.filter(names, lambda name, index: F.array_position(names, name) <= index)
     return (
         files.withColumn("column_names", F.coalesce(names, F.array()))
@@ -65,7 +67,7 @@ def infer_schemas(records: DataFrame) -> DataFrame:
     headers = _headers(records)
     widths = Lookup(headers.select("file_id", F.array_size("column_names").alias("width")), ["file_id"])
     found = (
-        widths.attach(records.where("record_no <> 0"))
+        widths.attach(_bodies(records))
         .withColumn("fields", _once(split_record(F.col("record_text"))))
         .where(F.array_size("fields") == F.col("width"))
         .select("file_id", F.posexplode("fields"))
@@ -86,64 +88,68 @@ def infer_schemas(records: DataFrame) -> DataFrame:
 
 
 def check_records(records: DataFrame) -> DataFrame:
-    """Every record but the headers, with typed transaction columns and its first ``fault``.
+    """Every record but the headers, with its ``cells`` in the order of the transaction columns.
 
-    The fault is null for a sound record. Otherwise it has a ``reason``, and for a bad value also
-    the ``column_name``.
+    ``reason`` is the record's first fault, null if it has none. For a bad value, ``column_name`` says
+    where it is.
     """
-    places = ", ".join(f"nullif(array_position(column_names, '{c}'), 0)" for c in TRANSACTION_COLUMNS)
-    layouts = _judge_headers(_headers(records)).where("usable")
-    layouts = layouts.selectExpr(
-        "file_id", "size(column_names) AS width", f"CAST(array({places}) AS array<int>) AS places"
-    )
-    values = F.transform("places", lambda place: null_if_missing(F.get("fields", place - 1)))
-    text = (
-        Lookup(layouts, ["file_id"])
-        .attach(records.where("record_no <> 0"))
+    cells = F.transform("places", lambda place: null_if_missing(F.get("fields", place)))
+    reason = """CASE
+        WHEN width IS NULL THEN 'bad_header'
+        WHEN NOT array_size(fields) <=> width THEN 'bad_shape'
+        WHEN array_contains(faults, 'bad_number') THEN 'bad_number'
+        WHEN array_contains(faults, 'bad_date') THEN 'bad_date'
+    END"""
+    at_fault = f"get({literal_array(TRANSACTION_COLUMNS)}, int(array_position(faults, reason)) - 1)"
+    return (
+        _layouts(records)
+        .attach(_bodies(records))
         .withColumn("fields", _once(split_record(F.col("record_text"))))
-        .withColumn("cells", _once(values))
-        .selectExpr("*", *(f"cells[{i}] AS {name}" for i, name in enumerate(TRANSACTION_COLUMNS)))
-    )
-    parsed = {f"_{name}": parse_number(name, TRANSACTION_TYPES[name]) for name in NUMBER_COLUMNS}
-    parsed |= {f"_{name}": parse_date(name) for name in DATE_COLUMNS}
-    return text.withColumns(parsed).selectExpr(
-        "file_id",
-        "record_no",
-        "record_text",
-        f"{_first_fault()} AS fault",
-        *(f"_{name} AS {name}" if name in NUMBER_COLUMNS else name for name in TRANSACTION_COLUMNS),
+        .withColumn("cells", _once(cells))
+        .withColumn("faults", _once(_cell_faults()))
+        .withColumn("reason", F.expr(reason))
+        .selectExpr("file_id", "record_no", "reason", f"{at_fault} column_name", "record_text", "cells")
     )
 
 
-def _first_fault() -> str:
-    """SQL for the first check that fails. ``_<column>`` is the parsed value of ``<column>``."""
-    checks = [
-        ("width IS NULL", "bad_header", "NULL"),
-        ("NOT array_size(fields) <=> width", "bad_shape", "NULL"),
-    ]
-    for reason, names in (("bad_number", NUMBER_COLUMNS), ("bad_date", DATE_COLUMNS)):
-        checks += [(f"{c} IS NOT NULL AND _{c} IS NULL", reason, f"'{c}'") for c in names]
-    cases = (
-        f"WHEN {fails} THEN struct('{reason}' AS reason, string({column}) AS column_name)"
-        for fails, reason, column in checks
+def _layouts(records: DataFrame) -> Lookup:
+    """Per usable file, its number of fields, and the field of each transaction column, or -1."""
+    names = literal_array(TRANSACTION_COLUMNS)
+    places = f"transform({names}, name -> int(array_position(column_names, name)) - 1) AS places"
+    usable = _judge_headers(_headers(records)).where("usable")
+    return Lookup(usable.selectExpr("file_id", "size(column_names) AS width", places), ["file_id"])
+
+
+def _cell_faults() -> Column:
+    """For each of the ``cells``, why it cannot be read as its column's type, or null."""
+    kinds = ("date" if name in DATE_COLUMNS else kind for name, kind in TRANSACTION_TYPES.items())
+    reasons = {"int": "bad_number", "bigint": "bad_number", "double": "bad_number", "date": "bad_date"}
+    tests = " ".join(
+        f"WHEN kind = '{kind}' THEN nvl2({reader_sql('cell', kind)}, NULL, '{reason}')"
+        for kind, reason in reasons.items()
     )
-    return f"CASE {' '.join(cases)} END"
+    fault = f"CASE WHEN cell IS NULL OR kind = 'string' THEN NULL {tests} END"
+    return F.expr(f"zip_with(cells, {literal_array(kinds)}, (cell, kind) -> {fault})")
 
 
 def accepted(checked: DataFrame) -> DataFrame:
     """The sound records as transactions, followed by the file and record that each came from."""
-    return checked.where("fault IS NULL").selectExpr(*TRANSACTION_COLUMNS, "file_id", "record_no")
+    typed = (
+        f"try_cast(cells[{i}] AS {kind}) AS {name}"
+        for i, (name, kind) in enumerate(TRANSACTION_TYPES.items())
+    )
+    return checked.where("reason IS NULL").selectExpr(*typed, "file_id", "record_no")
 
 
 def rejected(checked: DataFrame) -> DataFrame:
     """The refused records, unchanged, with the reason."""
-    return checked.where("fault IS NOT NULL").select("file_id", "record_no", "fault.*", "record_text")
+    return checked.where("reason IS NOT NULL").drop("cells")
 
 
 def load_records(records: DataFrame, load: Load, append: bool = False) -> tuple[DataFrame, DataFrame]:
     """Write the typed table and the quarantine, checking each record once, and return both."""
     write = load.append if append else load.replace
-    kept_text = F.when(F.isnotnull("fault"), F.col("record_text"))
+    kept_text = F.when(F.isnotnull("reason"), F.col("record_text"))
     checked = check_records(records).withColumn("record_text", kept_text)
     checked.persist(StorageLevel.DISK_ONLY)
     try:

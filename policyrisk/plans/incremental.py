@@ -5,117 +5,114 @@ simply run again; one that has finished is skipped. The tables end up the same f
 data into loads, and for any order of the loads.
 """
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policyrisk.functions.values import fingerprint
-from policyrisk.operators.joins import salted_join
+from policyrisk.operators.joins import KeySet
 from policyrisk.plans import score_log
-from policyrisk.plans.preparation import PREPARED_COLUMNS, prepare
+from policyrisk.plans.preparation import prepare
 from policyrisk.plans.tiers import TIER_COLUMNS, Tiers, code_volumes
-from policyrisk.plans.transactions import standardize
-from policyrisk.schema import POLICY, TRANSACTION_COLUMNS, TRANSACTION_TYPES, conform
+from policyrisk.plans.transactions import ROW_KEY, standardize, with_row_key
+from policyrisk.schema import POLICY, TRANSACTION_COLUMNS, conform
 from policyrisk.sources.scratch import materialize
 from policyrisk.sources.store import Load, Store
 
-HISTORY, PREPARED, LATEST_SCORES = "history", "prepared", "latest_scores"
+HISTORY, LATEST_SCORES = "history", "latest_scores"
+PREPARED, APPLIED = "prepared", "applied_transactions"
 
 
 def loads_by_time(rows: DataFrame, time: str, n_loads: int) -> dict[str, DataFrame]:
-    """Cut a backlog into successive loads of about equal size, named after their periods."""
-    shares = [i / n_loads for i in range(1, n_loads)]
-    first, cuts, last = rows.select(
-        F.min(time).cast("string"),
-        F.percentile_approx(time, [0.0, *shares]).cast("array<string>"),
-        F.max(time).cast("string"),
-    ).first()
-    if first is None:
+    """Cut a backlog into successive periods of equal length, by a timestamp that is never null.
+
+    The loads are named after the backlog's extent and size. So the same backlog can be resumed,
+    whereas one that has gained rows, even within an old period, is applied anew.
+    """
+    moment = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(time))
+    first, last, size = rows.agg(F.min(moment), F.max(moment), F.count("*")).first()
+    if size == 0:
         return {"empty": rows}
-    starts = sorted({first, *cuts})
-    loads = {}
-    for start, end in zip(starts, [*starts[1:], None]):
-        within = (F.col(time) >= start) & (F.col(time) < end if end else F.col(time) <= last)
-        loads[f"{start} to {end or last}"] = rows.where(within)
-    return loads
+    length = (last - first) // n_loads + 1
+    return {
+        f"{start}+{length}s of {size} rows": rows.where(moment.between(start, start + length - 1))
+        for start in range(first, first + n_loads * length, length)
+    }
 
 
 def merge_transactions(store: Store, rows: DataFrame, load_id: str) -> None:
-    """Add the transactions that the stored history does not hold yet, exactly as they came."""
-    if not store.holds(load_id):
-        with store.load(load_id) as load:
-            _merge_history(load, rows)
-
-
-def read_history(store: Store) -> DataFrame:
-    """Each distinct transaction, with the lowest message that carried it; null if an extract did."""
-    return store.read(HISTORY).drop("row_key")
-
+    """Merge extract rows or feed messages into the stored history, exactly as they came.
 
-def _merge_history(load: Load, rows: DataFrame) -> DataFrame:
-    """Merge extract rows or feed messages. Returns those that are new or have a lower message."""
-    if "message_id" not in rows.columns:
-        rows = rows.withColumn("message_id", F.lit(None).cast("bigint"))
+    Rows are matched by fingerprint, so a load reads two narrow columns of the history.
+    """
+    if store.holds(load_id):
+        return
+    message = "message_id" if "message_id" in rows.columns else "bigint(NULL) AS message_id"
     distinct = (
-        conform(rows, "message_id")
+        conform(rows, message)
         .groupBy(*map(F.expr, TRANSACTION_COLUMNS))
         .agg(F.min("message_id").alias("first_message_id"))
-        .withColumn("row_key", fingerprint(TRANSACTION_TYPES))
     )
     earliness = F.struct(F.isnull("first_message_id"), F.bitwise_not("first_message_id"))
-    return load.merge(HISTORY, distinct, ["row_key"], earliness)
+    with store.load(load_id) as load:
+        load.merge(HISTORY, with_row_key(distinct), [ROW_KEY], earliness)
+
+
+def read_history(store: Store) -> DataFrame:
+    """Each distinct transaction, with the lowest message that carried it; null if an extract did."""
+    return store.read(HISTORY).drop(ROW_KEY)
 
 
 def refresh_prepared(store: Store, rows: DataFrame, load_id: str) -> None:
     """Bring the stored prepared table up to date with further transactions.
 
-    Only the policies in the load are prepared again, from their stored history. Volumes grow by
-    the pairs of policy and code that are new, and other policies are rewritten only if a tier of
-    theirs has moved.
+    Only the policies with new transactions are prepared again. Volumes grow by the pairs of policy
+    and code that are new, and other policies are rewritten only if a tier of theirs has moved.
     """
     if store.holds(load_id):
         return
     with store.load(load_id) as load:
-        arrived = conform(_merge_history(load, rows))
+        arrived = load.insert_new(APPLIED, with_row_key(conform(rows).distinct()), [ROW_KEY])
         if store.has_table(PREPARED):
-            _update_prepared(load, arrived)
+            _update_prepared(load, arrived.drop(ROW_KEY))
         else:
-            tiers = _store_volumes(load, {code: code_volumes(arrived, code) for code in TIER_COLUMNS})
-            load.replace(PREPARED, prepare(arrived, tiers))
+            tiers = _store_volumes(load, partial(code_volumes, arrived))
+            load.replace(PREPARED, prepare(arrived, tiers, has_copies=False))
 
 
 def _update_prepared(load: Load, arrived: DataFrame) -> None:
     store = load.store
-    touched = materialize(standardize(arrived, POLICY).distinct())
-    history = read_history(store).withColumn("owner", F.coalesce(POLICY, F.lit(0)))
-    known = salted_join(history, touched.toDF("owner"), ["owner"], "left_semi")
-    known = materialize(conform(known))
+    owner = F.coalesce(POLICY, F.lit(0))
+    touched = KeySet(arrived.select(owner.alias(POLICY)), POLICY)
+    known = materialize(touched.pick(store.read(APPLIED).withColumn(POLICY, owner).drop(ROW_KEY)))
 
-    volumes = {}
-    for code in TIER_COLUMNS:
+    def grown_volumes(code: str) -> DataFrame:
         old_pairs, pairs = (standardize(rows, POLICY, code).distinct() for rows in (known, arrived))
-        gained = code_volumes(pairs.join(old_pairs, [POLICY, code], "left_anti"), code)
-        both = store.read(f"{code}_volumes").unionByName(gained)
-        volumes[code] = both.groupBy(code).agg(F.sum("policies").alias("policies"))
-    tiers = _store_volumes(load, volumes)
+        gained = pairs.dropna().join(old_pairs, [POLICY, code], "left_anti")
+        counts = store.read(f"{code}_volumes").unionByName(gained.selectExpr(code, "1 AS policies"))
+        return counts.groupBy(code).agg(F.sum("policies").alias("policies"))
 
+    tiers = _store_volumes(load, grown_volumes)
     stored = store.read(PREPARED)
-    moved = materialize(_policies_with_moved_tiers(stored, tiers).join(touched, POLICY, "left_anti"))
-    untouched = salted_join(stored, moved, [POLICY], "left_semi").drop(*TIER_COLUMNS.values())
-    retiered = tiers.attach(untouched).selectExpr(*PREPARED_COLUMNS)
-    rebuilt = prepare(known.unionByName(arrived), tiers)
-    load.replace_keys(PREPARED, touched.unionByName(moved), rebuilt.unionByName(retiered))
+    moved = KeySet(_with_outdated_tiers(stored, tiers).join(touched.table, POLICY, "left_anti"), POLICY)
+    retiered = tiers.attach(moved.pick(stored).drop(*TIER_COLUMNS.values()))
+    rebuilt = prepare(known.unionByName(arrived), tiers, has_copies=False)
+    load.replace_keys(PREPARED, touched.table.union(moved.table), rebuilt.unionByName(retiered))
+
 
+def _store_volumes(load: Load, volumes_of: Callable[[str], DataFrame]) -> Tiers:
+    def stored(code: str) -> DataFrame:
+        return load.replace(f"{code}_volumes", volumes_of(code))
 
-def _store_volumes(load: Load, volumes: dict[str, DataFrame]) -> Tiers:
-    return Tiers.from_volumes({c: load.replace(f"{c}_volumes", rows) for c, rows in volumes.items()})
+    return Tiers.from_volumes(load.store.spark, stored)
 
 
-def _policies_with_moved_tiers(prepared: DataFrame, tiers: Tiers) -> DataFrame:
-    current = F.struct(*TIER_COLUMNS.values())
-    rows = tiers.attach(prepared.select(POLICY, *TIER_COLUMNS, current.alias("stored")))
-    return rows.where(F.col("stored") != current).select(POLICY).distinct()
+def _with_outdated_tiers(prepared: DataFrame, tiers: Tiers) -> DataFrame:
+    """The policies that have a prepared row whose tiers are no longer those of its codes."""
+    both = F.struct(*TIER_COLUMNS.values())
+    rows = tiers.attach(prepared.select(POLICY, *TIER_COLUMNS, both.alias("stored")))
+    return rows.where(F.col("stored") != both).select(POLICY).distinct()
 
 
 def upsert_latest_scores(store: Store, log: DataFrame, load_id: str) -> None:

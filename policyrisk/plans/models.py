@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policyrisk import rules
+from policyrisk.functions.names import literal_array
 from policyrisk.functions.values import flag
 from policyrisk.ml import prediction
 from policyrisk.ml.trees import Ensemble
@@ -66,7 +67,7 @@ class RiskModels:
         """
         rows = conform(arrived).where(F.isnotnull(POLICY))
         rows = materialize(salted_join(rows, known.select(POLICY).distinct(), [POLICY], "left_anti"))
-        seen = F.lit(self.encoding.indicators).cast("array<string>")
+        seen = F.expr(literal_array(self.encoding.indicators))
         unseen = F.size(F.array_except(indicator_list(rules.CATEGORIES), seen))
         policies = policy_values(rows, self.tiers).withColumn("unseen_levels", unseen)
         labels = [rules.EARLY_CLAIM, rules.EARLY_ENDORSEMENT]
@@ -83,7 +84,7 @@ class RiskModels:
         columns = list(dict.fromkeys(sources))
         reasons = F.arrays_zip(
             F.col("_parts").alias("contribution"),
-            F.lit(columns).alias("feature"),
+            F.expr(literal_array(columns)).alias("feature"),
             F.expr(f"array({', '.join(f'string({name})' for name in columns)})").alias("value"),
         )
         raised = F.filter(reasons, lambda reason: reason["contribution"] > 0)

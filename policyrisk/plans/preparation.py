@@ -21,7 +21,7 @@ from policyrisk.plans.transactions import (
     with_segments,
     with_term_values,
 )
-from policyrisk.schema import POLICY, REQUIRED_COLUMNS, TRANSACTION_COLUMNS, require_columns
+from policyrisk.schema import POLICY, REQUIRED_COLUMNS, TRANSACTION_COLUMNS, conform, require_columns
 
 ENRICHED_COLUMNS = (
     *TRANSACTION_COLUMNS,
@@ -70,13 +70,14 @@ def enrich(raw: DataFrame, tiers: Tiers | None = None) -> DataFrame:
     return rows.selectExpr(*ENRICHED_COLUMNS)
 
 
-def prepare(raw: DataFrame, tiers: Tiers | None = None) -> DataFrame:
+def prepare(raw: DataFrame, tiers: Tiers | None = None, has_copies: bool = True) -> DataFrame:
     """The prepared table: opening rows with labels, tiers, buckets, history counts and premium.
 
-    Tiers are learnt from ``raw`` unless those of another history are given.
+    Tiers are learnt from ``raw`` unless those of another history are given. Where the exact copies
+    have been dropped already, ``has_copies=False`` saves a shuffle.
     """
-    rows = clean(raw).where(opens_term())
-    rows = join_policies(rows, _uncancelled(raw), raw)
+    rows = clean(raw) if has_copies else standardize(conform(raw))
+    rows = join_policies(rows.where(opens_term()), _uncancelled(raw), raw)
     return with_row_features(rows, tiers or Tiers.learn(raw)).selectExpr(*PREPARED_COLUMNS)
 
 

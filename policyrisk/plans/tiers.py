@@ -1,13 +1,16 @@
 """Volume tiers of territories and agencies."""
 
-from collections.abc import Mapping
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from policyrisk.operators.joins import Lookup
 from policyrisk.operators.tiers import volume_share, volumes, with_tier
 from policyrisk.plans.transactions import standardize
 from policyrisk.schema import POLICY
+from policyrisk.session import concurrently
 from policyrisk.sources.store import Load, Store
 
 # Each code column, and the column that holds its tier.
@@ -26,29 +29,33 @@ def tier_table(raw: DataFrame, code: str) -> DataFrame:
     return tiers.select(code, "policies", share, TIER_COLUMNS[code])
 
 
+@dataclass(frozen=True)
 class Tiers:
     """The tiers of all known codes, computed once, for use on this and later data."""
 
-    def __init__(self, tables: Mapping[str, DataFrame]):
-        self.lookups = {
-            code: Lookup(table.select(code, TIER_COLUMNS[code]), [code])
-            for code, table in tables.items()
-        }
-
-    @classmethod
-    def from_volumes(cls, counts: Mapping[str, DataFrame]) -> "Tiers":
-        """Rank the codes of each ``code_volumes`` table."""
-        return cls({c: with_tier(rows, "policies", TIER_COLUMNS[c]) for c, rows in counts.items()})
+    lookups: dict[str, Lookup]
 
     @classmethod
     def learn(cls, raw: DataFrame) -> "Tiers":
         """Rank the codes by their volume in the raw transactions."""
-        return cls.from_volumes({code: code_volumes(raw, code) for code in TIER_COLUMNS})
+        return cls.from_volumes(raw.sparkSession, partial(code_volumes, raw))
+
+    @classmethod
+    def from_volumes(cls, spark: SparkSession, volumes_of: Callable[[str], DataFrame]) -> "Tiers":
+        """Rank the codes of the ``code_volumes`` table that is given for each code column."""
+        return cls._of(spark, lambda code: with_tier(volumes_of(code), "policies", TIER_COLUMNS[code]))
 
     @classmethod
     def read(cls, store: Store) -> "Tiers":
         """The tiers that ``write`` stored."""
-        return cls({code: store.read(f"{code}_tiers") for code in TIER_COLUMNS})
+        return cls._of(store.spark, lambda code: store.read(f"{code}_tiers"))
+
+    @classmethod
+    def _of(cls, spark: SparkSession, table_of: Callable[[str], DataFrame]) -> "Tiers":
+        def lookup(code: str) -> tuple[str, Lookup]:
+            return code, Lookup(table_of(code).select(code, TIER_COLUMNS[code]), [code])
+
+        return cls(dict(concurrently(spark, *(partial(lookup, code) for code in TIER_COLUMNS))))
 
     def write(self, load: Load) -> None:
         """Store the tiers as part of a load."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from policyrisk import rules
 from policyrisk.ml.boosting import Fit, Settings, fit_boosted_trees
 from policyrisk.ml.search import Search, Tuned, tune
+from policyrisk.ml.trees import Ensemble
 from policyrisk.operators.encoding import Encoding
 from policyrisk.operators.sampling import holdout, stratified_fold
 from policyrisk.plans import history
@@ -46,24 +47,31 @@ def assign_folds(raw: DataFrame, search: Search = Search()) -> DataFrame:
     return policies.withColumns(folds).drop("is_holdout")
 
 
+def needed_by(policies: DataFrame, models: Sequence[rules.ModelSpec]) -> DataFrame:
+    """The policies without the model columns that none of the models uses."""
+    used = {name for model in models for name in (model.label, *model.inputs)}
+    return policies.drop(*(name for name in rules.MODEL_COLUMNS if name not in used))
+
+
+def learn_encoding(policies: DataFrame, models: Sequence[rules.ModelSpec]) -> Encoding:
+    """One encoding for the inputs of all the models, with the levels of all the policies."""
+    inputs = {name for model in models for name in model.inputs}
+    numbers, categories = ([c for c in names if c in inputs] for names in (rules.NUMBERS, rules.CATEGORIES))
+    return Encoding.learn(policies, numbers, categories)
+
+
 class TrainingSet:
     """Policies made ready for some models: written once, split, and with their features assembled.
 
-    ``policies`` keeps the readable values. Levels are learnt from all policies, which tells a model
-    nothing about held-out labels.
+    ``policies`` keeps the readable values. Levels are learnt from held-out policies too, which tells
+    a model nothing about their labels.
     """
 
     def __init__(self, policies: DataFrame, tiers: Tiers, models: Sequence[rules.ModelSpec]):
-        inputs = {name for model in models for name in model.inputs}
-        unused = set(rules.MODEL_COLUMNS) - inputs - {model.label for model in models}
-        policies = with_holdout(policies.drop(*unused))
+        policies = with_holdout(needed_by(policies, models))
         self.models = tuple(models)
         self.tiers = tiers
-        self.encoding = Encoding.learn(
-            policies,
-            [name for name in rules.NUMBERS if name in inputs],
-            [name for name in rules.CATEGORIES if name in inputs],
-        )
+        self.encoding = learn_encoding(policies, models)
         self.policies = self.encoding.assemble(policies)
 
     @classmethod
@@ -85,7 +93,7 @@ class TrainingSet:
         trials = _trial_table(self.policies.sparkSession, by_name)
         return self._bundle([result.ensemble for result in results]), trials
 
-    def _bundle(self, ensembles: Sequence) -> RiskModels:
+    def _bundle(self, ensembles: Sequence[Ensemble]) -> RiskModels:
         names = [model.name for model in self.models]
         return RiskModels(self.tiers, self.encoding, dict(zip(names, ensembles)))
 

@@ -6,17 +6,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policyrisk import rules
-from policyrisk.functions.values import band, flag, group_of, written_premium
+from policyrisk.functions.values import band, fingerprint, flag, group_of, written_premium
 from policyrisk.operators import cleaning
 from policyrisk.operators.ranking import number_rows
-from policyrisk.schema import DATE_COLUMNS, POLICY, conform
+from policyrisk.schema import DATE_COLUMNS, POLICY, TRANSACTION_TYPES, conform
 
 log = logging.getLogger(__name__)
 
+ROW_KEY = "row_key"
 SEGMENT_INPUTS = ("driver_one_age", "prior_insurance_company", "garaging_city")
 SEGMENTS = ("age_bucket", "prior_insurance_group", "garaging_city_bucket")
 
 
+def with_row_key(raw: DataFrame) -> DataFrame:
+    """Add ``ROW_KEY``, a short stand-in for all transaction columns as they were received."""
+    return raw.withColumn(ROW_KEY, fingerprint(TRANSACTION_TYPES))
+
+
 def relabel_claims(rows: DataFrame) -> DataFrame:
     """Give the type 'claim' to rows with a loss date; the policy system books them as others."""
     kind = F.when(F.isnotnull("claim_date_of_loss"), "claim").otherwise(F.col("transaction_type"))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from policyrisk import rules
 from policyrisk.plans import history, matrices, preparation, tiers, transactions
 from policyrisk.schema import OPTIONAL_COLUMNS, POLICY
+from policyrisk.session import concurrently
 from policyrisk.sources.scratch import materialize, new_folder
 from policyrisk.sources.store import Store
 from policyrisk.sources.tables import read_transactions
@@ -52,8 +53,11 @@ def opening_transactions(
 def prepare_policies(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Store the prepared table: opening rows with labels, tiers, buckets, counts and premium."""
     raw = read_transactions(spark, data_dir)
-    prepared = _publish("prepared", preparation.prepare(raw), output)
-    transactions.report_invalid_dates(raw)
+    prepared, _ = concurrently(
+        spark,
+        lambda: _publish("prepared", preparation.prepare(raw), output),
+        lambda: transactions.report_invalid_dates(raw),
+    )
     return prepared.drop(*DETAIL_COLUMNS)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from policyrisk import rules
 from policyrisk.functions.values import reaches
 from policyrisk.operators import cleaning, encoding
+from policyrisk.operators.joins import Lookup
 from policyrisk.plans import history, matrices, preparation, tiers, transactions
 from policyrisk.plans.training import TrainingSet
 from policyrisk.schema import DATE_COLUMNS, POLICY, conform
@@ -212,7 +213,7 @@ def _policies(spark: SparkSession, data_dir: str) -> DataFrame:
 def _policy_tiers(spark: SparkSession, data_dir: str, code: str) -> DataFrame:
     raw = read_transactions(spark, data_dir)
     pairs = transactions.standardize(raw, POLICY, code).distinct()
-    return tiers.Tiers.from_volumes({code: tiers.code_volumes(raw, code)}).attach(pairs)
+    return Lookup(tiers.tier_table(raw, code).drop("policies", "volume_share"), [code]).attach(pairs)
 
 
 def _segment_members(spark: SparkSession, data_dir: str, column: str, segment: str) -> DataFrame:

@@ -6,13 +6,12 @@ Run again on the same ``output``, they continue from their checkpoint with the f
 from pyspark.sql import DataFrame, SparkSession
 
 from policyrisk.plans.extracts import MANIFEST
-from policyrisk.schema import FEED_SCHEMA, RECORD_SCHEMA
 from policyrisk.sources.scratch import new_folder
 from policyrisk.sources.store import Store
 from policyrisk.sources.tables import read_transactions
 from policyrisk.streaming import feed
 from policyrisk.streaming.extracts import start_record_loading
-from policyrisk.streaming.runtime import table_stream
+from policyrisk.streaming.runtime import feed_stream, record_stream
 
 
 def stream_extract_files(
@@ -20,7 +19,7 @@ def stream_extract_files(
 ) -> DataFrame:
     """Load each delivered file exactly once, and return the manifest of what was loaded."""
     output = output or new_folder(spark, "extracts")
-    records = table_stream(spark, data_dir, "extract_records", RECORD_SCHEMA)
+    records = record_stream(spark, data_dir)
     start_record_loading(records, output).awaitTermination()
     return Store(spark, output).read(MANIFEST)
 
@@ -30,7 +29,7 @@ def stream_clean_transactions(
 ) -> DataFrame:
     """Clean the feed into a table, dropping resent transactions however late they come."""
     output = output or new_folder(spark, "cleaning")
-    feed.start_cleaning(_feed(spark, data_dir), output).awaitTermination()
+    feed.start_cleaning(feed_stream(spark, data_dir), output).awaitTermination()
     return spark.read.parquet(f"{output}/{feed.CLEANED}")
 
 
@@ -40,7 +39,7 @@ def stream_policy_flags(
     """Keep the event flags of the feed's policies current, starting from their stored history."""
     output = output or new_folder(spark, "flags")
     known = read_transactions(spark, data_dir)
-    feed.start_policy_flags(_feed(spark, data_dir), known, output).awaitTermination()
+    feed.start_policy_flags(feed_stream(spark, data_dir), known, output).awaitTermination()
     return Store(spark, output).read(feed.POLICY_FLAGS)
 
 
@@ -49,7 +48,7 @@ def stream_endorsement_claim_alerts(
 ) -> DataFrame:
     """Alert once when a loss follows a policy change within a week, whichever arrives first."""
     output = output or new_folder(spark, "alerts")
-    feed.start_alerts(_feed(spark, data_dir), output).awaitTermination()
+    feed.start_alerts(feed_stream(spark, data_dir), output).awaitTermination()
     return spark.read.parquet(f"{output}/{feed.ALERTS}")
 
 
@@ -58,7 +57,7 @@ def stream_agency_daily_activity(
 ) -> DataFrame:
     """Count the arriving openings, endorsements, claims, cancels and late rows per agency and day."""
     output = output or new_folder(spark, "activity")
-    feed.start_daily_activity(_feed(spark, data_dir), output).awaitTermination()
+    feed.start_daily_activity(feed_stream(spark, data_dir), output).awaitTermination()
     return Store(spark, output).read(feed.DAILY_ACTIVITY)
 
 
@@ -68,9 +67,5 @@ def stream_score_new_business(
     """Score each newly sold policy for an early endorsement on arrival, with a saved model."""
     output = output or new_folder(spark, "scoring")
     models = feed.saved_endorsement_model(read_transactions(spark, data_dir), f"{output}/model")
-    feed.start_scoring(_feed(spark, data_dir), models, output).awaitTermination()
+    feed.start_scoring(feed_stream(spark, data_dir), models, output).awaitTermination()
     return spark.read.parquet(f"{output}/{feed.SCORES}")
-
-
-def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table_stream(spark, data_dir, "transaction_feed", FEED_SCHEMA)

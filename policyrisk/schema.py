@@ -67,7 +67,6 @@ TRANSACTION_TYPES = {
     "feature_with_payment": "int",
 }
 TRANSACTION_COLUMNS = tuple(TRANSACTION_TYPES)
-NUMBER_COLUMNS = tuple(name for name, kind in TRANSACTION_TYPES.items() if kind != "string")
 
 # Dates are delivered as month/day/year text.
 EVENT_DATES = (

@@ -1,5 +1,9 @@
-"""A Spark session with the settings that the jobs are written for."""
+"""Getting a Spark session, and running several of its actions at once."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -16,3 +20,10 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master, memory and partition counts are left to spark-submit."""
     config = DEFAULTS | (settings or {})
     return SparkSession.builder.appName("policyrisk").config(map=config).getOrCreate()
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent actions side by side, so that one's last tasks do not idle the cluster."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from policyrisk.functions.csv_text import ends_in_quotes, has_unpaired_quote
+from policyrisk.sources.scratch import materialize
 
 BLOCK = ["file_id", "block"]
 
@@ -24,7 +25,10 @@ RUNAWAY_QUOTE_BYTES = 16 * 2**20
 
 
 def read_csv_records(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """One row per record: ``file_id`` (the file's path), ``record_no`` from 0, ``record_text``."""
+    """One row per record: ``file_id`` (the file's path), ``record_no`` from 0, ``record_text``.
+
+    The result is a written table, since loading reads the headers and the other records apart.
+    """
     in_block = Window.partitionBy(*BLOCK).orderBy("line")
     lines = _trace_state(_read_lines(spark, paths), in_block)
     lines = lines.join(_block_entries(lines), BLOCK)
@@ -44,7 +48,8 @@ def read_csv_records(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
         .agg(F.array_join(pieces["text"], "\n").alias("text"))
     )
     records = lines.where("is_whole").select(*rejoined.columns).unionByName(rejoined)
-    return records.withColumn("record_text", F.regexp_replace("text", r"\r\z", "")).drop("text")
+    without_line_end = F.regexp_replace("text", r"\r\z", "").alias("record_text")
+    return materialize(records.select("file_id", "record_no", without_line_end))
 
 
 def _read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

@@ -126,25 +126,31 @@ class Load:
             self._write(written.select(*key), self.folder(table, RETIRED))
         return written
 
+    def insert_new(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Add the rows whose key the table lacks. ``rows`` has one row per key, and no null key."""
+        if self.store.has_table(table):
+            rows = materialize(rows)
+            new = rows.join(self._stored_rivals(table, rows, key), list(key), "left_anti")
+            rows = new.selectExpr(*rows.columns)
+        return self.append(table, rows)
+
     def merge(self, table: str, rows: DataFrame, key: Sequence[str], rank: Column) -> DataFrame:
-        """Upsert the rows whose key is new or whose ``rank`` is higher than the stored row's.
-
-        ``rows`` has one row per key, and no null key. Only key and rank are read from the table.
-        """
-        if not self.store.has_table(table):
-            return self.append(table, rows)
-        rows = materialize(rows)
-        stored = self.store.read(table).select(*key, rank.alias("_stored_rank"))
-        # Spark can broadcast a small load for the semi join, but not for the outer join.
-        rivals = stored.join(rows, list(key), "left_semi")
-        wins = F.col("_stored_rank").isNull() | (rank > F.col("_stored_rank"))
-        winners = rows.join(rivals, list(key), "left").where(wins).selectExpr(*rows.columns)
-        return self.upsert(table, winners, key)
+        """Like ``insert_new``, but a row also replaces the stored one if its ``rank`` is higher."""
+        if self.store.has_table(table):
+            rows = materialize(rows)
+            rivals = self._stored_rivals(table, rows, key).select(*key, rank.alias("_stored_rank"))
+            wins = F.col("_stored_rank").isNull() | (rank > F.col("_stored_rank"))
+            rows = rows.join(rivals, list(key), "left").where(wins).selectExpr(*rows.columns)
+        return self.upsert(table, rows, key)
 
     def folder(self, table: str, kind: str = FULL) -> str:
         """Where this load puts its part of a table; also for output that is not Parquet."""
         return f"{self.store.path}/{table}/{self.attempt}{kind}"
 
+    def _stored_rivals(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The stored rows with the keys of a written load. Spark broadcasts those if they are few."""
+        return self.store.read(table).join(rows, list(key), "left_semi")
+
     def _write(self, rows: DataFrame, folder: str) -> DataFrame:
         rows.withColumn(LOAD_NO, F.lit(self.number)).write.parquet(folder)
         return self.store.spark.read.schema(rows.schema).parquet(folder)

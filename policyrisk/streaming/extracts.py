@@ -13,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 from policyrisk.operators.joins import Lookup
 from policyrisk.plans import extracts
 from policyrisk.sources.csv_records import read_csv_records
-from policyrisk.sources.scratch import materialize
 from policyrisk.sources.store import Load
 from policyrisk.streaming.runtime import apply_to_store
 
@@ -29,13 +28,10 @@ def start_record_loading(
 
     def load_batch(batch: DataFrame, load: Load) -> None:
         if load.store.has_table(extracts.MANIFEST):
-            files = batch.select("file_id").distinct()
-            repeated = load.store.read(extracts.MANIFEST).join(files, "file_id", "left_semi")
-            repeated = Lookup(repeated.select("file_id", F.lit(True).alias("loaded")), ["file_id"])
-            batch = repeated.attach(batch).where("loaded IS NULL").drop("loaded")
-        _load_files(batch, extracts.check_headers(batch), load)
+            batch = _without_loaded_files(batch, load.store.read(extracts.MANIFEST))
+        _load_files(batch, load)
 
-    return apply_to_store(records, output, load_batch, every, mode="append")
+    return apply_to_store(records, output, load_batch, every)
 
 
 def start_file_loading(
@@ -52,12 +48,22 @@ def start_file_loading(
     def load_batch(batch: DataFrame, load: Load) -> None:
         paths = [unquote(row.file_id).translate(GLOB_ESCAPES) for row in batch.collect()]
         if paths:
-            records = materialize(read_csv_records(batch.sparkSession, paths))
-            _load_files(records, extracts.check_headers(records), load)
+            _load_files(read_csv_records(batch.sparkSession, paths), load)
 
-    return apply_to_store(names, output, load_batch, every, mode="append")
+    return apply_to_store(names, output, load_batch, every)
 
 
-def _load_files(records: DataFrame, headers: DataFrame, load: Load) -> None:
+def _without_loaded_files(records: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Skip files that are delivered again. One that comes back with other records is an error."""
+    sizes = records.groupBy("file_id").agg(F.count_if(F.col("record_no") != 0).alias("n_records"))
+    same_size = "n_records = n_accepted + n_rejected AS unchanged"
+    repeated = Lookup(manifest.join(sizes, "file_id").selectExpr("file_id", same_size), ["file_id"])
+    if changed := repeated.table.where("NOT unchanged").first():
+        raise ValueError(f"File {changed.file_id} was loaded before, with another number of records.")
+    return repeated.attach(records).where("unchanged IS NULL").drop("unchanged")
+
+
+def _load_files(records: DataFrame, load: Load) -> None:
     transactions, quarantine = extracts.load_records(records, load, append=True)
+    headers = extracts.check_headers(records)
     load.append(extracts.MANIFEST, extracts.manifest(headers, transactions, quarantine))

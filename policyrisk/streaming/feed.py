@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from policyrisk import rules
-from policyrisk.functions.values import fingerprint
 from policyrisk.plans import history
 from policyrisk.plans.models import TREES, RiskModels
 from policyrisk.plans.preparation import with_row_features
 from policyrisk.plans.training import TrainingSet
-from policyrisk.plans.transactions import has_opening_type, has_real_term, standardize
-from policyrisk.schema import EVENT_DATES, POLICY, REQUIRED_COLUMNS, TRANSACTION_TYPES, conform
+from policyrisk.plans.transactions import (
+    ROW_KEY,
+    has_opening_type,
+    has_real_term,
+    standardize,
+    with_row_key,
+)
+from policyrisk.schema import EVENT_DATES, POLICY, REQUIRED_COLUMNS, conform
 from policyrisk.sources.scratch import materialize
 from policyrisk.sources.store import Load, Store
 from policyrisk.streaming.runtime import append_to_files, apply_to_store, first_arrivals
@@ -32,8 +37,7 @@ def start_cleaning(feed: DataFrame, output: str, every: str | None = None) -> St
 
     The state holds a 16-byte fingerprint of each transaction, not its columns.
     """
-    rows = conform(feed).withColumn("row_key", fingerprint(TRANSACTION_TYPES))
-    cleaned = standardize(first_arrivals(rows, ["row_key"]).drop("row_key"))
+    cleaned = standardize(first_arrivals(with_row_key(conform(feed)), [ROW_KEY]).drop(ROW_KEY))
     return append_to_files(cleaned, output, CLEANED, every)
 
 
@@ -56,7 +60,7 @@ def start_policy_flags(
         flags = facts.select(POLICY, *rules.FLAGS, "cancelled_at_start", "first_loss_date")
         load.upsert(POLICY_FLAGS, flags, [POLICY])
 
-    return apply_to_store(history.policy_facts(feed), output, update, every)
+    return apply_to_store(history.policy_facts(feed), output, update, every, upserted=POLICY_FLAGS)
 
 
 def start_alerts(feed: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -99,7 +103,7 @@ def start_daily_activity(feed: DataFrame, output: str, every: str | None = None)
     def update(changed: DataFrame, load: Load) -> None:
         load.upsert(DAILY_ACTIVITY, changed, key)
 
-    return apply_to_store(counts, output, update, every)
+    return apply_to_store(counts, output, update, every, upserted=DAILY_ACTIVITY)
 
 
 def saved_endorsement_model(known: DataFrame, path: str) -> RiskModels:

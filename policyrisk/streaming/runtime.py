@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from policyrisk.schema import FEED_SCHEMA, RECORD_SCHEMA
 from policyrisk.sources.store import Load, Store
 from policyrisk.sources.tables import table_path
 
 BYTES_PER_BATCH = 64 * 2**30
+BATCHES_PER_COMPACTION = 50
 
 # No row is ever too late, so state is never dropped. RocksDB keeps it on disk and checkpoints only
 # the changes. A session's own choice of these settings is respected.
@@ -25,11 +27,20 @@ STATE_SETTINGS = {
 }
 
 
-def table_stream(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFrame:
-    """The files of an input table as a stream with a declared schema, in batches of bounded size."""
-    # A stream cannot start from the path of a single file, but it can from a pattern that matches one.
-    pattern = table_path(data_dir, "{" + table + "}")
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(pattern)
+def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction feed's files as a stream, in batches of bounded size."""
+    reader = spark.readStream.schema(FEED_SCHEMA).option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    return reader.parquet(_table_pattern(data_dir, "transaction_feed"))
+
+
+def record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extract records as a stream. A batch takes all that has arrived, so it splits no CSV file."""
+    return spark.readStream.schema(RECORD_SCHEMA).parquet(_table_pattern(data_dir, "extract_records"))
+
+
+def _table_pattern(data_dir: str, table: str) -> str:
+    """A stream cannot start from the path of a single file, but it can from a pattern that matches one."""
+    return table_path(data_dir, "{" + table + "}")
 
 
 def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -46,17 +57,21 @@ def append_to_files(
     stream: DataFrame, output: str, table: str, every: str | None
 ) -> StreamingQuery:
     """Append to the Parquet folder ``<output>/<table>``, whose log makes each batch count once."""
-    return _start(stream, stream.writeStream.option("path", f"{output}/{table}").format("parquet"), output, every)
+    writer = stream.writeStream.format("parquet").option("path", f"{output}/{table}")
+    return _start(stream, writer, output, every)
 
 
 def apply_to_store(
     stream: DataFrame,
     output: str,
-    apply: Callable[[DataFrame, Load], object],
+    apply: Callable[[DataFrame, Load], None],
     every: str | None,
-    mode: str = "update",
+    upserted: str | None = None,
 ) -> StreamingQuery:
-    """Make each batch a load of the store at ``output``. A replayed batch changes nothing."""
+    """Make each batch a load of the store at ``output``. A replayed batch changes nothing.
+
+    A batch holds the stream's new and updated rows. The table ``upserted`` is compacted now and then.
+    """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         store, load_id = Store(batch.sparkSession, output), f"batch-{batch_id}"
@@ -66,8 +81,11 @@ def apply_to_store(
             return
         with store.load(load_id) as load:
             apply(batch, load)
+        if upserted and (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            store.compact(upserted)
 
-    return _start(stream, stream.writeStream.outputMode(mode).foreachBatch(apply_once), output, every)
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_once)
+    return _start(stream, writer, output, every)
 
 
 def _start(

@@ -8,7 +8,7 @@ import duckdb
 from policyrisk.queries.sql import statement
 
 TABLES = ("policy_transactions", "transaction_feed", "extract_records", "score_log")
-SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "VARCHAR[]": "array<string>", "DOUBLE[]": "array<double>"}
+SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "VARCHAR[]": "array<string>"}
 
 
 def run_sql(data_dir, sql):

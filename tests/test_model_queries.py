@@ -36,6 +36,7 @@ OTHERS = (
     "fit_boosted_trees",
     "score_rows",
 )
+TUNING = {"claim": "tune_claims_model", "endorsement": "tune_endorsement_model"}
 SCORING = {"claim": "score_early_claims", "endorsement": "score_early_endorsements"}
 
 
@@ -101,10 +102,9 @@ def test_hindsight_flatters_the_claim_model(result):
     assert 0.6 < auc["claim_no_history"] < auc["claim"]
 
 
-@pytest.mark.parametrize(
-    "name, model", zip(("tune_claims_model", "tune_endorsement_model"), rules.MODELS), ids=SCORING
-)
-def test_tuning_delivers_the_best_of_ten(spark, result, outputs, matrix, name, model):
+@pytest.mark.parametrize("model", rules.MODELS, ids=TUNING)
+def test_tuning_delivers_the_best_of_ten(spark, result, outputs, matrix, model):
+    name = TUNING[model.name]
     trials = sorted(result(name))
     assert [row.draw_no for row in trials] == list(range(1, 11))
     assert all(row.mean_accuracy == pytest.approx(np.mean(row.fold_accuracy)) for row in trials)

@@ -115,7 +115,8 @@ def test_folds_are_balanced_within_each_label(spark, n):
         assert max(own) - min(own) <= 1 and sum(own) == rows.where(F.col("label") == label).count()
 
 
-def test_components_of_a_long_chain_a_hub_and_random_edges(spark, settings):
+def test_components_of_a_long_chain_a_hub_and_random_edges(spark, settings, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 100)
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
     rng = random.Random(2)
     edges = [(i, i + 1) for i in range(200)] + [(1000, 1001 + i) for i in range(300)]

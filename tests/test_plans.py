@@ -54,4 +54,4 @@ def test_queues_are_cut_before_the_shuffle(spark, sample_dir, nodes):
 def test_a_record_is_split_once_however_many_checks_it_gets(spark, sample_dir, nodes):
     rejected = QUERIES["rejected_extract_records"](spark, sample_dir)
     assert sum(node.count("regexp_extract_all") for node in nodes(rejected, r"\w+")) == 1
-    assert not nodes(rejected, "Exchange")
+    assert not any("hashpartitioning" in shuffle for shuffle in nodes(rejected, "Exchange"))

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from policyrisk import rules
 from policyrisk.ml.boosting import Settings
@@ -13,9 +14,10 @@ from policyrisk.plans.training import TrainingSet
 from policyrisk.queries import streams
 from policyrisk.sources.store import Store
 from policyrisk.sources.tables import read_transactions
+from policyrisk.streaming import runtime
 from policyrisk.streaming.extracts import start_file_loading
 from tests.comparing import assert_matches_sql
-from tests.tables import add_part, csv_file, message, transaction, write_tables
+from tests.tables import add_part, csv_file, file_records, message, transaction, write_tables
 
 
 def rows_of(data_dir, table):
@@ -49,7 +51,8 @@ def run_with_restart(spark, query, data_dir, output, table, deliveries):
         streams.stream_agency_daily_activity,
     ],
 )
-def test_feed_jobs_end_with_the_batch_result(spark, awkward_dir, tmp_path, query):
+def test_feed_jobs_end_with_the_batch_result(spark, awkward_dir, tmp_path, monkeypatch, query):
+    monkeypatch.setattr(runtime, "BATCHES_PER_COMPACTION", 2)
     known, feed = rows_of(awkward_dir, "policy_transactions"), rows_of(awkward_dir, "transaction_feed")
     random.Random(7).shuffle(feed)
     data_dir = write_tables(tmp_path / "in", policy_transactions=known)
@@ -69,6 +72,10 @@ def test_each_file_is_loaded_once_even_if_delivered_again(spark, awkward_dir, tm
     stored = (Store(spark, output).read(t).count() for t in (extracts.TRANSACTIONS, extracts.QUARANTINE))
     assert tuple(stored) == manifest.groupBy().sum("n_accepted", "n_rejected").first()
 
+    add_part(data_dir, "extract_records", file_records(2, ["a straggler"], first_no=999))
+    with pytest.raises(StreamingQueryException, match="File 2 was loaded before"):
+        query(spark, data_dir, output=str(output))
+
 
 def test_files_are_loaded_as_they_land(spark, tmp_path):
     landing, output = tmp_path / "landing", str(tmp_path / "out")
