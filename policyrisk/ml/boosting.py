@@ -2,47 +2,26 @@
 
 The objective is the regularised second-order log loss of Chen and Guestrin (2016). In a pass, each
 task sums gradients per tree node and candidate split over its cached rows, and Spark adds up those
-sums. Their size depends on the models alone; the rows never leave the executors.
-
-MLlib's ``GBTClassifier`` reads the rows once per level of every tree of every fit, which is over
-20,000 passes for the two parameter searches of a scoring run. Two things bring that down to about
-300. All fits share each pass. And consecutive trees overlap: a pass chooses the root of one tree,
-the next level of the tree before it, and so on, so that every pass finishes a tree. Upper splits are
-thereby chosen a few trees early, but leaf values are always exact Newton steps.
+sums. Their size depends on the models alone; the rows never leave the executors, and none is skipped.
+
+MLlib's ``GBTClassifier`` lacks that objective, and reads the rows once per level of every tree of
+every fit: over 20,000 passes for the two searches of a scoring run. Two things bring that down to
+about 300. All fits share each pass. And consecutive trees overlap: a pass chooses the root of one
+tree, the next level of the tree before it, and so on, so that every pass finishes a tree. Upper
+splits are thereby chosen a few trees early, but leaf values are always up-to-date Newton steps.
+Nothing in a fit is random, so it needs no seed.
 """
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-import pyarrow as pa
-from pyspark import RDD, StorageLevel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policyrisk.functions.values import whole_number
-from policyrisk.ml.trees import Ensemble, as_batch, descend, logistic
-from policyrisk.operators.encoding import FEATURES, Encoding
-
-MAX_BINS = 32
-
-# Candidate 0 holds for every row. It yields the totals of a node and stands for "no split".
-NO_SPLIT = 0
-
-# Gradients are rounded to multiples of this. Their sums are then exact, so the model is the same
-# however the rows are partitioned.
-GRADIENT_STEP = 2.0**-20
-
-# Cached log odds catch up with the finished trees every few passes, and are checkpointed now and then.
-PASSES_PER_REFRESH = 8
-REFRESHES_PER_CHECKPOINT = 8
-
-BLOCK_CELLS = 2**20
-MIN_ROW_FITS_PER_TASK = 25_000
-MAX_ROWS_PER_TASK = 2_000_000
-TASKS_PER_REDUCER = 32
+from policyrisk.ml.passes import LABELS, NO_SPLIT, Candidates, TrainingBlocks, find_candidates
+from policyrisk.ml.trees import Ensemble
+from policyrisk.operators.encoding import Encoding
 
 
 @dataclass(frozen=True)
@@ -73,67 +52,32 @@ def fit_boosted_trees(rows: DataFrame, encoding: Encoding, fits: Sequence[Fit])
     """Fit all classifiers together. ``rows`` has been through ``encoding.assemble``."""
     if not fits:
         return []
-    labels = F.array(*(F.coalesce(fit.label, F.lit(-1)) for fit in fits)).cast("array<tinyint>")
-    rows = rows.withColumn("_labels", labels).where(F.array_max("_labels") >= 0)
-    feature, threshold, n_rows = _candidate_splits(rows, encoding)
-    source = np.array(encoding.sources)[feature]
+    skipped = F.lit(-1)
+    labels = F.array(*(F.coalesce(fit.label, skipped) for fit in fits)).cast("array<tinyint>")
+    rows = rows.withColumn(LABELS, labels).where(F.array_max(LABELS) >= 0)
+    candidates = find_candidates(rows, encoding)
+    source = np.array(encoding.sources)[candidates.feature]
     growers = [_Grower(fit.settings, np.isin(source, list(fit.inputs))) for fit in fits]
 
-    blocks = _Blocks(rows, feature, threshold, n_rows, len(fits))
+    blocks = TrainingBlocks(rows, candidates, len(fits), sum(2**fit.settings.max_depth for fit in fits))
     try:
-        while active := {i: grower for i, grower in enumerate(growers) if grower.start_pass()}:
-            sums = blocks.gradient_sums(active)
-            ends = np.cumsum([grower.n_open_nodes() for grower in active.values()])
-            for grower, own in zip(active.values(), np.split(sums, ends)):
-                grower.finish_pass(own)
+        while growing := {i: trees for i, grower in enumerate(growers) if (trees := grower.start_pass())}:
+            for i, sums in blocks.gradient_sums(growing).items():
+                if tree := growers[i].finish_pass(sums):
+                    blocks.add_tree(i, tree.splits, tree.leaves)
     finally:
         blocks.release()
-    return [grower.ensemble(feature, threshold) for grower in growers]
-
-
-def _candidate_splits(rows: DataFrame, encoding: Encoding) -> tuple[np.ndarray, np.ndarray, int]:
-    """The feature and threshold of every split that trees may use, and the number of rows.
-
-    Numbers are cut at quantiles of their values, which are rounded up to three significant digits
-    for counting. That leaves under 31,000 counts per column, and, unlike a sketch, the same ones
-    for any order of the rows.
-    """
-    value = F.col("col")
-    step = F.pow(10.0, F.greatest(F.floor(F.log10(F.abs(value))) - 2, F.lit(0)))
-    numbers = F.array(F.lit(0), *map(whole_number, encoding.numbers)).cast("array<double>")
-    counts = (
-        rows.select(F.posexplode(numbers))
-        .groupBy((F.col("pos") - 1).alias("feature"), (F.ceil(value / step) * step).alias("edge"))
-        .count()
-        .toArrow()
-        .to_pandas()
-        .sort_values("edge")
-    )
-    n_rows = int(counts["count"][counts.feature < 0].sum())
-    candidates = [(0, -np.inf)]
-    for feature, own in counts[counts.feature >= 0].groupby("feature"):
-        edges = own.edge.to_numpy()
-        cuts = edges
-        if len(edges) > MAX_BINS:
-            ranks = np.arange(1, MAX_BINS) * n_rows / MAX_BINS
-            cuts = np.unique(edges[np.searchsorted(own["count"].cumsum(), ranks)])
-        candidates += [(feature, cut) for cut in cuts if cut < edges[-1]]
-    candidates += [(len(encoding.numbers) + i, 0.0) for i in range(len(encoding.levels))]
-    features, thresholds = zip(*candidates)
-    return np.array(features), np.array(thresholds), n_rows
+    return [grower.ensemble(candidates) for grower in growers]
 
 
 @dataclass
 class _Tree:
-    """A tree in the making: the candidates chosen so far, level by level."""
+    """A tree in the making: the candidates chosen so far, level by level, and in the end its leaves."""
 
     splits: list[int] = field(default_factory=list)
     gains: list[float] = field(default_factory=list)
-    values: list[float] = field(default_factory=list)
-
-    @property
-    def width(self) -> int:
-        return len(self.splits) + 1
+    leaves: list[float] = field(default_factory=list)
+    leaf_weights: list[float] = field(default_factory=list)
 
 
 class _Grower:
@@ -145,138 +89,47 @@ class _Grower:
         self.finished: list[_Tree] = []
         self.growing: list[_Tree] = []
 
-    def start_pass(self) -> bool:
-        """Begin another tree if one is due, and say whether there is work left."""
+    def start_pass(self) -> list[list[int]]:
+        """Begin another tree if one is due. Returns the splits of the unfinished trees, oldest first."""
         if len(self.finished) + len(self.growing) < self.settings.n_estimators:
             self.growing.append(_Tree())
-        return bool(self.growing)
+        return [list(tree.splits) for tree in self.growing]
 
-    def n_open_nodes(self) -> int:
-        return sum(tree.width for tree in self.growing)
-
-    def finish_pass(self, right: np.ndarray) -> None:
-        """Add a level to each growing tree, from sums by node, gradient or Hessian, and candidate."""
+    def finish_pass(self, right: np.ndarray) -> _Tree | None:
+        """Add a level to each unfinished tree. Returns the oldest if that has completed it."""
         left = right[:, :, [NO_SPLIT]] - right
         gain = self._score(left) + self._score(right)
         gain -= gain[:, [NO_SPLIT]]
         heavy_enough = np.minimum(left[:, 1], right[:, 1]) >= self.settings.min_child_weight
         gain = np.where(self.allowed & heavy_enough, gain, 0.0)
-        nodes, best = np.arange(len(gain)), gain.argmax(axis=1)
-        children = np.stack([left[nodes, :, best], right[nodes, :, best]], axis=1)
-
-        ends = np.cumsum([tree.width for tree in self.growing])
-        for tree, own in zip(self.growing, np.split(nodes, ends)):
-            tree.splits += best[own].tolist()
-            tree.gains += gain[own, best[own]].tolist()
-        if self.growing[0].width == 2**self.settings.max_depth:
-            tree = self.growing.pop(0)
-            tree.values = self._node_values(*children[: ends[0]].reshape(-1, 2).T)
-            self.finished.append(tree)
-
-    def ensemble(self, feature: np.ndarray, threshold: np.ndarray) -> Ensemble:
-        splits = np.array([tree.splits for tree in self.finished])
-        gains = np.array([tree.gains for tree in self.finished])
-        values = np.array([tree.values for tree in self.finished])
-        return Ensemble(feature[splits], threshold[splits], gains, values)
+        best, best_gain = gain.argmax(axis=1), gain.max(axis=1)
+
+        end = 0
+        for tree in self.growing:
+            start, end = end, end + len(tree.splits) + 1
+            tree.splits += best[start:end].tolist()
+            tree.gains += best_gain[start:end].tolist()
+        if len(self.growing[0].splits) + 1 < 2**self.settings.max_depth:
+            return None
+
+        tree = self.growing.pop(0)
+        nodes = np.arange(2 ** (self.settings.max_depth - 1))
+        sides = np.stack([left[nodes, :, best[nodes]], right[nodes, :, best[nodes]]], axis=1)
+        gradient, hessian = sides.reshape(-1, 2).T
+        newton_steps = -gradient / (hessian + self.settings.l2_penalty)
+        tree.leaves = (self.settings.learning_rate * newton_steps).tolist()
+        tree.leaf_weights = hessian.tolist()
+        self.finished.append(tree)
+        return tree
+
+    def ensemble(self, candidates: Candidates) -> Ensemble:
+        """The finished trees, with features and thresholds in place of candidate numbers."""
+        splits, gains, leaves, weights = map(np.array, zip(*(vars(t).values() for t in self.finished)))
+        weights += np.finfo(float).eps
+        shapes = [(len(leaves), 2**level, -1) for level in range(self.settings.max_depth)]
+        inner = [np.average(leaves.reshape(shape), 2, weights.reshape(shape)) for shape in shapes]
+        values = np.concatenate([*inner, leaves], axis=1)
+        return Ensemble(candidates.feature[splits], candidates.threshold[splits], gains, values)
 
     def _score(self, sums: np.ndarray) -> np.ndarray:
         return sums[:, 0] ** 2 / (sums[:, 1] + self.settings.l2_penalty)
-
-    def _node_values(self, gradient: np.ndarray, hessian: np.ndarray) -> list[float]:
-        leaves = -self.settings.learning_rate * gradient / (hessian + self.settings.l2_penalty)
-        weight = hessian + np.finfo(float).eps
-        inner = [
-            np.average(leaves.reshape(2**level, -1), 1, weight.reshape(2**level, -1))
-            for level in range(self.settings.max_depth)
-        ]
-        return np.concatenate([*inner, leaves]).tolist()
-
-
-class _Blocks:
-    """The training rows, cached on the executors with their log odds under each fit.
-
-    A block is (one bit per candidate split and row, labels, log odds). Blocks form an RDD because a
-    pass is so short that planning a query for it would double its time. Lost blocks are recomputed
-    from the last checkpoint.
-    """
-
-    def __init__(
-        self, rows: DataFrame, feature: np.ndarray, threshold: np.ndarray, n_rows: int, n_fits: int
-    ):
-        block_rows = max(BLOCK_CELLS // len(feature), 64)
-
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for start in range(0, len(batch), block_rows):
-                    features, labels = map(as_batch, batch.slice(start, block_rows).columns)
-                    bits = np.packbits(features[feature] > threshold[:, None], axis=1)
-                    yield pa.record_batch({"bits": [bits.tobytes()], "labels": [labels.tobytes()]})
-
-        def to_block(row):
-            bits = np.frombuffer(row.bits, np.uint8).reshape(len(feature), -1)
-            labels = np.frombuffer(row.labels, np.int8).reshape(n_fits, -1)
-            return bits, labels, np.zeros(labels.shape, np.float32)
-
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(cores, math.ceil(n_rows * n_fits / MIN_ROW_FITS_PER_TASK))
-        n_tasks = max(worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK), 2)
-        packed = (
-            rows.select(FEATURES, "_labels")
-            .repartition(n_tasks)
-            .select(vector_to_array(FEATURES).alias(FEATURES), "_labels")
-            .mapInArrow(pack, "bits binary, labels binary")
-        )
-        self.n_candidates = len(feature)
-        self.reduce_depth = math.ceil(math.log(n_tasks, TASKS_PER_REDUCER))
-        self.n_applied = [0] * n_fits
-        self.n_passes = 0
-        self.rdd: RDD = packed.rdd.map(to_block).persist(StorageLevel.MEMORY_AND_DISK)
-        self.rdd.checkpoint()
-
-    def gradient_sums(self, growers: dict[int, _Grower]) -> np.ndarray:
-        """One pass: per open node, the gradients and Hessians to the right of each candidate."""
-        growing = {i: [tree.splits[:] for tree in grower.growing] for i, grower in growers.items()}
-        pending = {
-            i: [(t.splits, t.values[-t.width :]) for t in grower.finished[self.n_applied[i] :]]
-            for i, grower in growers.items()
-        }
-
-        def catch_up(block):
-            bits, labels, log_odds = block
-            log_odds = log_odds.copy()
-            for i, trees in pending.items():
-                for splits, leaves in trees:
-                    goes_right = np.unpackbits(bits[splits], 1, labels.shape[1]).view(bool)
-                    log_odds[i] += np.float32(leaves) @ descend(goes_right)
-            return bits, labels, log_odds
-
-        def block_sums(block):
-            bits, labels, log_odds = block
-            goes_right = np.unpackbits(bits, 1, labels.shape[1]).view(bool)
-            ones = goes_right.T.astype(float)
-            sums = []
-            for i, trees in growing.items():
-                p = logistic(log_odds[i].astype(float))
-                slopes = np.rint(np.stack([p - labels[i], p * (1 - p)]) / GRADIENT_STEP)
-                nodes = np.concatenate([descend(goes_right[splits]) for splits in trees])
-                weights = (nodes & (labels[i] >= 0))[:, None, :] * slopes
-                sums.append(weights.reshape(-1, len(p)) @ ones)
-            return np.concatenate(sums)
-
-        self.n_passes += 1
-        previous, current = self.rdd, self.rdd.map(catch_up)
-        if self.n_passes % PASSES_PER_REFRESH == 0:
-            self.rdd = current.persist(StorageLevel.MEMORY_AND_DISK)
-            for i, trees in pending.items():
-                self.n_applied[i] += len(trees)
-            if self.n_passes % (PASSES_PER_REFRESH * REFRESHES_PER_CHECKPOINT) == 0:
-                self.rdd.checkpoint()
-        sums = current.map(block_sums).treeAggregate(0.0, np.add, np.add, self.reduce_depth)
-        if self.rdd is not previous:
-            previous.unpersist()
-        n_nodes = sum(grower.n_open_nodes() for grower in growers.values())
-        sums = np.broadcast_to(sums * GRADIENT_STEP, (2 * n_nodes, self.n_candidates))
-        return sums.reshape(n_nodes, 2, -1)
-
-    def release(self) -> None:
-        self.rdd.unpersist()

@@ -59,9 +59,7 @@ class Tuned:
     n_train: int
 
 
-def tune(
-    rows: DataFrame, key: str, encoding: Encoding, goals: Sequence[Fit], search: Search
-) -> list[Tuned]:
+def tune(rows: DataFrame, key: str, encoding: Encoding, goals: Sequence[Fit], search: Search) -> list[Tuned]:
     """Choose the settings of each goal; its own are ignored. All fits share their passes.
 
     Settings that differ only in their number of trees share the longest one's fit. Each setting is
@@ -69,44 +67,47 @@ def tune(
     the winner afterwards could double their number.
     """
     draws = search.draw()
-    runs: dict[Settings, list[Settings]] = {}
-    for drawn in draws:
-        alike = [d for d in draws if replace(d, n_estimators=drawn.n_estimators) == drawn]
-        runs[max(alike, key=lambda d: d.n_estimators)] = alike
-
-    folds = {g: stratified_fold(rows, key, g.label, search.n_folds, search.seed) for g in goals}
-    fits = {
-        (goal, run, fold): Fit(F.when(folds[goal] != fold, goal.label), goal.inputs, run)
-        for goal, run, fold in product(goals, runs, [NO_FOLD, *range(search.n_folds)])
-    }
+    run_of = {drawn: _longest_alike(drawn, draws) for drawn in draws}
+    fold_of = {goal: f"_fold_{i}" for i, goal in enumerate(goals)}
+    for goal, name in fold_of.items():
+        rows = rows.withColumn(name, stratified_fold(rows, key, goal.label, search.n_folds, search.seed))
+
+    fits = {}
+    for goal, fold in product(goals, [NO_FOLD, *range(search.n_folds)]):
+        label = F.when(F.col(fold_of[goal]) != fold, goal.label)
+        fits |= {(goal, run, fold): Fit(label, goal.inputs, run) for run in run_of.values()}
     fitted = dict(zip(fits, fit_boosted_trees(rows, encoding, list(fits.values()))))
 
     results = []
-    for goal in goals:
-        chances, refits = {}, {}
-        for run, members in runs.items():
-            unseen = {fold: fitted[goal, run, fold] for fold in range(search.n_folds)}
-            staged = staged_probabilities(unseen, folds[goal], [m.n_estimators for m in members])
-            for stage, member in enumerate(members):
-                chances[member] = staged[stage]
-                refits[member] = fitted[goal, run, NO_FOLD].first(member.n_estimators)
-        sizes, right = _count_right(rows, goal.label, folds[goal], [chances[d] for d in draws])
-        trials = [
-            Trial(d, tuple(right[f][i] / sizes[f] if f in sizes else 0.0 for f in range(search.n_folds)))
-            for i, d in enumerate(draws)
-        ]
+    for goal, fold in fold_of.items():
+        chances = {}
+        for run in dict.fromkeys(run_of.values()):
+            members = [drawn for drawn in draws if run_of[drawn] == run]
+            unseen = {k: fitted[goal, run, k] for k in range(search.n_folds)}
+            staged = staged_probabilities(unseen, F.col(fold), [m.n_estimators for m in members])
+            chances |= {member: staged[i] for i, member in enumerate(members)}
+        trials, n_train = _rate(rows, goal.label, fold, search.n_folds, {d: chances[d] for d in draws})
         best = max(trials, key=lambda trial: trial.mean_accuracy)
-        results.append(Tuned(trials, best, refits[best.settings], sum(sizes.values())))
+        refit = fitted[goal, run_of[best.settings], NO_FOLD].first(best.settings.n_estimators)
+        results.append(Tuned(trials, best, refit, n_train))
     return results
 
 
-def _count_right(
-    rows: DataFrame, label: Column, fold: Column, chances: Sequence[Column]
-) -> tuple[dict[int, int], dict[int, list[int]]]:
-    """Per fold, its number of rows, and how many of them each probability classifies rightly."""
-    rated = rows.where(label.isNotNull()).select(
-        fold.alias("fold"), F.array(*((p > 0.5) == (label == 1) for p in chances)).alias("right")
-    )
-    right = F.array(*(F.count_if(F.col("right")[i]) for i in range(len(chances))))
-    counts = rated.groupBy("fold").agg(F.count("*"), right).collect()
-    return {row[0]: row[1] for row in counts}, {row[0]: row[2] for row in counts}
+def _longest_alike(settings: Settings, among: Sequence[Settings]) -> Settings:
+    alike = (other for other in among if replace(other, n_estimators=settings.n_estimators) == settings)
+    return max(alike, key=lambda other: other.n_estimators)
+
+
+def _rate(
+    rows: DataFrame, label: Column, fold: str, n_folds: int, chances: dict[Settings, Column]
+) -> tuple[list[Trial], int]:
+    """Each setting's accuracy per fold, 0 for an empty fold, and the number of rows in all folds."""
+    is_right = F.array(*((chance > 0.5) == (label == 1) for chance in chances.values()))
+    rated = rows.where(label.isNotNull()).select(fold, F.posexplode(is_right))
+    counts = rated.groupBy("pos", fold).agg(F.count_if("col"), F.count("*")).collect()
+    accuracy = {(i, k): right / n for i, k, right, n in counts}
+    trials = [
+        Trial(settings, tuple(accuracy.get((i, k), 0.0) for k in range(n_folds)))
+        for i, settings in enumerate(chances)
+    ]
+    return trials, sum(n for i, _, _, n in counts if i == 0)

@@ -35,7 +35,7 @@ class Ensemble(NamedTuple):
         total = np.zeros(features.shape[1])
         reached = {}
         for tree, leaves in enumerate(self.first(max(stages))._leaves(features)):
-            total = total + self.value[tree, -len(leaves) :][leaves.argmax(axis=0)]
+            total = total + self.value[tree, -len(leaves) :] @ leaves
             if tree + 1 in stages:
                 reached[tree + 1] = total
         return np.stack([reached[stage] for stage in stages])

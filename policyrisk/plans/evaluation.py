@@ -14,7 +14,7 @@ from policyrisk.operators.encoding import FEATURES
 from policyrisk.operators.metrics import classifier_metrics, surprise
 from policyrisk.plans import history
 from policyrisk.plans.preparation import policy_values
-from policyrisk.plans.training import TrainingSet, learn_encoding, needed_by
+from policyrisk.plans.training import TrainingSet, learn_encoding, needed_by, training_label
 from policyrisk.schema import POLICY
 from policyrisk.sources.scratch import materialize
 from policyrisk.sources.tables import small_table
@@ -113,8 +113,7 @@ def boosting_curve(
     stages = range(every, settings.n_estimators + 1, every)
     chances = prediction.staged_probabilities({0: ensemble}, F.lit(0), stages)
 
-    held_out = F.col("is_holdout")
-    loss = surprise(F.when(F.col(model.label) == 1, F.col("col")).otherwise(1 - F.col("col")))
+    held_out, loss = F.col("is_holdout"), _log_loss(F.col("col"), model)
     curve = (
         data.policies.select("is_holdout", model.label, F.posexplode(chances))
         .groupBy(((F.col("pos") + 1) * every).alias("n_trees"))
@@ -130,6 +129,38 @@ def boosting_curve(
     return curve.withColumn("is_best", F.col("n_trees") == best)
 
 
+def column_ablation(
+    raw: DataFrame, model: rules.ModelSpec = rules.CLAIM_MODEL_AT_START, settings: Settings = Settings()
+) -> DataFrame:
+    """For each input column, by how much held-out log loss rises when the model is fitted without it.
+
+    Unlike the gain of splits, this gives nothing to a column that others can stand in for or that
+    only fits noise. All the fits share their passes over the policies.
+    """
+    data = TrainingSet.of(raw, model)
+    variants = [model.inputs, *(rules.without(model.inputs, name) for name in model.inputs)]
+    fits = [Fit(training_label(model), inputs, settings) for inputs in variants]
+    full, *reduced = (
+        _log_loss(prediction.probability(ensemble), model)
+        for ensemble in fit_boosted_trees(data.policies, data.encoding, fits)
+    )
+    losses = data.policies.where("is_holdout").select(full, *reduced).toDF("full", *model.inputs)
+    increase = F.col("loss") - F.col("full")
+    return (
+        losses.unpivot("full", list(model.inputs), "column_name", "loss")
+        .groupBy("column_name")
+        .agg(
+            F.avg("loss").alias("holdout_log_loss"),
+            F.avg(increase).alias("loss_increase"),
+            (F.stddev(increase) / F.sqrt(F.count("*"))).alias("standard_error"),
+        )
+    )
+
+
+def _log_loss(chance: Column, model: rules.ModelSpec) -> Column:
+    return surprise(F.abs(1 - F.col(model.label) - chance))
+
+
 def logistic_baseline(raw: DataFrame, penalty: float = 0.005) -> DataFrame:
     """Each policy's chance of an early claim under a logistic model of what is known at its start.
 

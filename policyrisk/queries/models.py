@@ -82,6 +82,11 @@ def boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.boosting_curve(read_transactions(spark, data_dir))
 
 
+def column_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure what each fact known at a policy's start is worth for foreseeing an early claim."""
+    return evaluation.column_ablation(read_transactions(spark, data_dir))
+
+
 def logistic_claim_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score early claims with a plain logistic model, the yardstick for the boosted trees."""
     return evaluation.logistic_baseline(read_transactions(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from policyrisk.plans import investigations, portfolio
+from policyrisk.plans import investigations, portfolio, timing
 from policyrisk.plans.preparation import policy_values
 from policyrisk.sources.tables import read_transactions
 
@@ -29,7 +29,17 @@ def monthly_cohort_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the policies that each flag would mark at limits of 0 to 60 days, to test 7 and 14."""
-    return portfolio.day_limit_sweep(read_transactions(spark, data_dir))
+    return timing.day_limit_sweep(read_transactions(spark, data_dir))
+
+
+def label_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how long after its start a policy's labels can be trusted for training."""
+    return timing.label_maturity(read_transactions(spark, data_dir))
+
+
+def first_claim_hazard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the risk of a first loss in each week of a term, to see how far early claims stand out."""
+    return timing.first_claim_hazard(read_transactions(spark, data_dir))
 
 
 def early_claim_cost_by_territory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from policyrisk.ml import boosting, prediction
+from policyrisk.ml import passes, prediction
 from policyrisk.ml.boosting import Fit, Settings, fit_boosted_trees
 from policyrisk.ml.search import Search, tune
 from policyrisk.ml.trees import logistic
@@ -89,9 +89,9 @@ def test_held_out_auc_is_on_a_par_with_mllib(rows, arrays, model):
 
 
 def test_model_is_the_same_for_any_layout_and_any_company(rows, model, monkeypatch):
-    monkeypatch.setattr(boosting, "MAX_ROWS_PER_TASK", 500)
-    monkeypatch.setattr(boosting, "BLOCK_CELLS", 10_000)
-    monkeypatch.setattr(boosting, "REFRESHES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(passes, "MAX_ROWS_PER_TASK", 500)
+    monkeypatch.setattr(passes, "BLOCK_CELLS", 10_000)
+    monkeypatch.setattr(passes, "REFRESHES_PER_CHECKPOINT", 2)
     other = Fit(1 - F.col("label"), ["noise", "kind"], Settings(5, max_depth=4))
     own = Fit(train_label(), INPUTS, Settings(n_estimators=30))
     restricted, again = fit_boosted_trees(rows.repartition(5, "b"), ENCODING, [other, own])
@@ -100,14 +100,14 @@ def test_model_is_the_same_for_any_layout_and_any_company(rows, model, monkeypat
 
 
 def test_fit_survives_the_loss_of_its_cached_rows(spark, rows, model, monkeypatch):
-    one_pass = boosting._Blocks.gradient_sums
+    one_pass = passes.TrainingBlocks.gradient_sums
 
     def after_losing_the_cache(blocks, growers):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
         return one_pass(blocks, growers)
 
-    monkeypatch.setattr(boosting._Blocks, "gradient_sums", after_losing_the_cache)
+    monkeypatch.setattr(passes.TrainingBlocks, "gradient_sums", after_losing_the_cache)
     assert_same_model(fit(rows, Settings(n_estimators=18)), model.first(18))
 
 

@@ -12,13 +12,15 @@ import pytest
 
 from policyrisk import rules
 from policyrisk.catalog import QUERIES
-from policyrisk.plans import report
+from policyrisk.ml.boosting import Settings
+from policyrisk.plans import evaluation, report
 from policyrisk.plans.models import RiskModels
 from policyrisk.queries.sql import statement
 from policyrisk.rules import EARLY_CLAIM, EARLY_ENDORSEMENT
 from policyrisk.schema import POLICY
 from tests.brute_force import pairwise_auc, ridge_logistic
 from tests.comparing import assert_same_rows, run_sql, sql_rows
+from tests.tables import frame, transaction
 
 STORING = ("score_policies", "tune_claims_model", "tune_endorsement_model", "score_new_policies")
 OTHERS = (
@@ -235,3 +237,17 @@ def test_logistic_baseline_reaches_the_unique_minimum(sample_dir, result, matrix
     expected = ridge_logistic(np.array(features, dtype=float), np.array(labels), 0.005)
     found = [row.probability for row in sorted(result("logistic_claim_baseline"))]
     assert found == pytest.approx(expected, abs=1e-6)
+
+
+def test_ablation_credits_only_a_column_that_nothing_can_replace(spark):
+    rows = []
+    for policy in range(1, 401):
+        young, direct = policy % 2, policy % 3 == 0
+        channel = dict.fromkeys(["agency_type", "signing_method"], "Online" if direct else None)
+        rows.append(transaction(policy, driver_one_age=20 if young else 50, **channel))
+        rows += [transaction(policy, loss=3)] * 2 if young or direct else []
+    model = rules.ModelSpec("claim", EARLY_CLAIM, ("age_bucket", "agency_type", "signing_method", "term"))
+    measured = evaluation.column_ablation(frame(spark, rows), model, Settings(10, 0.5)).collect()
+    increase = {row.column_name: row.loss_increase for row in measured}
+    assert increase.pop("age_bucket") > 0.3
+    assert increase == pytest.approx(dict.fromkeys(model.inputs[1:], 0))
