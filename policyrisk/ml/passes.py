@@ -33,7 +33,7 @@ PASSES_PER_REFRESH = 6
 REFRESHES_PER_CHECKPOINT = 10
 
 BLOCK_CELLS = 2**20
-MIN_ROW_FITS_PER_TASK = 12_000
+MIN_ROW_FITS_PER_TASK = 40_000
 MAX_ROWS_PER_TASK = 2_000_000
 TASKS_PER_REDUCER = 32
 

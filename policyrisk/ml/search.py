@@ -14,6 +14,7 @@ from policyrisk.ml.prediction import staged_probabilities
 from policyrisk.ml.trees import Ensemble
 from policyrisk.operators.encoding import Encoding
 from policyrisk.operators.sampling import stratified_fold
+from policyrisk.sources.scratch import materialize
 
 # Stands for the held-out fold of the fit that uses all training rows.
 NO_FOLD = -1
@@ -71,6 +72,7 @@ def tune(rows: DataFrame, key: str, encoding: Encoding, goals: Sequence[Fit], se
     fold_of = {goal: f"_fold_{i}" for i, goal in enumerate(goals)}
     for goal, name in fold_of.items():
         rows = rows.withColumn(name, stratified_fold(rows, key, goal.label, search.n_folds, search.seed))
+    rows = materialize(rows.dropna("all", subset=list(fold_of.values())))
 
     fits = {}
     for goal, fold in product(goals, [NO_FOLD, *range(search.n_folds)]):
