@@ -19,6 +19,10 @@ LEVEL_ORDER = ("level_number", "level_value")
 MAX_LEVELS = 10_000
 
 
+class TooManyLevels(ValueError):
+    """The categories have more levels than there may be features."""
+
+
 def first_values(rows: DataFrame, key: str, date: str, columns: Sequence[str]) -> DataFrame:
     """One row per key with, for each column on its own, the earliest non-null value.
 
@@ -79,10 +83,7 @@ class Encoding:
         """Take every level that occurs in ``rows``. Too many are an error; none is dropped."""
         levels = count_levels(rows, categories).orderBy(*LEVEL_ORDER).take(max_levels + 1)
         if len(levels) > max_levels:
-            raise ValueError(
-                f"The categories have over {max_levels} levels; look for free text in them, "
-                "or raise max_levels."
-            )
+            raise TooManyLevels(f"The categories have over {max_levels} levels; is there free text in them?")
         levels.sort(key=lambda level: categories.index(level.column_name))
         return cls(tuple(numbers), tuple((row.column_name, row.level_value) for row in levels))
 

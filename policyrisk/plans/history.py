@@ -85,7 +85,8 @@ def policy_summary(raw: DataFrame) -> DataFrame:
 
     ``min_endorse_count`` counts endorsement days up to the first loss of a policy with an early
     claim, and ``max_endorse_count`` up to the last loss of one with only late claims. They are null
-    for other policies, and for those that were never endorsed.
+    for other policies, and for those that were never endorsed. Spark skips either outer join when
+    none of its columns is used.
     """
     day = F.col("effective_date_endorsement")
     days = standardize(raw, POLICY, "effective_date_endorsement").where(day.isNotNull()).distinct()
@@ -102,5 +103,5 @@ def policy_summary(raw: DataFrame) -> DataFrame:
             days_until("first_loss_date", rules.EARLY_CLAIM).alias("min_endorse_count"),
             days_until("last_loss_date", rules.LATE_CLAIM).alias("max_endorse_count"),
         )
-        .join(address_facts(raw), POLICY)
+        .join(address_facts(raw), POLICY, "left")
     )

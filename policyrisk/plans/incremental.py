@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from policyrisk.operators.joins import KeySet
 from policyrisk.plans import score_log
-from policyrisk.plans.preparation import prepare
+from policyrisk.plans.preparation import prepare_distinct
 from policyrisk.plans.tiers import TIER_COLUMNS, Tiers, code_volumes
 from policyrisk.plans.transactions import ROW_KEY, standardize, with_row_key
 from policyrisk.schema import POLICY, TRANSACTION_COLUMNS, conform
@@ -78,7 +78,7 @@ def refresh_prepared(store: Store, rows: DataFrame, load_id: str) -> None:
             _update_prepared(load, arrived.drop(ROW_KEY))
         else:
             tiers = _store_volumes(load, partial(code_volumes, arrived))
-            load.replace(PREPARED, prepare(arrived, tiers, has_copies=False))
+            load.replace(PREPARED, prepare_distinct(arrived, tiers))
 
 
 def _update_prepared(load: Load, arrived: DataFrame) -> None:
@@ -97,7 +97,7 @@ def _update_prepared(load: Load, arrived: DataFrame) -> None:
     stored = store.read(PREPARED)
     moved = KeySet(_with_outdated_tiers(stored, tiers).join(touched.table, POLICY, "left_anti"), POLICY)
     retiered = tiers.attach(moved.pick(stored).drop(*TIER_COLUMNS.values()))
-    rebuilt = prepare(known.unionByName(arrived), tiers, has_copies=False)
+    rebuilt = prepare_distinct(known.unionByName(arrived), tiers)
     load.replace_keys(PREPARED, touched.table.union(moved.table), rebuilt.unionByName(retiered))
 
 

@@ -1,5 +1,6 @@
 """The numeric matrices of the two models, and the vocabulary of their indicators."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,12 +10,17 @@ from policyrisk import rules
 from policyrisk.operators.encoding import (
     LEVEL_ORDER,
     Encoding,
+    TooManyLevels,
     count_levels,
     fill_and_truncate,
     indicator_list,
 )
 from policyrisk.operators.ranking import number_rows
-from policyrisk.schema import POLICY
+from policyrisk.schema import POLICY, TRANSACTION_COLUMNS
+from policyrisk.sources.scratch import materialize
+from policyrisk.sources.store import Store
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -34,15 +40,31 @@ class Matrix:
         """The numbers and a 0/1 column for every indicator that any policy has."""
         return Encoding.learn(policies, self.numbers, self.categories).widen(policies, [POLICY])
 
+    def publish(self, policies: DataFrame, store: Store) -> DataFrame:
+        """Store the wide matrix, or the sparse one if no table could be that wide; return the sparse one."""
+        policies = materialize(policies.selectExpr(POLICY, *self.numbers, *self.categories))
+        sparse = self.sparse(policies)
+        try:
+            table = self.wide(policies)
+        except TooManyLevels as error:
+            log.warning("Storing %s with indicator lists. %s", self.name, error)
+            table = sparse
+        store.publish(self.name, table)
+        return sparse
+
 
 CLAIMS = Matrix("claims_matrix", rules.NUMBERS, rules.CATEGORIES)
 
-_AT_START = set(rules.ENDORSEMENT_MODEL.inputs)
-_DERIVED = (rules.EARLY_ENDORSEMENT, "written_premium_amt", "has_garaging_address_2")
+# The numbers that are delivered with a transaction, then those that preparation derives.
 ENDORSEMENTS = Matrix(
     "endorsement_matrix",
-    (*(name for name in rules.NUMBERS if name in _AT_START - set(_DERIVED)), *_DERIVED),
-    tuple(name for name in rules.CATEGORIES if name in _AT_START),
+    (
+        *(name for name in rules.NUMBERS if name in TRANSACTION_COLUMNS),
+        rules.EARLY_ENDORSEMENT,
+        "written_premium_amt",
+        "has_garaging_address_2",
+    ),
+    rules.SHARED_CATEGORIES,
 )
 
 

@@ -7,12 +7,13 @@ from policyrisk import rules
 from policyrisk.operators.profiling import as_cells
 from policyrisk.operators.tiers import with_tier
 from policyrisk.plans import history
-from policyrisk.plans.preparation import join_policies
+from policyrisk.plans.preparation import collapse, join_policies
 from policyrisk.plans.transactions import (
     clean,
     day_offsets,
     opens_term,
     standardize,
+    with_segments,
     with_term_values,
 )
 from policyrisk.schema import POLICY, conform
@@ -53,9 +54,12 @@ def rates_by_level(policies: DataFrame) -> DataFrame:
     )
 
 
-def segment_cube(policies: DataFrame) -> DataFrame:
+def segment_cube(raw: DataFrame) -> DataFrame:
     """Early events and mean premium by age, city and prior insurer; 'all' marks a subtotal."""
     dimensions = ["age_bucket", "garaging_city_bucket", "prior_insurance_group"]
+    openings = with_term_values(with_segments(standardize(raw).where(opens_term())))
+    firsts = collapse(openings.select(POLICY, "policy_transaction_date", "written_premium_amt", *dimensions))
+    policies = firsts.join(history.reported_policies(raw), POLICY)
     counts = ["policies", "early_claims", "early_endorsements", "both_early"]
     # The cube repeats its input eight times, so it gets the finest cells instead of the policies.
     cells = policies.groupBy(*dimensions).agg(

@@ -6,7 +6,6 @@ separate scans of a few columns, over all rows.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from policyrisk import rules
 from policyrisk.operators.encoding import first_values
@@ -63,22 +62,35 @@ def opening_rows(raw: DataFrame) -> DataFrame:
 
 def enrich(raw: DataFrame, tiers: Tiers | None = None) -> DataFrame:
     """Every cleaned row with its policy's flags and its own tiers and buckets."""
-    rows = clean(raw)
-    flags = history.policy_facts(raw).select(POLICY, *rules.FLAGS)
-    summary = flags.join(history.address_facts(raw), POLICY)
-    rows = with_row_features(join_policies(rows, summary, raw), tiers or Tiers.learn(raw))
-    return rows.selectExpr(*ENRICHED_COLUMNS)
+    rows = join_policies(clean(raw), history.policy_summary(raw), raw, "left")
+    return with_row_features(rows, tiers or Tiers.learn(raw)).selectExpr(*ENRICHED_COLUMNS)
 
 
-def prepare(raw: DataFrame, tiers: Tiers | None = None, has_copies: bool = True) -> DataFrame:
+def prepare(raw: DataFrame, tiers: Tiers | None = None) -> DataFrame:
     """The prepared table: opening rows with labels, tiers, buckets, history counts and premium.
 
-    Tiers are learnt from ``raw`` unless those of another history are given. Where the exact copies
-    have been dropped already, ``has_copies=False`` saves a shuffle.
+    Tiers are learnt from ``raw`` unless those of another history are given.
     """
-    rows = clean(raw) if has_copies else standardize(conform(raw))
-    rows = join_policies(rows.where(opens_term()), _uncancelled(raw), raw)
-    return with_row_features(rows, tiers or Tiers.learn(raw)).selectExpr(*PREPARED_COLUMNS)
+    return _prepare(clean(raw), raw, tiers or Tiers.learn(raw)).selectExpr(*PREPARED_COLUMNS)
+
+
+def prepare_distinct(raw: DataFrame, tiers: Tiers) -> DataFrame:
+    """``prepare`` for rows that are known to have no exact copies, which saves a shuffle."""
+    return _prepare(standardize(conform(raw)), raw, tiers).selectExpr(*PREPARED_COLUMNS)
+
+
+def prepare_with(raw: DataFrame, policies: DataFrame) -> DataFrame:
+    """``prepare``, left-joined to a table with one row per policy at the cost of no further shuffle."""
+    rows = _prepare(clean(raw), raw, Tiers.learn(raw), policies)
+    return rows.selectExpr(*PREPARED_COLUMNS, *policies.drop(POLICY).columns)
+
+
+def _prepare(cleaned: DataFrame, raw: DataFrame, tiers: Tiers, more: DataFrame | None = None) -> DataFrame:
+    summary = history.policy_summary(raw)
+    if more is not None:
+        summary = summary.join(more, POLICY, "left")
+    rows = join_policies(cleaned.where(opens_term()), summary, raw, "left")
+    return with_row_features(rows.where("cancelled_at_start IS NOT TRUE"), tiers)
 
 
 def with_row_features(rows: DataFrame, tiers: Tiers) -> DataFrame:
@@ -103,8 +115,5 @@ def policy_values(raw: DataFrame, tiers: Tiers | None = None) -> DataFrame:
     require_columns(raw, REQUIRED_COLUMNS)
     rows = standardize(raw, *REQUIRED_COLUMNS).where(opens_term())
     firsts = collapse(with_row_features(rows, tiers or Tiers.learn(raw)))
-    return firsts.join(_uncancelled(raw), POLICY).selectExpr(POLICY, *rules.MODEL_COLUMNS)
-
-
-def _uncancelled(raw: DataFrame) -> DataFrame:
-    return history.policy_summary(raw).where(~F.col("cancelled_at_start"))
+    summary = history.policy_summary(raw).where("NOT cancelled_at_start")
+    return firsts.join(summary, POLICY).selectExpr(POLICY, *rules.MODEL_COLUMNS)

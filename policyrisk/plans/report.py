@@ -9,7 +9,7 @@ from policyrisk import rules
 from policyrisk.ml.search import Search
 from policyrisk.plans import extracts, score_log
 from policyrisk.plans.models import score_columns, with_predictions
-from policyrisk.plans.preparation import PREPARED_COLUMNS, collapse, join_policies, prepare
+from policyrisk.plans.preparation import PREPARED_COLUMNS, collapse, join_policies, prepare, prepare_with
 from policyrisk.plans.tiers import Tiers
 from policyrisk.plans.training import TrainingSet
 from policyrisk.schema import POLICY
@@ -62,9 +62,10 @@ def publish_logged_scores(raw: DataFrame, log: DataFrame, output: str) -> DataFr
         for name in MODEL_NAMES
     )
     latest = score_log.latest_scores(log.where(F.col("model_name").isin(*MODEL_NAMES)))
-    scores = with_predictions(latest.groupBy(POLICY).agg(*chances).dropna(), *MODEL_NAMES)
+    scores = with_predictions(latest.groupBy(POLICY).agg(*chances), *MODEL_NAMES)
+    scored = prepare_with(raw, scores).dropna(subset=score_columns(*MODEL_NAMES))
     with Store(raw.sparkSession, output).load() as load:
-        return _write_report(join_policies(prepare(raw), scores, raw), load)
+        return _write_report(scored, load)
 
 
 def report_folder(spark: SparkSession, output: str) -> str:

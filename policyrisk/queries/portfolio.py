@@ -14,7 +14,7 @@ def label_rates_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_risk_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Early events and premium by age band, city bucket and prior insurer, with all subtotals."""
-    return portfolio.segment_cube(policy_values(read_transactions(spark, data_dir)))
+    return portfolio.segment_cube(read_transactions(spark, data_dir))
 
 
 def agency_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

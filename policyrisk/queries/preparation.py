@@ -6,7 +6,7 @@ from policyrisk import rules
 from policyrisk.plans import history, matrices, preparation, tiers, transactions
 from policyrisk.schema import OPTIONAL_COLUMNS, POLICY
 from policyrisk.session import concurrently
-from policyrisk.sources.scratch import materialize, new_folder
+from policyrisk.sources.scratch import new_folder
 from policyrisk.sources.store import Store
 from policyrisk.sources.tables import read_transactions
 
@@ -108,14 +108,16 @@ def policy_first_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claims_matrix(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Store the early-claim model's wide one-hot matrix, and return it with indicator lists."""
-    return _publish_matrix(matrices.CLAIMS, policy_first_values(spark, data_dir), output)
+    store = Store(spark, output or new_folder(spark, "matrix"))
+    return matrices.CLAIMS.publish(policy_first_values(spark, data_dir), store)
 
 
 def endorsement_matrix(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Store the early-endorsement model's wide one-hot matrix, and return it with indicator lists."""
-    return _publish_matrix(matrices.ENDORSEMENTS, policy_first_values(spark, data_dir), output)
+    store = Store(spark, output or new_folder(spark, "matrix"))
+    return matrices.ENDORSEMENTS.publish(policy_first_values(spark, data_dir), store)
 
 
 def category_levels(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -126,9 +128,3 @@ def category_levels(spark: SparkSession, data_dir: str, *, output: str | None =
 def _publish(table: str, rows: DataFrame, output: str | None) -> DataFrame:
     spark = rows.sparkSession
     return Store(spark, output or new_folder(spark, table)).publish(table, rows)
-
-
-def _publish_matrix(matrix: matrices.Matrix, policies: DataFrame, output: str | None) -> DataFrame:
-    policies = materialize(policies.selectExpr(POLICY, *matrix.numbers, *matrix.categories))
-    _publish(matrix.name, matrix.wide(policies), output)
-    return matrix.sparse(policies)

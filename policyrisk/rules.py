@@ -101,8 +101,13 @@ MODEL_COLUMNS = {
     "has_claim_first_14": NUMBER,
     "has_claim_last_14": NUMBER,
 }
+
+# Inputs of the claim model that are only known after the policy has started.
+HINDSIGHT = ("min_endorse_count", "garaging_address_count", EARLY_ENDORSEMENT, "non_renewal_reason")
+
 NUMBERS = tuple(name for name, kind in MODEL_COLUMNS.items() if kind == NUMBER)
-CATEGORIES = tuple(name for name, kind in MODEL_COLUMNS.items() if kind == CATEGORY)
+SHARED_CATEGORIES = tuple(name for name in MODEL_COLUMNS if name not in NUMBERS + HINDSIGHT)
+CATEGORIES = (*SHARED_CATEGORIES, "non_renewal_reason")
 
 
 def without(names: tuple[str, ...], *unwanted: str) -> tuple[str, ...]:
@@ -123,9 +128,6 @@ class ModelSpec:
         return ModelSpec(name, self.label, without(self.inputs, *columns))
 
 
-# Inputs of the claim model that are only known after the policy has started.
-HINDSIGHT = ("min_endorse_count", "garaging_address_count", EARLY_ENDORSEMENT, "non_renewal_reason")
-
 CLAIM_MODEL = ModelSpec(
     "claim",
     EARLY_CLAIM,

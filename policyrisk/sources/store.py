@@ -130,8 +130,7 @@ class Load:
         """Add the rows whose key the table lacks. ``rows`` has one row per key, and no null key."""
         if self.store.has_table(table):
             rows = materialize(rows)
-            new = rows.join(self._stored_rivals(table, rows, key), list(key), "left_anti")
-            rows = new.selectExpr(*rows.columns)
+            rows = rows.join(self._stored_rivals(table, rows, key), list(key), "left_anti").to(rows.schema)
         return self.append(table, rows)
 
     def merge(self, table: str, rows: DataFrame, key: Sequence[str], rank: Column) -> DataFrame:
@@ -140,7 +139,7 @@ class Load:
             rows = materialize(rows)
             rivals = self._stored_rivals(table, rows, key).select(*key, rank.alias("_stored_rank"))
             wins = F.col("_stored_rank").isNull() | (rank > F.col("_stored_rank"))
-            rows = rows.join(rivals, list(key), "left").where(wins).selectExpr(*rows.columns)
+            rows = rows.join(rivals, list(key), "left").where(wins).to(rows.schema)
         return self.upsert(table, rows, key)
 
     def folder(self, table: str, kind: str = FULL) -> str:

@@ -4,13 +4,16 @@ A job keeps its checkpoint and its output under one folder. Starting it again wi
 continues where it stopped.
 """
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from policyrisk.schema import FEED_SCHEMA, RECORD_SCHEMA
+from policyrisk.session import is_local
 from policyrisk.sources.store import Load, Store
 from policyrisk.sources.tables import table_path
 
@@ -25,6 +28,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,17 +92,29 @@ def apply_to_store(
     return _start(stream, writer, output, every)
 
 
-def _start(
-    stream: DataFrame, writer: DataStreamWriter, output: str, every: str | None
-) -> StreamingQuery:
+def _start(stream: DataFrame, writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
     """Run a batch at the interval ``every``, or, without one, work off what has arrived and stop."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    conf = stream.sparkSession.conf
-    unset = [name for name in STATE_SETTINGS if conf.get(name, None) is None]
-    try:
-        for name in unset:
-            conf.set(name, STATE_SETTINGS[name])
+    with _state_settings(stream.sparkSession):
         return writer.trigger(**trigger).option("checkpointLocation", f"{output}/_checkpoint").start()
-    finally:
-        for name in unset:
-            conf.unset(name)
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Change the session only while a stream starts, which is when the stream copies its settings."""
+    with _STARTING:
+        settings = {name: value for name, value in STATE_SETTINGS.items() if not spark.conf.get(name, None)}
+        if is_local(spark):
+            # Each partition has state stores of its own, and one machine cannot grow into more.
+            settings["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

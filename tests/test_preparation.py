@@ -7,7 +7,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from policyrisk import rules
+from policyrisk.operators.encoding import MAX_LEVELS
 from policyrisk.plans import history, preparation, transactions
+from policyrisk.plans.matrices import Matrix
 from policyrisk.queries import preparation as queries
 from policyrisk.queries import steps
 from policyrisk.schema import OPTIONAL_COLUMNS, POLICY
@@ -123,3 +125,10 @@ def test_wide_matrices_and_vectors_spell_out_the_indicator_lists(spark, awkward_
     features = [name for name in wide.columns if name not in hidden]
     vectors = {row[POLICY]: row.features for row in steps.assemble_features(spark, awkward_dir).collect()}
     assert vectors == {policy: [row[name] for name in features] for policy, row in expected.items()}
+
+
+def test_a_matrix_too_wide_for_a_table_is_stored_with_lists(spark, tmp_path):
+    policies = spark.range(MAX_LEVELS + 1).selectExpr("id AS policy_id", "string(id) AS note")
+    returned = Matrix("notes", (), ("note",)).publish(policies, Store(spark, tmp_path))
+    assert sorted(Store(spark, tmp_path).read("notes").collect()) == sorted(returned.collect())
+    assert returned.select("indicators").distinct().count() == MAX_LEVELS + 1
