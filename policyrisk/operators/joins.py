@@ -1,4 +1,4 @@
-"""Many-to-one joins that stay parallel when one key holds a large share of the rows.
+"""Joins that broadcast only what is measured, and stay parallel when one key holds many of the rows.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Here the
 other side is usually an aggregate on the join key, which rules that out, so hot keys are salted.
@@ -23,6 +23,15 @@ MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 
+def merge_join(left: DataFrame, right: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
+    """Join two aggregates that grow with the data and have no hot key, never by broadcast.
+
+    Spark guesses the size of an aggregate from that of the compressed files, and can take millions
+    of rows for a small table.
+    """
+    return left.join(right.hint("merge"), key, how)
+
+
 def salted_join(
     rows: DataFrame,
     other: DataFrame,

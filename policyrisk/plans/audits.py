@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from policyrisk import rules
 from policyrisk.functions.parsing import has_invalid_date
 from policyrisk.functions.values import flag
+from policyrisk.operators.joins import merge_join
 from policyrisk.operators.profiling import as_cells, frequent_values
 from policyrisk.plans import history, matrices
 from policyrisk.plans.preparation import opening_rows
@@ -190,5 +191,5 @@ def late_label_changes(known: DataFrame, arrived: DataFrame) -> DataFrame:
         )
         for name, (fact, limit) in history.FLAG_LIMITS.items()
     )
-    flags = before.join(late, POLICY).select(POLICY, F.inline(F.array(*changes)))
+    flags = merge_join(before, late, POLICY).select(POLICY, F.inline(F.array(*changes)))
     return flags.where("old_value <> new_value")

@@ -11,6 +11,7 @@ from policyrisk import rules
 from policyrisk.ml import prediction
 from policyrisk.ml.boosting import Fit, Settings, fit_boosted_trees
 from policyrisk.operators.encoding import FEATURES
+from policyrisk.operators.joins import merge_join
 from policyrisk.operators.metrics import classifier_metrics, surprise
 from policyrisk.plans import history
 from policyrisk.plans.preparation import policy_values
@@ -47,7 +48,7 @@ def out_of_time_backtest(raw: DataFrame, settings: Settings = Settings()) -> Dat
     """
     models = (rules.CLAIM_MODEL.excluding(*rules.HINDSIGHT, name="claim"), rules.ENDORSEMENT_MODEL)
     starts = history.policy_facts(raw).select(POLICY, F.year("first_start_date").alias("start_year"))
-    policies = materialize(needed_by(policy_values(raw), models).join(starts.dropna(), POLICY))
+    policies = materialize(merge_join(needed_by(policy_values(raw), models), starts.dropna(), POLICY))
     encoding = learn_encoding(policies, models)
     tests = _earlier_years(policies, models)
     policies = encoding.assemble(policies)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from policyrisk import rules
 from policyrisk.functions.values import flag
+from policyrisk.operators.joins import merge_join
 from policyrisk.plans.transactions import day_offsets, opens_term, standardize
 from policyrisk.schema import EVENT_DATES, POLICY
 
@@ -95,13 +96,12 @@ def policy_summary(raw: DataFrame) -> DataFrame:
         applies = (F.col(flag_name) == 1) & (F.count(day) > 0)
         return F.when(applies, F.count_if(day <= F.col(loss))).cast("int")
 
-    return (
-        policy_facts(raw)
-        .join(days, POLICY, "left")
+    counted = (
+        merge_join(policy_facts(raw), days, POLICY, "left")
         .groupBy(POLICY, *rules.FLAGS, "cancelled_at_start")
         .agg(
             days_until("first_loss_date", rules.EARLY_CLAIM).alias("min_endorse_count"),
             days_until("last_loss_date", rules.LATE_CLAIM).alias("max_endorse_count"),
         )
-        .join(address_facts(raw), POLICY, "left")
     )
+    return merge_join(counted, address_facts(raw), POLICY, "left")

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policyrisk.operators.joins import KeySet
+from policyrisk.operators.joins import KeySet, merge_join
 from policyrisk.plans import score_log
 from policyrisk.plans.preparation import prepare_distinct
 from policyrisk.plans.tiers import TIER_COLUMNS, Tiers, code_volumes
@@ -89,13 +89,14 @@ def _update_prepared(load: Load, arrived: DataFrame) -> None:
 
     def grown_volumes(code: str) -> DataFrame:
         old_pairs, pairs = (standardize(rows, POLICY, code).distinct() for rows in (known, arrived))
-        gained = pairs.dropna().join(old_pairs, [POLICY, code], "left_anti")
+        gained = merge_join(pairs.dropna(), old_pairs, [POLICY, code], "left_anti")
         counts = store.read(f"{code}_volumes").unionByName(gained.selectExpr(code, "1 AS policies"))
         return counts.groupBy(code).agg(F.sum("policies").alias("policies"))
 
     tiers = _store_volumes(load, grown_volumes)
     stored = store.read(PREPARED)
-    moved = KeySet(_with_outdated_tiers(stored, tiers).join(touched.table, POLICY, "left_anti"), POLICY)
+    outdated = merge_join(_with_outdated_tiers(stored, tiers), touched.table, POLICY, "left_anti")
+    moved = KeySet(outdated, POLICY)
     retiered = tiers.attach(moved.pick(stored).drop(*TIER_COLUMNS.values()))
     rebuilt = prepare_distinct(known.unionByName(arrived), tiers)
     load.replace_keys(PREPARED, touched.table.union(moved.table), rebuilt.unionByName(retiered))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from policyrisk import rules
 from policyrisk.operators import cleaning
 from policyrisk.operators.components import connected_components
-from policyrisk.operators.joins import salted_join
+from policyrisk.operators.joins import merge_join, salted_join
 from policyrisk.plans import history
 from policyrisk.plans.transactions import has_opening_type, relabel_claims, standardize
 from policyrisk.schema import EVENT_DATES, POLICY
@@ -92,11 +92,9 @@ def shared_address_groups(raw: DataFrame) -> DataFrame:
     """Each policy's group: all policies that chains of shared garaging addresses link it to."""
     raw = raw.where(F.isnotnull(POLICY))
     components = connected_components(_address_links(raw)).withColumnRenamed("node", POLICY)
-    members = materialize(
-        history.policy_facts(raw)
-        .join(components, POLICY, "left")
-        .select(POLICY, rules.EARLY_CLAIM, F.coalesce("component", POLICY).alias("component"))
-    )
+    component = F.coalesce("component", POLICY).alias("component")
+    members = merge_join(history.policy_facts(raw), components, POLICY, "left")
+    members = materialize(members.select(POLICY, rules.EARLY_CLAIM, component))
     groups = members.groupBy("component").agg(
         F.min(POLICY).alias("group_id"),
         F.count("*").alias("group_size"),

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policyrisk import rules
+from policyrisk.operators.joins import merge_join
 from policyrisk.operators.profiling import as_cells
 from policyrisk.operators.tiers import with_tier
 from policyrisk.plans import history
@@ -59,7 +60,7 @@ def segment_cube(raw: DataFrame) -> DataFrame:
     dimensions = ["age_bucket", "garaging_city_bucket", "prior_insurance_group"]
     openings = with_term_values(with_segments(standardize(raw).where(opens_term())))
     firsts = collapse(openings.select(POLICY, "policy_transaction_date", "written_premium_amt", *dimensions))
-    policies = firsts.join(history.reported_policies(raw), POLICY)
+    policies = merge_join(firsts, history.reported_policies(raw), POLICY)
     counts = ["policies", "early_claims", "early_endorsements", "both_early"]
     # The cube repeats its input eight times, so it gets the finest cells instead of the policies.
     cells = policies.groupBy(*dimensions).agg(
@@ -86,7 +87,7 @@ def agency_scorecard(raw: DataFrame) -> DataFrame:
     policies = materialize(history.policy_facts(raw).select(POLICY, *outcomes))
     sold = standardize(raw, POLICY, "agency_code").dropna().distinct()
     agencies = materialize(
-        sold.join(policies, POLICY)
+        merge_join(sold, policies, POLICY)
         .groupBy("agency_code")
         .agg(*_event_counts(), F.count_if("cancelled_at_start").alias("start_day_cancels"))
     )
@@ -143,7 +144,7 @@ def early_claim_cost(raw: DataFrame) -> DataFrame:
         F.sum(F.when(is_loss, cost)).alias("incurred"),
         F.sum(F.when(is_early, cost)).alias("early_incurred"),
     )
-    amounts = amounts.join(history.policy_facts(raw), POLICY).selectExpr(
+    amounts = merge_join(amounts, history.policy_facts(raw), POLICY).selectExpr(
         "territory_code", "IF(cancelled_at_start, 0, premium) AS premium", "incurred", "early_incurred"
     )
     totals = (F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in amounts.columns[1:])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from policyrisk import rules
 from policyrisk.operators.encoding import first_values
-from policyrisk.operators.joins import salted_join
+from policyrisk.operators.joins import merge_join, salted_join
 from policyrisk.plans import history
 from policyrisk.plans.tiers import Tiers
 from policyrisk.plans.transactions import (
@@ -88,7 +88,7 @@ def prepare_with(raw: DataFrame, policies: DataFrame) -> DataFrame:
 def _prepare(cleaned: DataFrame, raw: DataFrame, tiers: Tiers, more: DataFrame | None = None) -> DataFrame:
     summary = history.policy_summary(raw)
     if more is not None:
-        summary = summary.join(more, POLICY, "left")
+        summary = merge_join(summary, more, POLICY, "left")
     rows = join_policies(cleaned.where(opens_term()), summary, raw, "left")
     return with_row_features(rows.where("cancelled_at_start IS NOT TRUE"), tiers)
 
@@ -116,4 +116,4 @@ def policy_values(raw: DataFrame, tiers: Tiers | None = None) -> DataFrame:
     rows = standardize(raw, *REQUIRED_COLUMNS).where(opens_term())
     firsts = collapse(with_row_features(rows, tiers or Tiers.learn(raw)))
     summary = history.policy_summary(raw).where("NOT cancelled_at_start")
-    return firsts.join(summary, POLICY).selectExpr(POLICY, *rules.MODEL_COLUMNS)
+    return merge_join(firsts, summary, POLICY).selectExpr(POLICY, *rules.MODEL_COLUMNS)

@@ -7,7 +7,7 @@ from policyrisk import rules
 from policyrisk.functions.values import reaches
 from policyrisk.operators import metrics
 from policyrisk.operators.isotonic import isotonic_rates
-from policyrisk.operators.joins import Lookup
+from policyrisk.operators.joins import Lookup, merge_join
 from policyrisk.operators.ranking import number_rows, top_rows
 from policyrisk.plans import history
 from policyrisk.plans.transactions import opens_term, standardize
@@ -42,7 +42,7 @@ def labelled_scores(log: DataFrame, raw: DataFrame) -> DataFrame:
     names = [model.name for model in rules.MODELS]
     scores = latest_scores(log.where(F.col("model_name").isin(names)), per_version=True)
     label = F.coalesce(*(F.when(F.col("model_name") == m.name, F.col(m.label)) for m in rules.MODELS))
-    scores = scores.join(history.policy_facts(raw), POLICY)
+    scores = merge_join(scores, history.policy_facts(raw), POLICY)
     return scores.select(*VERSION, POLICY, "probability", label.alias("label"))
 
 
@@ -93,7 +93,7 @@ def version_shift(log: DataFrame) -> DataFrame:
         for side in ("old", "new")
     )
     pair = ["model_name", "old_version", "new_version"]
-    shared = old.join(new, [POLICY, "model_name"]).where("old_version < new_version")
+    shared = merge_join(old, new, [POLICY, "model_name"]).where("old_version < new_version")
     ranked = metrics.with_mean_ranks(materialize(shared.drop(POLICY)), pair, ["old", "new"])
     was, now = (F.col(side) > rules.DECISION_THRESHOLD for side in ("old", "new"))
     return ranked.groupBy(*pair).agg(
@@ -111,7 +111,7 @@ def review_queue(log: DataFrame, raw: DataFrame, length: int) -> DataFrame:
     scores = scores.select(POLICY, F.col("probability").alias("claim_probability"))
     openings = standardize(raw, POLICY, "agency_code", "transaction_type", *EVENT_DATES)
     sold = openings.where(opens_term()).select(POLICY, "agency_code").dropna().distinct()
-    candidates = sold.join(history.reported_policies(raw), POLICY).join(scores, POLICY)
+    candidates = merge_join(merge_join(sold, history.reported_policies(raw), POLICY), scores, POLICY)
     order = [F.desc("claim_probability"), POLICY]
     return top_rows(candidates, ["agency_code"], order, length, "queue_no").select(
         "agency_code", "queue_no", POLICY, "claim_probability", rules.EARLY_ENDORSEMENT

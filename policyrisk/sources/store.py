@@ -27,17 +27,18 @@ ROWS, RETIRED, FULL = ".rows", ".retired", ".full"
 
 
 class Store:
-    """The tables under ``path``, as of the last finished load."""
+    """The tables under ``path`` as they were when this object was made, plus its own loads."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._loads = self._finished_loads()
 
     def holds(self, load_id: str) -> bool:
         """Whether a load with this id has finished."""
-        return load_id in self._finished().values()
+        return load_id in self._loads.values()
 
     def has_table(self, table: str) -> bool:
         """Whether a finished load has written the table."""
@@ -45,15 +46,15 @@ class Store:
 
     def folders(self, table: str) -> list[str]:
         """The folders that make up the table now, oldest first."""
-        finished = self._finished()
-        names = [name for name in self._list(table) if name.partition(".")[0] in finished]
+        names = [name for name in self._list(table) if name.partition(".")[0] in self._loads]
         start = max((i for i, name in enumerate(names) if name.endswith(FULL)), default=0)
         return [f"{self.path}/{table}/{name}" for name in names[start:]]
 
     def unused_folders(self, table: str) -> list[str]:
-        """Replaced versions and the remains of stopped loads. Ask while no load is running."""
-        present = {f"{self.path}/{table}/{name}" for name in self._list(table)}
-        return sorted(present - set(self.folders(table)))
+        """Replaced versions and the remains of stopped loads; never those of a later or running load."""
+        numbers = tuple(attempt.partition("-")[0] for attempt in self._loads)
+        names = (name for name in self._list(table) if name.startswith(numbers))
+        return sorted({f"{self.path}/{table}/{name}" for name in names} - set(self.folders(table)))
 
     def read(self, table: str) -> DataFrame:
         """The table's current rows. Later loads do not change the returned DataFrame."""
@@ -71,13 +72,14 @@ class Store:
     @contextmanager
     def load(self, load_id: str | None = None) -> Iterator["Load"]:
         """Collect changes to any of the tables; all take effect when the block ends normally."""
-        before = self._finished()
-        load = Load(self, len(before) + 1)
+        load = Load(self, len(self._loads) + 1)
         yield load
-        if self._finished() != before:
-            raise RuntimeError(f"Another writer changed {self.path}; repeat this load.")
-        marker = f"{self.path}/_loads/{load.attempt}.{quote(load_id or load.attempt, safe='')}"
+        if len(self._finished_loads()) >= load.number:
+            raise RuntimeError(f"Another writer changed {self.path}; open it again and repeat this load.")
+        load_id = load_id or load.attempt
+        marker = f"{self.path}/_loads/{load.attempt}.{quote(load_id, safe='')}"
         self._files.create(self._hadoop_path(marker), False).close()
+        self._loads[load.attempt] = load_id
 
     def publish(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace one table in a load of its own, and return the stored rows."""
@@ -88,7 +90,7 @@ class Store:
         """Rewrite the table as one version, so that readers no longer combine many loads."""
         self.publish(table, self.read(table))
 
-    def _finished(self) -> dict[str, str]:
+    def _finished_loads(self) -> dict[str, str]:
         markers = (name.partition(".") for name in self._list("_loads"))
         return {attempt: unquote(load_id) for attempt, _, load_id in markers}
 

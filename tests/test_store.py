@@ -53,7 +53,8 @@ def test_a_stopped_load_changes_no_table(spark, store):
 
 def test_a_second_writer_is_noticed(spark, store):
     with pytest.raises(RuntimeError, match="Another writer"), store.load():
-        store.publish("t", pairs(spark, ("a", 1)))
+        Store(spark, store.path).publish("t", pairs(spark, ("a", 1)))
+    assert not store.has_table("t") and store.unused_folders("t") == []
 
 
 def test_a_cluster_must_name_its_shared_folder():
