@@ -74,18 +74,22 @@ class Encoding:
 
     @classmethod
     def learn(
-        cls,
-        rows: DataFrame,
-        numbers: Sequence[str],
-        categories: Sequence[str],
-        max_levels: int = MAX_LEVELS,
+        cls, rows: DataFrame, numbers: Sequence[str], categories: Sequence[str], max_levels: int = MAX_LEVELS
     ) -> "Encoding":
         """Take every level that occurs in ``rows``. Too many are an error; none is dropped."""
-        levels = count_levels(rows, categories).orderBy(*LEVEL_ORDER).take(max_levels + 1)
-        if len(levels) > max_levels:
-            raise TooManyLevels(f"The categories have over {max_levels} levels; is there free text in them?")
-        levels.sort(key=lambda level: categories.index(level.column_name))
-        return cls(tuple(numbers), tuple((row.column_name, row.level_value) for row in levels))
+        levels = count_levels(rows, categories).orderBy(*LEVEL_ORDER)
+        return cls.of_levels(levels, numbers, categories, max_levels)
+
+    @classmethod
+    def of_levels(
+        cls, levels: DataFrame, numbers: Sequence[str], categories: Sequence[str], most: int = MAX_LEVELS
+    ) -> "Encoding":
+        """Take the categories' levels from a sorted table of ``column_name`` and ``level_value``."""
+        found = levels.select("column_name", "level_value").take(most + 1)
+        if len(found) > most:
+            raise TooManyLevels(f"The categories have over {most} levels; is there free text in them?")
+        by_column = (tuple(level) for name in categories for level in found if level.column_name == name)
+        return cls(tuple(numbers), tuple(by_column))
 
     @property
     def indicators(self) -> list[str]:

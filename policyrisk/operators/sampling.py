@@ -42,7 +42,7 @@ def _last_draws(draws: DataFrame, cuts: Sequence[Fraction]) -> list[tuple[int, i
     """For each stratum and cut, the stratum and the highest hash before the cut."""
     most = MAX_STRATA << BUCKET_BITS
     sizes = draws.groupBy("stratum", "bucket").count().orderBy("stratum", "bucket").take(most + 1)
-    if len(sizes) > most:
+    if len({size.stratum for size in sizes}) > MAX_STRATA:
         raise ValueError(f"A split takes at most {MAX_STRATA} strata.")
 
     places = []

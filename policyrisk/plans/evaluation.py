@@ -1,4 +1,4 @@
-"""Judging the models: on held-out policies, on later years, and against a plain baseline."""
+"""Evaluating the models: on held-out policies, on later years, and against a plain baseline."""
 
 from collections.abc import Sequence
 

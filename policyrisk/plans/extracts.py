@@ -21,12 +21,13 @@ from policyrisk.sources.csv_records import read_csv_records
 from policyrisk.sources.store import Load, Store
 
 TRANSACTIONS, QUARANTINE, MANIFEST = "transactions", "quarantine", "manifest"
+QUARANTINE_COLUMNS = ("file_id", "record_no", "reason", "column_name", "record_text")
 
 
 def check_headers(records: DataFrame) -> DataFrame:
     """One row per file: its column names, those missing or repeated, and whether it is usable."""
     counts = records.groupBy("file_id").agg(F.count_if(F.col("record_no") != 0).alias("n_records"))
-    files = _judge_headers(counts.join(_headers(records), "file_id", "left"))
+    files = _with_header_faults(counts.join(_headers(records), "file_id", "left"))
     return files.select(
         "file_id", "column_names", "missing_columns", "colliding_columns", "usable", "n_records"
     )
@@ -38,14 +39,16 @@ def _headers(records: DataFrame) -> DataFrame:
 
 
 def _bodies(records: DataFrame) -> DataFrame:
-    """The records below the headers. Checking one costs far more than moving it, so records that
-    come from only a few files are dealt out to all cores."""
+    """The records below the headers.
+
+    Checking one costs far more than moving it, so a table of only a few files is dealt out to all cores.
+    """
     bodies = records.where("record_no <> 0")
     cores = records.sparkSession.sparkContext.defaultParallelism
     return bodies.repartition(cores) if len(records.inputFiles()) < cores else bodies
 
 
-def _judge_headers(files: DataFrame) -> DataFrame:
+def _with_header_faults(files: DataFrame) -> DataFrame:
     names = F.col("column_names")
     missing = F.array_except(F.expr(literal_array(REQUIRED_COLUMNS)), names)
     repeated = F.filter(names, lambda name, index: F.array_position(names, name) <= index)
@@ -88,10 +91,10 @@ def infer_schemas(records: DataFrame) -> DataFrame:
 
 
 def check_records(records: DataFrame) -> DataFrame:
-    """Every record but the headers, with its ``cells`` in the order of the transaction columns.
+    """Every record but the headers, followed by its values as typed transaction columns.
 
-    ``reason`` is the record's first fault, null if it has none. For a bad value, ``column_name`` says
-    where it is.
+    ``reason`` is the record's first fault, null if it has none; only then do the values count. For a
+    bad value, ``column_name`` says where it is.
     """
     cells = F.transform("places", lambda place: null_if_missing(F.get("fields", place)))
     reason = """CASE
@@ -101,6 +104,10 @@ def check_records(records: DataFrame) -> DataFrame:
         WHEN array_contains(faults, 'bad_date') THEN 'bad_date'
     END"""
     at_fault = f"get({literal_array(TRANSACTION_COLUMNS)}, int(array_position(faults, reason)) - 1)"
+    typed = (
+        f"try_cast(cells[{i}] AS {kind}) AS {name}"
+        for i, (name, kind) in enumerate(TRANSACTION_TYPES.items())
+    )
     return (
         _layouts(records)
         .attach(_bodies(records))
@@ -108,7 +115,8 @@ def check_records(records: DataFrame) -> DataFrame:
         .withColumn("cells", _once(cells))
         .withColumn("faults", _once(_cell_faults()))
         .withColumn("reason", F.expr(reason))
-        .selectExpr("file_id", "record_no", "reason", f"{at_fault} column_name", "record_text", "cells")
+        .withColumn("column_name", F.expr(at_fault))
+        .selectExpr(*QUARANTINE_COLUMNS, *typed)
     )
 
 
@@ -116,7 +124,7 @@ def _layouts(records: DataFrame) -> Lookup:
     """Per usable file, its number of fields, and the field of each transaction column, or -1."""
     names = literal_array(TRANSACTION_COLUMNS)
     places = f"transform({names}, name -> int(array_position(column_names, name)) - 1) AS places"
-    usable = _judge_headers(_headers(records)).where("usable")
+    usable = _with_header_faults(_headers(records)).where("usable")
     return Lookup(usable.selectExpr("file_id", "size(column_names) AS width", places), ["file_id"])
 
 
@@ -134,16 +142,12 @@ def _cell_faults() -> Column:
 
 def accepted(checked: DataFrame) -> DataFrame:
     """The sound records as transactions, followed by the file and record that each came from."""
-    typed = (
-        f"try_cast(cells[{i}] AS {kind}) AS {name}"
-        for i, (name, kind) in enumerate(TRANSACTION_TYPES.items())
-    )
-    return checked.where("reason IS NULL").selectExpr(*typed, "file_id", "record_no")
+    return checked.where("reason IS NULL").selectExpr(*TRANSACTION_COLUMNS, "file_id", "record_no")
 
 
 def rejected(checked: DataFrame) -> DataFrame:
     """The refused records, unchanged, with the reason."""
-    return checked.where("reason IS NOT NULL").drop("cells")
+    return checked.where("reason IS NOT NULL").selectExpr(*QUARANTINE_COLUMNS)
 
 
 def load_records(records: DataFrame, load: Load, append: bool = False) -> tuple[DataFrame, DataFrame]:

@@ -40,6 +40,11 @@ class Matrix:
         """The numbers and a 0/1 column for every indicator that any policy has."""
         return Encoding.learn(policies, self.numbers, self.categories).widen(policies, [POLICY])
 
+    def wide_like(self, policies: DataFrame, levels: DataFrame) -> DataFrame:
+        """``wide`` for later policies, with exactly the columns of a stored ``vocabulary``."""
+        encoding = Encoding.of_levels(levels.orderBy("level_no"), self.numbers, self.categories)
+        return encoding.widen(policies, [POLICY])
+
     def publish(self, policies: DataFrame, store: Store) -> DataFrame:
         """Store the wide matrix, or the sparse one if no table could be that wide; return the sparse one."""
         policies = materialize(policies.selectExpr(POLICY, *self.numbers, *self.categories))

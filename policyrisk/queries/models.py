@@ -1,4 +1,4 @@
-"""Queries that split the policies and fit, tune, apply or judge the models."""
+"""Queries that split the policies and fit, tune, apply or evaluate the models."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,12 +68,12 @@ def explain_policy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge both models on held-out policies, and the claim model again without hindsight."""
+    """Evaluate both models on held-out policies, and the claim model again without hindsight."""
     return evaluation.holdout_evaluation(read_transactions(spark, data_dir))
 
 
 def out_of_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test both models as they would be used: fitted on earlier start years, judged on the next."""
+    """Test both models as they would be used: fitted on earlier start years, measured on the next."""
     return evaluation.out_of_time_backtest(read_transactions(spark, data_dir))
 
 

@@ -1,4 +1,4 @@
-"""The queries that fit models, at their real settings, judged on the sample tables."""
+"""The queries that fit models, at their real settings, measured on the sample tables."""
 
 import csv
 import math
@@ -9,15 +9,20 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from policyrisk import rules
 from policyrisk.catalog import QUERIES
 from policyrisk.ml.boosting import Settings
+from policyrisk.ml.search import Search
+from policyrisk.operators.encoding import FEATURES
 from policyrisk.plans import evaluation, report
 from policyrisk.plans.models import RiskModels
+from policyrisk.plans.training import TrainingSet
 from policyrisk.queries.sql import statement
 from policyrisk.rules import EARLY_CLAIM, EARLY_ENDORSEMENT
 from policyrisk.schema import POLICY
+from policyrisk.sources.tables import read_transactions
 from tests.brute_force import pairwise_auc, ridge_logistic
 from tests.comparing import assert_same_rows, run_sql, sql_rows
 from tests.tables import frame, transaction
@@ -91,9 +96,9 @@ def test_scores_rank_held_out_policies_as_the_evaluation_says(result, matrix, mo
 
     held_out = [row for row in scores if row.is_holdout]
     cells = Counter((row[f"{model.name}_prediction"], row[model.label]) for row in held_out)
-    (judged,) = [row for row in result("holdout_evaluation") if row.model_name == model.name]
-    assert judged.auc == pytest.approx(auc_of(held_out, model)) and judged.auc > 0.7
-    assert judged[1:7] == (
+    (measured,) = [row for row in result("holdout_evaluation") if row.model_name == model.name]
+    assert measured.auc == pytest.approx(auc_of(held_out, model)) and measured.auc > 0.7
+    assert measured[1:7] == (
         *(len(scores) - len(held_out), len(held_out)),
         *(cells[1, 1], cells[1, 0], cells[0, 1], cells[0, 0]),
     )
@@ -251,3 +256,13 @@ def test_ablation_credits_only_a_column_that_nothing_can_replace(spark):
     increase = {row.column_name: row.loss_increase for row in measured}
     assert increase.pop("age_bucket") > 0.3
     assert increase == pytest.approx(dict.fromkeys(model.inputs[1:], 0))
+
+
+def test_held_out_labels_have_no_influence(spark, awkward_dir):
+    model, search = rules.ENDORSEMENT_MODEL, Search(n_estimators=(3,), n_draws=2)
+    data = TrainingSet.of(read_transactions(spark, awkward_dir), model)
+    flipped = data.policies.withColumn(model.label, F.expr(f"{model.label} ^ int(is_holdout)"))
+    other = TrainingSet(flipped.drop(FEATURES, "is_holdout"), data.tiers, [model])
+    (models, trials), (other_models, other_trials) = data.tune(search), other.tune(search)
+    assert trials.collect() == other_trials.collect()
+    assert models.tree_table(spark).collect() == other_models.tree_table(spark).collect()

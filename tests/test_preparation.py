@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from policyrisk import rules
 from policyrisk.operators.encoding import MAX_LEVELS
 from policyrisk.plans import history, preparation, transactions
-from policyrisk.plans.matrices import Matrix
+from policyrisk.plans.matrices import CLAIMS, Matrix
 from policyrisk.queries import preparation as queries
 from policyrisk.queries import steps
 from policyrisk.schema import OPTIONAL_COLUMNS, POLICY
@@ -132,3 +132,13 @@ def test_a_matrix_too_wide_for_a_table_is_stored_with_lists(spark, tmp_path):
     returned = Matrix("notes", (), ("note",)).publish(policies, Store(spark, tmp_path))
     assert sorted(Store(spark, tmp_path).read("notes").collect()) == sorted(returned.collect())
     assert returned.select("indicators").distinct().count() == MAX_LEVELS + 1
+
+
+def test_later_policies_get_the_columns_of_the_stored_vocabulary(spark, awkward_dir, tmp_path):
+    queries.category_levels(spark, awkward_dir, output=str(tmp_path))
+    levels = Store(spark, tmp_path).read("vocabulary")
+    later = preparation.policy_values(frame(spark, [transaction(1, rating_program="Never seen")]))
+    row = CLAIMS.wide_like(later, levels).first().asDict()
+    assert set(row) == {POLICY, *rules.NUMBERS, *(level.indicator for level in levels.collect())}
+    assert row["agency_type_plain"] == 1
+    assert not any(value for name, value in row.items() if name.startswith("rating_program_"))
