@@ -59,6 +59,15 @@ def test_lookup_too_large_to_broadcast_gives_the_same_rows(skewed, monkeypatch,
     assert_same_rows(large.attach(rows).collect(), small.attach(rows).collect())
 
 
+def test_key_set_picks_the_same_rows_whatever_its_size(skewed, monkeypatch):
+    rows, other = skewed
+    keys, expected = joins.KeySet(other.union(other), "k"), rows.where("k < 2500").collect()
+    assert_same_rows(keys.pick(rows).collect(), expected)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
+    assert_same_rows(keys.pick(rows).collect(), expected)
+    assert joins.KeySet(other.where("k < 0"), "k").pick(rows).isEmpty()
+
+
 def test_running_totals_carry_across_ranges_and_come_out_sorted(spark):
     rng = random.Random(1)
     rows = [(rng.choice([None, "a", "b", "b", "b"]), x, rng.randrange(-5, 9)) for x in range(500)]
