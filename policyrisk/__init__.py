@@ -1 +1,8 @@
 """Per-policy features and early-event risk scores for auto insurance, on Spark."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Code that runs in tasks travels with them, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -11,20 +11,44 @@ from pyspark.sql import functions as F
 from policyrisk.operators.joins import can_be_hot, salted_join
 from policyrisk.sources.scratch import materialize
 
+EDGES_PER_TASK = 500_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For undirected edges ``(a, b)``, each linked ``node`` and its ``component``.
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """For undirected edges ``(a, b)`` between bigints, each linked ``node`` and its ``component``.
 
     A component is named after one of its nodes. Nodes linked only to themselves get no row.
     """
-    return _contract(_simplify(edges), step=0).toDF("node", "component")
+    return _contract(_simplify(edges), 0, edges_per_task).toDF("node", "component")
+
+
+def smallest_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of edges that are held in memory, and the smallest node that each can reach."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    ends = ends.reshape(2, -1)
+    parent = np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
+        while (parent != parent[parent]).any():
+            parent = parent[parent]
+        ends = parent[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return nodes, nodes[parent]
+
+
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    edges = pa.Table.from_batches(list(batches))
+    found = smallest_reachable(edges["a"].to_numpy(), edges["b"].to_numpy())
+    yield pa.record_batch(list(found), names=["node", "leader"])
 
 
-def _contract(edges: DataFrame, step: int) -> DataFrame:
+def _contract(edges: DataFrame, step: int, edges_per_task: int) -> DataFrame:
     """Merge nodes into their leaders, solve the smaller graph, and hand its components down."""
     n_edges = edges.count()
     if n_edges == 0:
         return edges.limit(0)
+    if n_edges <= edges_per_task:
+        return materialize(edges.coalesce(1).mapInArrow(_finish, "node long, leader long"))
 
     def rename(rows: DataFrame, columns: list[str], names: DataFrame) -> DataFrame:
         renamed = rows
@@ -38,7 +62,7 @@ def _contract(edges: DataFrame, step: int) -> DataFrame:
         return renamed
 
     leaders = materialize(_choose_leaders(edges, seed=step))
-    components = _contract(_simplify(rename(edges, ["a", "b"], leaders)), step + 1)
+    components = _contract(_simplify(rename(edges, ["a", "b"], leaders)), step + 1, edges_per_task)
     components = rename(leaders, ["leader"], components)
     return materialize(components) if can_be_hot(n_edges) else components
 
