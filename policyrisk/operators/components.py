@@ -2,9 +2,14 @@
 
 In each step every node joins the neighbour, or itself, with the lowest hash. That shrinks the graph
 by a constant factor, so even a long chain takes a logarithmic number of steps, and components that
-are complete drop out of the later ones.
+are complete drop out of the later ones. Once the remaining edges are counted and fit into a task,
+that task finishes them, which saves the many small last steps.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

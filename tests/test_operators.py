@@ -124,14 +124,16 @@ def test_folds_are_balanced_within_each_label(spark, n):
         assert max(own) - min(own) <= 1 and sum(own) == rows.where(F.col("label") == label).count()
 
 
-def test_components_of_a_long_chain_a_hub_and_random_edges(spark, settings, monkeypatch):
+@pytest.mark.parametrize("edges_per_task", [0, 50, 1000])
+def test_components_of_a_long_chain_a_hub_and_random_edges(spark, settings, monkeypatch, edges_per_task):
     monkeypatch.setattr(joins, "ROWS_PER_SLICE", 100)
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
     rng = random.Random(2)
     edges = [(i, i + 1) for i in range(200)] + [(1000, 1001 + i) for i in range(300)]
     edges += [tuple(rng.sample(range(-400, -1), 2)) for _ in range(220)]
     found = {}
-    for node, component in connected_components(small_table(spark, edges, "a long, b long")).collect():
+    graph = small_table(spark, edges, "a long, b long")
+    for node, component in connected_components(graph, edges_per_task).collect():
         found.setdefault(component, set()).add(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, components_of(edges)))
 
