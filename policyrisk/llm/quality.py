@@ -21,7 +21,11 @@ from policyrisk.llm.words import KIND_BITS, Words
 BUCKET_BITS = 16
 TRAINING_DOCUMENTS = 10_000
 TRAINING_STEPS = 60_000
-LEARNING_RATE = 1.0
+LEARNING_RATE = 4.0
+
+# A few words prove little. So every text is taken to hold this many more, which speak for neither
+# side and draw its score towards the share of good texts.
+NEUTRAL_WORDS = 8
 
 # With three votes each, so many labellers make at most 531,441 patterns.
 MAX_LABELLERS = 12
@@ -75,7 +79,8 @@ class QualityModel:
         def compute(texts: pa.Array) -> pa.Array:
             words = Words(texts)
             totals = np.bincount(words.text, self.weights[_buckets(words)].sum(axis=0), len(texts))
-            return pa.array(np.where(words.per_text > 0, sigmoid(totals / words.per_text.clip(1)), 0.0))
+            log_odds = (totals + NEUTRAL_WORDS * self.labels.prior_log_odds) / (words.per_text + NEUTRAL_WORDS)
+            return pa.array(np.where(words.per_text > 0, sigmoid(log_odds), 0.0))
 
         return map_texts(text, compute, "double")
 

@@ -14,8 +14,8 @@ from policyrisk.llm.words import DIGIT, LOWER, STOP, SYMBOL, UPPER, Words
 BAD, GOOD, ABSTAIN = 0, 1, 2
 
 # What is assumed before any votes are seen, with the weight of so many texts: a labeller notices
-# half of the bad texts, since it looks for one kind of fault, and is rarely wrong about a good one.
-PRIOR_ACCURACY = (0.5, 0.98)
+# a quarter of the bad texts, since it looks for one kind of fault, and is rarely wrong about a good one.
+PRIOR_ACCURACY = (0.25, 0.995)
 PRIOR_GOOD_SHARE = 0.8
 PRIOR_TEXTS = 4
 MAX_ITERATIONS = 500
@@ -92,11 +92,16 @@ class LabelModel:
                 break
         return model
 
+    @property
+    def prior_log_odds(self) -> float:
+        """The log odds that a text is good, before anything is known about it."""
+        return np.log(self.good_share / (1 - self.good_share))
+
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """For each row of votes, the probability that the text is good."""
         on_bad, on_good = self.accuracy
         log_odds = (
-            np.log(self.good_share / (1 - self.good_share))
+            self.prior_log_odds
             + (votes == GOOD) @ np.log(on_good / (1 - on_bad))
             + (votes == BAD) @ np.log((1 - on_good) / on_bad)
         )
