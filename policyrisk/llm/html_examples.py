@@ -15,7 +15,7 @@ STYLES = ("semantic", "semantic", "named", "named", "anonymous", "table", "flat"
 SEMANTIC_TAGS = {"header": "header", "menu": "nav", "sidebar": "aside", "footer": "footer", "post": "article"}
 
 
-def labelled_pages(spark: SparkSession, n_pages: int = 420, seed: int = 0) -> DataFrame:
+def labelled_pages(spark: SparkSession, n_pages: int = 700, seed: int = 0) -> DataFrame:
     """Pages as ``(html, main_text)``, the same for the same seed."""
     random = Random(seed)
     pages = [_Example(random, STYLES[number % len(STYLES)]).page() for number in range(n_pages)]
@@ -29,12 +29,16 @@ class _Example:
 
     def page(self) -> tuple[str, str]:
         """The page and its main text."""
-        top = [self._header(), self._part("menu", self._links()), self._maybe(0.4, self._notice)]
+        if self.random.random() < 0.05:
+            bare = "".join(self._main(self.random.choice(["p", "div"]), 3, 200) for _ in range(self.random.randint(1, 2)))
+            return bare, "\n".join(self.main)
+        top = [self._maybe(0.7, self._header), self._maybe(0.7, self._menu), self._maybe(0.4, self._notice)]
         middle = [self._maybe(0.95, self._story), self._maybe(0.6, self._sidebar), self._maybe(0.5, self._advert)]
         self.random.shuffle(middle)
         if self.style == "table":
             middle = ["<table><tr>", *(f"<td>{part}</td>" for part in middle), "</tr></table>"]
-        bottom = [self._maybe(0.5, self._discussion), self._maybe(0.3, self._form), self._footer()]
+        bottom = [self._maybe(0.5, self._discussion), self._maybe(0.3, self._form)]
+        bottom.append(self._maybe(0.7, self._footer))
         return f"<html><body>{''.join(top + middle + bottom)}</body></html>", "\n".join(self.main)
 
     def _maybe(self, chance: float, make) -> str:
@@ -64,6 +68,9 @@ class _Example:
         name = self.random.choice([f"<h1>{self._link(3)}</h1>", f"<div>{self._words(1, 3)}</div>"])
         return self._part("header", name + self._maybe(0.5, lambda: f"<div>{self._words(3, 12)}</div>"))
 
+    def _menu(self) -> str:
+        return self._part("menu", self._links())
+
     def _notice(self) -> str:
         return self._part("cookie-notice", f"<div>{self._words(8, 50 if self.is_marked else 16)} {self._link(3)}</div>")
 
@@ -92,25 +99,31 @@ class _Example:
         return self._part("footer", self._maybe(0.6, self._links) + f"<{tag}>{self._words(4, 30)}</{tag}>")
 
     def _main(self, tag: str, fewest: int, most: int, link_chance: float = 0.0) -> str:
+        """A block of main text. Only a paragraph can be all link."""
         words = self._words(fewest, most).split()
         self.main.append(" ".join(words))
         if len(words) > 2 and self.random.random() < link_chance:
-            linked = self.random.randint(1, min(12, len(words) * 3 // 4))
+            linked = min(self.random.randint(1, 12), len(words) if tag == "p" else len(words) * 3 // 4)
             words[-linked:] = [f'<a href="/">{" ".join(words[-linked:])}</a>']
         return f"<{tag}>{' '.join(words)}</{tag}>"
 
     def _several(self, tag: str, most_words: int) -> str:
         return "".join(self._main(tag, 1, most_words, 0.2) for _ in range(self.random.randint(2, 4)))
 
+    def _related(self) -> str:
+        links = self._links(9)
+        return self._part("related", links) if self.random.random() < 0.5 else links
+
     def _passage(self, paragraph_tag: str) -> str:
         passages = [
             (12, lambda: self._main(paragraph_tag, 10, 250, 0.3)),
-            (4, lambda: self._main(paragraph_tag, 1, 10, 0.2)),
-            (2, lambda: self._main("h2", 1, 9) + self._main(paragraph_tag, 3, 150)),
+            (5, lambda: self._main(paragraph_tag, 1, 10, 0.3)),
+            (2, lambda: self._main("h2", 1, 9) + self._main(paragraph_tag, 3, 150, 0.3)),
             (1, lambda: f"<ul>{self._several('li', 20)}</ul>"),
             (1, lambda: self._main(self.random.choice(["blockquote", "pre"]), 2, 60)),
             (0.5, lambda: f"<table><tr>{self._several('td', 4)}</tr></table>"),
             (1, self._advert),
+            (self.is_marked, self._related),
         ]
         weights, makers = zip(*passages)
         return self.random.choices(makers, weights)[0]()
@@ -118,13 +131,15 @@ class _Example:
     def _story(self) -> str:
         headline = self._maybe(0.9, lambda: self._main("h1", 1, 14))
         if self.is_marked:
+            headline = self._maybe(0.1, lambda: f'<a href="/">{headline}</a>') or headline
             headline += self._maybe(0.3, lambda: self._part("byline", self._words(2, 8)))
         if self.style == "semantic" and self.random.random() < 0.3:
             headline = f"<header>{headline}</header>"
         tag = "div" if self.style != "flat" and self.random.random() < 0.2 else "p"
-        opening = self._main(tag, 1 if self.is_marked else 30, 200)
-        body = opening + "".join(self._passage(tag) for _ in range(self.random.randint(0 if self.is_marked else 2, 12)))
-        body += self._maybe(0.3, lambda: self.random.choice([str, lambda links: self._part("related", links)])(self._links(9)))
+        body = self._main(tag, 1 if self.is_marked else 30, 200)
+        for _ in range(self.random.randint(0 if self.is_marked else 2, 12)):
+            body += self._passage(tag)
+        body += self._maybe(0.3, self._related)
         if self.style in ("named", "anonymous") and self.random.random() < 0.3:
             return f"<div>{headline}{self._part('post', body)}</div>"
         return self._part("post", headline + body)

@@ -24,9 +24,10 @@ FEATURES = (
     "in_furniture",
     "in_story",
     "in_marked_article",
+    "story_is_whole_page",
     "is_headline",
     "after_discussion_starts",
-    "in_text_tag",
+    "is_paragraph",
     "is_heading",
 )
 
@@ -45,7 +46,6 @@ FURNITURE_WORDS = frozenset(
 # Words that mark the holder of an article, and beginnings of names that describe rather than name.
 STORY_WORDS = frozenset("article content entry main post story".split())
 DESCRIBING = ("has-", "with-", "no-", "category-", "tag-")
-TEXT_TAGS = frozenset("blockquote caption dd dt figcaption li p pre td th".split())
 
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 DISCUSSION_TITLE = re.compile(
@@ -63,12 +63,13 @@ def block_features(page: Page) -> np.ndarray:
     blocks, layout = page.blocks, _Layout(page)
     story = layout.find_story()
     headline, discussion = layout.headline_of(story), layout.discussion_in(story)
+    is_marked, is_whole_page = _is_article(story), story.parent is None
     shallow = [(0, 0.0), *((block.n_words, block.link_density) for block in blocks), (0, 0.0)]
     rows = []
     for at, block in enumerate(blocks):
         in_story, tag = story.first <= at < story.end, block.element.tag
-        surroundings = (block.element in layout.furniture, in_story, in_story and _is_article(story))
-        role = (at == headline, at >= discussion, tag in TEXT_TAGS, tag in HEADINGS)
+        surroundings = (block.element in layout.furniture, in_story, in_story and is_marked, is_whole_page)
+        role = (at == headline, at >= discussion, tag == "p", tag in HEADINGS)
         rows.append(shallow[at + 1] + shallow[at] + shallow[at + 2] + surroundings + role)
     return np.array(rows, np.float64).reshape(-1, len(FEATURES))
 
