@@ -41,15 +41,55 @@ def ridge_logistic(features, labels, penalty):
     return p
 
 
-def boosted_stumps(features, labels, n_trees, learning_rate):
-    """The probabilities after textbook Newton boosting of one-split trees, with an L2 penalty of 1."""
+def boosted_trees(features, labels, n_trees, learning_rate, depth):
+    """Textbook Newton boosting, with an L2 penalty and a least leaf weight of 1.
+
+    Returns, for each tree, the sets of rows into which it splits each node, and the final probabilities.
+    """
     sides = [column > cut for column in features.T for cut in np.unique(column)[:-1]]
-    log_odds = np.zeros(len(labels))
+    log_odds, trees = np.zeros(len(labels)), []
     for _ in range(n_trees):
         p = 1 / (1 + np.exp(-log_odds))
         g, h = p - labels, p * (1 - p)
-        scores = [sum(g[s].sum() ** 2 / (h[s].sum() + 1) for s in (side, ~side)) for side in sides]
-        best = sides[int(np.argmax(scores))]
-        for side in (best, ~best):
-            log_odds[side] -= learning_rate * g[side].sum() / (h[side].sum() + 1)
-    return 1 / (1 + np.exp(-log_odds))
+        nodes, splits = [np.ones(len(labels), bool)], set()
+        for _ in range(depth):
+            children = []
+            for node in nodes:
+                options = [(node,), *((node & ~side, node & side) for side in sides)]
+                options = [parts for parts in options if len(parts) == 1 or min(h[part].sum() for part in parts) >= 1]
+                best = max(options, key=lambda parts: sum(g[part].sum() ** 2 / (h[part].sum() + 1) for part in parts))
+                children += best
+                splits |= {frozenset(np.flatnonzero(part)) for part in best}
+            nodes = children
+        for leaf in nodes:
+            log_odds[leaf] -= learning_rate * g[leaf].sum() / (h[leaf].sum() + 1)
+        trees.append(splits)
+    return trees, 1 / (1 + np.exp(-log_odds))
+
+
+def csv_records(text):
+    """The (first line, text, whether a quote is unclosed) of each record, read character by character."""
+
+    def line_end(at):
+        return next((i for i in range(at, len(text)) if text[i] in "\r\n"), len(text))
+
+    def closing_quote(at):
+        while (at := text.find('"', at)) >= 0 and text[at : at + 2] == '""':
+            at += 2
+        return at if at >= 0 and text[at + 1 : at + 2] in ("", ",", "\r", "\n") else None
+
+    records, at, line_no = [], 0, 1
+    while at < len(text):
+        start, unclosed = at, False
+        while at < len(text) and text[at] not in "\r\n":
+            if text[at] == '"' and (at == start or text[at - 1] == ","):
+                unclosed = (end := closing_quote(at + 1)) is None
+                at = line_end(at) if unclosed else end + 1
+            else:
+                at += 1
+        record = text[start:at]
+        if record.strip(" \t"):
+            records.append((line_no, record, unclosed))
+        line_no += 1 + record.count("\n") + record.count("\r") - record.count("\r\n")
+        at += 2 if text[at : at + 2] == "\r\n" else 1
+    return records

@@ -1,8 +1,10 @@
 """The Spark session and the folders of sample tables that the tests share."""
 
 import os
+import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from policyrisk.session import build_session
 from tests.tables import write_awkward_tables, write_tables
@@ -52,8 +54,36 @@ def like_a_cluster(settings):
     )
 
 
+@pytest.fixture
+def nodes(capsys, settings):
+    """A function that gives the descriptions of a DataFrame's physical operators of one kind."""
+    settings({"spark.sql.debug.maxToStringFields": 1000})
+
+    def of_kind(frame, kind):
+        frame.explain("formatted")
+        blocks = capsys.readouterr().out.split("\n\n")
+        return [block for block in blocks if re.match(rf"\s*\(\d+\) ({kind})\b", block)]
+
+    return of_kind
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The DataFrames that are written as Parquet during the test, for a look at their plans."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        frames.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return frames
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -118,11 +118,12 @@ def frame(spark, rows, table="policy_transactions"):
 
 
 def add_part(data_dir, table, rows):
-    """Add one Parquet file to a table's folder."""
+    """Add one Parquet file to a table's folder, and return it."""
     folder = Path(data_dir, f"{table}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
     part = folder / f"part-{len(list(folder.iterdir())):03d}.parquet"
     pq.write_table(pa.Table.from_pylist(rows, SCHEMAS[table]), part)
+    return part
 
 
 def write_tables(data_dir, n_parts=1, **rows):
