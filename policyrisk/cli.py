@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from policyrisk.catalog import QUERIES
 from policyrisk.plans import extracts, report
 from policyrisk.session import build_session
+from policyrisk.sources.scratch import scratch_scope
 from policyrisk.sources.store import Store
 from policyrisk.streaming.extracts import start_file_loading
 
@@ -23,7 +24,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 def score(csv: str, output: str) -> None:
     """Tune both models on CSV extracts and publish the scoring report."""
     spark = build_session()
-    report.score_files(spark, csv, output)
+    with scratch_scope(spark):
+        report.score_files(spark, csv, output)
     _print_intake(Store(spark, output))
     print(f"Report: {report.report_folder(spark, output)}")
 
@@ -31,7 +33,8 @@ def score(csv: str, output: str) -> None:
 def ingest(csv: str, output: str) -> None:
     """Load CSV extracts into a typed table and a quarantine."""
     spark = build_session()
-    extracts.ingest_files(spark, csv, output)
+    with scratch_scope(spark):
+        extracts.ingest_files(spark, csv, output)
     _print_intake(Store(spark, output))
 
 
@@ -49,13 +52,14 @@ def queries() -> None:
 def query(name: str, data_dir: str, output: str | None) -> None:
     """Run a query on a folder of input tables, and show its first rows."""
     spark, function = build_session(), QUERIES[name]
-    if "output" in inspect.signature(function).parameters:
-        result = function(spark, data_dir, output=output)
-    elif output:
-        result = Store(spark, output).publish(name, function(spark, data_dir))
-    else:
-        result = function(spark, data_dir)
-    result.show()
+    with scratch_scope(spark):
+        if "output" in inspect.signature(function).parameters:
+            result = function(spark, data_dir, output=output)
+        elif output:
+            result = Store(spark, output).publish(name, function(spark, data_dir))
+        else:
+            result = function(spark, data_dir)
+        result.show()
 
 
 def compact(output: str, table: str) -> None:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -30,5 +31,6 @@ def is_local(spark: SparkSession) -> bool:
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions side by side, so that one's last tasks do not idle the cluster."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        in_this_job_group = map(inheritable_thread_target(spark), actions)
+        running = [pool.submit(copy_context().run, action) for action in in_this_job_group]
         return [action.result() for action in running]

@@ -2,10 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 from policyrisk.session import is_local
+from policyrisk.sources.files import Files
+
+_SCOPE_FOLDER: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,7 +33,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    parent = _SCOPE_FOLDER.get() or f"{shared_folder(spark)}/{spark.sparkContext.applicationId}"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put all that ``new_folder`` names within the block into one new folder, and remove that at the end.
+
+    Results that are to outlive the block must be stored under a path of the caller's.
+    """
+    folder = new_folder(spark, "scope")
+    outer = _SCOPE_FOLDER.set(folder)
+    try:
+        yield
+    finally:
+        _SCOPE_FOLDER.reset(outer)
+        _remove(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -39,3 +62,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = new_folder(spark, "scratch")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def remove_checkpoint(spark: SparkSession, checkpointed: RDD) -> None:
+    """Remove the files that this run wrote to checkpoint an RDD that it no longer needs."""
+    if folder := checkpointed.getCheckpointFile():
+        _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    files = Files(spark, own_folder)
+    files.system.delete(files.path(own_folder), True)

@@ -1,16 +1,22 @@
 """The command line, from CSV files to the report."""
 
 from functools import partial
+from pathlib import Path
 
 from policyrisk import cli
 from policyrisk.catalog import QUERIES
 from policyrisk.ml.search import Search
 from policyrisk.plans import report
 from policyrisk.sources.csv_files import read_csv
+from policyrisk.sources.scratch import shared_folder
 from policyrisk.sources.store import Store
 from tests.tables import csv_file, transaction
 
 
+def scratch_files(spark):
+    return {path for path in Path(shared_folder(spark)).rglob("*") if path.is_file()}
+
+
 def test_score_goes_from_csv_files_to_a_csv_report(spark, tmp_path, capsys, monkeypatch):
     short_search = Search(n_estimators=(8,), learning_rate=(0.3,), max_depth=(1, 2))
     monkeypatch.setattr(report, "score_files", partial(report.score_files, search=short_search))
@@ -18,7 +24,9 @@ def test_score_goes_from_csv_files_to_a_csv_report(spark, tmp_path, capsys, monk
     rows += [transaction(p, "Endorsement", endorsed=3) for p in range(1, 101, 2)]
     (tmp_path / "book.csv").write_text("\n".join([*csv_file(rows), "too,short"]))
 
+    before = scratch_files(spark)
     cli.main(["score", str(tmp_path / "*.csv"), str(tmp_path / "out")])
+    assert scratch_files(spark) == before
     intake, where = capsys.readouterr().out.splitlines()
     assert intake == "Records: 150 accepted, 1 in quarantine"
     published = read_csv(spark, where.removeprefix("Report: "))
