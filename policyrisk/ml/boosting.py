@@ -1,15 +1,14 @@
 """Data-parallel gradient boosting of many classifiers in the same passes over the rows.
 
-The objective is the regularised second-order log loss of Chen and Guestrin (2016). In a pass, each
-task sums gradients per tree node and candidate split over its cached rows, and Spark adds up those
-sums. Their size depends on the models alone; the rows never leave the executors, and none is skipped.
+The objective is the regularised second-order log loss of Chen and Guestrin (2016), and every tree is
+grown on the gradients that all earlier trees leave. In a pass, each task adds its cached rows into
+histograms of their own nodes, and Spark adds those up. Their size depends on the models alone; the
+rows never leave the executors, and none is skipped. Of two siblings only the lighter is summed, and
+the other is what that leaves of their parent.
 
 MLlib's ``GBTClassifier`` lacks that objective, and reads the rows once per level of every tree of
-every fit: over 20,000 passes for the two searches of a scoring run. Two things bring that down to
-about 300. All fits share each pass. And consecutive trees overlap: a pass chooses the root of one
-tree, the next level of the tree before it, and so on, so that every pass finishes a tree. Upper
-splits are thereby chosen a few trees early, but leaf values are always up-to-date Newton steps.
-Nothing in a fit is random, so it needs no seed.
+every fit: over 20,000 passes for the two searches of a scoring run. Here all fits share each pass,
+so the longest one sets their number. Nothing in a fit is random, so it needs no seed.
 """
 
 from collections.abc import Sequence
@@ -19,24 +18,30 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policyrisk.ml.passes import LABELS, NO_SPLIT, Candidates, TrainingBlocks, find_candidates
+from policyrisk.ml.bins import NO_SPLIT, Bins, find_cuts
+from policyrisk.ml.passes import LABELS, TrainingBlocks
 from policyrisk.ml.trees import Ensemble
 from policyrisk.operators.encoding import Encoding
 
 
 @dataclass(frozen=True)
 class Settings:
-    """How a classifier is grown. ``min_child_weight`` is the least sum of Hessians in a leaf."""
+    """How a classifier is grown.
+
+    ``min_child_weight`` is the least sum of Hessians in a leaf. A number with at most ``max_bins``
+    values can be split between any two; one with more, between that many bins (see ``find_cuts``).
+    """
 
     n_estimators: int = 100
     learning_rate: float = 0.1
     max_depth: int = 3
     l2_penalty: float = 1.0
     min_child_weight: float = 1.0
+    max_bins: int = 256
 
     def __post_init__(self):
-        if min(vars(self).values()) <= 0:
-            raise ValueError(f"All settings must be positive: {self}")
+        if min(vars(self).values()) <= 0 or self.max_bins < 3:
+            raise ValueError(f"All settings must be positive, and max_bins at least 3: {self}")
 
 
 @dataclass(frozen=True, eq=False)
@@ -49,30 +54,37 @@ class Fit:
 
 
 def fit_boosted_trees(rows: DataFrame, encoding: Encoding, fits: Sequence[Fit]) -> list[Ensemble]:
-    """Fit all classifiers together. ``rows`` has been through ``encoding.assemble``."""
-    if not fits:
-        return []
+    """Fit all classifiers, together where their ``max_bins`` agree. ``rows`` have been encoded."""
+    fitted = {}
+    for max_bins in {fit.settings.max_bins for fit in fits}:
+        alike = [fit for fit in fits if fit.settings.max_bins == max_bins]
+        fitted.update(zip(alike, _fit_together(rows, encoding, alike, max_bins)))
+    return [fitted[fit] for fit in fits]
+
+
+def _fit_together(rows: DataFrame, encoding: Encoding, fits: Sequence[Fit], max_bins: int) -> list[Ensemble]:
     skipped = F.lit(-1)
     labels = F.array(*(F.coalesce(fit.label, skipped) for fit in fits)).cast("array<tinyint>")
     rows = rows.withColumn(LABELS, labels).where(F.array_max(LABELS) >= 0)
-    candidates = find_candidates(rows, encoding)
-    source = np.array(encoding.sources)[candidates.feature]
-    growers = [_Grower(fit.settings, np.isin(source, list(fit.inputs))) for fit in fits]
+    cuts, n_rows = find_cuts(rows, len(encoding.numbers), max_bins)
+    bins = Bins(encoding, cuts)
+    source = np.array(encoding.sources)[bins.feature]
+    growers = [_Grower(fit.settings, bins, np.isin(source, list(fit.inputs))) for fit in fits]
 
-    blocks = TrainingBlocks(rows, candidates, len(fits), sum(2**fit.settings.max_depth for fit in fits))
+    blocks = TrainingBlocks(rows, bins, n_rows, len(fits))
     try:
-        while growing := {i: trees for i, grower in enumerate(growers) if (trees := grower.start_pass())}:
-            for i, sums in blocks.gradient_sums(growing).items():
-                if tree := growers[i].finish_pass(sums):
+        while wanted := {i: grower.wanted() for i, grower in enumerate(growers) if not grower.is_done()}:
+            for i, histograms in blocks.histograms(wanted).items():
+                if tree := growers[i].add_level(histograms):
                     blocks.add_tree(i, tree.splits, tree.leaves)
     finally:
         blocks.release()
-    return [grower.ensemble(candidates) for grower in growers]
+    return [grower.ensemble() for grower in growers]
 
 
 @dataclass
 class _Tree:
-    """A tree in the making: the candidates chosen so far, level by level, and in the end its leaves."""
+    """A tree in the making: the splits chosen so far, level by level, and in the end its leaves."""
 
     splits: list[int] = field(default_factory=list)
     gains: list[float] = field(default_factory=list)
@@ -81,55 +93,68 @@ class _Tree:
 
 
 class _Grower:
-    """Turns the gradient sums of each pass into the next splits and leaves of one classifier."""
+    """Turns the histograms of each pass into the next level of one classifier's current tree."""
 
-    def __init__(self, settings: Settings, allowed: np.ndarray):
-        self.settings = settings
-        self.allowed = allowed
+    def __init__(self, settings: Settings, bins: Bins, is_input: np.ndarray):
+        self.settings, self.bins = settings, bins
+        self.allowed = is_input & bins.is_split
         self.finished: list[_Tree] = []
-        self.growing: list[_Tree] = []
-
-    def start_pass(self) -> list[list[int]]:
-        """Begin another tree if one is due. Returns the splits of the unfinished trees, oldest first."""
-        if len(self.finished) + len(self.growing) < self.settings.n_estimators:
-            self.growing.append(_Tree())
-        return [list(tree.splits) for tree in self.growing]
-
-    def finish_pass(self, right: np.ndarray) -> _Tree | None:
-        """Add a level to each unfinished tree. Returns the oldest if that has completed it."""
-        left = right[:, :, [NO_SPLIT]] - right
+        self._start_tree()
+
+    def _start_tree(self) -> None:
+        self.tree, self.parents, self.summed_nodes = _Tree(), None, np.array([0])
+
+    def is_done(self) -> bool:
+        """Whether all trees are finished."""
+        return len(self.finished) == self.settings.n_estimators
+
+    def wanted(self) -> tuple[list[int], list[int]]:
+        """The tree's splits so far, and the nodes below them whose histograms the next pass must sum."""
+        return list(self.tree.splits), self.summed_nodes.tolist()
+
+    def add_level(self, summed: np.ndarray) -> _Tree | None:
+        """Split each node of the next level in the best way. Returns the tree if that completes it."""
+        tree, settings = self.tree, self.settings
+        histograms = np.empty((len(tree.splits) + 1, summed.shape[1]), complex)
+        histograms[self.summed_nodes] = summed
+        if self.parents is not None:
+            histograms[self.summed_nodes ^ 1] = self.parents - summed
+
+        so_far = histograms.cumsum(axis=1)
+        right = so_far.take(self.bins.last_right, axis=1) - so_far + histograms
+        left = right[:, [NO_SPLIT]] - right
         gain = self._score(left) + self._score(right)
         gain -= gain[:, [NO_SPLIT]]
-        heavy_enough = np.minimum(left[:, 1], right[:, 1]) >= self.settings.min_child_weight
-        gain = np.where(self.allowed & heavy_enough, gain, 0.0)
-        best, best_gain = gain.argmax(axis=1), gain.max(axis=1)
-
-        end = 0
-        for tree in self.growing:
-            start, end = end, end + len(tree.splits) + 1
-            tree.splits += best[start:end].tolist()
-            tree.gains += best_gain[start:end].tolist()
-        if len(self.growing[0].splits) + 1 < 2**self.settings.max_depth:
+        gain *= self.allowed & (np.minimum(left.imag, right.imag) >= settings.min_child_weight)
+        chosen = np.arange(len(gain)), gain.argmax(axis=1)
+        tree.splits += chosen[1].tolist()
+        tree.gains += gain[chosen].tolist()
+
+        n_missing = 2**settings.max_depth - 1 - len(tree.splits)
+        if n_missing and chosen[1].any():
+            self.parents = histograms
+            self.summed_nodes = 2 * chosen[0] + (right[chosen].imag < left[chosen].imag)
             return None
 
-        tree = self.growing.pop(0)
-        nodes = np.arange(2 ** (self.settings.max_depth - 1))
-        sides = np.stack([left[nodes, :, best[nodes]], right[nodes, :, best[nodes]]], axis=1)
-        gradient, hessian = sides.reshape(-1, 2).T
-        newton_steps = -gradient / (hessian + self.settings.l2_penalty)
-        tree.leaves = (self.settings.learning_rate * newton_steps).tolist()
-        tree.leaf_weights = hessian.tolist()
+        # Where no node was worth splitting, none below will be, and all rows go right to the bottom.
+        tree.splits += [NO_SPLIT] * n_missing
+        tree.gains += [0.0] * n_missing
+        leaves = np.zeros(2**settings.max_depth, complex)
+        leaves.reshape(2 * len(gain), -1)[:, -1] = np.column_stack([left[chosen], right[chosen]]).ravel()
+        tree.leaves = (-settings.learning_rate * leaves.real / (leaves.imag + settings.l2_penalty)).tolist()
+        tree.leaf_weights = leaves.imag.tolist()
         self.finished.append(tree)
+        self._start_tree()
         return tree
 
-    def ensemble(self, candidates: Candidates) -> Ensemble:
-        """The finished trees, with features and thresholds in place of candidate numbers."""
+    def ensemble(self) -> Ensemble:
+        """The finished trees, with features and thresholds in place of bins."""
         splits, gains, leaves, weights = map(np.array, zip(*(vars(t).values() for t in self.finished)))
         weights += np.finfo(float).eps
         shapes = [(len(leaves), 2**level, -1) for level in range(self.settings.max_depth)]
         inner = [np.average(leaves.reshape(shape), 2, weights.reshape(shape)) for shape in shapes]
         values = np.concatenate([*inner, leaves], axis=1)
-        return Ensemble(candidates.feature[splits], candidates.threshold[splits], gains, values)
+        return Ensemble(self.bins.feature[splits], self.bins.threshold[splits], gains, values)
 
     def _score(self, sums: np.ndarray) -> np.ndarray:
-        return sums[:, 0] ** 2 / (sums[:, 1] + self.settings.l2_penalty)
+        return sums.real**2 / (sums.imag + self.settings.l2_penalty)

@@ -1,167 +1,140 @@
-"""The Spark side of boosting: candidate splits, cached blocks of rows, and passes over them."""
+"""The Spark side of boosting: cached blocks of binned rows, and passes that build histograms from them."""
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
-from pyspark.ml.functions import vector_to_array
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from policyrisk.functions.values import whole_number
-from policyrisk.ml.trees import as_batch, descend, logistic
-from policyrisk.operators.encoding import FEATURES, Encoding
-from policyrisk.sources.scratch import shared_folder
+from policyrisk.ml.bins import Bins
+from policyrisk.ml.trees import Batch, descend, logistic
+from policyrisk.operators.encoding import CODES
+from policyrisk.sources.scratch import remove_checkpoint, shared_folder
 
 # The column with a row's label for each fit: 0, 1, or -1 where the fit skips the row.
 LABELS = "_labels"
 
-MAX_BINS = 32
-
-# Candidate 0 holds for every row. It yields the totals of a node and stands for "no split".
-NO_SPLIT = 0
-
 # Gradients are rounded to multiples of this. Their sums are then exact, so the model is the same
 # however the rows are partitioned.
 GRADIENT_STEP = 2.0**-20
 
 # Cached log odds catch up with the finished trees every few passes, and are checkpointed now and then.
-PASSES_PER_REFRESH = 6
-REFRESHES_PER_CHECKPOINT = 10
+PASSES_PER_REFRESH = 12
+REFRESHES_PER_CHECKPOINT = 8
 
-BLOCK_CELLS = 2**20
+BLOCK_ROWS = 4096
 MIN_ROW_FITS_PER_TASK = 40_000
 MAX_ROWS_PER_TASK = 2_000_000
-TASKS_PER_REDUCER = 32
-
 
-class Candidates(NamedTuple):
-    """The feature and threshold of every split that trees may use, and the rows they came from."""
-
-    feature: np.ndarray
-    threshold: np.ndarray
-    n_rows: int
-
-
-def find_candidates(rows: DataFrame, encoding: Encoding) -> Candidates:
-    """One split per indicator, and for each number one between any two values, or at its quantiles.
-
-    Values are rounded up to three significant digits for counting. That leaves under 31,000 counts
-    per column, and, unlike a sketch, the same ones for any order of the rows.
-    """
-    value = F.col("col")
-    step = F.pow(10.0, F.greatest(F.floor(F.log10(F.abs(value))) - 2, F.lit(0)))
-    # The leading constant is feature -1; its one count is the number of rows.
-    numbers = F.array(F.lit(0), *map(whole_number, encoding.numbers)).cast("array<double>")
-    counts = (
-        rows.select(F.posexplode(numbers))
-        .groupBy((F.col("pos") - 1).alias("feature"), (F.ceil(value / step) * step).alias("edge"))
-        .agg(F.count("*").alias("n"))
-        .toArrow()
-        .to_pandas()
-        .sort_values("edge")
-    )
-    n_rows = int(counts.n[counts.feature < 0].sum())
-    splits = [(0, -np.inf)]
-    for feature, own in counts[counts.feature >= 0].groupby("feature"):
-        cuts = edges = own.edge.to_numpy()
-        if len(edges) > MAX_BINS:
-            ranks = np.arange(1, MAX_BINS) * n_rows / MAX_BINS
-            cuts = np.unique(edges[np.searchsorted(own.n.cumsum(), ranks)])
-        splits += [(feature, cut) for cut in cuts if cut < edges[-1]]
-    splits += [(len(encoding.numbers) + i, 0.0) for i in range(len(encoding.levels))]
-    features, thresholds = zip(*splits)
-    return Candidates(np.array(features), np.array(thresholds), n_rows)
+# No task, nor the driver, receives more histograms at once than this allows; two are always allowed.
+MAX_GATHERED_BYTES = 64 * 2**20
+MAX_GATHERED_RESULTS = 64
 
 
 class TrainingBlocks:
     """The training rows, cached on the executors with their log odds under each fit.
 
-    A block is (one bit per candidate split and row, labels, log odds). Blocks form an RDD because a
-    pass is so short that planning a query for it would double its time. Blocks that are lost with
-    an executor are recomputed from the last checkpoint.
+    A block is (the bins of its rows, labels, log odds). Blocks form an RDD because a pass is so short
+    that planning a query for it would double its time. Blocks that are lost with an executor are
+    recomputed from the last checkpoint.
     """
 
-    def __init__(self, rows: DataFrame, candidates: Candidates, n_fits: int, n_open_nodes: int):
-        feature, threshold, n_rows = candidates
-        block_rows = max(BLOCK_CELLS // (len(feature) + 2 * n_open_nodes), 64)
+    def __init__(self, rows: DataFrame, bins: Bins, n_rows: int, n_fits: int):
+        n_columns, bin_type = len(bins.first), bins.first.dtype
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for start in range(0, len(batch), block_rows):
-                    features, labels = map(as_batch, batch.slice(start, block_rows).columns)
-                    bits = np.packbits(features[feature] > threshold[:, None], axis=1)
-                    yield pa.record_batch({"bits": [bits.tobytes()], "labels": [labels.tobytes()]})
+                for start in range(0, len(batch), BLOCK_ROWS):
+                    codes, labels = batch.slice(start, BLOCK_ROWS).columns
+                    parts = {"bins": bins.of(Batch(codes)), "labels": labels.flatten().to_numpy()}
+                    yield pa.record_batch({name: [part.tobytes()] for name, part in parts.items()})
 
         def to_block(row):
-            bits = np.frombuffer(row.bits, np.uint8).reshape(len(feature), -1)
-            labels = np.frombuffer(row.labels, np.int8).reshape(n_fits, -1)
-            return bits, labels, np.zeros(labels.shape, np.float32)
+            binned = np.frombuffer(row.bins, bin_type).reshape(-1, n_columns)
+            labels = np.frombuffer(row.labels, np.int8).reshape(-1, n_fits).T.copy()
+            return binned, labels, np.zeros(labels.shape, np.float32)
 
-        cores = rows.sparkSession.sparkContext.defaultParallelism
+        self._spark = rows.sparkSession
+        cores = self._spark.sparkContext.defaultParallelism
         worthwhile = min(cores, math.ceil(n_rows * n_fits / MIN_ROW_FITS_PER_TASK))
-        n_tasks = max(worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK), 2)
-        packed = (
-            rows.select(FEATURES, LABELS)
-            .repartition(n_tasks)
-            .withColumn(FEATURES, vector_to_array(FEATURES))
-            .mapInArrow(pack, "bits binary, labels binary")
-        )
-        shared_folder(rows.sparkSession)
-        self._blocks = packed.rdd.map(to_block).persist(StorageLevel.MEMORY_AND_DISK)
+        self._n_tasks = max(worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK), 2)
+        dealt = rows.select(CODES, LABELS).repartition(self._n_tasks)
+        packed = dealt.mapInArrow(pack, "bins binary, labels binary")
+        shared_folder(self._spark)
+        self._blocks = self._checkpointed = packed.rdd.map(to_block).persist(StorageLevel.MEMORY_AND_DISK)
         self._blocks.checkpoint()
-        self._n_candidates = len(feature)
-        self._reduce_depth = math.ceil(math.log(n_tasks, TASKS_PER_REDUCER))
+        self._bins = bins
         self._n_passes = 0
-        self._pending: list[tuple[int, Sequence[int], Sequence[float]]] = []
+        self._pending: list[tuple[int, list[int], list[float]]] = []
 
-    def add_tree(self, fit: int, splits: Sequence[int], leaves: Sequence[float]) -> None:
+    def add_tree(self, fit: int, splits: list[int], leaves: list[float]) -> None:
         """Count a finished tree into the fit's log odds from the next pass on."""
         self._pending.append((fit, splits, leaves))
 
-    def gradient_sums(self, growing: Mapping[int, Sequence[Sequence[int]]]) -> dict[int, np.ndarray]:
-        """One pass. ``growing`` has, for each fit, the splits so far of each unfinished tree.
+    def histograms(self, wanted: Mapping[int, tuple[list[int], Sequence[int]]]) -> dict[int, np.ndarray]:
+        """One pass. ``wanted`` has, for each fit, the splits of its tree so far and some nodes below them.
 
-        For each fit, the result is indexed by open node, gradient or Hessian, and candidate. It holds
-        the sum over the node's rows that the candidate would send right.
+        For each fit, the result is indexed by those nodes and by bin. Its real part is the sum of the
+        gradients and its imaginary part that of the Hessians, so that one addition does for both.
         """
-        pending = list(self._pending)
-        trees = [splits for own in growing.values() for splits in own]
-        n_nodes = [sum(len(splits) + 1 for splits in own) for own in growing.values()]
-        fits, fit_of_node = list(growing), np.repeat(np.arange(len(growing)), n_nodes)
+        pending, column, last_right = list(self._pending), self._bins.column, self._bins.last_right
+        ends = np.cumsum([len(nodes) for _, nodes in wanted.values()]).tolist()
+        shape = (ends[-1], len(column))
+
+        def nodes_below(splits: list[int], by_column: np.ndarray) -> np.ndarray:
+            splits = np.array(splits, last_right.dtype)
+            own = by_column[column[splits]]
+            return descend((own >= splits[:, None]) & (own <= last_right[splits, None])) - len(splits)
 
         def catch_up(block):
-            bits, labels, log_odds = block
-            log_odds = log_odds.copy()
+            binned, labels, log_odds = block
+            by_column, log_odds = binned.T.copy(), log_odds.copy()
             for fit, splits, leaves in pending:
-                goes_right = np.unpackbits(bits[splits], axis=1, count=labels.shape[1]).view(bool)
-                log_odds[fit] += np.float32(leaves) @ descend(goes_right)
-            return bits, labels, log_odds
-
-        def sum_block(block):
-            bits, labels, log_odds = block
-            goes_right = np.unpackbits(bits, axis=1, count=labels.shape[1]).view(bool)
-            y, p = labels[fits], logistic(log_odds[fits].astype(float))
-            slopes = np.rint(np.stack([p - y, p * (1 - p)], axis=1) / GRADIENT_STEP) * (y >= 0)[:, None]
-            weights = slopes[fit_of_node]
-            weights *= np.concatenate([descend(goes_right[splits]) for splits in trees])[:, None]
-            return np.tensordot(weights, goes_right.astype(float).T, axes=1)
+                log_odds[fit] += np.float32(leaves).take(nodes_below(splits, by_column))
+            return binned, labels, log_odds
+
+        def add_up(blocks):
+            sums = np.zeros(math.prod(shape), complex)
+            for binned, labels, log_odds in blocks:
+                by_column = binned.T.copy()
+                for (fit, (splits, nodes)), end in zip(wanted.items(), ends):
+                    start_of = np.full(len(splits) + 1, -1)
+                    start_of[nodes] = np.arange(end - len(nodes), end) * shape[1]
+                    starts = start_of.take(nodes_below(splits, by_column))
+                    rows = np.flatnonzero((starts >= 0) & (labels[fit] >= 0))
+                    p = logistic(log_odds[fit].take(rows).astype(float))
+                    slopes = np.rint((p - labels[fit].take(rows) + 1j * p * (1 - p)) / GRADIENT_STEP)
+                    places = binned.take(rows, axis=0) + starts.take(rows)[:, None]
+                    np.add.at(sums, places.ravel(), slopes.repeat(binned.shape[1]))
+            yield sums
 
         self._n_passes += 1
         cached, current = self._blocks, self._blocks.map(catch_up)
         if self._n_passes % PASSES_PER_REFRESH == 0:
             self._blocks, self._pending = current.persist(StorageLevel.MEMORY_AND_DISK), []
-        if self._n_passes % (PASSES_PER_REFRESH * REFRESHES_PER_CHECKPOINT) == 0:
+        if is_checkpoint := self._n_passes % (PASSES_PER_REFRESH * REFRESHES_PER_CHECKPOINT) == 0:
             current.checkpoint()
-        sums = np.zeros((len(fit_of_node), 2, self._n_candidates))
-        sums += current.map(sum_block).treeAggregate(0.0, np.add, np.add, self._reduce_depth)
+        sums = _total(current.mapPartitions(add_up), self._n_tasks, 16 * math.prod(shape))
         if cached is not self._blocks:
             cached.unpersist()
-        return dict(zip(fits, np.split(sums * GRADIENT_STEP, np.cumsum(n_nodes))))
+        if is_checkpoint:
+            remove_checkpoint(self._spark, self._checkpointed)
+            self._checkpointed = current
+        return dict(zip(wanted, np.split(sums.reshape(shape) * GRADIENT_STEP, ends)))
 
     def release(self) -> None:
-        """Free the executors' cache."""
+        """Free the executors' cache and the checkpoint."""
         self._blocks.unpersist()
+        remove_checkpoint(self._spark, self._checkpointed)
+
+
+def _total(arrays: RDD, n_arrays: int, n_bytes: int) -> np.ndarray:
+    """Add up one array from each partition, in as many rounds as their size requires."""
+    at_once = min(max(MAX_GATHERED_BYTES // n_bytes, 2), MAX_GATHERED_RESULTS)
+    while n_arrays > at_once:
+        n_arrays = math.ceil(n_arrays / at_once)
+        keyed = arrays.mapPartitionsWithIndex(lambda index, own: ((index // at_once, array) for array in own))
+        arrays = keyed.reduceByKey(np.add, n_arrays, partitionFunc=int).values()
+    return sum(arrays.collect())

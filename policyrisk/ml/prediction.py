@@ -1,15 +1,14 @@
-"""Column expressions that apply fitted ensembles to rows with assembled features."""
+"""Column expressions that apply fitted ensembles to rows with encoded features."""
 
 from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from policyrisk.ml.trees import Ensemble, as_batch, logistic
-from policyrisk.operators.encoding import FEATURES
+from policyrisk.ml.trees import Batch, Ensemble, logistic
+from policyrisk.operators.encoding import CODES
 
 
 def probability(ensemble: Ensemble) -> Column:
@@ -27,15 +26,15 @@ def staged_probabilities(
     stages = list(stages)
 
     @F.arrow_udf("array<double>")
-    def predict(vectors: pa.Array, choices: pa.Array) -> pa.Array:
-        features, chosen = as_batch(vectors), choices.to_numpy(zero_copy_only=False)
+    def predict(codes: pa.Array, choices: pa.Array) -> pa.Array:
+        chosen = choices.to_numpy(zero_copy_only=False)
         log_odds = np.full((len(stages), len(chosen)), np.nan)
         for key, ensemble in ensembles.items():
-            own = chosen == key
-            log_odds[:, own] = ensemble.log_odds(features.compress(own, axis=1), stages)
-        return pa.array(list(logistic(log_odds.T)))
+            if (own := chosen == key).any():
+                log_odds[:, own] = ensemble.log_odds(Batch(codes.filter(own)), stages)
+        return _one_list_per_row(logistic(log_odds))
 
-    return predict(vector_to_array(FEATURES), choice)
+    return predict(CODES, choice)
 
 
 def contributions(ensemble: Ensemble, sources: Sequence[str], columns: Sequence[str]) -> Column:
@@ -43,11 +42,14 @@ def contributions(ensemble: Ensemble, sources: Sequence[str], columns: Sequence[
 
     The parts add up to the row's log odds minus those of an average training row.
     """
-    members = [np.flatnonzero(np.array(sources) == column) for column in columns]
+    column_of = np.array([columns.index(source) for source in sources])
 
     @F.arrow_udf("array<double>")
-    def attribute(vectors: pa.Array) -> pa.Array:
-        moved = ensemble.contributions(as_batch(vectors))
-        return pa.array(list(np.column_stack([moved[own].sum(axis=0) for own in members])))
+    def attribute(codes: pa.Array) -> pa.Array:
+        return _one_list_per_row(ensemble.contributions(Batch(codes), column_of))
 
-    return attribute(vector_to_array(FEATURES))
+    return attribute(CODES)
+
+
+def _one_list_per_row(values: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(values.shape[1] + 1) * len(values), values.T.ravel())

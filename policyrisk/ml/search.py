@@ -16,9 +16,6 @@ from policyrisk.operators.encoding import Encoding
 from policyrisk.operators.sampling import stratified_fold
 from policyrisk.sources.scratch import materialize
 
-# Stands for the held-out fold of the fit that uses all training rows.
-NO_FOLD = -1
-
 
 @dataclass(frozen=True)
 class Search:
@@ -63,9 +60,8 @@ class Tuned:
 def tune(rows: DataFrame, key: str, encoding: Encoding, goals: Sequence[Fit], search: Search) -> list[Tuned]:
     """Choose the settings of each goal; its own are ignored. All fits share their passes.
 
-    Settings that differ only in their number of trees share the longest one's fit. Each setting is
-    also fitted on all training rows straight away, which costs no further pass, whereas refitting
-    the winner afterwards could double their number.
+    Settings that differ only in their number of trees share the longest one's fit. Only the winners
+    are then refitted on all training rows.
     """
     draws = search.draw()
     run_of = {drawn: _longest_alike(drawn, draws) for drawn in draws}
@@ -75,12 +71,12 @@ def tune(rows: DataFrame, key: str, encoding: Encoding, goals: Sequence[Fit], se
     rows = materialize(rows.dropna("all", subset=list(fold_of.values())))
 
     fits = {}
-    for goal, fold in product(goals, [NO_FOLD, *range(search.n_folds)]):
+    for goal, fold in product(goals, range(search.n_folds)):
         label = F.when(F.col(fold_of[goal]) != fold, goal.label)
         fits |= {(goal, run, fold): Fit(label, goal.inputs, run) for run in run_of.values()}
     fitted = dict(zip(fits, fit_boosted_trees(rows, encoding, list(fits.values()))))
 
-    results = []
+    rated = []
     for goal, fold in fold_of.items():
         chances = {}
         for run in dict.fromkeys(run_of.values()):
@@ -89,10 +85,11 @@ def tune(rows: DataFrame, key: str, encoding: Encoding, goals: Sequence[Fit], se
             staged = staged_probabilities(unseen, F.col(fold), [m.n_estimators for m in members])
             chances |= {member: staged[i] for i, member in enumerate(members)}
         trials, n_train = _rate(rows, goal.label, fold, search.n_folds, {d: chances[d] for d in draws})
-        best = max(trials, key=lambda trial: trial.mean_accuracy)
-        refit = fitted[goal, run_of[best.settings], NO_FOLD].first(best.settings.n_estimators)
-        results.append(Tuned(trials, best, refit, n_train))
-    return results
+        rated.append((trials, max(trials, key=lambda trial: trial.mean_accuracy), n_train))
+
+    winners = [replace(goal, settings=best.settings) for goal, (_, best, _) in zip(goals, rated)]
+    refits = fit_boosted_trees(rows, encoding, winners)
+    return [Tuned(trials, best, refit, n_train) for (trials, best, n_train), refit in zip(rated, refits)]
 
 
 def _longest_alike(settings: Settings, among: Sequence[Settings]) -> Settings:

@@ -2,17 +2,40 @@
 
 A tree is complete and stored level by level: node ``i`` has the children ``2i + 1`` and ``2i + 2``.
 A row goes right when its feature exceeds the node's threshold, and a node that was not worth
-splitting sends every row right. Batches are laid out with one array row per feature.
+splitting sends every row right.
 """
 
-import sys
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import cloudpickle
+import pyarrow as pa
 
-# Tasks receive this module along with their closure, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+class Batch:
+    """Rows with encoded features: their whole numbers, and the codes of the levels that they have.
+
+    Indexing by features gives one array row for each. Only those indicators are ever spelt out.
+    """
+
+    def __init__(self, codes: pa.StructArray):
+        numbers, levels = codes.flatten()
+        self.n_rows = len(codes)
+        self.numbers = numbers.flatten().to_numpy().reshape(self.n_rows, -1).T.copy()
+        features = levels.flatten().to_numpy() + len(self.numbers)
+        order = np.argsort(features, kind="stable")
+        self.set_features = features[order]
+        self.set_rows = np.repeat(np.arange(self.n_rows), levels.value_lengths().to_numpy())[order]
+
+    def __getitem__(self, features: np.ndarray) -> np.ndarray:
+        values = np.zeros((len(features), self.n_rows))
+        starts, ends = np.searchsorted(self.set_features, [features, features + 1])
+        for own, feature, start, end in zip(values, features, starts, ends):
+            if feature < len(self.numbers):
+                own[:] = self.numbers[feature]
+            else:
+                own[self.set_rows[start:end]] = 1
+        return values
 
 
 class Ensemble(NamedTuple):
@@ -30,25 +53,23 @@ class Ensemble(NamedTuple):
         """The model as it was after ``n_trees`` trees."""
         return Ensemble(*(part[:n_trees] for part in self))
 
-    def log_odds(self, features: np.ndarray, stages: list[int]) -> np.ndarray:
+    def log_odds(self, batch: Batch, stages: list[int]) -> np.ndarray:
         """The batch's log odds after each of the given numbers of trees."""
-        total = np.zeros(features.shape[1])
-        reached = {}
-        for tree, leaves in enumerate(self.first(max(stages))._leaves(features)):
-            total = total + self.value[tree, -len(leaves) :] @ leaves
+        total, reached = 0.0, {}
+        for tree, leaves in enumerate(self.first(max(stages))._leaves(batch)):
+            total = total + self.value[tree, leaves]
             if tree + 1 in stages:
                 reached[tree + 1] = total
         return np.stack([reached[stage] for stage in stages])
 
-    def contributions(self, features: np.ndarray) -> np.ndarray:
-        """Per feature and row, how far the splits on that feature moved the row's log odds."""
-        moved = np.zeros(features.shape)
-        for tree, leaves in enumerate(self._leaves(features)):
-            node = leaves.argmax(axis=0) + len(leaves) - 1
+    def contributions(self, batch: Batch, group_of: np.ndarray) -> np.ndarray:
+        """Per group of features and row, how far the splits on that group moved the row's log odds."""
+        moved = np.zeros((group_of.max() + 1, batch.n_rows))
+        for tree, node in enumerate(self._leaves(batch)):
             while node.any():
                 parent = (node - 1) // 2
                 step = self.value[tree, node] - self.value[tree, parent]
-                moved[self.feature[tree, parent], np.arange(len(node))] += step
+                moved[group_of[self.feature[tree, parent]], np.arange(len(node))] += step
                 node = parent
         return moved
 
@@ -57,27 +78,20 @@ class Ensemble(NamedTuple):
         gains = np.bincount(self.feature.ravel(), self.gain.ravel(), n_features)
         return gains / (gains.sum() or 1.0)
 
-    def _leaves(self, features: np.ndarray):
+    def _leaves(self, batch: Batch) -> Iterator[np.ndarray]:
         for feature, threshold in zip(self.feature, self.threshold):
-            yield descend(features[feature] > threshold[:, None])
+            yield descend(batch[feature] > threshold[:, None])
 
 
 def descend(goes_right: np.ndarray) -> np.ndarray:
-    """Given the outcomes at a tree's top levels, which rows reach each node of the next level."""
+    """Given each row's outcome at all nodes of a tree's top levels, the node below them that it reaches."""
     n_nodes, n_rows = goes_right.shape
-    reaches = np.ones((1, n_rows), dtype=bool)
-    while (width := len(reaches)) <= n_nodes:
-        right = reaches & goes_right[width - 1 : 2 * width - 1]
-        reaches = np.concatenate([reaches ^ right, right], axis=1).reshape(2 * width, n_rows)
-    return reaches
+    node, rows = np.zeros(n_rows, np.int64), np.arange(n_rows)
+    for _ in range(n_nodes.bit_length()):
+        node = 2 * node + 1 + goes_right.take(node * n_rows + rows)
+    return node
 
 
 def logistic(log_odds: np.ndarray) -> np.ndarray:
     """Log odds as probabilities."""
     return 1 / (1 + np.exp(-log_odds))
-
-
-def as_batch(lists) -> np.ndarray:
-    """An Arrow array of equally long lists, with one array row per list position."""
-    values = lists.flatten().to_numpy(zero_copy_only=False)
-    return np.ascontiguousarray(values.reshape(len(lists), -1).T)

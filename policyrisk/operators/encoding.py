@@ -12,11 +12,12 @@ from policyrisk.functions.names import literal, quoted
 from policyrisk.functions.values import whole_number
 from policyrisk.operators.profiling import as_cells
 
-FEATURES = "features"
+FEATURES, CODES = "features", "feature_codes"
 LEVEL_ORDER = ("level_number", "level_value")
 
-# A wide matrix or a model needs its vocabulary in memory. Indicator lists have no such limit.
-MAX_LEVELS = 10_000
+# A model or a single wide table needs its vocabulary in memory, so free text in a category must fail
+# early. This session setting raises the limit. Indicator lists and stored matrices have none.
+MAX_LEVELS_SETTING, MAX_LEVELS = "spark.policyrisk.maxLevels", 10_000
 
 
 class TooManyLevels(ValueError):
@@ -74,20 +75,26 @@ class Encoding:
 
     @classmethod
     def learn(
-        cls, rows: DataFrame, numbers: Sequence[str], categories: Sequence[str], max_levels: int = MAX_LEVELS
+        cls, rows: DataFrame, numbers: Sequence[str], categories: Sequence[str], max_levels: int | None = None
     ) -> "Encoding":
-        """Take every level that occurs in ``rows``. Too many are an error; none is dropped."""
+        """Take every level that occurs in ``rows``; none is dropped.
+
+        More than ``max_levels``, by default the session's ``MAX_LEVELS_SETTING``, are an error.
+        """
         levels = count_levels(rows, categories).orderBy(*LEVEL_ORDER)
         return cls.of_levels(levels, numbers, categories, max_levels)
 
     @classmethod
     def of_levels(
-        cls, levels: DataFrame, numbers: Sequence[str], categories: Sequence[str], most: int = MAX_LEVELS
+        cls, levels: DataFrame, numbers: Sequence[str], categories: Sequence[str], most: int | None = None
     ) -> "Encoding":
         """Take the categories' levels from a sorted table of ``column_name`` and ``level_value``."""
+        most = most or int(levels.sparkSession.conf.get(MAX_LEVELS_SETTING, str(MAX_LEVELS)))
         found = levels.select("column_name", "level_value").take(most + 1)
         if len(found) > most:
-            raise TooManyLevels(f"The categories have over {most} levels; is there free text in them?")
+            raise TooManyLevels(
+                f"The categories have over {most} levels. Unless that is free text, raise {MAX_LEVELS_SETTING}."
+            )
         by_column = (tuple(level) for name in categories for level in found if level.column_name == name)
         return cls(tuple(numbers), tuple(by_column))
 
@@ -114,14 +121,27 @@ class Encoding:
         ones = (F.expr(f"int(string({quoted(c)}) <=> {literal(value)})") for c, value in self.levels)
         return rows.select(*keep, *map(whole_number, self.numbers), *ones).toDF(*names)
 
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Add the features as ``CODES``: the ``numbers``, and the places of the row's own ``levels``.
+
+        Its size does not grow with the vocabulary. Works on streams too.
+        """
+        numbers = F.array(*map(whole_number, self.numbers)).cast("array<double>")
+        levels = F.unwrap_udt("_one_hot")["indices"] if self.levels else F.array().cast("array<int>")
+        codes = F.struct(numbers.alias("numbers"), levels.alias("levels"))
+        return self._with_one_hot(rows).withColumn(CODES, codes).drop("_one_hot")
+
     def assemble(self, rows: DataFrame) -> DataFrame:
         """Add the features as an MLlib vector named ``FEATURES``. Works on streams too."""
         parts = {f"_number_{i}": whole_number(name) for i, name in enumerate(self.numbers)}
-        rows, inputs = rows.withColumns(parts), list(parts)
-        if self.levels:
-            categories = list(dict.fromkeys(column for column, _ in self.levels))
-            one_hot = CountVectorizerModel.from_vocabulary(self.indicators, "_levels", "_one_hot")
-            rows = one_hot.transform(rows.withColumn("_levels", indicator_list(categories)))
-            inputs.append("_one_hot")
+        inputs = [*parts, "_one_hot"] if self.levels else list(parts)
         assembler = VectorAssembler(inputCols=inputs, outputCol=FEATURES)
-        return assembler.transform(rows).drop("_levels", *inputs)
+        return assembler.transform(self._with_one_hot(rows).withColumns(parts)).drop(*inputs)
+
+    def _with_one_hot(self, rows: DataFrame) -> DataFrame:
+        """Add the indicators, if there are any, as a sparse vector. Each level is looked up by its hash."""
+        if not self.levels:
+            return rows
+        categories = list(dict.fromkeys(column for column, _ in self.levels))
+        one_hot = CountVectorizerModel.from_vocabulary(self.indicators, "_levels", "_one_hot")
+        return one_hot.transform(rows.withColumn("_levels", indicator_list(categories))).drop("_levels")

@@ -66,11 +66,12 @@ def _last_draws(draws: DataFrame, cuts: Sequence[Fraction]) -> list[tuple[int, i
     return [(place[0], draw_at[place]) for place in places]
 
 
-def holdout(rows: DataFrame, key: str, share: float, seed: int) -> Column:
-    """True for exactly ``share`` of the rows, rounded up."""
+def holdout(rows: DataFrame, key: str, share: float, seed: int, eligible: Column | None = None) -> Column:
+    """True for exactly ``share`` of the rows, or of the ``eligible`` ones, rounded up."""
     if not 0 < share <= 1:
         raise ValueError("share must be above 0 and at most 1")
-    return random_parts(rows, key, [Fraction(str(share))], seed) == 0
+    stratum = None if eligible is None else F.when(eligible, 0)
+    return random_parts(rows, key, [Fraction(str(share))], seed, stratum).eqNullSafe(0)
 
 
 def stratified_fold(rows: DataFrame, key: str, label: Column, n_folds: int, seed: int) -> Column:

@@ -25,18 +25,20 @@ def holdout_evaluation(raw: DataFrame, settings: Settings = Settings()) -> DataF
     """Confusion counts, accuracy and AUC of the models on the held-out policies.
 
     The claim model sees facts from after the policy's start, so its figures overstate what it can
-    forecast. It is therefore also fitted without those, as ``claim_no_history``.
+    forecast. It is therefore also fitted without those, as ``claim_no_history``. Without any
+    policy, each model still has its row, with counts of 0.
     """
     data = TrainingSet.of(raw, *rules.MODELS, rules.CLAIM_MODEL_AT_START)
     ensembles = data.fit(settings).ensembles
     chances = {model: prediction.probability(ensembles[model.name]) for model in data.models}
     scored = _one_row_per_model(data.policies.where("is_holdout"), chances)
     n_train = data.policies.agg(F.count_if(~F.col("is_holdout"))).scalar()
-    return classifier_metrics(scored, ["model_name"], rules.DECISION_THRESHOLD).select(
-        "model_name",
-        n_train.alias("n_train"),
-        F.col("n").alias("n_holdout"),
-        *("true_pos", "false_pos", "false_neg", "true_neg", "accuracy", "auc"),
+    names = small_table(raw.sparkSession, [(model.name,) for model in data.models], "model_name string")
+    cells = ["true_pos", "false_pos", "false_neg", "true_neg"]
+    return (
+        names.join(classifier_metrics(scored, ["model_name"], rules.DECISION_THRESHOLD), "model_name", "left")
+        .fillna(0, ["n", *cells])
+        .select("model_name", n_train.alias("n_train"), F.col("n").alias("n_holdout"), *cells, "accuracy", "auc")
     )
 
 
@@ -51,7 +53,7 @@ def out_of_time_backtest(raw: DataFrame, settings: Settings = Settings()) -> Dat
     policies = materialize(merge_join(needed_by(policy_values(raw), models), starts.dropna(), POLICY))
     encoding = learn_encoding(policies, models)
     tests = _earlier_years(policies, models)
-    policies = encoding.assemble(policies)
+    policies = encoding.encode(policies)
 
     year, years = F.col("start_year"), sorted({start_year for _, start_year, _, _ in tests})
     fits = {(m, y): Fit(F.when(year < y, F.col(m.label)), m.inputs, settings) for m in models for y in years}

@@ -11,7 +11,7 @@ from policyrisk.functions.names import literal_array
 from policyrisk.functions.values import flag
 from policyrisk.ml import prediction
 from policyrisk.ml.trees import Ensemble
-from policyrisk.operators.encoding import FEATURES, Encoding, indicator_list
+from policyrisk.operators.encoding import CODES, Encoding, indicator_list
 from policyrisk.operators.joins import salted_join
 from policyrisk.plans.preparation import policy_values
 from policyrisk.plans.tiers import Tiers
@@ -57,7 +57,7 @@ class RiskModels:
             f"{name}_probability": prediction.probability(ensemble)
             for name, ensemble in self.ensembles.items()
         }
-        scored = with_predictions(self._assembled(policies).withColumns(chances), *self.ensembles)
+        scored = with_predictions(self._encoded(policies).withColumns(chances), *self.ensembles)
         return scored.select(*keep, *score_columns(*self.ensembles))
 
     def score_new_policies(self, arrived: DataFrame, known: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ class RiskModels:
         strongest = F.slice(F.sort_array(raised, asc=False), 1, n_reasons)
         chance = f"{model_name}_probability"
         return (
-            self._assembled(policies)
+            self._encoded(policies)
             .withColumn(chance, prediction.probability(ensemble))
             .withColumn("_parts", prediction.contributions(ensemble, sources, columns))
             .select(POLICY, chance, F.posexplode_outer(strongest))
@@ -161,5 +161,5 @@ class RiskModels:
         ensembles = {name: Ensemble(*map(np.array, zip(*own))) for name, own in trees.items()}
         return cls(Tiers.read(store), encoding, ensembles)
 
-    def _assembled(self, policies: DataFrame) -> DataFrame:
-        return policies if FEATURES in policies.columns else self.encoding.assemble(policies)
+    def _encoded(self, policies: DataFrame) -> DataFrame:
+        return policies if CODES in policies.columns else self.encoding.encode(policies)

@@ -23,10 +23,10 @@ HOLDOUT_SHARE = 0.4
 HOLDOUT_SEED = 123
 
 
-def with_holdout(policies: DataFrame, seed: int = HOLDOUT_SEED) -> DataFrame:
-    """Write the policies and add ``is_holdout``, which depends only on the seed and their ids."""
+def with_holdout(policies: DataFrame, seed: int = HOLDOUT_SEED, eligible: Column | None = None) -> DataFrame:
+    """Write the policies and add ``is_holdout``, which depends only on the seed and the eligible ids."""
     policies = materialize(policies)
-    return policies.withColumn("is_holdout", holdout(policies, POLICY, HOLDOUT_SHARE, seed))
+    return policies.withColumn("is_holdout", holdout(policies, POLICY, HOLDOUT_SHARE, seed, eligible))
 
 
 def training_label(model: rules.ModelSpec) -> Column:
@@ -61,18 +61,24 @@ def learn_encoding(policies: DataFrame, models: Sequence[rules.ModelSpec]) -> En
 
 
 class TrainingSet:
-    """Policies made ready for some models: written once, split, and with their features assembled.
+    """Policies made ready for some models: written once, split, and with their features encoded.
 
     ``policies`` keeps the readable values. Levels are learnt from held-out policies too, which tells
-    a model nothing about their labels.
+    a model nothing about their labels. Those are drawn from the ``eligible`` ones, or from all.
     """
 
-    def __init__(self, policies: DataFrame, tiers: Tiers, models: Sequence[rules.ModelSpec]):
-        policies = with_holdout(needed_by(policies, models))
+    def __init__(
+        self,
+        policies: DataFrame,
+        tiers: Tiers,
+        models: Sequence[rules.ModelSpec],
+        eligible: Column | None = None,
+    ):
+        policies = with_holdout(needed_by(policies, models), eligible=eligible)
         self.models = tuple(models)
         self.tiers = tiers
         self.encoding = learn_encoding(policies, models)
-        self.policies = self.encoding.assemble(policies)
+        self.policies = self.encoding.encode(policies)
 
     @classmethod
     def of(cls, raw: DataFrame, *models: rules.ModelSpec) -> "TrainingSet":

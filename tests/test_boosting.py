@@ -2,19 +2,21 @@
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from policyrisk.ml import passes, prediction
+from policyrisk.ml.bins import find_cuts
 from policyrisk.ml.boosting import Fit, Settings, fit_boosted_trees
 from policyrisk.ml.search import Search, tune
-from policyrisk.ml.trees import logistic
-from policyrisk.operators.encoding import FEATURES, Encoding
+from policyrisk.ml.trees import Batch, logistic
+from policyrisk.operators.encoding import CODES, FEATURES, Encoding
 from policyrisk.operators.sampling import stratified_fold
 from policyrisk.sources.scratch import materialize
 from policyrisk.sources.tables import small_table
-from tests.brute_force import boosted_stumps, pairwise_auc
+from tests.brute_force import boosted_trees, pairwise_auc
 
 INPUTS = ("a", "b", "noise", "kind")
 ENCODING = Encoding(("a", "b", "noise"), (("kind", "p"), ("kind", "q"), ("kind", "r")))
@@ -30,7 +32,7 @@ def rows(spark):
     columns = (np.arange(3000), a, b, noise, kind, label.astype(int))
     schema = "id long, a int, b int, noise int, kind string, label int"
     table = small_table(spark, list(zip(*(column.tolist() for column in columns))), schema)
-    return materialize(ENCODING.assemble(table))
+    return materialize(ENCODING.assemble(ENCODING.encode(table)))
 
 
 @pytest.fixture(scope="module")
@@ -62,9 +64,50 @@ def model(rows):
     return fit(rows, Settings(n_estimators=30))
 
 
-def test_stumps_equal_textbook_boosting(rows, arrays):
-    ensemble = fit(rows, Settings(12, 0.3, max_depth=1), F.col("label"))
-    assert chances(rows, ensemble) == pytest.approx(boosted_stumps(*arrays, 12, 0.3), abs=1e-5)
+@pytest.mark.parametrize("depth", [1, 3, 4])
+def test_trees_equal_textbook_boosting_split_for_split(rows, arrays, depth):
+    ensemble = fit(rows, Settings(8, 0.3, depth), F.col("label"))
+    expected_trees, expected_chances = boosted_trees(*arrays, 8, 0.3, depth)
+    features = arrays[0]
+    for feature, threshold, expected in zip(ensemble.feature, ensemble.threshold, expected_trees):
+        node, found = np.zeros(len(features), dtype=int), set()
+        for _ in range(depth):
+            node = 2 * node + 1 + (features[np.arange(len(node)), feature[node]] > threshold[node])
+            found |= {frozenset(np.flatnonzero(node == own)) for own in np.unique(node)}
+        assert found == expected
+    assert chances(rows, ensemble) == pytest.approx(expected_chances, abs=1e-5)
+
+
+def test_a_heavy_value_gets_a_bin_and_leaves_the_others_theirs(spark):
+    light = "IF(id < 200, 100001 + 2 * id, {})"
+    columns = {"top": light.format(200_000), "zero": light.format(0), "middle": light.format(100_200), "even": "id"}
+    encoding = Encoding(tuple(columns), ())
+    rows = encoding.encode(spark.range(10_000).selectExpr(*columns.values()).toDF(*columns))
+
+    cuts, n_rows = find_cuts(rows, 4, max_bins=32)
+    assert n_rows == 10_000 and all(29 <= len(own) <= 31 for own in cuts)
+    assert 199_999 in cuts[0] and 0 in cuts[1] and {100_199, 100_200} <= set(cuts[2])
+    assert set(np.diff(cuts[3])) == {312, 313}
+    assert find_cuts(rows, 4, max_bins=256)[0][0] == list(range(100_001, 100_401, 2))
+
+
+def test_the_driver_gathers_few_bytes_at_ten_thousand_levels(spark, monkeypatch):
+    monkeypatch.setattr(passes, "MAX_ROWS_PER_TASK", 1000)
+    gathered, collect = [], RDD.collect
+
+    def measuring(rdd):
+        results = collect(rdd)
+        gathered.append(sum(result.nbytes for result in results))
+        return results
+
+    monkeypatch.setattr(RDD, "collect", measuring)
+    encoding = Encoding(("a", "b"), tuple(("kind", str(level)) for level in range(10_000)))
+    rows = spark.range(12_000).selectExpr("id % 7 AS a", "id % 11 AS b", "least(id, 9999) AS kind")
+    label = F.expr("int(kind = 9999 OR a > 2 AND b > 5)")
+    fits = [Fit(label, ["a", "b", "kind"], Settings(1, max_depth=4)) for _ in range(48)]
+    ensembles = fit_boosted_trees(encoding.encode(rows), encoding, fits)
+    assert 2**24 < max(gathered) <= passes.MAX_GATHERED_BYTES
+    assert "kind_9999" in [encoding.features[feature] for feature in ensembles[0].feature[0]]
 
 
 def test_every_leaf_is_a_newton_step_from_all_earlier_trees(arrays, model):
@@ -90,33 +133,35 @@ def test_held_out_auc_is_on_a_par_with_mllib(rows, arrays, model):
 
 def test_model_is_the_same_for_any_layout_and_any_company(rows, model, monkeypatch):
     monkeypatch.setattr(passes, "MAX_ROWS_PER_TASK", 500)
-    monkeypatch.setattr(passes, "BLOCK_CELLS", 10_000)
+    monkeypatch.setattr(passes, "BLOCK_ROWS", 77)
+    monkeypatch.setattr(passes, "MAX_GATHERED_RESULTS", 4)
     monkeypatch.setattr(passes, "REFRESHES_PER_CHECKPOINT", 2)
     other = Fit(1 - F.col("label"), ["noise", "kind"], Settings(5, max_depth=4))
-    own = Fit(train_label(), INPUTS, Settings(n_estimators=30))
+    own = Fit(train_label(), INPUTS, Settings(n_estimators=18))
     restricted, again = fit_boosted_trees(rows.repartition(5, "b"), ENCODING, [other, own])
-    assert_same_model(again, model)
+    assert_same_model(again, model.first(18))
     assert restricted.importance(6)[:2].tolist() == [0, 0]
 
 
 def test_fit_survives_the_loss_of_its_cached_rows(spark, rows, model, monkeypatch):
-    one_pass = passes.TrainingBlocks.gradient_sums
+    monkeypatch.setattr(passes, "REFRESHES_PER_CHECKPOINT", 2)
+    one_pass = passes.TrainingBlocks.histograms
 
     def after_losing_the_cache(blocks, growers):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
         return one_pass(blocks, growers)
 
-    monkeypatch.setattr(passes.TrainingBlocks, "gradient_sums", after_losing_the_cache)
+    monkeypatch.setattr(passes.TrainingBlocks, "histograms", after_losing_the_cache)
     assert_same_model(fit(rows, Settings(n_estimators=18)), model.first(18))
 
 
-def test_importance_and_contributions_point_at_the_signal(arrays, model):
+def test_importance_and_contributions_point_at_the_signal(rows, arrays, model):
     importance = model.importance(6)
     assert importance.sum() == pytest.approx(1) and importance.argmax() == 0 and importance[2] < 0.05
 
     features = arrays[0].T
-    parts = model.contributions(features)
+    parts = model.contributions(Batch(rows.select("id", CODES).toArrow().sort_by("id")[CODES].combine_chunks()), np.arange(6))
     assert parts.sum(axis=0) + model.value[:, 0].sum() == pytest.approx(model.log_odds(features, [30])[0])
     assert (parts[0, features[0] > 6] > 0).all() and (parts[0, features[0] < -6] < 0).all()
 
