@@ -8,10 +8,11 @@ patterns are possessive: a field of any length is matched without backtracking.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OPEN_QUOTE = '"(?:[^"]++|"")*+'
-_FIELD = f'(?:{_OPEN_QUOTE}"|[^",]*+)'
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
+_FIELD = f'(?:"{_QUOTED_TEXT}"|[^",]*+)'
 _SOUND_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_ENDS_IN_QUOTES = rf'\A(?:(?:{_OPEN_QUOTE}"|(?!"))[^,]*+,)*+{_OPEN_QUOTE}\z'
+# In finding where a record ends, a quote that does not start a field is an ordinary character.
+_ANY_FIELD = f'(?:"{_QUOTED_TEXT}"|(?!")[^,]*+)'
 
 
 def split_record(text: Column) -> Column:
@@ -28,10 +29,12 @@ def _unquote(field: Column) -> Column:
 
 
 def ends_in_quotes(line: Column) -> Column:
-    """Whether a line that starts a record ends inside a quoted field."""
-    return line.rlike(_ENDS_IN_QUOTES)
+    """Whether a line that starts a record ends inside a quoted field; null if it closes one wrongly."""
+    is_complete = line.rlike(rf"\A{_ANY_FIELD}(?:,{_ANY_FIELD})*+\z")
+    return F.when(is_complete, False).when(line.rlike(rf'\A(?:{_ANY_FIELD},)*+"{_QUOTED_TEXT}\z'), True)
 
 
-def has_unpaired_quote(line: Column) -> Column:
-    """Whether the line holds an odd number of quote characters."""
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+def closes_quote(line: Column) -> Column:
+    """Whether a line's first undoubled quote could close a field; null if it has no such quote."""
+    first_quote = rf'\A{_QUOTED_TEXT}"'
+    return F.when(line.rlike(first_quote), line.rlike(rf"{first_quote}(?:,|\z)"))

@@ -27,13 +27,18 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = True
+) -> DataFrame:
     """Read CSV files by their common header. A record that does not fit is an error.
 
     With a schema, only empty fields are null. Without one, tokens such as ``N/A`` are null too,
     and each column gets the narrowest of bigint, double and string that fits all its values.
+
+    Allowing for line breaks inside fields gives each file to one task. Where there are none, turn
+    ``multi_line`` off, and large files are read in parallel; ``read_csv_records`` does both.
     """
-    reader = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(**DIALECT, multiLine=multi_line, enforceSchema=False, mode="FAILFAST")
     if schema is not None:
         return reader.schema(schema).csv(path)
     text = reader.csv(path)

@@ -1,70 +1,149 @@
-"""Delivered CSV files as numbered records, however large a file is.
+"""Delivered CSV files as numbered records, however large a file is and however its reading is divided.
 
-A quoted field can hold line breaks, and Spark's CSV source copes with those only by giving each
-file to a single task. Here files are read as lines, in blocks that Spark splits as usual. Whether a
-line starts inside quotes depends on all lines before it, and is worked out in two steps: relative
-to the start of its block, and then across the summaries of a file's blocks.
+Lines end at LF, CRLF or CR, and outside quoted fields so do records. A quote at the start of a field
+opens it. The next undoubled quote must close it, before a comma or the end of a line. Failing that
+the quote is *unclosed*: its record ends with that line, and the next line starts a new one. Blank
+lines between records are skipped.
 
-A line, or a whole block, acts on the state (1 inside quotes, 0 outside) in one of three ways: it
-``sets`` the state whatever it was, it ``flips`` it, or it leaves it alone.
+Spark's CSV source copes with line breaks in fields only by giving each file to a single task. Here
+files are read as lines, in blocks that Spark splits as usual, and two scans decide what a line is.
+The backward one finds whether a quote that is open after the line would be closed. The forward one
+then finds whether one is open. Each runs within the blocks, and then across their summaries.
+
+In the forward scan, a line or a whole block acts on the state (1 inside quotes, 0 outside) in one of
+three ways: it ``sets`` the state whatever it was, it ``flips`` it, or it leaves it alone.
 """
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from policyrisk.functions.csv_text import ends_in_quotes, has_unpaired_quote
+from policyrisk.functions.csv_text import closes_quote, ends_in_quotes
+from policyrisk.sources.files import Files
 from policyrisk.sources.scratch import materialize
 
 BLOCK = ["file_id", "block"]
 
-# A quote that stays open through a whole block of this size is a fault, not a field. The record
-# ends with that block, so that it cannot swallow the rest of a large file.
-RUNAWAY_QUOTE_BYTES = 16 * 2**20
+# Spark divides a file at LF. One above this size whose beginning has no LF is divided at CR instead.
+LARGE_FILE_BYTES = 256 * 2**20
+BEGINNING_BYTES = 2**16
 
 
 def read_csv_records(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """One row per record: ``file_id`` (the file's path), ``record_no`` from 0, ``record_text``.
+    """One row per record: ``file_id`` (the file's path), ``record_no`` from 0, ``record_text``."""
+    return recover_records(spark, paths).select("file_id", "record_no", "record_text")
+
+
+def recover_records(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """``read_csv_records`` with each record's first ``line_no``, from 1, and whether it is ``unclosed``.
 
     The result is a written table, since loading reads the headers and the other records apart.
     """
     in_block = Window.partitionBy(*BLOCK).orderBy("line")
-    lines = _trace_state(_read_lines(spark, paths), in_block)
+    lines = _trace_state(_with_effects(materialize(_read_lines(spark, paths))), in_block)
     lines = lines.join(_block_entries(lines), BLOCK)
 
-    starts_record = 1 - _state_before(F.col("entry_state"))
+    is_inside = _state_before(F.col("entry_state")) == 1
+    ends_open = F.when(is_inside, F.col("open_from_inside")).otherwise(F.col("open_from_outside"))
+    goes_on = F.coalesce(ends_open, F.lit(False)) & F.col("would_close")
+    records_begun = F.count_if(~is_inside & ~F.col("is_blank")).over(in_block)
     lines = lines.select(
-        *BLOCK,
-        "line",
+        "file_id",
+        (F.col("earlier_records") + records_begun - 1).alias("record_no"),
+        (F.col("earlier_lines") + F.row_number().over(in_block)).alias("line_no"),
         "text",
-        (F.col("earlier_records") + F.sum(starts_record).over(in_block) - 1).alias("record_no"),
-        ((starts_record == 1) & (F.coalesce("sets", "flips") == 0)).alias("is_whole"),
+        (F.coalesce(ends_open, F.lit(True)) & ~goes_on).alias("unclosed"),
+        (is_inside | goes_on).alias("is_piece"),
+        "is_blank",
     )
-    pieces = F.array_sort(F.collect_list(F.struct("block", "line", "text")))
+    pieces = F.array_sort(F.collect_list(F.struct("line_no", "text")))
     rejoined = (
-        lines.where(~F.col("is_whole"))
+        lines.where("is_piece")
         .groupBy("file_id", "record_no")
-        .agg(F.array_join(pieces["text"], "\n").alias("text"))
+        .agg(
+            F.min("line_no").alias("line_no"),
+            F.array_join(pieces["text"], "").alias("text"),
+            F.bool_or("unclosed").alias("unclosed"),
+        )
     )
-    records = lines.where("is_whole").select(*rejoined.columns).unionByName(rejoined)
-    without_line_end = F.regexp_replace("text", r"\r\z", "").alias("record_text")
-    return materialize(records.select("file_id", "record_no", without_line_end))
+    records = lines.where("NOT is_piece AND NOT is_blank").select(rejoined.columns).unionByName(rejoined)
+    text = _without_line_ends("text").alias("record_text")
+    return materialize(records.select("file_id", "record_no", "line_no", text, "unclosed"))
+
+
+def _without_line_ends(text: str) -> Column:
+    return F.btrim(text, F.lit("\r\n"))
 
 
 def _read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Each line with its place in the file and its effect on the state."""
-    text = F.col("value")
-    opens, stays_open = ends_in_quotes(text), ends_in_quotes(F.concat(F.lit('"'), text))
-    matters = has_unpaired_quote(text)
-    return spark.read.text(paths, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("block"),
+    """Each line with its place in the file and what it does to quotes.
+
+    Its ``text`` keeps the line end after it or, in a file that is divided at CR, the one before it.
+    """
+    file_id, value = F.col("_metadata.file_path"), F.col("value")
+    place = [file_id.alias("file_id"), F.col("_metadata.file_block_start").alias("block")]
+    without_lf = _large_files_without_lf(spark, paths)
+
+    ended = F.concat(value, F.lit("\n"))
+    texts = F.when(value.contains("\r"), F.split(ended, r"(?<=\r)(?!\n)")).otherwise(F.array(ended))
+    lines = spark.read.text(paths, lineSep="\n").where(~file_id.isin(without_lf))
+    lines = lines.select(*place, F.explode(texts).alias("text"))
+    if without_lf:
+        texts = F.regexp_extract_all(F.concat(F.lit("\r"), value), F.lit(r"(?:\r\n?|\n)[^\r\n]*+"), 0)
+        others = spark.read.text(paths, lineSep="\r").where(file_id.isin(without_lf))
+        lines = lines.union(others.select(*place, F.explode(texts)))
+
+    text = F.col("bare")
+    has_quote = text.contains('"')
+    return lines.withColumn("bare", _without_line_ends("text")).select(
+        *BLOCK,
         F.monotonically_increasing_id().alias("line"),
-        text.alias("text"),
-        F.when(matters & (opens == stays_open), opens.cast("int")).alias("sets"),
-        (matters & opens & ~stays_open).cast("int").alias("flips"),
+        "text",
+        (F.btrim(text, F.lit(" \t")) == "").alias("is_blank"),
+        (has_quote & ends_in_quotes(text)).alias("open_from_outside"),
+        (~has_quote | ends_in_quotes(F.concat(F.lit('"'), text))).alias("open_from_inside"),
+        F.when(has_quote, closes_quote(text)).alias("closes"),
+    )
+
+
+def _large_files_without_lf(spark: SparkSession, paths: str | Sequence[str]) -> list[str]:
+    listing = spark.read.format("binaryFile").load(paths).where(F.col("length") > LARGE_FILE_BYTES)
+    large = listing.select("path", "_metadata.file_path").collect()
+
+    def lacks_lf(file) -> bool:
+        beginning = Files(spark, file.path).head(file.path, BEGINNING_BYTES)
+        return b"\r" in beginning and b"\n" not in beginning
+
+    with ThreadPoolExecutor() as pool:
+        return [file.file_path for file, lacks in zip(large, pool.map(lacks_lf, large)) if lacks]
+
+
+def _with_effects(lines: DataFrame) -> DataFrame:
+    """The backward scan: add ``would_close``, and the ``sets`` and ``flips`` that follow from it."""
+
+    def next_verdict(group: list[str], order: str) -> Column:
+        later = Window.partitionBy(*group).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last("closes", ignorenulls=True).over(later)
+
+    first_verdict = F.min_by("closes", F.when(F.isnotnull("closes"), F.col("line")))
+    blocks = lines.groupBy(*BLOCK).agg(first_verdict.alias("closes"))
+    blocks = materialize(blocks.select(*BLOCK, next_verdict(["file_id"], "block").alias("closes_later")))
+
+    would_close = F.coalesce(next_verdict(BLOCK, "line"), "closes_later", F.lit(False))
+    from_outside, from_inside = (
+        F.expr(f"int(open_from_{side} IS TRUE AND would_close)") for side in ("outside", "inside")
     )
+    lines = lines.join(blocks, BLOCK).withColumn("would_close", would_close)
+    return lines.select("*", *_effect(from_outside, from_inside))
+
+
+def _effect(from_outside: Column, from_inside: Column) -> list[Column]:
+    return [
+        F.when(from_outside == from_inside, from_outside).alias("sets"),
+        (from_outside > from_inside).cast("int").alias("flips"),
+    ]
 
 
 def _trace_state(steps: DataFrame, order: WindowSpec) -> DataFrame:
@@ -80,27 +159,27 @@ def _state_before(initial: Column) -> Column:
 
 
 def _block_entries(lines: DataFrame) -> DataFrame:
-    """For each block, the state in which it starts and the number of records begun before it."""
+    """For each block, the state in which it starts, and the records and lines begun before it."""
 
     def exit_state(entry: int) -> Column:
         after = F.coalesce("sets", (_state_before(F.lit(entry)) + F.col("flips")) % 2)
         return F.max_by(after, "line")
 
     def records_begun(entry: int) -> Column:
-        return F.count_if(_state_before(F.lit(entry)) == 0)
+        return F.count_if((_state_before(F.lit(entry)) == 0) & ~F.col("is_blank"))
 
-    runaway = (records_begun(1) == 0) & (F.sum(F.octet_length("text")) > RUNAWAY_QUOTE_BYTES)
-    from_outside, from_inside = exit_state(0), F.when(runaway, 0).otherwise(exit_state(1))
     blocks = lines.groupBy(*BLOCK).agg(
-        F.when(from_outside == from_inside, from_outside).alias("sets"),
-        (from_outside > from_inside).cast("int").alias("flips"),
+        *_effect(exit_state(0), exit_state(1)),
         F.array(records_begun(0), records_begun(1)).alias("records"),
+        F.count("*").alias("n_lines"),
     )
     in_file = Window.partitionBy("file_id").orderBy("block")
     entry_state = _state_before(F.lit(0)).cast("int")
     records = F.get("records", entry_state)
-    return _trace_state(blocks, in_file).select(
+    entries = _trace_state(blocks, in_file).select(
         *BLOCK,
         entry_state.alias("entry_state"),
         (F.sum(records).over(in_file) - records).alias("earlier_records"),
+        (F.sum("n_lines").over(in_file) - F.col("n_lines")).alias("earlier_lines"),
     )
+    return materialize(entries)
