@@ -6,7 +6,7 @@ other side is usually an aggregate on the join key, which rules that out, so hot
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policyrisk.functions.names import quoted
@@ -19,6 +19,9 @@ MAX_SLICES = 100_000
 # joined in the ordinary way.
 MAX_HOT_KEYS = 10_000
 
+# The keys of a stream cannot be counted beforehand, so all of them get this many slices.
+STREAM_SLICES = 16
+
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 
@@ -38,18 +41,20 @@ def salted_join(
     key: Sequence[str],
     how: str = "inner",
     census: DataFrame | None = None,
+    census_rows: Column | None = None,
 ) -> DataFrame:
     """Join ``rows``, where a key can be hot, to ``other``, where none is.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The rows of a hot key are dealt
     into slices, and only that key's rows of ``other`` are repeated for each slice. Keys are counted
     in ``census``, if there is a table with about the same keys that is cheaper to read than
-    ``rows``; the counts affect the speed, never the result. Columns keep their order.
+    ``rows``; each of its rows stands for ``census_rows``, or for one. The counts affect the speed,
+    never the result. Columns keep their order.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot be {how!r}")
     key = list(key)
-    hot = F.broadcast(_hot_keys(rows if census is None else census, key))
+    hot = F.broadcast(_hot_keys(rows if census is None else census, key, census_rows))
     slices = F.coalesce("_slices", F.lit(1))
     # The input partition spreads even identical rows, and is the same when a task is retried.
     own_slice = F.spark_partition_id() % slices
@@ -64,11 +69,11 @@ def can_be_hot(n_rows: int) -> bool:
     return n_rows > ROWS_PER_SLICE
 
 
-def _hot_keys(rows: DataFrame, key: list[str]) -> DataFrame:
+def _hot_keys(rows: DataFrame, key: list[str], weight: Column | None) -> DataFrame:
     slices = F.least(F.ceil(F.col("_rows") / ROWS_PER_SLICE), F.lit(MAX_SLICES)).cast("int")
     return (
         rows.groupBy(*key)
-        .agg(F.count("*").alias("_rows"))
+        .agg((F.count("*") if weight is None else F.sum(weight)).alias("_rows"))
         .where(F.col("_rows") > ROWS_PER_SLICE)
         .orderBy(F.desc("_rows"), *key)
         .limit(MAX_HOT_KEYS)
@@ -111,10 +116,13 @@ class Lookup:
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Append the table's other columns to ``rows``; they are null for an unknown key."""
-        if not self.is_small and not rows.isStreaming:
+        if self.is_small:
+            return _in_order_of(rows, rows.join(F.broadcast(self.table), self.key, "left"))
+        if not rows.isStreaming:
             return salted_join(rows, self.table, self.key, "left")
-        table = F.broadcast(self.table) if self.is_small else self.table
-        return _in_order_of(rows, rows.join(table, self.key, "left"))
+        sliced = rows.withColumn("_slice", F.spark_partition_id() % STREAM_SLICES)
+        repeated = self.table.withColumn("_slice", F.explode(F.lit(list(range(STREAM_SLICES)))))
+        return _in_order_of(rows, sliced.join(repeated, [*self.key, "_slice"], "left").drop("_slice"))
 
 
 def _in_order_of(rows: DataFrame, joined: DataFrame) -> DataFrame:

@@ -4,12 +4,13 @@ Everything here is a minimum, a maximum or a distinct count. Copies of a row the
 nothing, and each task reduces its rows before the shuffle, so a fleet policy is no burden.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policyrisk import rules
 from policyrisk.functions.values import flag
-from policyrisk.operators.joins import merge_join
 from policyrisk.plans.transactions import day_offsets, opens_term, standardize
 from policyrisk.schema import EVENT_DATES, POLICY
 
@@ -41,8 +42,8 @@ def cancels_at_start() -> Column:
     )
 
 
-def row_facts(raw: DataFrame) -> DataFrame:
-    """The ``FACTS`` of each single row, with its policy and the start of its term."""
+def row_facts(raw: DataFrame, *keep: str) -> DataFrame:
+    """The ``FACTS`` of each single row, with its policy, the start of its term, and ``keep``, cleaned."""
     loss = F.col("claim_date_of_loss")
     facts = day_offsets() | {
         "first_loss_date": loss,
@@ -51,15 +52,15 @@ def row_facts(raw: DataFrame) -> DataFrame:
         "has_opening_row": F.coalesce(opens_term(), F.lit(False)),
         "first_start_date": F.when(opens_term(), F.col("policy_start_date")),
     }
-    rows = standardize(raw, POLICY, "transaction_type", *EVENT_DATES)
-    return rows.withColumns(facts).selectExpr(POLICY, "policy_start_date", *FACTS)
+    rows = standardize(raw, *dict.fromkeys([POLICY, "transaction_type", *EVENT_DATES, *keep]))
+    return rows.withColumns(facts).selectExpr(POLICY, "policy_start_date", *FACTS, *keep)
 
 
-def combine_facts(facts: DataFrame, *keys: str) -> DataFrame:
-    """One row per key, with its facts and the three flags. The result can be combined further."""
+def combine_facts(facts: DataFrame, *keys: str, more: Sequence[Column] = ()) -> DataFrame:
+    """One row per key with its facts, which can be combined further, the flags, and ``more`` aggregates."""
     combined = (F.expr(f"{combine}({name}) AS {name}") for name, combine in FACTS.items())
     flags = {name: flag(F.col(fact) <= limit) for name, (fact, limit) in FLAG_LIMITS.items()}
-    return facts.groupBy(*keys).agg(*combined).withColumns(flags)
+    return facts.groupBy(*keys).agg(*combined, *more).withColumns(flags)
 
 
 def policy_facts(raw: DataFrame) -> DataFrame:
@@ -72,36 +73,35 @@ def reported_policies(raw: DataFrame) -> DataFrame:
     return policy_facts(raw).where("has_opening_row AND NOT cancelled_at_start")
 
 
-def address_facts(raw: DataFrame) -> DataFrame:
-    """Per policy, its distinct addresses, and 1 if any row has a second address line, else null."""
-    rows = standardize(raw, POLICY, "garaging_address", "garaging_address_2 IS NOT NULL AS second")
-    return rows.groupBy(POLICY).agg(
-        F.max(F.when(F.col("second"), 1)).alias("has_garaging_address_2"),
-        F.count_distinct("garaging_address").cast("int").alias("garaging_address_count"),
-    )
-
-
 def policy_summary(raw: DataFrame) -> DataFrame:
-    """One row per policy: flags, ``cancelled_at_start``, endorsement counts and address facts.
+    """One row per policy, from one scan: flags, ``cancelled_at_start``, counts, and its ``n_rows``.
 
     ``min_endorse_count`` counts endorsement days up to the first loss of a policy with an early
     claim, and ``max_endorse_count`` up to the last loss of one with only late claims. They are null
-    for other policies, and for those that were never endorsed. Spark skips either outer join when
-    none of its columns is used.
+    for other policies, and for those that were never endorsed. ``has_garaging_address_2`` is 1 if any
+    row has a second address line, else null. Spark computes only the columns that are used.
     """
-    day = F.col("effective_date_endorsement")
-    days = standardize(raw, POLICY, "effective_date_endorsement").where(day.isNotNull()).distinct()
+    rows = raw.withColumn("has_second_line", F.isnotnull("garaging_address_2"))
+    rows = row_facts(rows, "effective_date_endorsement", "garaging_address", "has_second_line")
+    more = [
+        # However large a policy is, the calendar bounds its set of days.
+        F.collect_set("effective_date_endorsement").alias("days"),
+        F.max(F.when(F.col("has_second_line"), 1)).alias("has_garaging_address_2"),
+        F.count_distinct("garaging_address").cast("int").alias("garaging_address_count"),
+        F.count("*").alias("n_rows"),
+    ]
 
     def days_until(loss: str, flag_name: str) -> Column:
-        applies = (F.col(flag_name) == 1) & (F.count(day) > 0)
-        return F.when(applies, F.count_if(day <= F.col(loss))).cast("int")
-
-    counted = (
-        merge_join(policy_facts(raw), days, POLICY, "left")
-        .groupBy(POLICY, *rules.FLAGS, "cancelled_at_start")
-        .agg(
-            days_until("first_loss_date", rules.EARLY_CLAIM).alias("min_endorse_count"),
-            days_until("last_loss_date", rules.LATE_CLAIM).alias("max_endorse_count"),
-        )
+        applies = (F.col(flag_name) == 1) & (F.size("days") > 0)
+        return F.when(applies, F.size(F.filter("days", lambda day: day <= F.col(loss))))
+
+    return combine_facts(rows, POLICY, more=more).select(
+        POLICY,
+        *rules.FLAGS,
+        "cancelled_at_start",
+        days_until("first_loss_date", rules.EARLY_CLAIM).alias("min_endorse_count"),
+        days_until("last_loss_date", rules.LATE_CLAIM).alias("max_endorse_count"),
+        "has_garaging_address_2",
+        "garaging_address_count",
+        "n_rows",
     )
-    return merge_join(counted, address_facts(raw), POLICY, "left")

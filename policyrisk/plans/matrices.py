@@ -1,7 +1,7 @@
 """The numeric matrices of the two models, and the vocabulary of their indicators."""
 
-import logging
 from dataclasses import dataclass
+from itertools import batched, chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,6 @@ from policyrisk import rules
 from policyrisk.operators.encoding import (
     LEVEL_ORDER,
     Encoding,
-    TooManyLevels,
     count_levels,
     fill_and_truncate,
     indicator_list,
@@ -19,8 +18,10 @@ from policyrisk.operators.ranking import number_rows
 from policyrisk.schema import POLICY, TRANSACTION_COLUMNS
 from policyrisk.sources.scratch import materialize
 from policyrisk.sources.store import Store
+from policyrisk.sources.tables import small_table
 
-log = logging.getLogger(__name__)
+# Spark and Parquet handle a table with more columns than this poorly.
+INDICATORS_PER_TABLE = 1000
 
 
 @dataclass(frozen=True)
@@ -46,16 +47,27 @@ class Matrix:
         return encoding.widen(policies, [POLICY])
 
     def publish(self, policies: DataFrame, store: Store) -> DataFrame:
-        """Store the wide matrix, or the sparse one if no table could be that wide; return the sparse one."""
+        """Store the wide matrix, however many levels there are, and return the sparse one.
+
+        The table ``name`` holds the numbers and the first ``INDICATORS_PER_TABLE`` indicators. Any
+        further ones follow in ``name_2``, ``name_3`` and so on, each with a row for every policy.
+        """
         policies = materialize(policies.selectExpr(POLICY, *self.numbers, *self.categories))
-        sparse = self.sparse(policies)
-        try:
-            table = self.wide(policies)
-        except TooManyLevels as error:
-            log.warning("Storing %s with indicator lists. %s", self.name, error)
-            table = sparse
-        store.publish(self.name, table)
-        return sparse
+        column_no = F.array_position(F.lit(list(self.categories)), F.col("column_name"))
+        levels = count_levels(policies, self.categories).orderBy(column_no, *LEVEL_ORDER)
+        groups = batched((level[:2] for level in levels.toLocalIterator()), INDICATORS_PER_TABLE)
+        encodings = chain([Encoding(self.numbers, next(groups, ()))], (Encoding((), group) for group in groups))
+        with store.load() as load:
+            tables = []
+            for part_no, encoding in enumerate(encodings, start=1):
+                tables.append((part_no, self.name if part_no == 1 else f"{self.name}_{part_no}"))
+                load.replace(tables[-1][1], encoding.widen(policies, [POLICY]))
+            load.replace(f"{self.name}_parts", small_table(store.spark, tables, "part_no int, name string"))
+        return self.sparse(policies)
+
+    def read_parts(self, store: Store) -> list[DataFrame]:
+        """The tables that ``publish`` last stored. Joined by policy, they are the wide matrix."""
+        return [store.read(name) for _, name in sorted(store.read(f"{self.name}_parts").collect())]
 
 
 CLAIMS = Matrix("claims_matrix", rules.NUMBERS, rules.CATEGORIES)

@@ -1,13 +1,17 @@
 """From raw transactions to the prepared table, and to one row of model columns per policy.
 
 Whole rows are shuffled twice: to drop copies, and to meet their policy's summary. Filters on a row's
-own values reach the scan, so only the rows that are kept are moved. Summaries and tiers come from
-separate scans of a few columns, over all rows.
+own values reach the scan, so only the rows that are kept are moved. The summary, which also tells
+the hot policies, and the tiers come from separate scans of a few columns, over all rows.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from policyrisk import rules
+from policyrisk.functions.parsing import parse_date
 from policyrisk.operators.encoding import first_values
 from policyrisk.operators.joins import merge_join, salted_join
 from policyrisk.plans import history
@@ -21,6 +25,7 @@ from policyrisk.plans.transactions import (
     with_term_values,
 )
 from policyrisk.schema import POLICY, REQUIRED_COLUMNS, TRANSACTION_COLUMNS, conform, require_columns
+from policyrisk.sources.scratch import materialize
 
 ENRICHED_COLUMNS = (
     *TRANSACTION_COLUMNS,
@@ -62,7 +67,8 @@ def opening_rows(raw: DataFrame) -> DataFrame:
 
 def enrich(raw: DataFrame, tiers: Tiers | None = None) -> DataFrame:
     """Every cleaned row with its policy's flags and its own tiers and buckets."""
-    rows = join_policies(clean(raw), history.policy_summary(raw), raw, "left")
+    summary = history.policy_summary(raw).select(POLICY, *rules.FLAGS, "has_garaging_address_2", "n_rows")
+    rows = _join_summary(clean(raw), summary)
     return with_row_features(rows, tiers or Tiers.learn(raw)).selectExpr(*ENRICHED_COLUMNS)
 
 
@@ -74,6 +80,14 @@ def prepare(raw: DataFrame, tiers: Tiers | None = None) -> DataFrame:
     return _prepare(clean(raw), raw, tiers or Tiers.learn(raw)).selectExpr(*PREPARED_COLUMNS)
 
 
+def prepare_as_of(raw: DataFrame, day: date) -> DataFrame:
+    """The prepared table as it stood on a day, tiers included, from the rows booked until then.
+
+    Only the booking date decides, and a row without a valid one never counts.
+    """
+    return prepare(raw.where(parse_date("policy_transaction_date") <= day))
+
+
 def prepare_distinct(raw: DataFrame, tiers: Tiers) -> DataFrame:
     """``prepare`` for rows that are known to have no exact copies, which saves a shuffle."""
     return _prepare(standardize(conform(raw)), raw, tiers).selectExpr(*PREPARED_COLUMNS)
@@ -89,8 +103,13 @@ def _prepare(cleaned: DataFrame, raw: DataFrame, tiers: Tiers, more: DataFrame |
     summary = history.policy_summary(raw)
     if more is not None:
         summary = merge_join(summary, more, POLICY, "left")
-    rows = join_policies(cleaned.where(opens_term()), summary, raw, "left")
-    return with_row_features(rows.where("cancelled_at_start IS NOT TRUE"), tiers)
+    rows = _join_summary(cleaned.where(opens_term()), summary.where("NOT cancelled_at_start"))
+    return with_row_features(rows, tiers)
+
+
+def _join_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:
+    summary = materialize(summary)
+    return salted_join(rows, summary.drop("n_rows"), [POLICY], census=summary, census_rows=F.col("n_rows"))
 
 
 def with_row_features(rows: DataFrame, tiers: Tiers) -> DataFrame:

@@ -1,6 +1,11 @@
 """Queries that lead from raw transactions to the models' matrices."""
 
+from collections.abc import Sequence
+from datetime import date
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from policyrisk import rules
 from policyrisk.plans import history, matrices, preparation, tiers, transactions
@@ -22,6 +27,7 @@ DETAIL_COLUMNS = (
     "flag_minor",
     "policy_vehicles",
 )
+YEAR_ENDS = (date(2022, 12, 31), date(2023, 12, 31), date(2024, 12, 31))
 
 
 def clean_transactions(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
@@ -61,6 +67,22 @@ def prepare_policies(spark: SparkSession, data_dir: str, *, output: str | None =
     return prepared.drop(*DETAIL_COLUMNS)
 
 
+def prepare_policies_as_of(
+    spark: SparkSession, data_dir: str, *, days: date | Sequence[date] = YEAR_ENDS, output: str | None = None
+) -> DataFrame:
+    """Store the prepared table as it stood on each day, so that a backtest sees nothing booked later."""
+    raw = read_transactions(spark, data_dir)
+    with Store(spark, output or new_folder(spark, "prepared")).load() as load:
+
+        def stored(day: date) -> DataFrame:
+            prepared = load.replace(f"prepared_as_of_{day}", preparation.prepare_as_of(raw, day))
+            return prepared.select(F.lit(day).alias("as_of"), "*")
+
+        distinct_days = [days] if isinstance(days, date) else sorted(set(days))
+        tables = concurrently(spark, *(partial(stored, day) for day in distinct_days))
+    return reduce(DataFrame.union, tables).drop(*DETAIL_COLUMNS)
+
+
 def sorted_policy_history(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:

@@ -160,17 +160,17 @@ def endorsements_before_last_claim(spark: SparkSession, data_dir: str) -> DataFr
 
 def second_address_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """1 for each policy that ever had a second address line, else null."""
-    return history.address_facts(read_transactions(spark, data_dir)).drop("garaging_address_count")
+    return history.policy_summary(read_transactions(spark, data_dir)).select(POLICY, "has_garaging_address_2")
 
 
 def distinct_address_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of different garaging addresses of each policy."""
-    return history.address_facts(read_transactions(spark, data_dir)).drop("has_garaging_address_2")
+    return history.policy_summary(read_transactions(spark, data_dir)).select(POLICY, "garaging_address_count")
 
 
 def first_non_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared table collapsed to each policy's first known values."""
-    return preparation.collapse(preparation.prepare(read_transactions(spark, data_dir)))
+    return _policies(spark, data_dir)
 
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +188,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each policy's label, side of the split, and feature vector for the claim model."""
     data = TrainingSet.of(read_transactions(spark, data_dir), rules.CLAIM_MODEL)
     features = vector_to_array(encoding.FEATURES).alias("features")
-    return data.policies.select(POLICY, rules.EARLY_CLAIM, "is_holdout", features)
+    return data.encoding.assemble(data.policies).select(POLICY, rules.EARLY_CLAIM, "is_holdout", features)
 
 
 def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The prepared table and the matrices, on histories worked out by hand."""
 
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from policyrisk import rules
-from policyrisk.operators.encoding import MAX_LEVELS
+from policyrisk.operators.encoding import MAX_LEVELS, MAX_LEVELS_SETTING, Encoding, TooManyLevels
 from policyrisk.plans import history, preparation, transactions
 from policyrisk.plans.matrices import CLAIMS, Matrix
 from policyrisk.queries import preparation as queries
@@ -127,11 +128,41 @@ def test_wide_matrices_and_vectors_spell_out_the_indicator_lists(spark, awkward_
     assert vectors == {policy: [row[name] for name in features] for policy, row in expected.items()}
 
 
-def test_a_matrix_too_wide_for_a_table_is_stored_with_lists(spark, tmp_path):
-    policies = spark.range(MAX_LEVELS + 1).selectExpr("id AS policy_id", "string(id) AS note")
-    returned = Matrix("notes", (), ("note",)).publish(policies, Store(spark, tmp_path))
-    assert sorted(Store(spark, tmp_path).read("notes").collect()) == sorted(returned.collect())
-    assert returned.select("indicators").distinct().count() == MAX_LEVELS + 1
+def test_a_matrix_has_a_named_column_for_any_number_of_levels(spark, tmp_path):
+    n_levels, matrix, store = MAX_LEVELS + 1, Matrix("notes", (), ("note",)), Store(spark, tmp_path)
+    policies = spark.range(n_levels, numPartitions=1).selectExpr("id AS policy_id", "string(id) AS note")
+    matrix.publish(policies, store)
+
+    owners = {}
+    for part in matrix.read_parts(store):
+        table = pq.read_table([path.removeprefix("file://") for path in part.inputFiles()], columns=part.columns)
+        ids = table[POLICY].to_numpy()
+        assert len(ids) == n_levels
+        owners |= {name: ids.repeat(table[name].to_numpy()).tolist() for name in part.columns[1:]}
+    assert owners == {f"note_{policy}": [policy] for policy in range(n_levels)}
+
+    matrix.publish(policies.limit(2), store)
+    assert [part.columns for part in matrix.read_parts(store)] == [[POLICY, "note_0", "note_1"]]
+
+
+def test_the_limit_on_a_models_levels_is_a_setting(spark, settings):
+    rows = spark.range(5)
+    settings({MAX_LEVELS_SETTING: 4})
+    with pytest.raises(TooManyLevels, match=MAX_LEVELS_SETTING):
+        Encoding.learn(rows, [], ["id"])
+    assert len(Encoding.learn(rows, [], ["id"], max_levels=5).levels) == 5
+
+
+def test_rows_booked_after_a_day_do_not_change_how_it_stood(spark):
+    known = [transaction(1), transaction(2, booked=10, start=40, territory_code=2), transaction(3)]
+    later = [
+        transaction(1, booked=11, loss=2, garaging_address_2="Rear"),
+        transaction(2, "Cancel", booked=40, start=40),
+        transaction(3, booked=None, loss=1),
+        *(transaction(policy, booked=11, territory_code=2) for policy in range(4, 9)),
+    ]
+    as_of = preparation.prepare_as_of(frame(spark, known + later), date(2019, 1, 11))
+    assert sorted(as_of.collect()) == sorted(preparation.prepare(frame(spark, known)).collect())
 
 
 def test_later_policies_get_the_columns_of_the_stored_vocabulary(spark, awkward_dir, tmp_path):
