@@ -1,7 +1,7 @@
 """Stored tables that are kept current from loads, instead of being rebuilt.
 
-Each load has an id and is applied in one step. A load that was stopped has changed nothing and is
-simply run again; one that has finished is skipped. The tables end up the same for any cut of the
+Each load is applied in one step. A load that was stopped has changed nothing and is simply run again;
+one with the same content as a finished one is skipped. The tables end up the same for any cut of the
 data into loads, and for any order of the loads.
 """
 
@@ -11,81 +11,99 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from policyrisk.functions.names import quoted
+from policyrisk.functions.parsing import parse_date
 from policyrisk.operators.joins import KeySet, merge_join
 from policyrisk.plans import score_log
 from policyrisk.plans.preparation import prepare_distinct
 from policyrisk.plans.tiers import TIER_COLUMNS, Tiers, code_volumes
 from policyrisk.plans.transactions import ROW_KEY, standardize, with_row_key
 from policyrisk.schema import POLICY, TRANSACTION_COLUMNS, conform
-from policyrisk.sources.scratch import materialize
+from policyrisk.sources.scratch import materialize, scratch_scope
 from policyrisk.sources.store import Load, Store
 
 HISTORY, LATEST_SCORES = "history", "latest_scores"
 PREPARED, APPLIED = "prepared", "applied_transactions"
 
+# The history's files are sorted by this column: the month of booking within its century, or -1.
+BOOKING_MONTH = "booking_month"
 
-def loads_by_time(rows: DataFrame, time: str, n_loads: int) -> dict[str, DataFrame]:
-    """Cut a backlog into successive periods of equal length, by a timestamp that is never null.
 
-    The loads are named after the backlog's extent and size. So the same backlog can be resumed,
-    whereas one that has gained rows, even within an old period, is applied anew.
-    """
+def loads_by_time(rows: DataFrame, time: str, n_loads: int) -> list[DataFrame]:
+    """Cut a backlog into successive periods of equal length, by a timestamp that is never null."""
     moment = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(time))
-    first, last, size = rows.agg(F.min(moment), F.max(moment), F.count("*")).first()
-    if size == 0:
-        return {"empty": rows}
+    first, last = rows.agg(F.min(moment), F.max(moment)).first()
+    if first is None:
+        return [rows]
     length = (last - first) // n_loads + 1
-    return {
-        f"{start}+{length}s of {size} rows": rows.where(moment.between(start, start + length - 1))
-        for start in range(first, first + n_loads * length, length)
-    }
+    starts = range(first, first + n_loads * length, length)
+    return [rows.where(moment.between(start, start + length - 1)) for start in starts]
+
+
+def content_id(rows: DataFrame) -> str:
+    """A name for the rows that depends on all their values, but not on their order."""
+    # A hash skips nulls, so each column also says whether it is null.
+    values = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, rows.columns))
+    n_rows, digest = rows.agg(F.count("*"), F.sum(F.expr(f"xxhash64({values})").cast("decimal(28)"))).first()
+    return f"{n_rows}-{int(digest or 0) % 2**96:x}"
 
 
-def merge_transactions(store: Store, rows: DataFrame, load_id: str) -> None:
+def _apply_once(store: Store, table: str, rows: DataFrame, change: Callable[[Load], object]) -> None:
+    load_id = f"{table}-{content_id(rows)}"
+    with scratch_scope(store.spark):
+        if not store.holds(load_id):
+            with store.load(load_id) as load:
+                change(load)
+        store.tidy(table)
+
+
+def merge_transactions(store: Store, rows: DataFrame) -> None:
     """Merge extract rows or feed messages into the stored history, exactly as they came.
 
-    Rows are matched by fingerprint, so a load reads two narrow columns of the history.
+    Rows are matched by fingerprint, so a load reads a few narrow columns of its own booking months.
     """
-    if store.holds(load_id):
-        return
     message = "message_id" if "message_id" in rows.columns else "bigint(NULL) AS message_id"
-    distinct = (
-        conform(rows, message)
-        .groupBy(*map(F.expr, TRANSACTION_COLUMNS))
-        .agg(F.min("message_id").alias("first_message_id"))
-    )
+    rows = conform(rows, message)
+    distinct = rows.groupBy(*map(F.expr, TRANSACTION_COLUMNS)).agg(F.min("message_id").alias("first_message_id"))
+    month = F.coalesce(F.date_format(parse_date("policy_transaction_date"), "yyMM").cast("int"), F.lit(-1))
+    keyed = with_row_key(distinct).withColumn(BOOKING_MONTH, month)
     earliness = F.struct(F.isnull("first_message_id"), F.bitwise_not("first_message_id"))
-    with store.load(load_id) as load:
-        load.merge(HISTORY, with_row_key(distinct), [ROW_KEY], earliness)
+    _apply_once(store, HISTORY, rows, lambda load: load.merge(HISTORY, keyed, [ROW_KEY], earliness, BOOKING_MONTH))
 
 
 def read_history(store: Store) -> DataFrame:
     """Each distinct transaction, with the lowest message that carried it; null if an extract did."""
-    return store.read(HISTORY).drop(ROW_KEY)
+    return store.read(HISTORY).drop(ROW_KEY, BOOKING_MONTH)
 
 
-def refresh_prepared(store: Store, rows: DataFrame, load_id: str) -> None:
+def refresh_prepared(store: Store, rows: DataFrame) -> None:
     """Bring the stored prepared table up to date with further transactions.
 
-    Only the policies with new transactions are prepared again. Volumes grow by the pairs of policy
-    and code that are new, and other policies are rewritten only if a tier of theirs has moved.
+    Only the policies with new transactions are prepared again, from one scan of those applied so far.
+    Volumes grow by the pairs of policy and code that are new. The prepared table itself is read only
+    if that moves a tier, and then only the policies with such a code are rewritten.
     """
-    if store.holds(load_id):
-        return
-    with store.load(load_id) as load:
-        arrived = load.insert_new(APPLIED, with_row_key(conform(rows).distinct()), [ROW_KEY])
-        if store.has_table(PREPARED):
-            _update_prepared(load, arrived.drop(ROW_KEY))
-        else:
-            tiers = _store_volumes(load, partial(code_volumes, arrived))
-            load.replace(PREPARED, prepare_distinct(arrived, tiers))
+    rows = conform(rows)
+    change = _update_prepared if store.has_table(PREPARED) else _start_prepared
+    _apply_once(store, PREPARED, rows, partial(change, with_row_key(rows.distinct())))
+    store.tidy(APPLIED)
+
 
+def _start_prepared(rows: DataFrame, load: Load) -> None:
+    arrived = load.append(APPLIED, rows)
+    load.replace(PREPARED, prepare_distinct(arrived, _store_volumes(load, partial(code_volumes, arrived))))
 
-def _update_prepared(load: Load, arrived: DataFrame) -> None:
-    store = load.store
+
+def _update_prepared(rows: DataFrame, load: Load) -> None:
+    store, rows = load.store, materialize(rows)
     owner = F.coalesce(POLICY, F.lit(0))
-    touched = KeySet(arrived.select(owner.alias(POLICY)), POLICY)
-    known = materialize(touched.pick(store.read(APPLIED).withColumn(POLICY, owner).drop(ROW_KEY)))
+    mentioned = KeySet(rows.withColumn(POLICY, owner), POLICY)
+    known = materialize(mentioned.pick(store.read(APPLIED).withColumn(POLICY, owner)))
+    arrived = load.append(APPLIED, rows.join(known, ROW_KEY, "left_anti").to(rows.schema))
+    touched = KeySet(arrived.withColumn(POLICY, owner), POLICY)
+    if touched.size == 0:
+        return
+    known = touched.pick(known)
 
     def grown_volumes(code: str) -> DataFrame:
         old_pairs, pairs = (standardize(rows, POLICY, code).distinct() for rows in (known, arrived))
@@ -94,19 +112,23 @@ def _update_prepared(load: Load, arrived: DataFrame) -> None:
         return counts.groupBy(code).agg(F.sum("policies").alias("policies"))
 
     tiers = _store_volumes(load, grown_volumes)
-    stored = store.read(PREPARED)
-    outdated = merge_join(_with_outdated_tiers(stored, tiers), touched.table, POLICY, "left_anti")
-    moved = KeySet(outdated, POLICY)
-    retiered = tiers.attach(moved.pick(stored).drop(*TIER_COLUMNS.values()))
-    rebuilt = prepare_distinct(known.unionByName(arrived), tiers)
-    load.replace_keys(PREPARED, touched.table.union(moved.table), rebuilt.unionByName(retiered))
+    replaced, rebuilt = known.select(POLICY).distinct(), prepare_distinct(known.unionByName(arrived), tiers)
+    if tiers.moved_since(store):
+        stored = store.read(PREPARED)
+        outdated = merge_join(_with_outdated_tiers(stored, tiers), touched.table, POLICY, "left_anti")
+        moved = KeySet(outdated, POLICY)
+        replaced = replaced.union(moved.table)
+        rebuilt = rebuilt.unionByName(tiers.attach(moved.pick(stored).drop(*TIER_COLUMNS.values())))
+    load.replace_keys(PREPARED, replaced, rebuilt)
 
 
 def _store_volumes(load: Load, volumes_of: Callable[[str], DataFrame]) -> Tiers:
     def stored(code: str) -> DataFrame:
         return load.replace(f"{code}_volumes", volumes_of(code))
 
-    return Tiers.from_volumes(load.store.spark, stored)
+    tiers = Tiers.from_volumes(load.store.spark, stored)
+    tiers.write(load)
+    return tiers
 
 
 def _with_outdated_tiers(prepared: DataFrame, tiers: Tiers) -> DataFrame:
@@ -116,12 +138,10 @@ def _with_outdated_tiers(prepared: DataFrame, tiers: Tiers) -> DataFrame:
     return rows.where(F.col("stored") != both).select(POLICY).distinct()
 
 
-def upsert_latest_scores(store: Store, log: DataFrame, load_id: str) -> None:
+def upsert_latest_scores(store: Store, log: DataFrame) -> None:
     """Merge logged scores, so that the store holds each policy's latest valid score per model."""
-    if not store.holds(load_id):
-        with store.load(load_id) as load:
-            latest, recency = score_log.latest_scores(log), F.struct(*score_log.RECENCY)
-            load.merge(LATEST_SCORES, latest, [POLICY, "model_name"], recency)
+    latest, key, recency = score_log.latest_scores(log), [POLICY, "model_name"], F.struct(*score_log.RECENCY)
+    _apply_once(store, LATEST_SCORES, log, lambda load: load.merge(LATEST_SCORES, latest, key, recency))
 
 
 def read_latest_scores(store: Store) -> DataFrame:

@@ -62,6 +62,14 @@ class Tiers:
         for code, lookup in self.lookups.items():
             load.replace(f"{code}_tiers", lookup.table)
 
+    def moved_since(self, store: Store) -> bool:
+        """Whether any code has another tier than the one that ``write`` last stored for it."""
+        for code, tier in TIER_COLUMNS.items():
+            both = store.read(f"{code}_tiers").toDF(code, "before").join(self.lookups[code].table, code)
+            if not both.where(f"before <> {tier}").isEmpty():
+                return True
+        return False
+
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the tiers of each cleaned row's codes; null for a null or unknown code."""
         for lookup in self.lookups.values():

@@ -1,6 +1,4 @@
-"""Queries that work off a backlog into stored tables. Run again on an ``output``, they resume."""
-
-from collections.abc import Iterator
+"""Queries that work off a backlog into stored tables. Run again, they add what is new."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,8 +14,19 @@ def merge_feed_into_history(
 ) -> DataFrame:
     """Store the extract as a history, and merge the feed into it, adding only rows it lacks."""
     store = Store(spark, output or new_folder(spark, "history"))
-    for load_id, rows in _transaction_loads(spark, data_dir, n_loads):
-        incremental.merge_transactions(store, rows, load_id)
+    for rows in _transaction_loads(spark, data_dir, n_loads):
+        incremental.merge_transactions(store, rows)
+    return incremental.read_history(store)
+
+
+def compact_stored_history(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, n_loads: int = 3
+) -> DataFrame:
+    """Build the history in several loads, and fold them into one version while readers continue."""
+    output = output or new_folder(spark, "history")
+    merge_feed_into_history(spark, data_dir, output=output, n_loads=n_loads)
+    store = Store(spark, output)
+    store.compact(incremental.HISTORY)
     return incremental.read_history(store)
 
 
@@ -26,8 +35,8 @@ def refresh_prepared_policies(
 ) -> DataFrame:
     """Store the prepared table and keep it current from the feed, as a full rebuild would leave it."""
     store = Store(spark, output or new_folder(spark, "prepared"))
-    for load_id, rows in _transaction_loads(spark, data_dir, n_loads):
-        incremental.refresh_prepared(store, rows, load_id)
+    for rows in _transaction_loads(spark, data_dir, n_loads):
+        incremental.refresh_prepared(store, rows)
     return store.read(incremental.PREPARED).drop(*DETAIL_COLUMNS)
 
 
@@ -36,14 +45,11 @@ def upsert_latest_scores(
 ) -> DataFrame:
     """Maintain a table of each policy's latest valid score per model from batches of the log."""
     store = Store(spark, output or new_folder(spark, "latest_scores"))
-    log = read_score_log(spark, data_dir)
-    for load_id, rows in incremental.loads_by_time(log, "scored_at", n_loads).items():
-        incremental.upsert_latest_scores(store, rows, load_id)
+    for rows in incremental.loads_by_time(read_score_log(spark, data_dir), "scored_at", n_loads):
+        incremental.upsert_latest_scores(store, rows)
     return incremental.read_latest_scores(store)
 
 
-def _transaction_loads(
-    spark: SparkSession, data_dir: str, n_loads: int
-) -> Iterator[tuple[str, DataFrame]]:
-    yield "extract", read_transactions(spark, data_dir)
-    yield from incremental.loads_by_time(read_feed(spark, data_dir), "received_at", n_loads).items()
+def _transaction_loads(spark: SparkSession, data_dir: str, n_loads: int) -> list[DataFrame]:
+    feed = incremental.loads_by_time(read_feed(spark, data_dir), "received_at", n_loads)
+    return [read_transactions(spark, data_dir), *feed]

@@ -3,11 +3,11 @@
 A load writes only new folders and becomes visible when its empty marker file is created::
 
     <table>/00000002-<attempt>.rows/      rows that load 2 added
-    <table>/00000002-<attempt>.retired/   keys whose earlier rows load 2 withdrew
+    <table>/00000002-<attempt>.retired/   keys whose earlier rows load 2 withdrew, if there are any
     <table>/00000005-<attempt>.full/      a version that replaces everything before it
     _loads/00000002-<attempt>.<load id>   the marker
 
-So a load that stops half-way changes nothing, and a load costs what it changes, not what the table
+So a load that stops half-way changes nothing, and a load writes what it changes, not what the table
 holds. Nothing is overwritten or deleted: ``Store.unused_folders`` tells a retention job what can
 go. A store takes one writer at a time and any number of readers.
 """
@@ -20,11 +20,16 @@ from urllib.parse import quote, unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from policyrisk.operators.joins import MAX_BROADCAST_BYTES, KeySet, salted_join
+from policyrisk.sources.files import Files
 from policyrisk.sources.scratch import materialize
 
 LOAD_NO = "_load_no"
 ROWS, RETIRED, FULL = ".rows", ".retired", ".full"
 
+# A table is due for compaction when it has more folders than this.
+MAX_FOLDERS = 50
+
 
 class Store:
     """The tables under ``path`` as they were when this object was made, plus its own loads."""
@@ -32,9 +37,9 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.files = Files(spark, self.path)
         self._loads = self._finished_loads()
+        self._retired_bytes: dict[tuple[str, ...], int] = {(): 0}
 
     def holds(self, load_id: str) -> bool:
         """Whether a load with this id has finished."""
@@ -57,16 +62,23 @@ class Store:
         return sorted({f"{self.path}/{table}/{name}" for name in names} - set(self.folders(table)))
 
     def read(self, table: str) -> DataFrame:
-        """The table's current rows. Later loads do not change the returned DataFrame."""
+        """The table's current rows. Later loads do not change the returned DataFrame.
+
+        The rows are not shuffled as long as the withdrawn keys can be broadcast, which ``tidy`` sees to.
+        """
         folders = self.folders(table)
         if not folders:
             raise FileNotFoundError(f"No finished load has written {self.path}/{table}")
         rows = self.spark.read.parquet(*(path for path in folders if not path.endswith(RETIRED)))
-        retired_folders = [path for path in folders if path.endswith(RETIRED)]
-        if retired_folders:
+        if retired_folders := _retired_among(folders):
             retired = self.spark.read.parquet(*retired_folders)
-            same_key = [rows[c].eqNullSafe(retired[c]) for c in retired.columns if c != LOAD_NO]
-            rows = rows.join(retired, [*same_key, rows[LOAD_NO] < retired[LOAD_NO]], "left_anti")
+            key = _as_one(retired.drop(LOAD_NO).columns)
+            retired = retired.groupBy(key).agg(F.max(LOAD_NO).alias("_retired_by"))
+            if self._can_broadcast(retired_folders):
+                rows = rows.select("*", key).join(F.broadcast(retired), "_key", "left")
+            else:
+                rows = salted_join(rows.select("*", key), retired, ["_key"], "left")
+            rows = rows.where(f"({LOAD_NO} < _retired_by) IS NOT TRUE").drop("_key", "_retired_by")
         return rows.drop(LOAD_NO)
 
     @contextmanager
@@ -77,8 +89,7 @@ class Store:
         if len(self._finished_loads()) >= load.number:
             raise RuntimeError(f"Another writer changed {self.path}; open it again and repeat this load.")
         load_id = load_id or load.attempt
-        marker = f"{self.path}/_loads/{load.attempt}.{quote(load_id, safe='')}"
-        self._files.create(self._hadoop_path(marker), False).close()
+        self.files.create_empty(f"{self.path}/_loads/{load.attempt}.{quote(load_id, safe='')}")
         self._loads[load.attempt] = load_id
 
     def publish(self, table: str, rows: DataFrame) -> DataFrame:
@@ -86,18 +97,30 @@ class Store:
         with self.load() as load:
             return load.replace(table, rows)
 
-    def compact(self, table: str) -> None:
-        """Rewrite the table as one version, so that readers no longer combine many loads."""
-        self.publish(table, self.read(table))
+    def compact(self, table: str) -> DataFrame:
+        """Rewrite the table as one version, and return its rows. Readers of the old ones can go on."""
+        return self.publish(table, self.read(table))
+
+    def tidy(self, table: str) -> None:
+        """Compact the table if it has many folders, or more withdrawn keys than can be broadcast."""
+        folders = self.folders(table)
+        if len(folders) > MAX_FOLDERS or not self._can_broadcast(_retired_among(folders)):
+            self.compact(table)
+
+    def _can_broadcast(self, retired_folders: tuple[str, ...]) -> bool:
+        if retired_folders not in self._retired_bytes:
+            retired = self.spark.read.parquet(*retired_folders)
+            texts = (name for name, kind in retired.dtypes if kind in ("string", "binary"))
+            row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), F.lit(8 * len(retired.columns)))
+            self._retired_bytes[retired_folders] = retired.agg(F.sum(row_bytes)).first()[0] or 0
+        return self._retired_bytes[retired_folders] <= MAX_BROADCAST_BYTES
 
     def _finished_loads(self) -> dict[str, str]:
         markers = (name.partition(".") for name in self._list("_loads"))
         return {attempt: unquote(load_id) for attempt, _, load_id in markers}
 
     def _list(self, folder: str) -> list[str]:
-        path = self._hadoop_path(f"{self.path}/{folder}")
-        entries = self._files.listStatus(path) if self._files.exists(path) else []
-        return sorted(entry.getPath().getName() for entry in entries)
+        return self.files.names_in(f"{self.path}/{folder}")
 
 
 class Load:
@@ -117,41 +140,59 @@ class Load:
         return self._write(rows, self.folder(table, FULL))
 
     def replace_keys(self, table: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
-        """Withdraw all stored rows that match a row of ``keys``, and add ``rows``."""
-        self._write(keys, self.folder(table, RETIRED))
+        """Withdraw all stored rows that match a row of ``keys``, a cheap table to read, and add ``rows``."""
+        if not keys.isEmpty():
+            self._write(keys, self.folder(table, RETIRED))
         return self.append(table, rows)
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add rows in place of the stored rows with the same key."""
         written = self.append(table, rows)
         if self.store.has_table(table):
-            self._write(written.select(*key), self.folder(table, RETIRED))
+            replaced = materialize(_rivals(self.store.read(table), written, key).select(*key).distinct())
+            if not replaced.isEmpty():
+                self._write(replaced, self.folder(table, RETIRED))
         return written
 
-    def insert_new(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add the rows whose key the table lacks. ``rows`` has one row per key, and no null key."""
-        if self.store.has_table(table):
-            rows = materialize(rows)
-            rows = rows.join(self._stored_rivals(table, rows, key), list(key), "left_anti").to(rows.schema)
-        return self.append(table, rows)
+    def merge(
+        self, table: str, rows: DataFrame, key: Sequence[str], rank: Column, cluster: str | None = None
+    ) -> DataFrame:
+        """Add the rows whose key is new, and those whose ``rank`` beats the stored row's in its place.
 
-    def merge(self, table: str, rows: DataFrame, key: Sequence[str], rank: Column) -> DataFrame:
-        """Like ``insert_new``, but a row also replaces the stored one if its ``rank`` is higher."""
+        ``rows`` has one row per key. ``cluster`` names a column with few values that follows from the
+        key. Files are sorted by it, so that a load reads only their stretches with its own values.
+        """
+        replaced = rows.select(*key).limit(0)
         if self.store.has_table(table):
-            rows = materialize(rows)
-            rivals = self._stored_rivals(table, rows, key).select(*key, rank.alias("_stored_rank"))
-            wins = F.col("_stored_rank").isNull() | (rank > F.col("_stored_rank"))
-            rows = rows.join(rivals, list(key), "left").where(wins).to(rows.schema)
-        return self.upsert(table, rows, key)
+            rows, stored = materialize(rows), self.store.read(table)
+            if cluster:
+                stored = stored.where(F.col(cluster).isin(rows.agg(F.collect_set(cluster)).first()[0]))
+            rivals = materialize(_rivals(stored, rows, key).select(_as_one(key), rank.alias("_stored_rank")))
+            ranked = rows.select("*", _as_one(key)).join(rivals, "_key", "left")
+            replaced = ranked.where(rank > F.col("_stored_rank")).select(*key)
+            rows = ranked.where(F.coalesce(rank > F.col("_stored_rank"), F.lit(True))).to(rows.schema)
+        return self.replace_keys(table, replaced, rows.sortWithinPartitions(cluster) if cluster else rows)
 
     def folder(self, table: str, kind: str = FULL) -> str:
         """Where this load puts its part of a table; also for output that is not Parquet."""
         return f"{self.store.path}/{table}/{self.attempt}{kind}"
 
-    def _stored_rivals(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The stored rows with the keys of a written load. Spark broadcasts those if they are few."""
-        return self.store.read(table).join(rows, list(key), "left_semi")
-
     def _write(self, rows: DataFrame, folder: str) -> DataFrame:
         rows.withColumn(LOAD_NO, F.lit(self.number)).write.parquet(folder)
         return self.store.spark.read.schema(rows.schema).parquet(folder)
+
+
+def _retired_among(folders: Sequence[str]) -> tuple[str, ...]:
+    return tuple(path for path in folders if path.endswith(RETIRED))
+
+
+def _as_one(key: Sequence[str]) -> Column:
+    """The key as the struct ``_key``, in which null equals null."""
+    return F.struct(*key).alias("_key")
+
+
+def _rivals(stored: DataFrame, written: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows with the keys of a load. Hashes of the keys sift them first, where they lie."""
+    key_hash = F.xxhash64(*key).alias("_hash")
+    likely = KeySet(written.select(key_hash), "_hash").pick(stored.select("*", key_hash, _as_one(key)))
+    return likely.join(written.select(_as_one(key)), "_key", "left_semi").drop("_key", "_hash")

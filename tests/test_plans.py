@@ -5,25 +5,13 @@ import re
 import pytest
 
 from policyrisk.catalog import QUERIES
-from policyrisk.plans import preparation, transactions
-from policyrisk.sources.tables import read_transactions
+from policyrisk.plans import incremental, preparation, transactions
+from policyrisk.sources.store import Store
+from policyrisk.sources.tables import read_feed, read_transactions
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
 
-@pytest.fixture
-def nodes(capsys, settings):
-    """A function that gives the descriptions of a DataFrame's physical operators of one kind."""
-    settings({"spark.sql.debug.maxToStringFields": 1000})
-
-    def of_kind(frame, kind):
-        frame.explain("formatted")
-        blocks = capsys.readouterr().out.split("\n\n")
-        return [block for block in blocks if re.match(rf"\s*\(\d+\) ({kind})\b", block)]
-
-    return of_kind
-
-
 def width(node):
     return int(re.search(r"(?:Input|Output) \[(\d+)\]", node)[1])
 
@@ -41,6 +29,31 @@ def test_preparation_moves_whole_rows_only_twice(spark, sample_dir, nodes):
     assert not nodes(prepared, r"Window|\w*Python|CartesianProduct|BroadcastNestedLoopJoin")
 
 
+def test_preparation_scans_the_transactions_once_whole_and_once_narrowly(spark, sample_dir, nodes, written):
+    plans = [preparation.prepare(read_transactions(spark, sample_dir)), *written]
+    scans = [scan for plan in plans for scan in nodes(plan, "Scan") if "transaction_type" in scan]
+    assert sorted(map(width, scans)) == [9, 58]
+
+
+def test_first_values_move_no_whole_rows(spark, sample_dir, nodes):
+    shuffles = nodes(QUERIES["first_non_null"](spark, sample_dir), "Exchange")
+    assert not any("prior_insurance_company" in shuffle for shuffle in shuffles)
+
+
+def test_a_load_never_shuffles_the_stored_history(spark, awkward_dir, tmp_path, nodes, written):
+    store = Store(spark, tmp_path)
+    incremental.merge_transactions(store, read_feed(spark, awkward_dir))
+    incremental.merge_transactions(store, read_transactions(spark, awkward_dir))
+    assert any(folder.endswith(".retired") for folder in store.folders(incremental.HISTORY))
+    assert all(width(shuffle) == 2 for shuffle in nodes(incremental.read_history(store), "Exchange"))
+
+    (lookup,) = [plan for plan in written if any("/history/" in path for path in plan.inputFiles())]
+    stored = nodes(lookup, "Scan")[0]
+    assert width(stored) == 3 and "In(booking_month" in stored
+    steps = [node.split()[1] for node in nodes(lookup, "Exchange|BroadcastHashJoin")]
+    assert steps[0] == "BroadcastHashJoin"
+
+
 def test_numbering_needs_no_shuffle_of_its_own(spark, sample_dir, nodes):
     numbered = transactions.sorted_history(read_transactions(spark, sample_dir))
     assert sum(width(shuffle) > 20 for shuffle in nodes(numbered, "Exchange")) == 1

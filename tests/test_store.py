@@ -1,15 +1,20 @@
 """Stored tables: loads are all or nothing, and may be repeated or reordered."""
 
+from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from policyrisk.plans import incremental, preparation
-from policyrisk.sources.scratch import shared_folder
+from policyrisk.queries import incremental as queries
+from policyrisk.session import concurrently
+from policyrisk.sources.scratch import materialize, scratch_scope, shared_folder
 from policyrisk.sources.store import Load, Store
 from policyrisk.sources.tables import read_feed, read_score_log, read_transactions, small_table
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.tables import frame, transaction
+from tests.tables import add_part, frame, transaction, write_tables
 
 
 class Stopped(Exception):
@@ -63,23 +68,80 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=cluster))
 
 
-def test_history_is_the_same_for_reversed_and_repeated_loads(spark, awkward_dir, store):
+def test_only_replaced_keys_are_withdrawn(spark, store):
+    store.publish("t", pairs(spark, ("a", 1), ("b", 5)))
+    with store.load() as load:
+        load.upsert("t", pairs(spark, ("c", 1)), ["k"])
+    with store.load() as load:
+        load.merge("t", pairs(spark, ("b", 4), ("d", 1)), ["k"], F.col("v"))
+    assert not any(folder.endswith(".retired") for folder in store.folders("t"))
+
+    with store.load() as load:
+        load.merge("t", pairs(spark, ("a", 2), ("e", 1)), ["k"], F.col("v"))
+    assert [row.k for row in spark.read.parquet(load.folder("t", ".retired")).collect()] == ["a"]
+    assert dict(store.read("t").collect()) == {"a": 2, "b": 5, "c": 1, "d": 1, "e": 1}
+
+
+def test_too_many_withdrawn_keys_are_still_read_right_and_then_compacted(spark, store, monkeypatch):
+    store.publish("t", pairs(spark, ("a", 1), ("a", 2), (None, 3), ("b", 4)))
+    with store.load() as load:
+        load.upsert("t", pairs(spark, ("a", 5), (None, 6)), ["k"])
+    store.tidy("t")
+    assert len(store.folders("t")) == 3
+
+    monkeypatch.setattr("policyrisk.sources.store.MAX_BROADCAST_BYTES", 10)
+    before = store.read("t")
+    store.tidy("t")
+    assert len(store.folders("t")) == 1
+    for rows in (before, store.read("t")):
+        assert_same_rows(rows.collect(), [("a", 5), (None, 6), ("b", 4)])
+
+
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    earlier = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (own,) = concurrently(spark, lambda: materialize(spark.range(3)))
+        paths = [Path(path.removeprefix("file://")) for path in own.inputFiles()]
+        assert all(path.exists() for path in paths)
+    assert not any(path.exists() for path in paths) and earlier.count() == 3
+
+
+def test_history_is_the_same_for_reversed_repeated_and_compacted_loads(spark, awkward_dir, store):
     loads = incremental.loads_by_time(read_feed(spark, awkward_dir), "received_at", 2)
     assert len(loads) == 2
-    for load_id, rows in reversed({"extract": read_transactions(spark, awkward_dir), **loads}.items()):
-        incremental.merge_transactions(store, rows, load_id)
-        incremental.merge_transactions(store, rows, load_id)
-    incremental.merge_transactions(store, read_feed(spark, awkward_dir), "everything again")
+    for rows in reversed([read_transactions(spark, awkward_dir), *loads]):
+        incremental.merge_transactions(store, rows)
+        store.compact(incremental.HISTORY)
+        incremental.merge_transactions(store, rows.repartition(3))
+        assert len(store.folders(incremental.HISTORY)) == 1
+    incremental.merge_transactions(store, read_feed(spark, awkward_dir))
     assert_matches_sql(incremental.read_history(store), awkward_dir, "merge_feed_into_history")
 
 
 def test_older_scores_never_replace_newer_ones(spark, awkward_dir, store):
-    loads = incremental.loads_by_time(read_score_log(spark, awkward_dir), "scored_at", 3)
-    for load_id, rows in reversed(loads.items()):
-        incremental.upsert_latest_scores(store, rows, load_id)
+    for rows in reversed(incremental.loads_by_time(read_score_log(spark, awkward_dir), "scored_at", 3)):
+        incremental.upsert_latest_scores(store, rows)
     assert_matches_sql(incremental.read_latest_scores(store), awkward_dir, "upsert_latest_scores")
 
 
+def test_different_loads_of_equal_size_and_span_are_all_applied(spark, tmp_path):
+    for name in ("claim", "endorsement"):
+        score = {"model_name": name, "model_version": 1, "scored_at": datetime(2019, 3, 1), "probability": 0.5}
+        log = [score | {"score_id": policy, "policy_id": policy} for policy in range(10)]
+        data_dir = write_tables(tmp_path / name, score_log=log)
+        latest = queries.upsert_latest_scores(spark, data_dir, output=str(tmp_path / "out"), n_loads=1)
+    assert latest.count() == 20
+
+
+@pytest.mark.parametrize("query", [queries.merge_feed_into_history, queries.refresh_prepared_policies])
+def test_an_extract_that_has_grown_is_applied_again(spark, tmp_path, query):
+    data_dir = write_tables(tmp_path / "in")
+    for policy in (1, 2):
+        add_part(data_dir, "policy_transactions", [transaction(policy)])
+        assert query(spark, data_dir, output=str(tmp_path / "out")).count() == policy
+    assert not list((tmp_path / "out").glob("*/*.retired"))
+
+
 def test_refresh_equals_a_rebuild_even_after_a_stop(spark, store, monkeypatch):
     territories = {1: 10, 2: 10, 3: 20, 4: 20, 5: 20, None: 30}
     known = [transaction(policy, territory_code=code) for policy, code in territories.items()]
@@ -90,7 +152,7 @@ def test_refresh_equals_a_rebuild_even_after_a_stop(spark, store, monkeypatch):
         transaction(0, "Endorsement", endorsed=1, territory_code=30),
         *(transaction(policy, territory_code=10) for policy in range(6, 12)),
     ]
-    incremental.refresh_prepared(store, frame(spark, known), "extract")
+    incremental.refresh_prepared(store, frame(spark, known))
     before = store.read(incremental.PREPARED).collect()
 
     def stop(*_):
@@ -98,11 +160,11 @@ def test_refresh_equals_a_rebuild_even_after_a_stop(spark, store, monkeypatch):
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Load, "replace_keys", stop)
-        incremental.refresh_prepared(store, frame(spark, arrived), "feed")
+        incremental.refresh_prepared(store, frame(spark, arrived))
     assert_same_rows(store.read(incremental.PREPARED).collect(), before)
 
-    incremental.refresh_prepared(store, frame(spark, arrived), "feed")
-    incremental.refresh_prepared(store, frame(spark, arrived), "feed")
+    incremental.refresh_prepared(store, frame(spark, arrived))
+    incremental.refresh_prepared(store, frame(spark, arrived))
     after = store.read(incremental.PREPARED).collect()
     assert_same_rows(after, preparation.prepare(frame(spark, known + arrived)).collect())
     tier_of_first = [r.territory_group for rows in (before, after) for r in rows if r.policy_id == 1]
