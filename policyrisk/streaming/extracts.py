@@ -14,7 +14,7 @@ from policyrisk.operators.joins import Lookup
 from policyrisk.plans import extracts
 from policyrisk.sources.csv_records import read_csv_records
 from policyrisk.sources.store import Load
-from policyrisk.streaming.runtime import apply_to_store
+from policyrisk.streaming.runtime import ANY_FILE_AGE, apply_to_store
 
 FILES_PER_BATCH = 10_000
 LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -42,7 +42,7 @@ def start_file_loading(
     The stream carries only the names of the files. Their contents are read in parallel blocks.
     """
     source = spark.readStream.format("binaryFile").schema(LISTING_SCHEMA)
-    source = source.options(maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge="36500d")
+    source = source.options(maxFilesPerTrigger=FILES_PER_BATCH, **ANY_FILE_AGE)
     names = source.load(landing).select(F.col("_metadata.file_path").alias("file_id"))
 
     def load_batch(batch: DataFrame, load: Load) -> None:

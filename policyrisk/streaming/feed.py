@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from policyrisk import rules
+from policyrisk.operators.joins import KeySet
 from policyrisk.plans import history
 from policyrisk.plans.models import TREES, RiskModels
 from policyrisk.plans.preparation import with_row_features
@@ -55,7 +56,7 @@ def start_policy_flags(
 
     def update(changed: DataFrame, load: Load) -> None:
         changed = materialize(changed)
-        earlier = load.store.read(KNOWN_FACTS).join(changed, POLICY, "left_semi")
+        earlier = KeySet(changed, POLICY).pick(load.store.read(KNOWN_FACTS))
         facts = history.combine_facts(changed.unionByName(earlier), POLICY)
         flags = facts.select(POLICY, *rules.FLAGS, "cancelled_at_start", "first_loss_date")
         load.upsert(POLICY_FLAGS, flags, [POLICY])

@@ -8,17 +8,22 @@ import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from policyrisk.schema import FEED_SCHEMA, RECORD_SCHEMA
 from policyrisk.session import is_local
+from policyrisk.sources.scratch import scratch_scope
 from policyrisk.sources.store import Load, Store
 from policyrisk.sources.tables import table_path
 
 BYTES_PER_BATCH = 64 * 2**30
-BATCHES_PER_COMPACTION = 50
+
+# By default, Spark never reads a file that is dated over a week before the newest one it has seen.
+# A backfill, or a move that keeps timestamps, delivers just such files.
+ANY_FILE_AGE = {"maxFileAge": "365000d"}
 
 # No row is ever too late, so state is never dropped. RocksDB keeps it on disk and checkpoints only
 # the changes. A session's own choice of these settings is respected.
@@ -33,13 +38,14 @@ _STARTING = threading.Lock()
 
 def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction feed's files as a stream, in batches of bounded size."""
-    reader = spark.readStream.schema(FEED_SCHEMA).option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    reader = spark.readStream.schema(FEED_SCHEMA).options(maxBytesPerTrigger=BYTES_PER_BATCH, **ANY_FILE_AGE)
     return reader.parquet(_table_pattern(data_dir, "transaction_feed"))
 
 
 def record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract records as a stream. A batch takes all that has arrived, so it splits no CSV file."""
-    return spark.readStream.schema(RECORD_SCHEMA).parquet(_table_pattern(data_dir, "extract_records"))
+    reader = spark.readStream.schema(RECORD_SCHEMA).options(**ANY_FILE_AGE)
+    return reader.parquet(_table_pattern(data_dir, "extract_records"))
 
 
 def _table_pattern(data_dir: str, table: str) -> str:
@@ -51,10 +57,17 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """Pass on only the first row of each key, however late another one comes.
 
     Streaming deduplication does not combine rows before its shuffle, so a flood of copies would all
-    reach one task. A first step therefore drops the copies within each input partition.
+    reach one task. A first step, without state or shuffle, drops the copies that arrive together.
     """
-    lanes = stream.withColumn("_lane", F.spark_partition_id())
-    return lanes.dropDuplicates([*key, "_lane"]).drop("_lane").dropDuplicates(list(key))
+    key = list(key)
+
+    def without_close_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch).select(key).append_column("_row", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
+
+    return stream.mapInArrow(without_close_copies, stream.schema).dropDuplicates(key)
 
 
 def append_to_files(
@@ -83,10 +96,10 @@ def apply_to_store(
             # The batch must still run to its end, because that is what saves the stream's state.
             batch.write.format("noop").mode("append").save()
             return
-        with store.load(load_id) as load:
+        with scratch_scope(batch.sparkSession), store.load(load_id) as load:
             apply(batch, load)
-        if upserted and (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-            store.compact(upserted)
+        if upserted:
+            store.tidy(upserted)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once)
     return _start(stream, writer, output, every)

@@ -1,6 +1,8 @@
 """Streaming jobs across restarts, with rows that arrive late, twice and out of order."""
 
+import os
 import random
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from policyrisk import rules
 from policyrisk.ml.boosting import Settings
+from policyrisk.operators import joins
 from policyrisk.plans import extracts
 from policyrisk.plans.training import TrainingSet
 from policyrisk.queries import streams
@@ -33,11 +36,11 @@ def forget_last_batch(output):
 
 
 def run_with_restart(spark, query, data_dir, output, table, deliveries):
-    """Run the query after each delivery; the second run has to repeat a batch first."""
+    """Run the query after each delivery; the second is dated a year back, and follows a repeated batch."""
     for run_no, rows in enumerate(deliveries):
         if run_no:
             forget_last_batch(output)
-        add_part(data_dir, table, rows)
+        os.utime(add_part(data_dir, table, rows), (time.time() - run_no * 365 * 86_400,) * 2)
         result = query(spark, data_dir, output=str(output))
     return result
 
@@ -52,7 +55,7 @@ def run_with_restart(spark, query, data_dir, output, table, deliveries):
     ],
 )
 def test_feed_jobs_end_with_the_batch_result(spark, awkward_dir, tmp_path, monkeypatch, query):
-    monkeypatch.setattr(runtime, "BATCHES_PER_COMPACTION", 2)
+    monkeypatch.setattr("policyrisk.sources.store.MAX_FOLDERS", 2)
     known, feed = rows_of(awkward_dir, "policy_transactions"), rows_of(awkward_dir, "transaction_feed")
     random.Random(7).shuffle(feed)
     data_dir = write_tables(tmp_path / "in", policy_transactions=known)
@@ -61,6 +64,24 @@ def test_feed_jobs_end_with_the_batch_result(spark, awkward_dir, tmp_path, monke
     assert_matches_sql(result, data_dir, query.__name__)
 
 
+def test_a_flood_of_copies_is_thinned_before_the_one_state_store(spark, tmp_path):
+    feed = [message(1, transaction(1))] * 500 + [message(2, transaction(None))]
+    stream = runtime.feed_stream(spark, write_tables(tmp_path / "in", n_parts=2, transaction_feed=feed))
+    query = runtime.append_to_files(runtime.first_arrivals(stream, ["policy_id"]), str(tmp_path), "out", None)
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.customMetrics["numDroppedDuplicateRows"]) == (2, 1)
+
+
+def test_a_stream_meets_a_lookup_that_is_too_large_to_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    lookup = joins.Lookup(spark.range(3).selectExpr("id AS policy_id", "id * 2 AS twice"), ["policy_id"])
+    feed = [message(i, transaction(policy)) for i, policy in enumerate([1, 1, 2, 7])]
+    stream = runtime.feed_stream(spark, write_tables(tmp_path / "in", n_parts=2, transaction_feed=feed))
+    runtime.append_to_files(lookup.attach(stream.select("policy_id")), str(tmp_path), "out", None).awaitTermination()
+    assert sorted(spark.read.parquet(str(tmp_path / "out")).collect()) == [(1, 2), (1, 2), (2, 4), (7, None)]
+
+
 def test_each_file_is_loaded_once_even_if_delivered_again(spark, awkward_dir, tmp_path):
     records = rows_of(awkward_dir, "extract_records")
     deliveries = [[r for r in records if r["file_id"] >= 2], [r for r in records if r["file_id"] <= 2]]
