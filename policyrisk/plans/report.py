@@ -6,18 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policyrisk import rules
+from policyrisk.functions.values import fingerprint
 from policyrisk.ml.search import Search
 from policyrisk.plans import extracts, score_log
 from policyrisk.plans.models import score_columns, with_predictions
 from policyrisk.plans.preparation import PREPARED_COLUMNS, collapse, join_policies, prepare, prepare_with
 from policyrisk.plans.tiers import Tiers
 from policyrisk.plans.training import TrainingSet
-from policyrisk.schema import POLICY
+from policyrisk.schema import POLICY, TRANSACTION_TYPES
 from policyrisk.sources.csv_files import read_csv, write_csv
 from policyrisk.sources.csv_records import read_csv_records
+from policyrisk.sources.files import Files
 from policyrisk.sources.store import Load, Store
 
 REPORT = "report"
+# This file in the output folder holds one line: the path, from there, of the current edition's folder.
+POINTER = "report.current"
 MODEL_NAMES = tuple(model.name for model in rules.MODELS)
 REPORT_COLUMNS = (*PREPARED_COLUMNS, *score_columns(*MODEL_NAMES))
 
@@ -49,6 +53,7 @@ def score_records(records: DataFrame, output: str, search: Search = Search()) ->
         scores = load.replace("scores", models.score(data.policies, POLICY, "is_holdout"))
         report = join_policies(prepared, scores, prepared)
         _write_report(report, load)
+    _point_to_report(load)
     return report.selectExpr(*REPORT_COLUMNS, "is_holdout")
 
 
@@ -65,15 +70,59 @@ def publish_logged_scores(raw: DataFrame, log: DataFrame, output: str) -> DataFr
     scores = with_predictions(latest.groupBy(POLICY).agg(*chances), *MODEL_NAMES)
     scored = prepare_with(raw, scores).dropna(subset=score_columns(*MODEL_NAMES))
     with Store(raw.sparkSession, output).load() as load:
-        return _write_report(scored, load)
+        published = _write_report(scored, load)
+    _point_to_report(load)
+    return published
 
 
 def report_folder(spark: SparkSession, output: str) -> str:
-    """The folder of CSV files that holds the current report of the store at ``output``."""
-    folders = Store(spark, output).folders(REPORT)
-    if not folders:
+    """The folder of CSV files that holds the current edition of the report at ``output``."""
+    output = str(output).rstrip("/")
+    files = Files(spark, output)
+    if not files.exists(f"{output}/{POINTER}"):
         raise FileNotFoundError(f"No report has been published in {output}")
-    return folders[-1]
+    return f"{output}/{files.head(f'{output}/{POINTER}', 4096).decode().strip()}"
+
+
+def read_report(spark: SparkSession, output: str) -> DataFrame:
+    """The current edition, found as any other tool would find it. Dates and derived columns stay text."""
+    schema = ", ".join(f"{name} {TRANSACTION_TYPES.get(name, 'string')}" for name in REPORT_COLUMNS)
+    return read_csv(spark, report_folder(spark, output), schema)
+
+
+def compare_editions(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per policy of two readings of the report: its rows and predictions in each, and its ``status``.
+
+    A policy is unchanged if both hold the same rows equally often. Rows are compared by fingerprint.
+    """
+    content = fingerprint(dict(old.dtypes)).alias("content")
+    predictions = [f"{name}_prediction" for name in MODEL_NAMES]
+    sides = (
+        edition.select(POLICY, content, F.lit(1).alias(f"{side}_rows"), *predictions).withColumnsRenamed(
+            {name: f"{side}_{name}" for name in predictions}
+        )
+        for side, edition in (("old", old), ("new", new))
+    )
+    counts = [F.zeroifnull(F.sum(name)).alias(name) for name in ("old_rows", "new_rows")]
+    predicted = [f"{side}_{name}" for name in predictions for side in ("old", "new")]
+    totals = [*counts, *(F.max(F.col(name).cast("int")).alias(name) for name in predicted)]
+    status = """CASE WHEN old_rows = 0 THEN 'added' WHEN new_rows = 0 THEN 'removed'
+        WHEN same_rows THEN 'unchanged' ELSE 'changed' END AS status"""
+    return (
+        DataFrame.unionByName(*sides, allowMissingColumns=True)
+        .groupBy(POLICY, "content")
+        .agg(*totals)
+        .groupBy(POLICY)
+        .agg(*totals, F.every(F.col("old_rows") == F.col("new_rows")).alias("same_rows"))
+        .selectExpr(POLICY, status, "old_rows", "new_rows", *predicted)
+    )
+
+
+def _point_to_report(finished: Load) -> None:
+    """Make a complete edition current in one step. Earlier ones stay, for readers that have begun."""
+    store = finished.store
+    edition = finished.folder(REPORT).removeprefix(f"{store.path}/")
+    store.files.set_text(f"{store.path}/{POINTER}", f"{edition}\n")
 
 
 def _write_report(rows: DataFrame, load: Load) -> DataFrame:

@@ -1,12 +1,15 @@
 """Queries on logged scores."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from policyrisk.operators.metrics import confusion_by_threshold
 from policyrisk.plans import report, score_log
 from policyrisk.queries.preparation import DETAIL_COLUMNS
+from policyrisk.schema import conform
 from policyrisk.sources.scratch import new_folder
-from policyrisk.sources.tables import read_score_log, read_transactions
+from policyrisk.sources.tables import read_feed, read_score_log, read_transactions
 
 
 def attach_scores(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -16,6 +19,18 @@ def attach_scores(spark: SparkSession, data_dir: str, *, output: str | None = No
     return published.drop(*DETAIL_COLUMNS)
 
 
+def publish_report_editions(
+    spark: SparkSession, data_dir: str, *, feed_start: date = date(2025, 1, 1), output: str | None = None
+) -> DataFrame:
+    """Publish the report as it stood before the feed and then with it, and show which policies changed."""
+    output = output or new_folder(spark, "report")
+    raw, log = read_transactions(spark, data_dir), read_score_log(spark, data_dir)
+    report.publish_logged_scores(raw, log.where(log["scored_at"].cast("date") < feed_start), output)
+    old = report.read_report(spark, output)
+    report.publish_logged_scores(conform(raw).union(conform(read_feed(spark, data_dir))), log, output)
+    return report.compare_editions(old, report.read_report(spark, output))
+
+
 def apply_threshold(spark: SparkSession, data_dir: str, *, threshold: float = 0.3) -> DataFrame:
     """Turn logged probabilities into yes/no decisions at a chosen cut-off."""
     return score_log.decisions(read_score_log(spark, data_dir), threshold)

@@ -1,27 +1,9 @@
--- The prepared rows with both latest scores. A CSV file does not tell empty text from null.
-WITH latest AS ${upsert_latest_scores}
-SELECT
-    prepared.* REPLACE (
-        nullif(agency_code, '') AS agency_code,
-        nullif(prior_insurance_company, '') AS prior_insurance_company,
-        nullif(garaging_city, '') AS garaging_city,
-        nullif(garaging_address, '') AS garaging_address,
-        nullif(garaging_address_2, '') AS garaging_address_2,
-        nullif(policy_coverages_desc, '') AS policy_coverages_desc,
-        nullif(rating_program, '') AS rating_program,
-        nullif(prior_insurance_limits, '') AS prior_insurance_limits,
-        nullif(payplan_description, '') AS payplan_description,
-        nullif(agency_type, '') AS agency_type,
-        nullif(commission_type, '') AS commission_type,
-        nullif(signing_method, '') AS signing_method,
-        nullif(driver_one_gender, '') AS driver_one_gender,
-        nullif(driver_one_marital_status, '') AS driver_one_marital_status,
-        nullif(non_renewal_reason, '') AS non_renewal_reason
-    ),
-    claim.probability AS claim_probability,
-    (claim.probability > 0.5)::INT AS claim_prediction,
-    endorsement.probability AS endorsement_probability,
-    (endorsement.probability > 0.5)::INT AS endorsement_prediction
-FROM ${prepare_policies} AS prepared
-JOIN (FROM latest WHERE model_name = 'claim') AS claim USING (policy_id)
-JOIN (FROM latest WHERE model_name = 'endorsement') AS endorsement USING (policy_id)
+-- The report without the optional columns and the counts of drivers and vehicles.
+SELECT * EXCLUDE (
+    original_inception_date, term_inception_date, expiration_date, effective_date_new_business,
+    effective_date_renewal, effective_date_cancel, incurred_loss_dcc_total, claim_coverage,
+    claim_status, claim_with_payment, feature_status, feature_with_payment, policy_drivers,
+    policy_drivers_excluded, policy_drivers_unlicensed, policy_drivers_minor,
+    flag_excluded_driver, flag_unlicensed, flag_minor, policy_vehicles
+)
+FROM ${report_rows}

@@ -13,6 +13,7 @@ from policyrisk.sources.csv_files import read_csv, write_csv
 from policyrisk.sources.csv_records import read_csv_records
 from policyrisk.sources.store import Store
 from policyrisk.sources.tables import read_score_log, read_transactions, small_table
+from tests import brute_force
 from tests.tables import ODD_VALUES, csv_file, csv_record, transaction
 
 
@@ -44,15 +45,41 @@ def test_a_stray_quote_spoils_only_its_own_record(spark, tmp_path):
     assert records_by_file(spark, tmp_path) == {"f.csv": records}
 
 
-def test_a_quote_that_never_closes_does_not_swallow_the_file(spark, settings, monkeypatch, tmp_path):
+@pytest.mark.parametrize("block_bytes", [3000, 50_000, 10**7])
+def test_a_quote_that_never_closes_costs_one_record(spark, settings, tmp_path, block_bytes):
+    settings({"spark.sql.files.maxPartitionBytes": block_bytes})
+    header, *records = csv_file([transaction(policy) for policy in range(1000)])
+    # The unclosed quote and the blank lines are faults made up for the test.
+    records[3] = records[3].replace("Plain", '"Plain', 1)
+    (tmp_path / "f.csv").write_text("\n".join(["", header, " \t", *records, "", ""]))
+    assert extracts.ingest_files(spark, str(tmp_path / "f.csv"), str(tmp_path / "out")).count() == 999
+    (refused,) = Store(spark, tmp_path / "out").read(extracts.QUARANTINE).collect()
+    assert (refused.record_no, refused.reason, refused.record_text) == (4, "bad_shape", records[3])
+
+
+@pytest.mark.parametrize("block_bytes", [61, 10**6])
+def test_any_text_gives_the_records_of_a_plain_reader(spark, settings, monkeypatch, tmp_path, block_bytes):
+    settings({"spark.sql.files.maxPartitionBytes": block_bytes})
+    monkeypatch.setattr(csv_records, "LARGE_FILE_BYTES", block_bytes)
+    monkeypatch.setattr(csv_records, "BEGINNING_BYTES", 4)
+    rng = random.Random(8)
+    # Random text, made up for the test, with every kind of line end and of broken quoting.
+    pieces = ['"', ',"', '",', '""', ",", "a", "é", " ", "\n", "\n", "\r", "\r\n", '\n"', '"\n', "plain\n" * 25]
+    starts = {"unix.csv": "a\n", "blank.csv": "\n\r\n", "mac.csv": "a\rb\r", "quoted.csv": '"'}
+    texts = {name: start + "".join(rng.choices(pieces, k=150)) for name, start in starts.items()}
+    for name, text in (texts | {"empty.csv": ""}).items():
+        (tmp_path / name).write_bytes(text.encode())
+
+    found = [(Path(path).name, *rest) for path, *rest in csv_records.recover_records(spark, str(tmp_path)).collect()]
+    expected = [(name, i, *record) for name in texts for i, record in enumerate(brute_force.csv_records(texts[name]))]
+    assert sorted(found) == sorted(expected)
+
+
+def test_files_without_line_breaks_in_fields_are_read_in_parallel(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": 1000})
-    monkeypatch.setattr(csv_records, "RUNAWAY_QUOTE_BYTES", 500)
-    # The unclosed quote is a fault made up for the test.
-    text = "\n".join(["a,b", '0,"open', *(f"{i},x" for i in range(1000))])
-    (tmp_path / "f.csv").write_text(text)
-    records = records_by_file(spark, tmp_path)["f.csv"]
-    assert "\n".join(records) == text
-    assert max(map(len, records)) < 2100
+    (tmp_path / "t.csv").write_text("\n".join(["n", *map(str, range(1000))]))
+    table = read_csv(spark, str(tmp_path), "n int", multi_line=False)
+    assert table.rdd.getNumPartitions() > 1 and sorted(row.n for row in table.collect()) == list(range(1000))
 
 
 def test_a_folder_is_loaded_into_a_table_and_a_quarantine(spark, tmp_path):
@@ -95,3 +122,22 @@ def test_a_rerun_replaces_the_report(spark, awkward_dir, tmp_path):
     current = read_csv(spark, report.report_folder(spark, str(tmp_path)), first.schema)
     assert 0 < current.count() == second.count() < first.count()
     assert len(current.columns) == 78 and current.columns[74] == "claim_probability"
+
+
+def test_the_pointer_always_leads_to_a_whole_edition(spark, awkward_dir, tmp_path, monkeypatch):
+    raw, log = read_transactions(spark, awkward_dir), read_score_log(spark, awkward_dir)
+    n_rows = report.publish_logged_scores(raw, log, str(tmp_path)).count()
+
+    def stop_half_way(rows, folder):
+        write_csv(rows.limit(1), folder)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(report, "write_csv", stop_half_way)
+    with pytest.raises(KeyboardInterrupt):
+        report.publish_logged_scores(raw, log, str(tmp_path))
+
+    read_by_others = []
+    for part in (tmp_path / (tmp_path / report.POINTER).read_text().strip()).glob("*.csv"):
+        with part.open(encoding="utf-8", newline="") as lines:
+            read_by_others += csv.DictReader(lines)
+    assert len(read_by_others) == report.read_report(spark, tmp_path).count() == n_rows
