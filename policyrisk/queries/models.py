@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from policyrisk.plans import evaluation, history, training
+from policyrisk.plans import evaluation, history, promotion, training
 from policyrisk.plans.models import RiskModels
 from policyrisk.plans.training import TrainingSet
 from policyrisk.rules import CLAIM_MODEL, ENDORSEMENT_MODEL, MODELS, ModelSpec
@@ -55,6 +55,14 @@ def score_new_policies(
     return RiskModels.load(spark, path).score_new_policies(read_feed(spark, data_dir), known)
 
 
+def retrain_and_promote_models(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Retrain both models with the feed, and replace each only if its successor ranks new policies better."""
+    known, arrived = read_transactions(spark, data_dir), read_feed(spark, data_dir)
+    return promotion.retrain_and_promote(known, arrived, output or new_folder(spark, "registry"))
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features that each fitted model relies on."""
     models = TrainingSet.of(read_transactions(spark, data_dir), *MODELS).fit()

@@ -15,8 +15,8 @@ from policyrisk import rules
 from policyrisk.catalog import QUERIES
 from policyrisk.ml.boosting import Settings
 from policyrisk.ml.search import Search
-from policyrisk.operators.encoding import FEATURES
-from policyrisk.plans import evaluation, report
+from policyrisk.operators.encoding import CODES
+from policyrisk.plans import evaluation, promotion, report
 from policyrisk.plans.models import RiskModels
 from policyrisk.plans.training import TrainingSet
 from policyrisk.queries.sql import statement
@@ -27,7 +27,13 @@ from tests.brute_force import pairwise_auc, ridge_logistic
 from tests.comparing import assert_same_rows, run_sql, sql_rows
 from tests.tables import frame, transaction
 
-STORING = ("score_policies", "tune_claims_model", "tune_endorsement_model", "score_new_policies")
+STORING = (
+    "score_policies",
+    "tune_claims_model",
+    "tune_endorsement_model",
+    "score_new_policies",
+    "retrain_and_promote_models",
+)
 OTHERS = (
     "boosting_curve",
     "score_early_claims",
@@ -169,6 +175,35 @@ def test_new_policies_are_those_that_only_the_feed_has(sample_dir, result):
     assert all(auc_of(rows, model) > 0.6 for model in rules.MODELS)
 
 
+@pytest.mark.parametrize("model", rules.MODELS, ids=SCORING)
+def test_a_successor_goes_live_only_if_it_ranks_better(spark, sample_dir, result, outputs, model):
+    rows = [row for row in result("retrain_and_promote_models") if row.model_name == model.name]
+    labels = {row[POLICY]: row[model.label] for row in sql_rows(sample_dir, "refresh_prepared_policies")}
+    known = {row[POLICY] for row in sql_rows(sample_dir, "policy_event_flags")}
+    assert sorted(row[1:4] for row in rows) == sorted((p, label, p not in known) for p, label in labels.items())
+
+    held_out = [row for row in rows if row.is_holdout]
+    assert all(row.is_new for row in held_out) and len(held_out) == math.ceil(len(labels.keys() - known) * 2 / 5)
+    old, new = (pairwise_auc([(r.label, r[f"{side}_probability"]) for r in held_out]) for side in ("old", "new"))
+    assert min(old, new) > 0.6 and {row.promoted for row in rows} == {new > old}
+    assert all(r.live_probability == (r.new_probability if r.promoted else r.old_probability) for r in rows)
+
+    registry = promotion.Registry(spark, outputs["retrain_and_promote_models"])
+    (decision,) = registry.store.read(promotion.DECISIONS).where(F.col("model_name") == model.name).collect()
+    assert (decision.old_auc, decision.new_auc) == pytest.approx((old, new))
+    first = registry.model(decision.old_version).score(QUERIES["policy_first_values"](spark, sample_dir), POLICY)
+    assert sorted(first.collect()) == sorted(row[:1] + row[3:] for row in result(SCORING[model.name]))
+
+
+def test_without_policies_models_are_reported_and_never_promoted(spark, tmp_path):
+    nothing, short = frame(spark, []), Settings(n_estimators=1)
+    measured = evaluation.holdout_evaluation(nothing, short).collect()
+    assert [row[1:] for row in measured] == [(0, 0, 0, 0, 0, 0, None, None)] * 3
+    assert promotion.retrain_and_promote(nothing, nothing, str(tmp_path), short).count() == 0
+    decisions = promotion.Registry(spark, tmp_path).store.read(promotion.DECISIONS)
+    assert [row[3:] for row in decisions.collect()] == [(None, None, False)] * 2
+
+
 def test_scores_on_arrival_foresee_early_endorsements(sample_dir, result):
     _, labels = run_sql(
         sample_dir,
@@ -262,7 +297,7 @@ def test_held_out_labels_have_no_influence(spark, awkward_dir):
     model, search = rules.ENDORSEMENT_MODEL, Search(n_estimators=(3,), n_draws=2)
     data = TrainingSet.of(read_transactions(spark, awkward_dir), model)
     flipped = data.policies.withColumn(model.label, F.expr(f"{model.label} ^ int(is_holdout)"))
-    other = TrainingSet(flipped.drop(FEATURES, "is_holdout"), data.tiers, [model])
+    other = TrainingSet(flipped.drop(CODES, "is_holdout"), data.tiers, [model])
     (models, trials), (other_models, other_trials) = data.tune(search), other.tune(search)
     assert trials.collect() == other_trials.collect()
     assert models.tree_table(spark).collect() == other_models.tree_table(spark).collect()
