@@ -13,11 +13,18 @@ from policyrisk.operators.components import connected_components
 from policyrisk.operators.joins import merge_join, salted_join
 from policyrisk.plans import history
 from policyrisk.plans.transactions import has_opening_type, relabel_claims, standardize
-from policyrisk.schema import EVENT_DATES, POLICY
+from policyrisk.schema import EVENT_DATES, POLICY, TRANSACTION_TYPES
 from policyrisk.sources.scratch import materialize
 
 TERM = [POLICY, "policy_start_date"]
 RECENT_DAYS = 14
+ENDORSED_COLUMNS = (
+    "garaging_address",
+    "territory_code",
+    "agency_code",
+    "policy_coverages_desc",
+    "policy_vehicles",
+)
 
 
 def term_flags(raw: DataFrame) -> DataFrame:
@@ -88,6 +95,35 @@ def cover_raised_before_early_claim(raw: DataFrame) -> DataFrame:
     )
 
 
+def endorsement_changes(raw: DataFrame) -> DataFrame:
+    """Per term and endorsement day, each of ``ENDORSED_COLUMNS`` that it changed, old value and new.
+
+    A term's states are its opening rows, and then the rows of each endorsement day. A state's value
+    is the one booked last, or the smallest of those; a state without one is passed over. Missing
+    numbers are not filled here, so that an unknown value does not pass for a change.
+    """
+    rows = raw.select(POLICY, "transaction_type", *EVENT_DATES, *ENDORSED_COLUMNS)
+    rows = relabel_claims(cleaning.lowercase_strings(cleaning.parse_dates(rows, EVENT_DATES)))
+    day = F.col("effective_date_endorsement")
+    cells = (
+        f"'{name}', {'0' if TRANSACTION_TYPES[name] == 'string' else name}, string({name})"
+        for name in ENDORSED_COLUMNS
+    )
+    age = F.coalesce(-F.unix_date("policy_transaction_date"), F.lit(2**31 - 1))
+    states = (
+        rows.dropna(subset=TERM)
+        .where(day.isNotNull() | has_opening_type())
+        .selectExpr("*", f"stack({len(ENDORSED_COLUMNS)}, {', '.join(cells)}) AS (column_name, number, text)")
+        .where("text IS NOT NULL")
+        .groupBy(*TERM, day, "column_name")
+        .agg(F.min(F.struct(age, "number", "text"))["text"].alias("new_value"))
+    )
+    old_value = F.lag("new_value").over(Window.partitionBy(*TERM, "column_name").orderBy(day.asc_nulls_first()))
+    is_early = F.datediff(day, "policy_start_date") <= rules.EARLY_ENDORSEMENT_DAYS
+    changes = states.select(*TERM, day, "column_name", old_value.alias("old_value"), "new_value")
+    return changes.where("old_value <> new_value").withColumn("is_early", is_early)
+
+
 def shared_address_groups(raw: DataFrame) -> DataFrame:
     """Each policy's group: all policies that chains of shared garaging addresses link it to."""
     raw = raw.where(F.isnotnull(POLICY))

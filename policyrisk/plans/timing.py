@@ -47,13 +47,18 @@ def label_maturity(raw: DataFrame, waits: Sequence[int] = WAITS) -> DataFrame:
 
     A label is known once the first row that sets it has been booked. Policies younger than the wait
     at which nearly all are known would enter training with a false 0.
+
+    Only terms that the data follows for the longest wait count. The late bookings of younger ones
+    cannot have arrived yet, so they would make labels seem to be known sooner than they are.
     """
+    rows = standardize(raw, POLICY, *EVENT_DATES)
+    last_booking = rows.agg(F.max("policy_transaction_date")).scalar()
     booked_after = F.datediff("policy_transaction_date", "policy_start_date")
     labels = [model.label for model in rules.MODELS]
     offsets = day_offsets()
     set_by_row = (F.when(offsets[FLAG_LIMITS[name][0]] <= FLAG_LIMITS[name][1], name) for name in labels)
     delays = (
-        standardize(raw, POLICY, *EVENT_DATES)
+        rows.where(F.datediff(last_booking, "policy_start_date") >= max(waits))
         .withColumn("flag_name", F.explode(F.array_compact(F.array(*set_by_row))))
         .groupBy(POLICY, "flag_name")
         .agg(F.min(booked_after).alias("delay"))
@@ -75,7 +80,7 @@ def first_claim_hazard(raw: DataFrame) -> DataFrame:
     A term is watched from its start until its first loss, its end, its cancellation, or the last
     booking date in the data. ``hazard`` is the share of the terms watched in a week that have their
     first loss in it, and ``claim_free`` the Kaplan-Meier estimate of getting through the week
-    without any. Only weeks in which some term leaves the watch get a row.
+    without any. Every week up to the last in which a term is watched gets a row.
     """
     rows = standardize(raw.where(F.isnotnull(POLICY)), POLICY, "transaction_type", *EVENT_DATES)
     start, booked, loss = map(F.col, ("policy_start_date", "policy_transaction_date", "claim_date_of_loss"))
@@ -89,13 +94,21 @@ def first_claim_hazard(raw: DataFrame) -> DataFrame:
     weeks = (
         terms.withColumn("left", left)
         .where("term_type IS NOT NULL AND left >= policy_start_date")
-        .groupBy("term_type", F.expr("int(datediff(left, policy_start_date) DIV 7) + 1 AS week_no"))
-        .agg(F.count("*").alias("leaving"), F.count_if(F.expr("left = first_loss")).alias("first_claims"))
+        .groupBy("term_type", F.expr("int(datediff(left, policy_start_date) DIV 7) + 1 AS last_week"))
+        .agg(F.count("*").alias("leaving"), F.count_if(F.expr("left = first_loss")).alias("claims"))
     )
     same_type = Window.partitionBy("term_type")
+    # The terms at risk stay the same through the weeks before one in which some leave.
+    stretches = weeks.select(
+        "term_type",
+        (F.lag("last_week", default=0).over(same_type.orderBy("last_week")) + 1).alias("first_week"),
+        "last_week",
+        F.sum("leaving").over(same_type.orderBy(F.desc("last_week"))).alias("at_risk"),
+        "claims",
+    )
     return (
-        weeks.withColumn("at_risk", F.sum("leaving").over(same_type.orderBy(F.desc("week_no"))))
-        .select("term_type", "week_no", "at_risk", "first_claims")
+        stretches.withColumn("week_no", F.explode(F.sequence("first_week", "last_week")))
+        .selectExpr("term_type", "week_no", "at_risk", "IF(week_no = last_week, claims, 0) AS first_claims")
         .withColumn("hazard", F.col("first_claims") / F.col("at_risk"))
         .withColumn("claim_free", F.product(1 - F.col("hazard")).over(same_type.orderBy("week_no")))
     )

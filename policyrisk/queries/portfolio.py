@@ -72,6 +72,11 @@ def cover_raised_before_early_claim(spark: SparkSession, data_dir: str) -> DataF
     return investigations.cover_raised_before_early_claim(read_transactions(spark, data_dir))
 
 
+def endorsement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each endorsement changed on its policy, to see what lies behind the early label."""
+    return investigations.endorsement_changes(read_transactions(spark, data_dir))
+
+
 def shared_address_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group policies by chains of shared addresses and count early claims, to find organised cases."""
     return investigations.shared_address_groups(read_transactions(spark, data_dir))

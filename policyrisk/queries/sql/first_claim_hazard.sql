@@ -36,4 +36,3 @@ SELECT
     product(1 - hazard) OVER (PARTITION BY term_type ORDER BY week_no) AS claim_free
 FROM watched
 GROUP BY term_type, week_no
-HAVING bool_or(week_no = last_week)

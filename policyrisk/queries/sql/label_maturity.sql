@@ -1,6 +1,8 @@
--- The flagged policies whose flag was booked within each number of days after the start.
+-- The flagged policies whose flag was booked within each number of days after the start, among the
+-- terms that began at least a year before the last booking.
 WITH cleaned AS (
     SELECT *, policy_transaction_date - policy_start_date AS delay FROM ${clean_transactions}
+    QUALIFY max(policy_transaction_date) OVER () - policy_start_date >= 365
 ),
 setting_rows AS (
     SELECT policy_id, 'has_claim_first_14' AS flag_name, delay
