@@ -72,7 +72,9 @@ def _join(lower: _Node | None, higher: _Node | None) -> _Node | None:
     return higher
 
 
-def best_fit(histogram: Histogram, capacity: int, max_bins: int | None = None) -> Iterator[tuple[int, int, int]]:
+def best_fit(
+    histogram: Histogram, capacity: int, max_bins: int | None = None
+) -> Iterator[tuple[int, int, int]]:
     """Pack ``(size, count)`` pairs, given largest first, and yield ``(size, count, bin)`` in that order.
 
     An item that fits nowhere opens a bin, which it has to itself if it exceeds the capacity. Once

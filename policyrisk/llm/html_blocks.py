@@ -143,7 +143,8 @@ class Page:
         is_unseen = outer.is_unseen or tag in UNSEEN_TAGS or _is_hidden(attributes)
         opened = _OpenTag(tag, outer.element, outer.element_depth, is_link, is_unseen)
         if tag in BLOCK_TAGS:
-            opened.element, opened.element_depth = Element(tag, attributes, outer.element, len(self.blocks)), depth
+            opened.element = Element(tag, attributes, outer.element, len(self.blocks))
+            opened.element_depth = depth
             self.elements.append(opened.element)
         self._open.append(opened)
         self._depths[tag].append(depth)

@@ -30,10 +30,12 @@ class _Example:
     def page(self) -> tuple[str, str]:
         """The page and its main text."""
         if self.random.random() < 0.05:
-            bare = "".join(self._main(self.random.choice(["p", "div"]), 3, 200) for _ in range(self.random.randint(1, 2)))
+            tags = self.random.choices(["p", "div"], k=self.random.randint(1, 2))
+            bare = "".join(self._main(tag, 3, 200) for tag in tags)
             return bare, "\n".join(self.main)
         top = [self._maybe(0.7, self._header), self._maybe(0.7, self._menu), self._maybe(0.4, self._notice)]
-        middle = [self._maybe(0.95, self._story), self._maybe(0.6, self._sidebar), self._maybe(0.5, self._advert)]
+        story = self._maybe(0.95, self._story)
+        middle = [story, self._maybe(0.6, self._sidebar), self._maybe(0.5, self._advert)]
         self.random.shuffle(middle)
         if self.style == "table":
             middle = ["<table><tr>", *(f"<td>{part}</td>" for part in middle), "</tr></table>"]
@@ -72,7 +74,8 @@ class _Example:
         return self._part("menu", self._links())
 
     def _notice(self) -> str:
-        return self._part("cookie-notice", f"<div>{self._words(8, 50 if self.is_marked else 16)} {self._link(3)}</div>")
+        words = self._words(8, 50 if self.is_marked else 16)
+        return self._part("cookie-notice", f"<div>{words} {self._link(3)}</div>")
 
     def _advert(self) -> str:
         plain = self.is_marked and self.random.random() < 0.7
@@ -85,7 +88,7 @@ class _Example:
 
     def _discussion(self) -> str:
         comments = (
-            self._part("comment", f"<div>{self._link(2)} {self._words(2, 4)}</div><p>{self._words(2, 120)}</p>")
+            self._part("comment", f"<div>{self._link(2)} {self._words(2, 4)}</div><p>{self._words(2, 120)}")
             for _ in range(self.random.randint(1, 5))
         )
         title = self._maybe(1 if self.style == "flat" else 0.5, lambda: "<h3>Comments</h3>")

@@ -85,7 +85,8 @@ class _Layout:
 
         around_article = set()
         for element in reversed(page.elements):
-            if element in around_article or _is_main(element) or (_is_article(element) and self._has_title(element)):
+            is_lead_article = _is_article(element) and self._has_title(element)
+            if element in around_article or _is_main(element) or is_lead_article:
                 around_article.update((element, element.parent))
         self.furniture = set()
         for element in page.elements:
@@ -100,7 +101,8 @@ class _Layout:
         is_landmark = element.tag in FURNITURE_TAGS or element.attributes.get("role") in FURNITURE_ROLES
         if not (is_landmark or element.tag == "form" or FURNITURE_WORDS & _name_words(element)):
             return False
-        has_most_words = 2 * (self.words_before[element.end] - self.words_before[element.first]) > self.words_before[-1]
+        n_words = self.words_before[element.end] - self.words_before[element.first]
+        has_most_words = 2 * n_words > self.words_before[-1]
         if is_landmark:
             return not (holds_article and has_most_words)
         return not (holds_article or (has_most_words and self._has_title(element)))
@@ -147,16 +149,18 @@ class _Layout:
         return None
 
     def discussion_in(self, story: Element) -> int:
-        """The block at which a title such as "3 comments" follows the story's beginning, or the page's end."""
+        """Where a title such as "3 comments" follows the story's beginning, or else the page's end."""
         blocks = self.page.blocks
-        later = (at for at in range(story.first + HEADLINE_REACH, len(blocks)) if blocks[at].element.tag in HEADINGS)
+        start = story.first + HEADLINE_REACH
+        later = (at for at in range(start, len(blocks)) if blocks[at].element.tag in HEADINGS)
         unmarked = (at for at in later if blocks[at].element not in self.furniture)
         return next((at for at in unmarked if DISCUSSION_TITLE.fullmatch(blocks[at].text)), len(blocks))
 
 
 def _name_words(element: Element) -> set[str]:
     names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}".split()
-    return {word.lower() for name in names if not name.startswith(DESCRIBING) for word in NAME_WORD.findall(name)}
+    naming = " ".join(name for name in names if not name.startswith(DESCRIBING))
+    return {word.lower() for word in NAME_WORD.findall(naming)}
 
 
 def _is_article(element: Element) -> bool:

@@ -78,7 +78,8 @@ def _plan(docs: DataFrame, recipe: Recipe, key: Column, source: str, text: str)
     footprint = F.sum(F.coalesce(F.octet_length("source.name"), F.lit(0)) + BYTES_PER_SOURCE)
     n_words, n_bytes = sources.agg(F.sum("source_size"), footprint).first()
 
-    targets = _targets(_weigh(sources, recipe.weights), (n_words or 0) * recipe.total_share, recipe.max_repeats)
+    budget = (n_words or 0) * recipe.total_share
+    targets = _targets(_weigh(sources, recipe.weights), budget, recipe.max_repeats)
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0))
     offset = F.pmod(F.xxhash64(F.lit(recipe.seed), "source"), F.lit(10**DIGITS)) / 10**DIGITS
     rates = materialize(targets.withColumns({"expected": expected.cast(EXACT), "offset": offset.cast(EXACT)}))

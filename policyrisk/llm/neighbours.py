@@ -68,7 +68,8 @@ def nearest_neighbours(
     spark = rows.sparkSession
     vector = column(vector)
     usable = F.when(is_finite(vector) & F.exists(vector, lambda x: x != 0), vector)
-    rows, queries = concurrently(spark, *(partial(one_per_id, side, row_id, usable) for side in (rows, queries)))
+    sides = (partial(one_per_id, side, row_id, usable) for side in (rows, queries))
+    rows, queries = concurrently(spark, *sides)
 
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
     n_rows, width, longest = rows.agg(F.count("*"), F.max(F.size("vector")), F.max(length)).first()

@@ -79,13 +79,14 @@ class QualityModel:
         def compute(texts: pa.Array) -> pa.Array:
             words = Words(texts)
             totals = np.bincount(words.text, self.weights[_buckets(words)].sum(axis=0), len(texts))
-            log_odds = (totals + NEUTRAL_WORDS * self.labels.prior_log_odds) / (words.per_text + NEUTRAL_WORDS)
+            neutral = NEUTRAL_WORDS * self.labels.prior_log_odds
+            log_odds = (totals + neutral) / (words.per_text + NEUTRAL_WORDS)
             return pa.array(np.where(words.per_text > 0, sigmoid(log_odds), 0.0))
 
         return map_texts(text, compute, "double")
 
     def classify(self, docs: DataFrame, text: Column | str = "text", threshold: float = 0.5) -> DataFrame:
-        """Add ``quality_score`` and ``keep``, true from ``threshold`` on, replacing columns of these names."""
+        """Add ``quality_score`` and ``keep``, true from ``threshold`` on, replacing such columns."""
         scored = docs.withColumn("quality_score", self.score(text))
         return scored.withColumn("keep", F.col("quality_score") >= threshold)
 
@@ -94,7 +95,9 @@ class QualityModel:
         return docs.where(self.score(text) >= threshold)
 
 
-def _vote_patterns(docs: DataFrame, text: str, labellers: Sequence[Labeller]) -> tuple[np.ndarray, np.ndarray]:
+def _vote_patterns(
+    docs: DataFrame, text: str, labellers: Sequence[Labeller]
+) -> tuple[np.ndarray, np.ndarray]:
     def pattern(texts: pa.Array) -> pa.Array:
         votes = votes_of(Words(texts), labellers)
         return cut_bytes(votes.ravel(), np.arange(len(texts) + 1) * len(labellers)).cast(pa.binary())
@@ -109,7 +112,8 @@ def _buckets(words: Words) -> np.ndarray:
     """Four hash buckets for each word: for itself, its shape, that and the one before, and its novelty."""
     shape = (words.first.astype(np.int64) << KIND_BITS | words.kinds) << KIND_BITS | words.last
     before = np.where(np.diff(words.text, prepend=-1) == 0, np.roll(shape, 1), 0)
-    features = np.stack([words.hashes(), shape, before << 3 * KIND_BITS | shape, 2 * words.is_echo + words.is_stale])
+    novelty = 2 * words.is_echo + words.is_stale
+    features = np.stack([words.hashes(), shape, before << 3 * KIND_BITS | shape, novelty])
     distinct = (features * len(features) + np.arange(len(features))[:, None]).view(np.uint64)
     return (distinct * SCATTER >> np.uint64(64 - BUCKET_BITS)).view(np.int64)
 

@@ -103,7 +103,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_top_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth vector, the 5 others with the highest inner product after quantisation."""
     vectors = read_table(spark, data_dir, "embeddings").where(neighbours.is_finite(F.col("embedding")))
-    steps = F.transform("embedding", lambda x, term: F.struct(term, F.floor(QUANTISATION_STEPS * x.cast("double"))))
+
+    def posting(x: Column, term: Column) -> Column:
+        return F.struct(term, F.floor(QUANTISATION_STEPS * x.cast("double")))
+
+    steps = F.transform("embedding", posting)
     return max_score.top_k(vectors, vectors.where("vec_id % 50 = 0"), 5, "vec_id", F.map_from_entries(steps))
 
 
@@ -127,7 +131,7 @@ def encode_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> Da
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from each document, beside the target of its source."""
     plan = mixing.plan_mix(read_table(spark, data_dir, "documents"), RECIPE)
-    return plan.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+    return plan.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken")
 
 
 def _utf8(text: str) -> Column:

@@ -43,7 +43,8 @@ def assign_shards(
 
     histogram = sorted(zip(*groups.groupBy("size").count().toArrow().to_pydict().values()), reverse=True)
     stretches, placed = [], 0
-    for own_size, count, shard in best_fit(histogram, capacity or even_capacity(histogram, n_shards), n_shards):
+    capacity = capacity or even_capacity(histogram, n_shards)
+    for own_size, count, shard in best_fit(histogram, capacity, n_shards):
         stretches.append((own_size, placed + 1, placed + count, shard))
         placed += count
 

@@ -69,7 +69,8 @@ def near_duplicates(
     """
     prints = _fingerprints(docs, shingle_words, doc_id, text)
     labelled = salted_join(prints, _leaders(prints, max_distance).drop("key"), ["fingerprint"])
-    return labelled.select(F.col("key.id").alias(doc_id), "fingerprint", F.col("leader.id").alias("component_id"))
+    component_id = F.col("leader.id").alias("component_id")
+    return labelled.select(F.col("key.id").alias(doc_id), "fingerprint", component_id)
 
 
 def drop_near_duplicates(
@@ -82,7 +83,8 @@ def drop_near_duplicates(
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int, doc_id: str, text: str) -> DataFrame:
-    return materialize(docs.select(row_key(doc_id, text), fingerprint(text, shingle_words).alias("fingerprint")))
+    own = fingerprint(text, shingle_words).alias("fingerprint")
+    return materialize(docs.select(row_key(doc_id, text), own))
 
 
 def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:

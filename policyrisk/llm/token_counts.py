@@ -37,7 +37,8 @@ class TokenCounter:
             {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)},
             [ids[left + right] for left, right in merges],
         )
-        spelled = [bytes(map(alphabet.get, entry)) for entry in ids if entry and set(entry) <= alphabet.keys()]
+        spellable = (entry for entry in ids if entry and set(entry) <= alphabet.keys())
+        spelled = [bytes(map(alphabet.get, entry)) for entry in spellable]
         strings = pa.array(spelled, pa.large_binary())
         self.whole = strings.filter(pc.equal(PairMerger(*tables).merge(strings).value_lengths(), 1))
         self.merger = PairMerger(*tables)

@@ -66,7 +66,8 @@ def page_chunks(
     # Payloads with the same SHA-1 can be made on purpose, so equality rests on SHA-256.
     pages = pages.withColumn("content", F.unhex(F.sha2("payload", 256)))
     copies = pages.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
-    originals = copies.agg(F.max("id").alias("original"), F.min("id").alias("first")).where("first < original")
+    originals = copies.agg(F.max("id").alias("original"), F.min("id").alias("first"))
+    originals = originals.where("first < original")
     pages = Lookup(originals.drop("first"), ["content"]).attach(pages)
 
     is_revisit = F.col("id") < F.col("original")
@@ -171,7 +172,7 @@ def list_records(chunks: DataFrame) -> DataFrame:
     A revisit gets those of the record that it refers to, or nulls if that one was not read.
     """
     fields = ["archive", "record_id", "record_type", "target_uri", "date", "refers_to"]
-    payload = F.struct(F.col("bytes_so_far").alias("payload_bytes"), F.col("digest_so_far").alias("payload_digest"))
+    payload = F.expr("struct(bytes_so_far AS payload_bytes, digest_so_far AS payload_digest)")
     records = materialize(chunks.where("is_last").select(*fields, payload.alias("payload")))
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     stored = records.where(~is_revisit)

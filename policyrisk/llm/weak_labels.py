@@ -45,6 +45,10 @@ def _plain_words(words: Words) -> np.ndarray:
     return words.share(words.kinds & (LOWER | DIGIT | SYMBOL) == LOWER)
 
 
+def _words_in_capitals(words: Words) -> np.ndarray:
+    return words.share(words.kinds & (LOWER | UPPER) == UPPER)
+
+
 def _vocabulary_growth(words: Words) -> np.ndarray:
     """The exponent of Heaps' law, which unlike the share of distinct words hardly depends on length."""
     return np.log(words.count(words.is_new).clip(1)) / np.log(words.per_text.clip(2))
@@ -54,7 +58,7 @@ LABELLERS = (
     Labeller("plain words", _plain_words, bad=0.65, good=0.8, min_words=5),
     Labeller("symbols", lambda w: w.share(w.kinds & SYMBOL != 0), bad=0.25, good=0.1, min_words=5),
     Labeller("no letters", lambda w: w.share(w.kinds & (LOWER | UPPER) == 0), bad=0.3, good=0.2, min_words=8),
-    Labeller("capitals", lambda w: w.share(w.kinds & (LOWER | UPPER) == UPPER), bad=0.5, good=0.2, min_words=5),
+    Labeller("capitals", _words_in_capitals, bad=0.5, good=0.2, min_words=5),
     Labeller("choppy sentences", lambda w: w.share(w.last == STOP), bad=0.6, good=0.3, min_words=12),
     Labeller("one word dominates", Words.top_share, bad=0.3, good=0.15, min_words=15),
     Labeller("echoed words", lambda w: w.share(w.is_echo), bad=0.3, good=0.1, min_words=8),

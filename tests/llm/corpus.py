@@ -48,7 +48,8 @@ def prose(seed, n_words=120):
 
 def documents(spark, texts, sources=("web",)):
     """A table with the texts under ids from 0, and the sources in turn."""
-    return small_table(spark, [(i, text, sources[i % len(sources)]) for i, text in enumerate(texts)], DOCUMENTS)
+    rows = [(i, text, sources[i % len(sources)]) for i, text in enumerate(texts)]
+    return small_table(spark, rows, DOCUMENTS)
 
 
 def awkward_rows():

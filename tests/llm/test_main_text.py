@@ -24,27 +24,37 @@ LINKS = "<ul><li><a href=/>Home</a><li><a href=/n>News of today</a><li><a href=/
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1>{LINKS}</header><div role=dialog><p>{C}</p></div>
         <main><article><header><h1>Title</h1></header><p>{A}<p>Yes.<aside>{C}</aside><p>{B}</p>
-        <footer>Filed under things</footer><section id=comments><article><p>{OTHER}</article></section></article></main>
-        <form><label>Your address</label><textarea>{C}</textarea><button>Send</button></form><footer>{C}</footer>""",
-    "class names": f"""<div class="page has-sidebar"><div id=topNav>{LINKS}</div><div class=cookie-bar>{C}</div>
-        <div class=post><h1>Title</h1><div class=entry-content><p>{A}</p><div class="ad-slot">{C}</div><p>Yes.</p>
-        <p>{B}</p></div></div><div class=comment-list><div class=content><p>{OTHER}</p><p>{OTHER}</p></div></div>
+        <footer>Filed under things</footer>
+        <section id=comments><article><p>{OTHER}</article></section></article></main>
+        <form><label>Your address</label><textarea>{C}</textarea><button>Send</button></form>
+        <footer>{C}</footer>""",
+    "class names": f"""<div class="page has-sidebar"><div id=topNav>{LINKS}</div>
+        <div class=cookie-bar>{C}</div>
+        <div class=post><h1>Title</h1><div class=entry-content><p>{A}</p><div class="ad-slot">{C}</div>
+        <p>Yes.</p><p>{B}</p></div></div>
+        <div class=comment-list><div class=content><p>{OTHER}</p><p>{OTHER}</p></div></div>
         <div class=sidebar><p>{C}</p></div></div>""",
-    "no hints": f"""<div class=x1>{LINKS}</div><div class=x2><h1>Title</h1><p>{A}</p><p>Yes.</p><p>{B}</p></div>
-        <div class=x3><h3>More</h3>{LINKS}</div><div class=x4><div><b>Kim</b><p>{C}</p></div><div><b>Sam</b><p>{C}</p></div></div>
+    "no hints": f"""<div class=x1>{LINKS}</div>
+        <div class=x2><h1>Title</h1><p>{A}</p><p>Yes.</p><p>{B}</p></div>
+        <div class=x3><h3>More</h3>{LINKS}</div>
+        <div class=x4><div><b>Kim</b><p>{C}</p></div><div><b>Sam</b><p>{C}</p></div></div>
         <div class=x5>Copyright 2024 by somebody. All rights reserved.</div>""",
-    "divs for paragraphs": f"""<div>{LINKS}</div><div><h2>Title</h2><div>{A}</div><div>Yes.</div><div>{B}</div></div>
+    "divs for paragraphs": f"""<div>{LINKS}</div>
+        <div><h2>Title</h2><div>{A}</div><div>Yes.</div><div>{B}</div></div>
         <div>Copyright 2024</div>""",
-    "table": f"""<TABLE><TR><TD>{LINKS}<TD><H1>Title</H1>{A}<BR><BR>Yes.<BR> <BR>{B}<TD><A HREF=/buy>Buy now</A>
+    "table": f"""<TABLE><TR><TD>{LINKS}<TD><H1>Title</H1>{A}<BR><BR>Yes.<BR> <BR>{B}
+        <TD><A HREF=/buy>Buy now</A>
         <TR><TD COLSPAN=3>Copyright 1999</TABLE>""",
-    "wrapped in a form": f"""<form id=all><div class=menu>{LINKS}</div><div id=story><h1>Title</h1><p>{A}</p><p>Yes.</p>
+    "wrapped in a form": f"""<form id=all><div class=menu>{LINKS}</div>
+        <div id=story><h1>Title</h1><p>{A}</p><p>Yes.</p>
         <p>{B}</p></div><div class=footer>{C}</div></form>""",
     "unclosed menu": f"<nav>{LINKS}<article><h1>Title</h2><p><b>{A}<p>Yes.<p>{B}</article><footer>{C}",
     "sections": f"""<nav>{LINKS}</nav><div><h1>Title</h1><section><p>{A}</p><p>Yes.</p></section>
         <section><p>{B}</p></section></div><footer>{C}</footer>""",
     "teasers": f"""<article><h1>Title</h1><p>{A}</p><p>Yes.</p><p>{B}</p>{LINKS}</article>
         <article><h3><a href=/1>Another story</a></h3><p>{OTHER}</p></article>""",
-    "bare body": f"{LINKS}<h1>Title</h1><p>{A}</p><p>Yes.</p><p>{B}</p><h3>2 Comments</h3><p>{C}</p><p>{C}</p>{LINKS}",
+    "bare body": f"""{LINKS}<h1>Title</h1><p>{A}</p><p>Yes.</p><p>{B}</p>
+        <h3>2 Comments</h3><p>{C}</p><p>{C}</p>{LINKS}""",
 }
 
 
@@ -62,7 +72,8 @@ def main_blocks(classifier, html):
     "html, blocks",
     [
         ("a <b>bo</b>ld\n\t<i>move</i><p> next </p>last", ["a bold move", "next", "last"]),
-        ("&lt;p&gt; &amp;amp; &#233;&#xE9;&eacute;&nbsp;x &bogus; &#" + "9" * 5000 + ";", ["<p> &amp; ééé x &bogus; �"]),
+        ("&lt;p&gt; &amp;amp; &#233;&#xE9;&eacute;&nbsp;x &bogus;", ["<p> &amp; ééé x &bogus;"]),
+        ("&#" + "9" * 5000 + ";", ["�"]),
         ("one<br>line<br/><br />two", ["one line", "two"]),
         ('<title>t</title><script>"</p>"</SCRIPT >a<!-- <p> -->b<style>p{}</style>c<?x?>', ["abc"]),
         ("<a title='>' href=\">\">1 < 2</a> <3", ["1 < 2 <3"]),
@@ -70,14 +81,15 @@ def main_blocks(classifier, html):
         ("<b><p>a</b>b</div></p>c<!-- never closed", ["ab", "c"]),
         ("<select><option>a</select>b<script>never closed", ["b"]),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_markup_becomes_flat_blocks(html, blocks):
     assert [block.text for block in Page(html).blocks] == blocks
 
 
 def test_a_block_knows_the_words_and_links_of_its_neighbours():
-    features = block_features(Page("<p>one two</p><p>ab <a href=/>cd</a> <a name=x>efgh</a></p><a href=/><p>all"))
+    page = Page("<p>one two</p><p>ab <a href=/>cd</a> <a name=x>efgh</a></p><a href=/><p>all")
+    features = block_features(page)
     assert features[:, :6].tolist() == [[2, 0, 0, 0, 3, 0.25], [3, 0.25, 2, 0, 1, 1], [1, 1, 3, 0.25, 0, 0]]
 
 
@@ -97,15 +109,18 @@ def test_held_out_examples_are_classified_well(spark, classifier):
     right = total = 0
     for html, main_text in labelled_pages(spark, n_pages=140, seed=1).collect():
         total += len(Page(html).blocks)
-        right += len(Page(html).blocks) - len(set(main_blocks(classifier, html)) ^ set(main_text.splitlines()))
+        mistaken = set(main_blocks(classifier, html)) ^ set(main_text.splitlines())
+        right += len(Page(html).blocks) - len(mistaken)
     assert right / total > 0.97
 
 
-FRAGMENTS = [f"<{end}{tag}>" for tag in "p div a h1 li td nav article main form br svg script".split() for end in ("", "/")]
+TAGS = "p div a h1 li td nav article main form br svg script".split()
+FRAGMENTS = [f"<{end}{tag}>" for tag in TAGS for end in ("", "/")]
+FRAGMENTS += ["<", ">", '="', "<!--", "&#", "some words", "Comments", " "]
 
 
 @settings(deadline=None, max_examples=300, database=None)
-@given(parts=st.lists(st.sampled_from([*FRAGMENTS, "<", ">", '="', "<!--", "&#", "some words", "Comments", " "])))
+@given(parts=st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_trimmed_blocks(classifier, parts):
     assert all(block == " ".join(block.split()) != "" for block in main_blocks(classifier, "".join(parts)))
 

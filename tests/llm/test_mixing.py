@@ -48,16 +48,22 @@ def assert_follows_recipe(plan, rows, recipe):
 def skewed_rows():
     rng = random.Random(5)
     sources = ["hot"] * 6 + ["B", "a", "", "é", "￿", "😀", None]
-    return [(i, "word " * int(rng.paretovariate(1.2)), rng.choice(sources)) for i in range(1500)] + [(1500, "", "mute")]
+    rows = [(i, "word " * int(rng.paretovariate(1.2)), rng.choice(sources)) for i in range(1500)]
+    return [*rows, (1500, "", "mute")]
 
 
 @pytest.mark.parametrize(
     "recipe",
-    [queries.RECIPE, Recipe({"hot": 1, None: 3, "absent": 9}, 0.4), Recipe((1, 0), total_share=9, max_repeats=2.5)],
+    [
+        queries.RECIPE,
+        Recipe({"hot": 1, None: 3, "absent": 9}, total_share=0.4),
+        Recipe((1, 0), total_share=9, max_repeats=2.5),
+    ],
 )
 def test_a_hot_source_spanning_many_tasks_meets_its_target(spark, like_a_cluster, recipe):
     rows = skewed_rows()
-    assert_follows_recipe(mixing.plan_mix(small_table(spark, rows, DOCUMENTS), recipe).collect(), rows, recipe)
+    plan = mixing.plan_mix(small_table(spark, rows, DOCUMENTS), recipe)
+    assert_follows_recipe(plan.collect(), rows, recipe)
 
 
 def test_the_mix_depends_on_the_seed_but_not_on_layout_or_join(spark, monkeypatch):

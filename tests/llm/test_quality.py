@@ -52,7 +52,8 @@ def test_accuracies_are_recovered_from_votes_alone():
     votes[rng.random(votes.shape) < 0.3] = ABSTAIN
 
     model = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True))
-    assert model.accuracy == pytest.approx(accuracy, abs=0.02) and model.good_share == pytest.approx(0.7, abs=0.02)
+    assert model.accuracy == pytest.approx(accuracy, abs=0.02)
+    assert model.good_share == pytest.approx(0.7, abs=0.02)
     by_majority = (votes == 1).sum(axis=1) >= (votes == 0).sum(axis=1)
     assert ((model.posterior(votes) > 0.5) == truth).mean() > (by_majority == truth).mean() + 0.03
 
@@ -68,7 +69,8 @@ def test_the_sample_is_classified_like_its_hand_labels(spark, sample_dir):
 def test_unseen_texts_are_judged_by_their_whole_length(spark, model):
     texts = [*map(prose, range(500, 540)), "A short note.", junk(1) + " " + prose(1, 3000)]
     spoilt = [*map(junk, range(500, 540)), prose(1) + f" {junk(1)}" * 30]
-    assert sorted(row.doc_id for row in model.keep_good(documents(spark, texts + spoilt)).collect()) == [*range(42)]
+    kept = model.keep_good(documents(spark, texts + spoilt))
+    assert [row.text for row in sorted(kept.collect())] == texts
 
 
 def test_the_model_does_not_depend_on_the_layout(mixed_docs, model):

@@ -2,6 +2,7 @@
 
 import random
 from itertools import product
+from math import floor
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,8 @@ NAN, INF = float("nan"), float("inf")
 def brute_force(vectors, query_ids, k, product_of):
     hits = []
     for query in sorted(query_ids):
-        scored = sorted((-product_of(vectors[query], own), other) for other, own in vectors.items() if other != query)
+        others = vectors.keys() - {query}
+        scored = sorted((-product_of(vectors[query], vectors[other]), other) for other in others)
         hits += [(query, rank, other, -score) for rank, (score, other) in enumerate(scored[:k], start=1)]
     return hits
 
@@ -68,17 +70,19 @@ def test_clustered_vectors_need_narrow_windows_also_for_queries_outside_the_tria
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     vectors = dict(enumerate(rng.permutation(points).astype(np.float32).tolist()))
     reaches, measure = [], neighbours._needed_reach
-    monkeypatch.setattr(neighbours, "_needed_reach", lambda *given: reaches.append(measure(*given)) or reaches[0])
+    monkeypatch.setattr(neighbours, "_needed_reach", lambda *a: reaches.append(measure(*a)) or reaches[0])
 
     table = small_table(spark, list(vectors.items()), VECTORS)
     few_trials = neighbours.CurveSettings(trial_queries=20, fit_rows=200)
-    found = neighbours.nearest_neighbours(table, table.where("vec_id < 150"), 10, settings=few_trials).collect()
+    asked = table.where("vec_id < 150")
+    found = neighbours.nearest_neighbours(table, asked, 10, settings=few_trials).collect()
     assert reaches[0] < 30 and recall(found, brute_force(vectors, range(150), 10, dense_product)) >= 0.9
 
 
 def test_long_vectors_win_over_near_ones(spark):
     rng = np.random.default_rng(2)
-    vectors = dict(enumerate((rng.normal(size=(2000, 6)) * rng.lognormal(size=(2000, 1))).astype(np.float32).tolist()))
+    points = rng.normal(size=(2000, 6)) * rng.lognormal(size=(2000, 1))
+    vectors = dict(enumerate(points.astype(np.float32).tolist()))
     table = small_table(spark, list(vectors.items()), VECTORS)
     found = neighbours.nearest_neighbours(table, table.where("vec_id < 60"), 5).collect()
     assert recall(found, brute_force(vectors, range(60), 5, dense_product)) >= 0.9
@@ -87,7 +91,7 @@ def test_long_vectors_win_over_near_ones(spark):
 def test_awkward_vectors_ties_and_crowded_blocks(spark, monkeypatch):
     monkeypatch.setattr(tiles, "QUERIES_PER_TILE", 3)
     usable = {1: [1.0, 2.0], 2: [-3.0], -(2**63): [0.5, 0.0, 4.0], **{i: [0.25, 0.75] for i in range(10, 16)}}
-    unusable = [(3, None), (4, []), (5, [0.0, -0.0]), (6, [1.0, None]), (7, [NAN]), (8, [-INF]), (None, [1.0])]
+    unusable = [*enumerate([None, [], [0.0, -0.0], [1.0, None], [NAN], [-INF]], start=3), (None, [1.0])]
     rows = [*usable.items(), *unusable, (1, [1.0, 2.0]), (1, [0.0, 9.0])]
     table = with_clashes(small_table(spark, rows, VECTORS))
     for k in (3, 20):
@@ -100,18 +104,19 @@ def test_searches_without_candidates_give_no_rows(spark, tmp_path, rows):
     small_table(spark, rows, VECTORS).write.parquet(str(tmp_path / "embeddings.parquet"))
     for query, score in ((queries.nearest_neighbours, "double"), (queries.exact_top_scores, "bigint")):
         found = query(spark, str(tmp_path))
-        assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", score)]
+        assert dict(found.dtypes) == {"query_id": "bigint", "rank": "int", "vec_id": "bigint", "score": score}
         assert found.collect() == []
 
 
 def test_exact_scores_of_the_sample(spark, sample_dir):
-    steps = {key: np.floor(256 * np.array(own)).astype(int).tolist() for key, own in sample_vectors(sample_dir).items()}
+    steps = {key: [floor(256 * x) for x in own] for key, own in sample_vectors(sample_dir).items()}
     expected = brute_force(steps, range(0, len(steps), 50), 5, dense_product)
     assert sorted(queries.exact_top_scores(spark, sample_dir).collect()) == expected
 
 
 def test_zero_vectors_take_part_in_the_exact_search_but_broken_ones_do_not(spark, tmp_path):
-    rows = [(0, [-0.001, 1.0]), (50, [0.0, 0.0]), (1, [1.0, -1.0]), (2, []), (100, [NAN]), (3, [None]), (4, None)]
+    rows = [(0, [-0.001, 1.0]), (50, [0.0, 0.0]), (1, [1.0, -1.0]), (2, [])]
+    rows += [(100, [NAN]), (3, [None]), (4, None)]
     small_table(spark, rows, VECTORS).write.parquet(str(tmp_path / "embeddings.parquet"))
     expected = brute_force({0: [-1, 256], 50: [0, 0], 1: [256, -256], 2: []}, [0, 50], 5, dense_product)
     assert sorted(queries.exact_top_scores(spark, str(tmp_path)).collect()) == expected
@@ -128,12 +133,14 @@ def test_sparse_rows_with_both_signs_and_many_ties(spark, monkeypatch, postings_
     vectors |= {doc: {1: 4, 2: 4} for doc in range(400, 600)} | {-1: {1: -3, 2: -1}}
     rows = [*vectors.items(), *[(400, vectors[400])] * 9, (None, {1: 99}), (700, None)]
     table = with_clashes(small_table(spark, rows, WEIGHTS))
-    found = max_score.top_k(table, table.where("doc < 60 OR doc > 590"), 4, "doc", "weights", postings_per_shard)
-    assert sorted(found.collect()) == brute_force(vectors, [*range(-1, 60), *range(591, 600)], 4, sparse_product)
+    asked = [*range(-1, 60), *range(591, 600)]
+    found = max_score.top_k(table, table[table.doc.isin(asked)], 4, "doc", "weights", postings_per_shard)
+    assert sorted(found.collect()) == brute_force(vectors, asked, 4, sparse_product)
 
 
 def test_a_common_weak_term_is_probed_and_never_traversed(monkeypatch):
-    entries = [[{"key": 0, "value": 1 + doc % 2}] + [{"key": 1, "value": 100}] * (doc < 6) for doc in range(1000)]
+    rare = {"key": 1, "value": 100}
+    entries = [[{"key": 0, "value": 1 + doc % 2}] + [rare] * (doc < 6) for doc in range(1000)]
     shard = max_score.Shard(pa.table({"id": range(1000), "vector": entries}))
     monkeypatch.setattr(shard.postings[0], "traverse", None)
     ids, scores = shard.search(1, {0: 1, 1: 1}, 3)

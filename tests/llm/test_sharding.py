@@ -38,7 +38,8 @@ def packed(sizes, *limits):
 
 def assert_slots_have_no_gaps(rows):
     sizes = Counter(row.shard for row in rows)
-    assert sorted((row.shard, row.slot) for row in rows) == [(s, i) for s in sorted(sizes) for i in range(sizes[s])]
+    gapless = [(shard, slot) for shard in sorted(sizes) for slot in range(sizes[shard])]
+    assert sorted((row.shard, row.slot) for row in rows) == gapless
 
 
 @settings(deadline=None, database=None)
@@ -64,7 +65,8 @@ def test_the_tree_stays_shallow_when_bins_come_in_order():
 def test_spark_packs_groups_as_best_fit_does(spark, like_a_cluster, monkeypatch, tmp_path):
     monkeypatch.setattr(sharding, "GROUPS_PER_PAGE", 16)
     rng = random.Random(4)
-    rows = [(i, str(rng.randrange(250)), rng.choice([7, 7, 7, None, -3, rng.randrange(90)])) for i in range(400)]
+    weights = [*[7] * 150, *[None, -3] * 50, *range(0, 90, 2)]
+    rows = [(i, str(rng.randrange(250)), rng.choice(weights)) for i in range(400)]
     rows += [(400, None, 2)] * 200
     table = with_clashes(small_table(spark, rows, ITEMS), "shard", "SLOT")
     sharded = sharding.number_slots(sharding.assign_shards(table, "family", "weight", capacity=300), "item")
@@ -86,7 +88,7 @@ def test_spark_packs_groups_as_best_fit_does(spark, like_a_cluster, monkeypatch,
 def test_the_sample_fills_its_shards_evenly(spark, sample_dir):
     texts = {doc["doc_id"]: doc["text"].encode() for doc in sample_rows(sample_dir, "documents")}
     found = sorted(queries.document_shards(spark, sample_dir).collect())
-    assert [row[:4] for row in found] == [(i, len(text) + 8, crc32(text), "bytes") for i, text in texts.items()]
+    assert [row[:4] for row in found] == [(i, len(own) + 8, crc32(own), "bytes") for i, own in texts.items()]
     assert len({(texts[row.doc_id], row.shard) for row in found}) == len(set(texts.values()))
     assert_slots_have_no_gaps(found)
     loads = [sum(row.size for row in found if row.shard == shard) for shard in range(24)]

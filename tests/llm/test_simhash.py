@@ -71,10 +71,10 @@ def test_a_dense_cluster_gives_far_fewer_edges_than_links(spark):
 
 def test_awkward_rows_are_linked_and_one_of_each_component_stays(spark):
     long = prose(1, 4000)
-    rows = [*awkward_rows(), (200, long), (199, long.upper() + " " + prose(2, 30)), (200, prose(99))]
-    rows = [(*row, "web")[:3] for row in rows]
+    near_copy = f"{long.upper()} {prose(2, 30)}"
+    rows = [*awkward_rows(), (200, long, "web"), (199, near_copy, "web"), (200, prose(99), "web")]
     docs, expected = with_clashes(small_table(spark, rows, DOCUMENTS)), expected_rows(rows)
-    assert [row for row in expected if row[1] == plain_fingerprint(long)] == [(200, plain_fingerprint(long), 199)]
+    assert [(i, first) for i, own, first in expected if own == plain_fingerprint(long)] == [(200, 199)]
     assert_same_rows(simhash.near_duplicates(docs).collect(), [(i, signed(own), c) for i, own, c in expected])
 
     kept = simhash.drop_near_duplicates(docs)

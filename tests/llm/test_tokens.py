@@ -24,7 +24,8 @@ from tests.llm.corpus import DOCUMENTS, awkward_rows, documents, prose, sample_r
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 
-TRICKY = st.lists(st.sampled_from([*"''' strevmld \n\t1²é中!\x1c\x85😀", "'ll", "'re"]), max_size=14).map("".join)
+FRAGMENTS = [*"''' strevmld \n\t 1²é中!\x1c\x85😀", "'ll", "'re"]
+TRICKY = st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join)
 TEXTS = st.lists(st.one_of(TRICKY, st.text(), st.text("ab", min_size=40)), min_size=1)
 
 
@@ -90,7 +91,8 @@ def test_a_string_that_merging_never_reaches_is_not_taken_as_whole(tmp_path):
     path = changed_tokenizer(tmp_path, lambda definition: definition["model"]["vocab"].update(qzxq=50257))
     counter = TokenCounter(path)
     assert b"qzxq" not in counter.whole.to_pylist()
-    assert counter.count(pa.array(["qzxq"]))[0].as_py() == len(Tokenizer.from_file(path).encode("qzxq").ids) > 1
+    n_tokens = len(Tokenizer.from_file(path).encode("qzxq").ids)
+    assert counter.count(pa.array(["qzxq"]))[0].as_py() == n_tokens > 1
 
 
 def test_ranks_take_a_listed_piece_whole_and_may_merge_out_of_order():

@@ -22,7 +22,8 @@ DATE = "2024-05-06T07:08:09Z"
 # Two records, made up for the test, as an older writer might leave them.
 FOREIGN = (
     b"WARC/1.0\r\nwarc-type: warcinfo\r\nWARC-Record-ID: <urn:a>\r\nContent-Length: 4\r\n\r\ninfo\r\n\r\n"
-    b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:b>\r\nWARC-Target-URI: <http://example.com/>\r\n"
+    b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:b>\r\n"
+    b"WARC-Target-URI: <http://example.com/>\r\n"
     b"Content-Type: application/http;\r\n msgtype=response\r\nContent-Length: 24\r\n\r\n"
     b"HTTP/1.0 200 OK\r\n\r\nhello\r\n\r\n"
 )
@@ -52,8 +53,9 @@ def test_copies_revisit_the_last_page_also_among_awkward_rows(spark, tmp_path, m
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
     long = "é" * 1_500_000
     # The URL with a line break and the page that looks like a record are made up for the test.
-    rows = [(1, "u", "same"), (5, None, "same"), (3, "a\r\nContent-Length: 0", "same"), (2, "ü", None), (4, "", "")]
-    rows += [(6, "u", FOREIGN.decode()), (7, "u", long), (-8, "u", long), (1, "u", "same"), (None, None, "same")]
+    rows = [(1, "u", "same"), (1, "u", "same"), (5, None, "same"), (3, "a\r\nContent-Length: 0", "same")]
+    rows += [(2, "ü", None), (4, "", ""), (None, None, "same")]
+    rows += [(6, "u", FOREIGN.decode()), (7, "u", long), (-8, "u", long)]
     with_clashes(small_table(spark, rows, PAGES), "original").write.parquet(str(tmp_path / "pages.parquet"))
 
     original = {1: 5, 3: 5, 2: 4, -8: 7}
@@ -62,11 +64,12 @@ def test_copies_revisit_the_last_page_also_among_awkward_rows(spark, tmp_path, m
         for i, _, html in rows
         for own in [(html or "").encode()]
     ]
-    assert_same_rows(queries.archived_pages(spark, str(tmp_path), str(tmp_path / "out 100%")).collect(), expected)
+    listed = queries.archived_pages(spark, str(tmp_path), str(tmp_path / "out 100%"))
+    assert_same_rows(listed.collect(), expected)
 
 
 def test_records_are_written_as_the_standard_spells_them(spark, tmp_path):
-    rows = [(1, "http://example.com/", "hello"), (2, "http://example.org/", "hello"), (3, "u", "x"), (4, "u", "x")]
+    rows = [(1, "u", "hello"), (2, "http://example.org/", "hello"), (3, "u", "x"), (4, "u", "x")]
     chunks = warc.page_chunks(small_table(spark, rows, PAGES), DATE, min_revisit_bytes=2, chunk_bytes=2)
     ((archive, n_records),) = warc.write_archives(chunks, str(tmp_path), n_archives=1).collect()
     with gzip.open(archive) as stream:
@@ -76,9 +79,11 @@ def test_records_are_written_as_the_standard_spells_them(spark, tmp_path):
     assert response == (
         f"WARC-Type: response\r\nWARC-Record-ID: <urn:x-page:2>\r\nWARC-Date: {DATE}\r\n"
         f"WARC-Target-URI: http://example.org/\r\nWARC-Payload-Digest: sha1:{digest(b'hello')}\r\n"
-        f"Content-Type: application/http; msgtype=response\r\nContent-Length: {len(http) + 5}\r\n\r\n{http}hello\r\n\r\n"
+        f"Content-Type: application/http; msgtype=response\r\nContent-Length: {len(http) + 5}\r\n\r\n"
+        f"{http}hello\r\n\r\n"
     )
-    assert "WARC-Refers-To: <urn:x-page:2>" in revisit and revisit.endswith(f"{len(http)}\r\n\r\n{http}\r\n\r\n")
+    assert "WARC-Refers-To: <urn:x-page:2>" in revisit
+    assert revisit.endswith(f"Content-Length: {len(http)}\r\n\r\n{http}\r\n\r\n")
     assert n_records == 4 and all(record.startswith("WARC-Type: response") for record in small)
     assert [path.name for path in tmp_path.iterdir()] == ["part-000000.warc.gz"]
     with pytest.raises(FileExistsError):
@@ -121,7 +126,7 @@ def test_an_oversized_payload_is_never_in_memory(tmp_path):
     assert n_bytes == 2**26 and peak < 2**21
 
 
-@pytest.mark.parametrize("damaged", [FOREIGN[:-7], b"junk" + FOREIGN, FOREIGN.replace(b"Length: 4", b"Length: x")])
+@pytest.mark.parametrize("damaged", [FOREIGN[:-7], b"junk" + FOREIGN, FOREIGN.replace(b": 4", b": x")])
 def test_a_damaged_archive_is_an_error(damaged):
     with pytest.raises(ValueError):
         chunks_of(damaged)
