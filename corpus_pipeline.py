@@ -22,7 +22,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to twice, so that every source, null too, reaches its target. Copies keep the id."""
+    """Take each document up to twice, under its own id, so that every source, null too, meets its target."""
     return mixing.mix(docs, queries.RECIPE)
 
 
