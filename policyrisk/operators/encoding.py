@@ -93,7 +93,8 @@ class Encoding:
         found = levels.select("column_name", "level_value").take(most + 1)
         if len(found) > most:
             raise TooManyLevels(
-                f"The categories have over {most} levels. Unless that is free text, raise {MAX_LEVELS_SETTING}."
+                f"The categories have over {most} levels. "
+                f"Unless there is free text in them, raise {MAX_LEVELS_SETTING}."
             )
         by_column = (tuple(level) for name in categories for level in found if level.column_name == name)
         return cls(tuple(numbers), tuple(by_column))

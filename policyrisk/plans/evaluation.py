@@ -38,7 +38,8 @@ def holdout_evaluation(raw: DataFrame, settings: Settings = Settings()) -> DataF
     return (
         names.join(classifier_metrics(scored, ["model_name"], rules.DECISION_THRESHOLD), "model_name", "left")
         .fillna(0, ["n", *cells])
-        .select("model_name", n_train.alias("n_train"), F.col("n").alias("n_holdout"), *cells, "accuracy", "auc")
+        .withColumns({"n_train": n_train, "n_holdout": F.col("n")})
+        .select("model_name", "n_train", "n_holdout", *cells, "accuracy", "auc")
     )
 
 

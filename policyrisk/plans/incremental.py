@@ -64,11 +64,14 @@ def merge_transactions(store: Store, rows: DataFrame) -> None:
     """
     message = "message_id" if "message_id" in rows.columns else "bigint(NULL) AS message_id"
     rows = conform(rows, message)
-    distinct = rows.groupBy(*map(F.expr, TRANSACTION_COLUMNS)).agg(F.min("message_id").alias("first_message_id"))
+    first_message = F.min("message_id").alias("first_message_id")
+    distinct = rows.groupBy(*map(F.expr, TRANSACTION_COLUMNS)).agg(first_message)
     month = F.coalesce(F.date_format(parse_date("policy_transaction_date"), "yyMM").cast("int"), F.lit(-1))
     keyed = with_row_key(distinct).withColumn(BOOKING_MONTH, month)
     earliness = F.struct(F.isnull("first_message_id"), F.bitwise_not("first_message_id"))
-    _apply_once(store, HISTORY, rows, lambda load: load.merge(HISTORY, keyed, [ROW_KEY], earliness, BOOKING_MONTH))
+    _apply_once(
+        store, HISTORY, rows, lambda load: load.merge(HISTORY, keyed, [ROW_KEY], earliness, BOOKING_MONTH)
+    )
 
 
 def read_history(store: Store) -> DataFrame:

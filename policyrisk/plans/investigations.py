@@ -118,7 +118,8 @@ def endorsement_changes(raw: DataFrame) -> DataFrame:
         .groupBy(*TERM, day, "column_name")
         .agg(F.min(F.struct(age, "number", "text"))["text"].alias("new_value"))
     )
-    old_value = F.lag("new_value").over(Window.partitionBy(*TERM, "column_name").orderBy(day.asc_nulls_first()))
+    opening_first = Window.partitionBy(*TERM, "column_name").orderBy(day.asc_nulls_first())
+    old_value = F.lag("new_value").over(opening_first)
     is_early = F.datediff(day, "policy_start_date") <= rules.EARLY_ENDORSEMENT_DAYS
     changes = states.select(*TERM, day, "column_name", old_value.alias("old_value"), "new_value")
     return changes.where("old_value <> new_value").withColumn("is_early", is_early)

@@ -56,7 +56,8 @@ class Matrix:
         column_no = F.array_position(F.lit(list(self.categories)), F.col("column_name"))
         levels = count_levels(policies, self.categories).orderBy(column_no, *LEVEL_ORDER)
         groups = batched((level[:2] for level in levels.toLocalIterator()), INDICATORS_PER_TABLE)
-        encodings = chain([Encoding(self.numbers, next(groups, ()))], (Encoding((), group) for group in groups))
+        first = Encoding(self.numbers, next(groups, ()))
+        encodings = chain([first], (Encoding((), group) for group in groups))
         with store.load() as load:
             tables = []
             for part_no, encoding in enumerate(encodings, start=1):

@@ -110,7 +110,8 @@ def retrain_and_promote(
     new = _chances(successors, data.policies, "new", *labels, "is_new", "is_holdout")
     both = materialize(merge_join(new.withColumn("label", label), old, key))
 
-    held_out = both.where("is_holdout").unpivot(["model_name", "label"], ["old", "new"], "side", "probability")
+    held_out = both.where("is_holdout")
+    held_out = held_out.unpivot(["model_name", "label"], ["old", "new"], "side", "probability")
     measured = classifier_metrics(held_out, ["model_name", "side"], rules.DECISION_THRESHOLD).collect()
     promoted = registry.challenge(successors, {(row.model_name, row.side): row.auc for row in measured})
     return merge_join(both, registry.score(everything, "live_probability"), key).select(

@@ -111,7 +111,8 @@ class Store:
         if retired_folders not in self._retired_bytes:
             retired = self.spark.read.parquet(*retired_folders)
             texts = (name for name, kind in retired.dtypes if kind in ("string", "binary"))
-            row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), F.lit(8 * len(retired.columns)))
+            text_bytes = (F.zeroifnull(F.octet_length(name)) for name in texts)
+            row_bytes = sum(text_bytes, F.lit(8 * len(retired.columns)))
             self._retired_bytes[retired_folders] = retired.agg(F.sum(row_bytes)).first()[0] or 0
         return self._retired_bytes[retired_folders] <= MAX_BROADCAST_BYTES
 

@@ -56,8 +56,9 @@ def boosted_trees(features, labels, n_trees, learning_rate, depth):
             children = []
             for node in nodes:
                 options = [(node,), *((node & ~side, node & side) for side in sides)]
-                options = [parts for parts in options if len(parts) == 1 or min(h[part].sum() for part in parts) >= 1]
-                best = max(options, key=lambda parts: sum(g[part].sum() ** 2 / (h[part].sum() + 1) for part in parts))
+                options[1:] = [parts for parts in options[1:] if min(h[part].sum() for part in parts) >= 1]
+                scores = [sum(g[p].sum() ** 2 / (h[p].sum() + 1) for p in parts) for parts in options]
+                best = options[np.argmax(scores)]
                 children += best
                 splits |= {frozenset(np.flatnonzero(part)) for part in best}
             nodes = children

@@ -80,7 +80,8 @@ def test_trees_equal_textbook_boosting_split_for_split(rows, arrays, depth):
 
 def test_a_heavy_value_gets_a_bin_and_leaves_the_others_theirs(spark):
     light = "IF(id < 200, 100001 + 2 * id, {})"
-    columns = {"top": light.format(200_000), "zero": light.format(0), "middle": light.format(100_200), "even": "id"}
+    heavy = {"top": 200_000, "zero": 0, "middle": 100_200}
+    columns = {name: light.format(value) for name, value in heavy.items()} | {"even": "id"}
     encoding = Encoding(tuple(columns), ())
     rows = encoding.encode(spark.range(10_000).selectExpr(*columns.values()).toDF(*columns))
 
@@ -161,7 +162,8 @@ def test_importance_and_contributions_point_at_the_signal(rows, arrays, model):
     assert importance.sum() == pytest.approx(1) and importance.argmax() == 0 and importance[2] < 0.05
 
     features = arrays[0].T
-    parts = model.contributions(Batch(rows.select("id", CODES).toArrow().sort_by("id")[CODES].combine_chunks()), np.arange(6))
+    batch = Batch(rows.select("id", CODES).toArrow().sort_by("id")[CODES].combine_chunks())
+    parts = model.contributions(batch, np.arange(6))
     assert parts.sum(axis=0) + model.value[:, 0].sum() == pytest.approx(model.log_odds(features, [30])[0])
     assert (parts[0, features[0] > 6] > 0).all() and (parts[0, features[0] < -6] < 0).all()
 

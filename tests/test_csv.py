@@ -64,14 +64,16 @@ def test_any_text_gives_the_records_of_a_plain_reader(spark, settings, monkeypat
     monkeypatch.setattr(csv_records, "BEGINNING_BYTES", 4)
     rng = random.Random(8)
     # Random text, made up for the test, with every kind of line end and of broken quoting.
-    pieces = ['"', ',"', '",', '""', ",", "a", "é", " ", "\n", "\n", "\r", "\r\n", '\n"', '"\n', "plain\n" * 25]
+    pieces = [*'",aé \n\n\r', ',"', '",', '""', "\r\n", '\n"', '"\n', "plain\n" * 25]
     starts = {"unix.csv": "a\n", "blank.csv": "\n\r\n", "mac.csv": "a\rb\r", "quoted.csv": '"'}
     texts = {name: start + "".join(rng.choices(pieces, k=150)) for name, start in starts.items()}
     for name, text in (texts | {"empty.csv": ""}).items():
         (tmp_path / name).write_bytes(text.encode())
 
-    found = [(Path(path).name, *rest) for path, *rest in csv_records.recover_records(spark, str(tmp_path)).collect()]
-    expected = [(name, i, *record) for name in texts for i, record in enumerate(brute_force.csv_records(texts[name]))]
+    recovered = csv_records.recover_records(spark, str(tmp_path)).collect()
+    found = [(Path(path).name, *rest) for path, *rest in recovered]
+    records = {name: brute_force.csv_records(text) for name, text in texts.items()}
+    expected = [(name, i, *record) for name in texts for i, record in enumerate(records[name])]
     assert sorted(found) == sorted(expected)
 
 

@@ -180,18 +180,21 @@ def test_a_successor_goes_live_only_if_it_ranks_better(spark, sample_dir, result
     rows = [row for row in result("retrain_and_promote_models") if row.model_name == model.name]
     labels = {row[POLICY]: row[model.label] for row in sql_rows(sample_dir, "refresh_prepared_policies")}
     known = {row[POLICY] for row in sql_rows(sample_dir, "policy_event_flags")}
-    assert sorted(row[1:4] for row in rows) == sorted((p, label, p not in known) for p, label in labels.items())
+    assert_same_rows([row[1:4] for row in rows], [(p, label, p not in known) for p, label in labels.items()])
 
     held_out = [row for row in rows if row.is_holdout]
-    assert all(row.is_new for row in held_out) and len(held_out) == math.ceil(len(labels.keys() - known) * 2 / 5)
-    old, new = (pairwise_auc([(r.label, r[f"{side}_probability"]) for r in held_out]) for side in ("old", "new"))
+    assert all(row.is_new for row in held_out)
+    assert len(held_out) == math.ceil(len(labels.keys() - known) * 2 / 5)
+    old = pairwise_auc([(row.label, row.old_probability) for row in held_out])
+    new = pairwise_auc([(row.label, row.new_probability) for row in held_out])
     assert min(old, new) > 0.6 and {row.promoted for row in rows} == {new > old}
     assert all(r.live_probability == (r.new_probability if r.promoted else r.old_probability) for r in rows)
 
     registry = promotion.Registry(spark, outputs["retrain_and_promote_models"])
     (decision,) = registry.store.read(promotion.DECISIONS).where(F.col("model_name") == model.name).collect()
     assert (decision.old_auc, decision.new_auc) == pytest.approx((old, new))
-    first = registry.model(decision.old_version).score(QUERIES["policy_first_values"](spark, sample_dir), POLICY)
+    policies = QUERIES["policy_first_values"](spark, sample_dir)
+    first = registry.model(decision.old_version).score(policies, POLICY)
     assert sorted(first.collect()) == sorted(row[:1] + row[3:] for row in result(SCORING[model.name]))
 
 

@@ -135,7 +135,8 @@ def test_a_matrix_has_a_named_column_for_any_number_of_levels(spark, tmp_path):
 
     owners = {}
     for part in matrix.read_parts(store):
-        table = pq.read_table([path.removeprefix("file://") for path in part.inputFiles()], columns=part.columns)
+        files = [path.removeprefix("file://") for path in part.inputFiles()]
+        table = pq.read_table(files, columns=part.columns)
         ids = table[POLICY].to_numpy()
         assert len(ids) == n_levels
         owners |= {name: ids.repeat(table[name].to_numpy()).tolist() for name in part.columns[1:]}

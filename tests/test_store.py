@@ -126,7 +126,7 @@ def test_older_scores_never_replace_newer_ones(spark, awkward_dir, store):
 
 def test_different_loads_of_equal_size_and_span_are_all_applied(spark, tmp_path):
     for name in ("claim", "endorsement"):
-        score = {"model_name": name, "model_version": 1, "scored_at": datetime(2019, 3, 1), "probability": 0.5}
+        score = dict(model_name=name, model_version=1, scored_at=datetime(2019, 3, 1), probability=0.5)
         log = [score | {"score_id": policy, "policy_id": policy} for policy in range(10)]
         data_dir = write_tables(tmp_path / name, score_log=log)
         latest = queries.upsert_latest_scores(spark, data_dir, output=str(tmp_path / "out"), n_loads=1)

@@ -78,7 +78,8 @@ def test_a_stream_meets_a_lookup_that_is_too_large_to_broadcast(spark, tmp_path,
     lookup = joins.Lookup(spark.range(3).selectExpr("id AS policy_id", "id * 2 AS twice"), ["policy_id"])
     feed = [message(i, transaction(policy)) for i, policy in enumerate([1, 1, 2, 7])]
     stream = runtime.feed_stream(spark, write_tables(tmp_path / "in", n_parts=2, transaction_feed=feed))
-    runtime.append_to_files(lookup.attach(stream.select("policy_id")), str(tmp_path), "out", None).awaitTermination()
+    joined = lookup.attach(stream.select("policy_id"))
+    runtime.append_to_files(joined, str(tmp_path), "out", None).awaitTermination()
     assert sorted(spark.read.parquet(str(tmp_path / "out")).collect()) == [(1, 2), (1, 2), (2, 4), (7, None)]
 
 

@@ -85,7 +85,8 @@ def test_cover_must_be_raised_before_a_loss_that_is_early(spark):
             transaction(policy, loss=loss),
         ]
 
-    cases = [(1, 2, 3, 4, 14), (2, 2, 5, 3, 5), (3, 2, 3, 4, 15), (4, 2, 6, 4, 5), (5, 2, 3, 2, 5), (6, None, 3, 4, 5)]
+    cases = [(1, 2, 3, 4, 14), (2, 2, 5, 3, 5)]
+    cases += [(3, 2, 3, 4, 15), (4, 2, 6, 4, 5), (5, 2, 3, 2, 5), (6, None, 3, 4, 5)]
     found = investigations.cover_raised_before_early_claim(frame(spark, [r for c in cases for r in term(*c)]))
     assert sorted(found.collect()) == [
         (1, january(1), 2, january(4), january(15), 11),
