@@ -3,14 +3,16 @@
 Fingerprints within d bits are cut into only d // 2 + 1 segments, so that in one of them they differ
 by at most one bit. Each distinct segment value is indexed with one bit at a time left out, and an
 equality join of these variants pairs the values that are one bit apart. A variant has two values at
-most, so that join cannot be skewed. The fingerprints behind equal or paired values are then verified.
+most, so that join cannot be skewed. The fingerprints behind a value, or a pair of them, form a cell
+and are verified against each other.
 
-Copies meet only as one fingerprint. A value that many fingerprints share is verified in tiles of
-bounded size, and a task passes on a spanning forest of the links that it finds, not all of them.
+Copies meet only as one fingerprint. A crowded cell is cut by further bits, without losing a link,
+until all cells are small; so no work grows with the square of a group. A task passes on a spanning
+forest of the links that it finds, not all of them.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import batched, pairwise, repeat
 
 import numpy as np
@@ -28,7 +30,8 @@ from policyrisk.sources.scratch import materialize
 BITS = 64
 HASH_SEED = 42
 SHINGLES_AT_ONCE = 2**15
-TILE_SIDE = 512
+CELL_SIZE = 256
+MAX_DISTANCE = 9
 COMPARISONS_AT_ONCE = 2**20
 
 
@@ -100,8 +103,8 @@ def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
 
 def spanning_links(distinct: DataFrame, max_distance: int) -> DataFrame:
     """Edges ``(a, b)`` that connect the values of ``fingerprint`` just as all their links would."""
-    if not 0 <= max_distance < BITS:
-        raise ValueError(f"The distance must be from 0 to {BITS - 1} bits.")
+    if not 0 <= max_distance <= MAX_DISTANCE:
+        raise ValueError(f"The distance must be from 0 to {MAX_DISTANCE} bits.")
     n_segments = max(2, max_distance // 2 + 1)
     width = -(-BITS // n_segments)
     borders = [BITS * segment // n_segments for segment in range(n_segments + 1)]
@@ -110,52 +113,76 @@ def spanning_links(distinct: DataFrame, max_distance: int) -> DataFrame:
         F.shiftrightunsigned("fingerprint", start).bitwiseAND(2 ** (end - start) - 1) + (segment << width)
         for segment, (start, end) in enumerate(pairwise(borders))
     ]
-    members = distinct.select("fingerprint", F.explode(F.array(*segments)).alias("value"))
-    values = materialize(members.groupBy("value").agg(F.count("*").alias("n")))
+    owners = distinct.select("fingerprint", F.explode(F.array(*segments)).alias("value"))
+    values = materialize(owners.groupBy("value").count())
 
-    crowded = Lookup(values.where(F.col("n") > TILE_SIDE), ["value"])
-    part = F.coalesce(F.pmod(F.xxhash64("fingerprint"), _n_parts("n")), F.lit(0))
-    parts = crowded.attach(members).groupBy("value", part.alias("part")).agg(F.collect_list("fingerprint"))
+    # The fingerprints of a shared value stand on both sides of its cell. Variants are never negative.
+    shared = values.where("count > 1").selectExpr("~value AS cell", "value", "true AS low", "true AS high")
+    cells = _one_bit_apart(values, width).unionByName(shared)
+    members = salted_join(owners, cells, ["value"], census=values, census_rows=F.col("count")).drop("value")
 
-    def with_members(pairs: DataFrame, side: str, first_part: Column) -> DataFrame:
-        each_part = F.explode(F.sequence(first_part, _n_parts(f"{side}_n") - 1))
-        key = [side, f"{side}_part"]
-        return merge_join(pairs.withColumn(key[1], each_part), parts.toDF(*key, f"{side}_members"), key)
-
-    equal = values.where("n > 1").select("value", "n", "value", "n")
-    tiles = with_members(_one_bit_apart(values, width).union(equal), "low", F.lit(0))
-    tiles = with_members(tiles, "high", F.when(F.col("low") == F.col("high"), F.col("low_part")).otherwise(0))
-    verify = partial(_verify, max_distance=max_distance)
-    return tiles.select("low_members", "high_members").mapInArrow(verify, "a long, b long")
-
-
-def _n_parts(n_members: str) -> Column:
-    return F.ceil(F.col(n_members) / TILE_SIDE)
+    sides = (F.collect_list(F.when(F.col(side), F.col("fingerprint"))) for side in ("low", "high"))
+    small = _in_small_cells(members, max_distance).groupBy("cell").agg(*sides).drop("cell")
+    return small.mapInArrow(partial(_verify, max_distance=max_distance), "a long, b long")
 
 
 def _one_bit_apart(values: DataFrame, width: int) -> DataFrame:
-    """Pairs of values that agree but for a wildcard bit, which ``high`` has set and ``low`` has not."""
+    """A cell for every two values that agree but for a wildcard bit, which only the ``high`` one has set."""
     wildcards = values.withColumn("position", F.explode(F.sequence(F.lit(0), F.lit(width - 1))))
-    variant = F.expr(f"(value & ~shiftleft(1L, position)) * {BITS} + position").alias("variant")
+    variant = F.expr(f"(value & ~shiftleft(1L, position)) * {BITS} + position").alias("cell")
     is_set = F.bit_get("value", "position") == 1
-    lows = wildcards.where(~is_set).select(variant, F.col("n").alias("low_n"))
-    highs = wildcards.where(is_set).select(variant, F.col("n").alias("high_n"))
-    return merge_join(lows, highs, "variant").selectExpr(
-        f"variant DIV {BITS} AS low", "low_n", f"low | shiftleft(1L, int(variant % {BITS})) AS high", "high_n"
+    matched = merge_join(*(wildcards.where(side).select(variant) for side in (~is_set, is_set)), "cell")
+    return matched.withColumn("high", F.explode(F.lit([False, True]))).selectExpr(
+        "cell",
+        f"(cell DIV {BITS}) | shiftleft(bigint(high), int(cell % {BITS})) AS value",
+        "NOT high AS low",
+        "high",
     )
 
 
+def _in_small_cells(members: DataFrame, max_distance: int) -> DataFrame:
+    """Cut crowded cells until none is left, such that any two linked members still share one.
+
+    The bits that vary within a cell are dealt into ``max_distance + 1`` masks. Two linked members agree
+    under at least one, so each mask sorts the members into cells of its own. A fixed share of the
+    varying bits is gone after every round, which bounds the rounds however large a cell is.
+    """
+    positions = f"filter(sequence(0, {BITS - 1}), position -> bit_get(varying, position) = 1)"
+    masks = f"""transform(sequence(0, {max_distance}), turn -> aggregate(
+        filter({positions}, (position, i) -> i % {max_distance + 1} = turn),
+        0L,
+        (mask, position) -> mask | shiftleft(1L, position)))"""
+    finished = []
+    while True:
+        members = materialize(members)
+        summary = members.groupBy("cell").agg(
+            F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) AS varying"),
+            F.expr("any(low) AND any(high) AS has_pairs"),
+            F.count("*").alias("n"),
+        )
+        # So many different fingerprints vary in enough bits to leave no mask empty.
+        crowded = summary.where(F.col("n") > max(CELL_SIZE, 2**max_distance))
+        crowded = Lookup(crowded.selectExpr("cell", f"IF(has_pairs, {masks}, array()) AS masks"), ["cell"])
+        if crowded.table.isEmpty():
+            return reduce(DataFrame.unionByName, finished, members)
+        marked = crowded.attach(members)
+        finished.append(marked.where("masks IS NULL").drop("masks"))
+        members = marked.withColumn("mask", F.explode("masks")).selectExpr(
+            "xxhash64(cell, mask, fingerprint & mask) AS cell", "fingerprint", "low", "high"
+        )
+
+
 def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """Compare the two sides of many tiles at once, and link each fingerprint to the smallest it reaches."""
+    """Compare the two sides of many cells at once, and link each fingerprint to the smallest it reaches."""
     for batch in batches:
         n_low, n_high = (side.value_lengths().to_numpy().astype(np.int64) for side in batch.columns)
-        for tiles in slices(batch, n_low * n_high, COMPARISONS_AT_ONCE):
-            lows, highs = tiles.columns
+        for cells in slices(batch, n_low * n_high, COMPARISONS_AT_ONCE):
+            lows, highs = cells.columns
             high_offsets = offsets_of(highs.value_lengths().to_numpy())
-            tile = np.repeat(np.arange(len(tiles)), lows.value_lengths().to_numpy())
-            n_partners = np.diff(high_offsets)[tile]
+            cell = np.repeat(np.arange(len(cells)), lows.value_lengths().to_numpy())
+            n_partners = np.diff(high_offsets)[cell]
             a = np.repeat(lows.flatten().to_numpy(), n_partners)
-            at = np.arange(len(a)) + np.repeat(high_offsets[tile] - offsets_of(n_partners)[:-1], n_partners)
+            at = np.arange(len(a)) + np.repeat(high_offsets[cell] - offsets_of(n_partners)[:-1], n_partners)
             b = highs.flatten().to_numpy()[at]
 
             is_link = (np.bitwise_count((a ^ b).view(np.uint64)) <= max_distance) & (a != b)

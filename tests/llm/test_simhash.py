@@ -50,7 +50,7 @@ def test_the_sample_has_the_components_of_all_pairs(spark, sample_dir):
 
 @pytest.mark.parametrize("max_distance", [0, 1, 3, 5])
 def test_no_link_is_lost_even_in_crowded_segments(spark, like_a_cluster, monkeypatch, max_distance):
-    monkeypatch.setattr(simhash, "TILE_SIDE", 16)
+    monkeypatch.setattr(simhash, "CELL_SIZE", 16)
     rng = random.Random(max_distance)
     prints = {0, 2**63, 2**64 - 1}
     for _ in range(150):
@@ -64,6 +64,17 @@ def test_no_link_is_lost_even_in_crowded_segments(spark, like_a_cluster, monkeyp
     assert sorted(map(sorted, found)) == sorted(map(sorted, groups_within(map(signed, prints), max_distance)))
 
 
+def test_comparisons_do_not_grow_with_the_square_of_a_shared_segment(spark, monkeypatch):
+    def count_comparisons(batches, max_distance):
+        for batch in batches:
+            n_low, n_high = (side.value_lengths().cast("int64") for side in batch.columns)
+            yield batch.from_arrays([n_low, n_high], ["a", "b"])
+
+    monkeypatch.setattr(simhash, "_verify", count_comparisons)
+    prints = spark.range(50_000).selectExpr("shiftleft(xxhash64(id), 32) AS fingerprint").distinct()
+    assert simhash.spanning_links(prints, 3).selectExpr("sum(a * b)").first()[0] < 50_000**2 / 50
+
+
 def test_a_dense_cluster_gives_far_fewer_edges_than_links(spark):
     edges = simhash.spanning_links(spark.range(512).toDF("fingerprint"), 3).collect()
     assert len(components_of(edges)) == 1 and len(edges) < 512 * 129 / 2 / 10
