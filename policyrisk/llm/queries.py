@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from policyrisk.llm import bpe, main_text, max_score, mixing, neighbours, sharding, simhash, warc
 from policyrisk.llm.html_examples import labelled_pages
 from policyrisk.llm.quality import QualityModel
+from policyrisk.llm.rows import on_all_cores
 from policyrisk.llm.token_counts import TokenCounter, count_tokens
 from policyrisk.sources.scratch import materialize, new_folder
 from policyrisk.sources.tables import table_path
@@ -38,7 +39,7 @@ def vocabulary_path(extension: str, tokenizer_dir: str | None = None) -> str:
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds the context."""
     counter = TokenCounter(vocabulary_path("json", tokenizer_dir))
-    return count_tokens(read_table(spark, data_dir, "documents"), counter).select(
+    return count_tokens(_for_python(spark, data_dir, "documents"), counter).select(
         "doc_id",
         F.length(_utf8("text")).cast("long").alias("n_bytes"),
         "n_tokens",
@@ -69,7 +70,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good text, and whether to keep it."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = _for_python(spark, data_dir, "documents")
     return QualityModel.fit(docs).classify(docs).select("doc_id", "quality_score", "keep")
 
 
@@ -89,14 +90,14 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and the first document of its group of near copies."""
-    found = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+    found = simhash.near_duplicates(_for_python(spark, data_dir, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page, without the menus, notices and comments around it."""
     classifier = main_text.fit_block_classifier(labelled_pages(spark))
-    extracted = main_text.extract_main_text(read_table(spark, data_dir, "pages"), classifier)
+    extracted = main_text.extract_main_text(_for_python(spark, data_dir, "pages"), classifier)
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
@@ -113,7 +114,7 @@ def exact_top_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the bytes that they decode to."""
-    return encode_with_digests(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("token_ids")
+    return encode_with_digests(_for_python(spark, data_dir, "documents"), tokenizer_dir).drop("token_ids")
 
 
 def encode_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -134,5 +135,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken")
 
 
+def _for_python(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return on_all_cores(read_table(spark, data_dir, table))
+
+
 def _utf8(text: str) -> Column:
     return F.coalesce(F.col(text).cast("binary"), F.lit(b""))

@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policyrisk.functions.names import quoted
+from policyrisk.operators.joins import merge_join
+from policyrisk.sources.scratch import materialize
+
+COPIES_PER_SLICE = 20_000
 
 
 def column(value: Column | str) -> Column:
@@ -31,10 +35,27 @@ def row_key(doc_id: Column | str, *content: Column | str) -> Column:
 def repeat_rows(rows: DataFrame, key: Column, copies: DataFrame) -> DataFrame:
     """One row for each ``key``, as often as the table ``(key, copies)`` says in total.
 
-    The rows are shuffled once. Those with the same key are reduced to one before that, so a row that
-    is repeated without end does not weigh on one task; nor does writing its copies.
+    The rows are shuffled once. Those with the same key are reduced to one before that, and a row that
+    is wanted very often is dealt out again, so that no task reads or writes all its copies.
     """
-    wanted = copies.where("copies > 0").groupBy("key").agg(F.sum("copies").alias("copies"))
+    wanted = materialize(copies.where("copies > 0").groupBy("key").agg(F.sum("copies").alias("copies")))
     distinct = rows.select(key, carried(rows)).dropDuplicates(["key"])
-    each_copy = F.explode(F.sequence(F.lit(1), "copies"))
-    return distinct.join(wanted.hint("merge"), "key").select("row", each_copy).select("row.*")
+    is_hot = F.col("copies") > COPIES_PER_SLICE
+    slices = merge_join(distinct, wanted.where(~is_hot), "key")
+    if not wanted.where(is_hot).isEmpty():
+        left_to_write = F.explode(F.sequence("copies", F.lit(1), F.lit(-COPIES_PER_SLICE)))
+        dealt = merge_join(distinct, wanted.where(is_hot), "key").withColumn("copies", left_to_write)
+        dealt = dealt.repartition(shuffle_partitions(rows), "key", "copies")
+        slices = slices.union(dealt.withColumn("copies", F.least("copies", F.lit(COPIES_PER_SLICE))))
+    return slices.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of partitions. Naming it keeps Spark from merging small ones with much work."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a table that is too small for a split per core, as its rows cost far more than moving them."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

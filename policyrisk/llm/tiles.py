@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from policyrisk.llm.rows import column
+from policyrisk.llm.rows import column, shuffle_partitions
 from policyrisk.operators.joins import Lookup
 from policyrisk.sources.scratch import materialize
 
@@ -35,12 +35,10 @@ def search_tiles(
     lanes = F.ceil(F.count("*") / QUERIES_PER_TILE)
     crowded = Lookup(probes.groupBy("block").agg(lanes.alias("lanes")).where("lanes > 1"), ["block"])
     n_lanes = F.coalesce("lanes", F.lit(1))
-    # A fixed number of partitions: tiles are small in bytes but heavy in work, and must not be merged.
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def tiled(side: DataFrame, lane: Column):
         laned = crowded.attach(side).select("block", lane.alias("lane"), "id", "vector")
-        return laned.repartition(n_partitions, "block", "lane").groupBy("block", "lane")
+        return laned.repartition(shuffle_partitions(side), "block", "lane").groupBy("block", "lane")
 
     def search_tile(block: pa.Table, queries: pa.Table) -> pa.Table:
         if block.num_rows and queries.num_rows:

@@ -14,7 +14,7 @@ from itertools import chain
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -137,7 +137,7 @@ def write_archives(chunks: DataFrame, folder: str, n_archives: int | None = None
     return materialize(chunks.select(WRITTEN).mapInArrow(write, "archive string, n_records long"))
 
 
-def read_archives(spark, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The chunks of every ``.warc`` and ``.warc.gz`` file under a folder, in ``CHUNK_SCHEMA``.
 
     ``data`` is a part of the payload, which follows the ``http_header`` of chunk 0 if there is one.

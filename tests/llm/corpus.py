@@ -25,8 +25,8 @@ ODD_TEXTS = [
     "Two WORDS",
     "it's 'twas we'll they'RE !'s ''ll  'd'",
     "trailing blanks   ",
-    "a \n b  c  d\x1ce\x85f",
-    "1234 ²Ⅳ ٣ ÄÖÜ é é 中文字 😀👍🏽 \x00�\U0010ffff",
+    "a \n b  c\u00a0\u2003d\x1ce\x85f",
+    "1234 ²Ⅳ ٣ ÄÖÜ é e\u0301 中文字 😀👍🏽 \x00\ufffd\U0010ffff",
     "<|endoftext|>",
     "before <|endoftext|><|endoftext|> after<|endoftext",
     "a" * 20_000,

@@ -73,7 +73,7 @@ def main_blocks(classifier, html):
     [
         ("a <b>bo</b>ld\n\t<i>move</i><p> next </p>last", ["a bold move", "next", "last"]),
         ("&lt;p&gt; &amp;amp; &#233;&#xE9;&eacute;&nbsp;x &bogus;", ["<p> &amp; ééé x &bogus;"]),
-        ("&#" + "9" * 5000 + ";", ["�"]),
+        ("&#" + "9" * 5000 + ";", ["\ufffd"]),
         ("one<br>line<br/><br />two", ["one line", "two"]),
         ('<title>t</title><script>"</p>"</SCRIPT >a<!-- <p> -->b<style>p{}</style>c<?x?>', ["abc"]),
         ("<a title='>' href=\">\">1 < 2</a> <3", ["1 < 2 <3"]),

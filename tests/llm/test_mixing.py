@@ -47,7 +47,7 @@ def assert_follows_recipe(plan, rows, recipe):
 
 def skewed_rows():
     rng = random.Random(5)
-    sources = ["hot"] * 6 + ["B", "a", "", "é", "￿", "😀", None]
+    sources = ["hot"] * 6 + ["B", "a", "", "é", "\uffff", "😀", None]
     rows = [(i, "word " * int(rng.paretovariate(1.2)), rng.choice(sources)) for i in range(1500)]
     return [*rows, (1500, "", "mute")]
 
@@ -89,6 +89,15 @@ def test_awkward_rows_come_out_unchanged_as_often_as_planned(spark):
     assert_same_rows([(i, source, n_words(text)) for i, text, source in taken], expected)
 
 
+def test_the_copies_of_one_hot_row_are_written_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr("policyrisk.llm.rows.COPIES_PER_SLICE", 7)
+    docs = small_table(spark, [(1, "hot", "web")] * 300 + [(2, "other", "web")], DOCUMENTS)
+    twice = mixing.mix(docs, Recipe([1], total_share=2))
+    mixed = twice.selectExpr("doc_id", "spark_partition_id()").collect()
+    assert Counter(doc_id for doc_id, _ in mixed) == {1: 600, 2: 2}
+    assert max(Counter(task for _, task in mixed).values()) < 200
+
+
 def test_no_rows_give_no_rows(spark):
     assert mixing.mix(documents(spark, []), queries.RECIPE).collect() == []
 

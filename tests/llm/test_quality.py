@@ -36,7 +36,7 @@ def model(mixed_docs):
 
 
 def test_word_statistics_stay_within_their_own_text():
-    words = Words(pa.array([" a a b a a ", "", "a b", "b"]))
+    words = Words(pa.array([" a a b a a ", "", "a\u2003b", "b"]))
     assert words.per_text.tolist() == [5, 0, 2, 1]
     assert words.count(words.is_new).tolist() == [2, 0, 2, 1]
     assert words.count(words.is_echo).tolist() == [2, 0, 0, 0]

@@ -24,7 +24,7 @@ from tests.llm.corpus import DOCUMENTS, awkward_rows, documents, prose, sample_r
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 
-FRAGMENTS = [*"''' strevmld \n\t 1²é中!\x1c\x85😀", "'ll", "'re"]
+FRAGMENTS = [*"''' strevmld \n\t\u00a01²é中!\x1c\x85😀", "'ll", "'re"]
 TRICKY = st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join)
 TEXTS = st.lists(st.one_of(TRICKY, st.text(), st.text("ab", min_size=40)), min_size=1)
 
@@ -137,7 +137,7 @@ def test_unknown_ids_decode_to_null(spark, codec):
 
 def test_bytes_that_are_not_utf8_are_replaced(spark, codec):
     broken = spark.range(1).select(F.unhex(F.lit("61FF62")).cast("string").alias("text"))
-    assert bpe.round_trip(broken, codec).first().decoded == "a�b".encode()
+    assert bpe.round_trip(broken, codec).first().decoded == "a\ufffdb".encode()
 
 
 def test_no_rows_give_no_rows(spark, counter, codec):
