@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from policyrisk.llm import mixing, queries, simhash
 from policyrisk.llm.quality import QualityModel
-from policyrisk.sources.scratch import materialize
+from policyrisk.sources.scratch import new_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,6 +42,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``. Each result is written to the shared folder and reread."""
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = new_folder(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
