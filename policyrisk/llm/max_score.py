@@ -103,7 +103,7 @@ class Shard:
     def search(self, query_id: int, query: dict[int, int], k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the query's ``k`` best rows."""
         terms = [(self.postings[term], factor) for term, factor in query.items() if term in self.postings]
-        if sum(postings.bound(factor) + postings.bound(-factor) for postings, factor in terms) >= 2**63:
+        if any(sum(postings.bound(sign * factor) for postings, factor in terms) >= 2**63 for sign in (1, -1)):
             raise OverflowError(f"The scores of query {query_id} may not fit into a bigint.")
         terms.sort(key=lambda term: term[0].bound(term[1]))
         # What the terms that are left can add at most, by how many are left. The strongest is last.
