@@ -55,7 +55,8 @@ class _Example:
             return f"<{SEMANTIC_TAGS[name]}>{content}</{SEMANTIC_TAGS[name]}>"
         if self.style == "flat":
             return f"{content}<hr>"
-        return f'<div class="{name if self.is_marked else "box"}">{content}</div>'
+        name = name if self.is_marked else f"c{self.random.randrange(1000)}"
+        return f'<div class="{name}">{content}</div>'
 
     def _link(self, most_words: int) -> str:
         return f'<a href="/">{self._words(1, most_words)}</a>'

@@ -36,12 +36,13 @@ FURNITURE_TAGS = frozenset("aside dialog footer header menu nav search".split())
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
-FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
-    byline comment commentlist comments consent cookie cookies copyright disclaimer discussion disqus foot
-    footer gdpr header login masthead menu meta modal nav navbar navigation newsletter notice pager
-    pagination paywall popular popup promo recommended related replies reply respond search share sharing
-    side sidebar signup skip social sponsor sponsored subscribe tags toolbar topbar trending widget""".split()
+DISCUSSION_WORDS = frozenset("comment commentlist comments discussion disqus replies reply respond".split())
+FURNITURE_WORDS = DISCUSSION_WORDS | frozenset(
+    """ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs
+    byline consent cookie cookies copyright disclaimer foot footer gdpr header login masthead menu meta modal
+    nav navbar navigation newsletter notice pager pagination paywall popular popup promo recommended related
+    search share sharing side sidebar signup skip social sponsor sponsored subscribe tags toolbar topbar
+    trending widget""".split()
 )
 # Words that mark the holder of an article, and beginnings of names that describe rather than name.
 STORY_WORDS = frozenset("article content entry main post story".split())
@@ -63,11 +64,12 @@ def block_features(page: Page) -> np.ndarray:
     blocks, layout = page.blocks, _Layout(page)
     story = layout.find_story()
     headline, discussion = layout.headline_of(story), layout.discussion_in(story)
+    story_blocks = layout.blocks_of(story, headline)
     is_marked, is_whole_page = _is_article(story), story.parent is None
     shallow = [(0, 0.0), *((block.n_words, block.link_density) for block in blocks), (0, 0.0)]
     rows = []
     for at, block in enumerate(blocks):
-        in_story, tag = story.first <= at < story.end, block.element.tag
+        in_story, tag = at in story_blocks, block.element.tag
         surroundings = (block.element in layout.furniture, in_story, in_story and is_marked, is_whole_page)
         role = (at == headline, at >= discussion, tag == "p", tag in HEADINGS)
         rows.append(shallow[at + 1] + shallow[at] + shallow[at + 2] + surroundings + role)
@@ -82,30 +84,36 @@ class _Layout:
         self.words = [block.n_words * (1 - block.link_density) for block in page.blocks]
         self.words_before = [0, *accumulate(self.words)]
         self.titles = [at for at, block in enumerate(page.blocks) if block.element.tag == "h1"]
+        self.names = {element: _name_words(element) for element in page.elements}
 
-        around_article = set()
+        self.around_article, self.around_hint = set(), set()
         for element in reversed(page.elements):
             is_lead_article = _is_article(element) and self._has_title(element)
-            if element in around_article or _is_main(element) or is_lead_article:
-                around_article.update((element, element.parent))
+            if element in self.around_article or _is_main(element) or is_lead_article:
+                self.around_article.update((element, element.parent))
+            is_hint = _is_article(element) or (self.names[element] and self.names[element] <= STORY_WORDS)
+            if element in self.around_hint or is_hint:
+                self.around_hint.add(element.parent)
         self.furniture = set()
         for element in page.elements:
-            if element.parent in self.furniture or self._is_furniture(element, element in around_article):
+            if element.parent in self.furniture or self._is_furniture(element):
                 self.furniture.add(element)
 
     def _has_title(self, element: Element, reach: int = 0) -> bool:
         return bisect_left(self.titles, element.first - reach) < bisect_left(self.titles, element.end)
 
-    def _is_furniture(self, element: Element, holds_article: bool) -> bool:
+    def _is_furniture(self, element: Element) -> bool:
         """A form or a class such as ``sidebar-layout`` may wrap the whole page, and then means nothing."""
         is_landmark = element.tag in FURNITURE_TAGS or element.attributes.get("role") in FURNITURE_ROLES
-        if not (is_landmark or element.tag == "form" or FURNITURE_WORDS & _name_words(element)):
+        if not (is_landmark or element.tag == "form" or FURNITURE_WORDS & self.names[element]):
             return False
         n_words = self.words_before[element.end] - self.words_before[element.first]
         has_most_words = 2 * n_words > self.words_before[-1]
         if is_landmark:
-            return not (holds_article and has_most_words)
-        return not (holds_article or (has_most_words and self._has_title(element)))
+            return not (element in self.around_article and has_most_words)
+        is_hinted = element in self.around_hint and not DISCUSSION_WORDS & self.names[element]
+        is_wrapper = has_most_words and (is_hinted or self._has_title(element))
+        return not (element in self.around_article or is_wrapper)
 
     def find_story(self) -> Element:
         """The container with the most running text close below it, or the article around that one."""
@@ -128,7 +136,7 @@ class _Layout:
 
         def promise(element: Element) -> tuple[float, int]:
             has_title = self._has_title(element, HEADLINE_REACH) and element is not root
-            is_named = _is_main(element) or bool(STORY_WORDS & _name_words(element))
+            is_named = _is_main(element) or bool(STORY_WORDS & self.names[element])
             signs = has_title + is_named + _is_article(element) * (2 + 2 * has_title)
             return credit[element] * 3**signs, element.first - element.end
 
@@ -148,6 +156,19 @@ class _Layout:
             return None if title in self.furniture else self.titles[inside - 1]
         return None
 
+    def blocks_of(self, story: Element, headline: int | None) -> set[int]:
+        """The story's blocks, those since its headline, and those of like parts under a shared headline."""
+        found = set(range(story.first, story.end))
+        if headline is not None:
+            found.update(range(headline, story.first))
+        shares_headline = any(self.page.blocks[at].element.parent is story.parent for at in self.titles)
+        if shares_headline and story.attributes and not _is_article(story):
+            marking = (story.parent, story.tag, story.attributes)
+            for other in self.page.elements:
+                if (other.parent, other.tag, other.attributes) == marking:
+                    found.update(range(other.first, other.end))
+        return found
+
     def discussion_in(self, story: Element) -> int:
         """Where a title such as "3 comments" follows the story's beginning, or else the page's end."""
         blocks = self.page.blocks

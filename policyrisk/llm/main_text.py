@@ -16,7 +16,7 @@ TRAINING_PAGES = 1000
 
 
 def fit_block_classifier(
-    labelled: DataFrame, training_pages: int = TRAINING_PAGES, max_depth: int = 9, min_leaf: int = 8
+    labelled: DataFrame, training_pages: int = TRAINING_PAGES, max_depth: int = 12, min_leaf: int = 8
 ) -> DecisionTree:
     """Learn from at most ``training_pages`` rows ``(html, main_text)``, those with the lowest hashes.
 
@@ -41,8 +41,8 @@ def extract_main_text(pages: DataFrame, classifier: DecisionTree, html: Column |
 
     def extract(sources: pa.Array) -> pa.Array:
         parsed = [Page(source) for source in sources.to_pylist()]
-        verdicts = iter(classifier.predict(np.concatenate([block_features(page) for page in parsed])))
-        kept = (compress(page.blocks, list(islice(verdicts, len(page.blocks)))) for page in parsed)
+        answers = iter(classifier.predict(np.concatenate([block_features(page) for page in parsed])))
+        kept = (compress(page.blocks, list(islice(answers, len(page.blocks)))) for page in parsed)
         return pa.array(["\n".join(block.text for block in blocks) for blocks in kept], pa.string())
 
     return pages.withColumn("text", map_texts(html, extract, "string"))

@@ -51,6 +51,12 @@ LAYOUTS = {
     "unclosed menu": f"<nav>{LINKS}<article><h1>Title</h2><p><b>{A}<p>Yes.<p>{B}</article><footer>{C}",
     "sections": f"""<nav>{LINKS}</nav><div><h1>Title</h1><section><p>{A}</p><p>Yes.</p></section>
         <section><p>{B}</p></section></div><footer>{C}</footer>""",
+    "parts": f"""<div>{LINKS}</div><div><h1>Title</h1><div class=text><p>{A}</p><p>Yes.</p></div>
+        <div class=x><a href=/buy>Buy now</a></div><div class=text><p>{B}</p></div></div><div>{C}</div>""",
+    "standfirst": f"""<div>{LINKS}</div><div><h1>Title</h1><p>{A}</p>
+        <div itemprop=articleBody><p>Yes.</p><p>{B}</p></div></div><div>Copyright 2024</div>""",
+    "misleading wrapper": f"""<div class=sidebar-left><div class=sidebar>{LINKS}</div>
+        <div id=content><h2>Title</h2><p>{A}</p><p>Yes.</p><p>{B}</p></div></div>""",
     "teasers": f"""<article><h1>Title</h1><p>{A}</p><p>Yes.</p><p>{B}</p>{LINKS}</article>
         <article><h3><a href=/1>Another story</a></h3><p>{OTHER}</p></article>""",
     "bare body": f"""{LINKS}<h1>Title</h1><p>{A}</p><p>Yes.</p><p>{B}</p>
