@@ -28,7 +28,7 @@ BLOCK_ROWS = 4096
 MIN_ROW_FITS_PER_TASK = 40_000
 MAX_ROWS_PER_TASK = 2_000_000
 
-# No task, nor the driver, receives more histograms at once than this allows; two are always allowed.
+# No process receives more histograms at once than this allows, though two are always allowed.
 MAX_GATHERED_BYTES = 64 * 2**20
 MAX_GATHERED_RESULTS = 64
 
@@ -131,7 +131,7 @@ class TrainingBlocks:
 
 
 def _total(arrays: RDD, n_arrays: int, n_bytes: int) -> np.ndarray:
-    """Add up one array from each partition, in as many rounds as their size requires."""
+    """Add up one array from each partition, in as many steps as their size requires."""
     at_once = min(max(MAX_GATHERED_BYTES // n_bytes, 2), MAX_GATHERED_RESULTS)
     while n_arrays > at_once:
         n_arrays = math.ceil(n_arrays / at_once)

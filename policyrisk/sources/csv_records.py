@@ -123,15 +123,16 @@ def _large_files_without_lf(spark: SparkSession, paths: str | Sequence[str]) ->
 def _with_effects(lines: DataFrame) -> DataFrame:
     """The backward scan: add ``would_close``, and the ``sets`` and ``flips`` that follow from it."""
 
-    def next_verdict(group: list[str], order: str) -> Column:
+    def next_quote_closes(group: list[str], order: str) -> Column:
         later = Window.partitionBy(*group).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
         return F.last("closes", ignorenulls=True).over(later)
 
-    first_verdict = F.min_by("closes", F.when(F.isnotnull("closes"), F.col("line")))
-    blocks = lines.groupBy(*BLOCK).agg(first_verdict.alias("closes"))
-    blocks = materialize(blocks.select(*BLOCK, next_verdict(["file_id"], "block").alias("closes_later")))
+    first_quote_closes = F.min_by("closes", F.when(F.isnotnull("closes"), F.col("line")))
+    blocks = lines.groupBy(*BLOCK).agg(first_quote_closes.alias("closes"))
+    closes_later = next_quote_closes(["file_id"], "block").alias("closes_later")
+    blocks = materialize(blocks.select(*BLOCK, closes_later))
 
-    would_close = F.coalesce(next_verdict(BLOCK, "line"), "closes_later", F.lit(False))
+    would_close = F.coalesce(next_quote_closes(BLOCK, "line"), "closes_later", F.lit(False))
     from_outside, from_inside = (
         F.expr(f"int(open_from_{side} IS TRUE AND would_close)") for side in ("outside", "inside")
     )

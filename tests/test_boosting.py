@@ -92,7 +92,7 @@ def test_a_heavy_value_gets_a_bin_and_leaves_the_others_theirs(spark):
     assert find_cuts(rows, 4, max_bins=256)[0][0] == list(range(100_001, 100_401, 2))
 
 
-def test_the_driver_gathers_few_bytes_at_ten_thousand_levels(spark, monkeypatch):
+def test_few_bytes_are_collected_at_ten_thousand_levels(spark, monkeypatch):
     monkeypatch.setattr(passes, "MAX_ROWS_PER_TASK", 1000)
     gathered, collect = [], RDD.collect
 
