@@ -10,6 +10,7 @@ true neighbours. Windows are narrow where vectors cluster. For vectors without a
 grow to a good part of the table, and the search is no cheaper than brute force.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -28,6 +29,8 @@ from policyrisk.session import concurrently
 from policyrisk.sources.scratch import materialize
 from policyrisk.sources.tables import small_table
 
+log = logging.getLogger(__name__)
+
 MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 64, 16_384
 SCORES_AT_ONCE = 2**21
 
@@ -82,6 +85,7 @@ def nearest_neighbours(
     places = _places(rows, queries, Curves(sample, longest, settings.curves, settings.seed), width)
     search = partial(_top_products, k=k, width=width)
     reach = max(k, _needed_reach(rows, trial, places, search, k, settings.recall))
+    log.info("A recall of %s needs %d of %d rows on either side of a query.", settings.recall, reach, n_rows)
 
     block_rows = min(max(reach // 2, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
     first = F.greatest(F.lit(0), F.least(F.col("place") - reach, F.lit(n_rows - 1 - 2 * reach)))

@@ -145,7 +145,7 @@ def _in_small_cells(members: DataFrame, max_distance: int) -> DataFrame:
 
     The bits that vary within a cell are dealt into ``max_distance + 1`` masks. Two linked members agree
     under at least one, so each mask sorts the members into cells of its own. A fixed share of the
-    varying bits is gone after every round, which bounds the rounds however large a cell is.
+    varying bits is gone after every step, which bounds the steps however large a cell is.
     """
     positions = f"filter(sequence(0, {BITS - 1}), position -> bit_get(varying, position) = 1)"
     masks = f"""transform(sequence(0, {max_distance}), turn -> aggregate(

@@ -8,6 +8,7 @@ from base64 import b32encode
 from hashlib import sha1
 
 import pytest
+from pyspark import TaskContext
 
 from policyrisk.llm import queries, warc
 from policyrisk.llm.warc_format import FIELDS, read_chunks, write_records
@@ -105,6 +106,20 @@ def test_chunks_carry_running_digests_and_can_be_written_again(spark, tmp_path):
     ]
 
 
+def test_a_task_that_dies_half_way_leaves_no_record_twice(spark, tmp_path, monkeypatch):
+    def dying_at_first(stream, chunks):
+        if TaskContext.get().attemptNumber() == 0:
+            write_records(stream, [next(chunks)])
+            raise OSError("A failure made up for the test.")
+        return write_records(stream, chunks)
+
+    monkeypatch.setattr(warc, "write_records", dying_at_first)
+    pages = small_table(spark, [(i, "u", f"page {i}") for i in range(20)], PAGES)
+    warc.write_archives(warc.page_chunks(pages, DATE), str(tmp_path), n_archives=2)
+    found = [row.data.decode() for row in warc.read_archives(spark, str(tmp_path)).collect()]
+    assert sorted(found) == sorted(f"page {i}" for i in range(20))
+
+
 @pytest.mark.parametrize("pack", [bytes, gzip.compress])
 def test_archives_of_other_writers_are_read(pack):
     names = ("record_id", "record_type", "target_uri", "data")
