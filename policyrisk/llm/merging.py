@@ -5,6 +5,7 @@ from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -30,9 +31,9 @@ class PairMerger:
     ):
         self.byte_ids = np.array(byte_ids, np.int64)
         self.merged_ids = np.array(merged_ids, np.int64)
-        self.ranks = {left << 32 | right: rank for (left, right), rank in sorted(ranks.items())}
-        self.sorted_pairs = np.array([*self.ranks, np.iinfo(np.int64).max])
-        self.sorted_ranks = np.array([*self.ranks.values(), NO_RANK])
+        self.ranks = {left << 32 | right: rank for (left, right), rank in ranks.items()}
+        self.pairs = pd.Index(list(self.ranks), np.int64)
+        self.pair_ranks = np.array([*self.ranks.values(), NO_RANK])
         self.cached_pieces = pa.array([], pa.large_binary())
         self.cached_tokens = pa.array([], TOKEN_LISTS)
 
@@ -56,12 +57,11 @@ class PairMerger:
         return tokens.take(place)
 
     def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        pairs = left << 32 | right
-        at = np.searchsorted(self.sorted_pairs, pairs)
-        return np.where(self.sorted_pairs[at] == pairs, self.sorted_ranks[at], NO_RANK)
+        """A pair that is not in the index gets -1 from it, and so the last rank, ``NO_RANK``."""
+        return self.pair_ranks[self.pairs.get_indexer(left << 32 | right)]
 
     def _merge_side_by_side(self, pieces: pa.Array) -> pa.ListArray:
-        """Make one merge per round in every piece. A -1 follows each piece and merges with nothing."""
+        """Make one merge per step in every piece. A -1 follows each piece and merges with nothing."""
         data, offsets = flat_bytes(pieces)
         lengths = np.diff(offsets)
         tokens = np.insert(self.byte_ids[data], offsets[1:], -1)
@@ -73,7 +73,9 @@ class PairMerger:
             tokens[at] = self.merged_ids[ranks[at]]
             ranks[at] = self._ranks_of(tokens[at], tokens[at + 2])
             ranks[at - 1] = self._ranks_of(tokens[at - 1], tokens[at])
-            tokens, ranks = np.delete(tokens, at + 1), np.delete(ranks, at + 1)
+            stays = np.ones(len(tokens), bool)
+            stays[at + 1] = False
+            tokens, ranks = tokens.compress(stays), ranks.compress(stays)
             lengths -= merging
         return pa.ListArray.from_arrays(offsets_of(lengths), tokens[tokens >= 0].astype(np.int32))
 
