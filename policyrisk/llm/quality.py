@@ -53,8 +53,9 @@ class QualityModel:
     ) -> "QualityModel":
         """Fit the label model on all documents, and the scorer on at most ``training_documents``.
 
-        Those are the ones whose ids have the lowest hashes. Repeated rows all count. Texts without
-        words teach the scorer nothing, and a model that saw no other accepts every text that has words.
+        Those are the ones whose ids have the lowest hashes. Rows that share an id all vote, but give
+        the scorer one text. Texts without words teach it nothing, and a model that saw no other accepts
+        every text that has words.
         """
         if not 0 < len(labellers) <= MAX_LABELLERS:
             raise ValueError(f"Give from 1 to {MAX_LABELLERS} labellers.")
@@ -66,11 +67,11 @@ class QualityModel:
             return pa.StructArray.from_arrays([posterior, *_features(words)], ["label", "buckets", "shares"])
 
         drawn = docs.select(F.xxhash64(F.lit(seed), doc_id).alias("draw"), column(text).alias("text"))
-        last = drawn.select("draw").orderBy("draw").limit(training_documents).agg(F.max("draw")).first()[0]
+        lowest = drawn.select("draw").distinct().orderBy("draw").limit(training_documents)
+        last = lowest.agg(F.max("draw")).first()[0]
         examples = map_texts("text", example, "label double, buckets array<int>, shares array<float>")
-        # Rows that share the last id can be any number, so only one text of theirs is taken.
-        tied = drawn.where(F.col("draw") == last).orderBy("text").limit(1)
-        sample = drawn.where(F.col("draw") < last).union(tied).select("draw", examples.alias("example"))
+        chosen = drawn.where(F.col("draw") <= last).groupBy("draw").agg(F.min("text").alias("text"))
+        sample = chosen.select("draw", examples.alias("example"))
         return cls(labels, _train(sample.select("draw", "example.*").toArrow(), seed))
 
     def score(self, text: Column | str = "text") -> Column:
@@ -129,7 +130,7 @@ def _features(words: Words) -> list[pa.ListArray]:
 
 def _train(sample: pa.Table, seed: int) -> np.ndarray:
     """Logistic regression on soft labels, by stochastic gradient descent with a falling rate."""
-    sample = sample.sort_by([("draw", "ascending"), ("label", "ascending")])
+    sample = sample.sort_by("draw")
     columns = (sample[name].to_numpy() for name in ("label", "buckets", "shares"))
     examples = [example for example in zip(*columns) if len(example[1])]
     weights = np.zeros(2**BUCKET_BITS)
