@@ -50,10 +50,13 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.StructArray:
         """The ``ENCODED`` fields of some texts that are held in memory."""
-        pieces, text_offsets = self.pretokenizer.split(texts)
-        pieces = pieces.dictionary_encode()
-        by_piece = self._encode_pieces(pieces.dictionary).take(pieces.indices)
-        ids, borders = by_piece.flatten(), by_piece.offsets.to_numpy()[text_offsets]
+        stretches, borders = [], 0
+        for pieces, text_offsets in self.pretokenizer.split(texts):
+            pieces = pieces.dictionary_encode()
+            by_piece = self._encode_pieces(pieces.dictionary).take(pieces.indices)
+            stretches.append(by_piece.flatten())
+            borders += by_piece.offsets.to_numpy()[text_offsets]
+        ids = pa.concat_arrays(stretches)
         starts = offsets_of(self.token_bytes[ids.to_numpy()])
         within_text = starts[:-1] - np.repeat(starts[borders[:-1]], np.diff(borders))
         fields = [pa.ListArray.from_arrays(borders, flat) for flat in (ids, within_text.astype(np.int32))]

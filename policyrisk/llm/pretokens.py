@@ -11,12 +11,13 @@ together say whether a piece starts there.
 """
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from policyrisk.llm.texts import code_points, cut_bytes, flat_bytes
+from policyrisk.llm.texts import SLICE_BYTES, code_points, cut_bytes, flat_bytes
 
 # Classes of characters. The last four depend on what follows: the blank or other white space before
 # something visible, and the apostrophe of a contraction with one or two letters.
@@ -28,6 +29,7 @@ STATES = IN_OTHERS, IN_LETTERS, IN_NUMBERS, IN_WHITE, CLOSED, AFTER_BLANK, ONE_T
 
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 BLANK = ord(" ")
+STRETCH_BYTES = 2 * SLICE_BYTES
 
 
 def _step(state: int, kind: int) -> tuple[int, bool]:
@@ -98,9 +100,16 @@ class Pretokenizer:
             self.class_of[list(map(ord, matching(pattern, characters)))] = kind
         self.transitions = Transitions()
 
-    def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The pieces of all texts in a row, as bytes, and the offsets of the texts among them."""
+    def split(self, texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
+        """The pieces of all texts in a row, as bytes, and the offsets of the texts among them.
+
+        Very long texts come in several stretches, whose offsets add up to those among all pieces.
+        """
         data, byte_offsets = flat_bytes(texts)
+        for start, end in pairwise([0, *_safe_cuts(data), len(data)]):
+            yield self._split_stretch(data[start:end], byte_offsets.clip(start, end) - start)
+
+    def _split_stretch(self, data: np.ndarray, byte_offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
         first_bytes = np.flatnonzero(data & 0xC0 != 0x80)
         borders = np.unique(np.searchsorted(first_bytes, byte_offsets))
         classes = self._classify(code_points(data), text_ends=borders[1:] - 1)
@@ -126,3 +135,13 @@ class Pretokenizer:
                 found = found[ahead[found] == ord(letter)]
             classes[found] = SHORT_APOSTROPHE if len(letters) == 1 else LONG_APOSTROPHE
         return classes
+
+
+def _safe_cuts(data: np.ndarray) -> list[int]:
+    """Places about ``STRETCH_BYTES`` apart where a piece must start: white space after visible ASCII."""
+    if len(data) <= STRETCH_BYTES:
+        return []
+    is_visible = (data[:-1] > BLANK) & (data[:-1] <= ord("~"))
+    places = np.flatnonzero(is_visible & ((data[1:] == BLANK) | (data[1:] == ord("\n")))) + 1
+    chosen = np.unique(np.searchsorted(places, np.arange(STRETCH_BYTES, len(data), STRETCH_BYTES)))
+    return places[chosen[chosen < len(places)]].tolist()

@@ -52,14 +52,17 @@ class TokenCounter:
         parts = pa.array([part for text in parted for part in text], pa.large_binary())
         n_parts = np.array([len(text) for text in parted], np.int64)
 
-        pieces, part_offsets = self.pretokenizer.split(parts)
-        pieces = pieces.dictionary_encode()
+        totals = n_parts - 1
+        for pieces, part_offsets in self.pretokenizer.split(parts):
+            so_far = offsets_of(self._count_pieces(pieces.dictionary_encode()))
+            totals += np.diff(so_far[part_offsets[offsets_of(n_parts)]])
+        return pa.array(totals)
+
+    def _count_pieces(self, pieces: pa.DictionaryArray) -> np.ndarray:
         rest = np.flatnonzero(pc.invert(pc.is_in(pieces.dictionary, value_set=self.whole)))
         counts = np.ones(len(pieces.dictionary), np.int64)
         counts[rest] = self.merger.merge(pieces.dictionary.take(rest)).value_lengths()
-
-        so_far = offsets_of(counts[pieces.indices.to_numpy()])
-        return pa.array(np.diff(so_far[part_offsets[offsets_of(n_parts)]]) + n_parts - 1)
+        return counts[pieces.indices.to_numpy()]
 
 
 def count_tokens(docs: DataFrame, counter: TokenCounter, text: Column | str = "text") -> DataFrame:

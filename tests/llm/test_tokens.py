@@ -5,6 +5,7 @@ import json
 from hashlib import sha256
 from itertools import accumulate, pairwise
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -65,16 +66,17 @@ def changed_tokenizer(folder, change):
 @settings(deadline=None, max_examples=300, database=None)
 @given(texts=st.lists(TRICKY, min_size=1))
 def test_the_scan_cuts_where_the_pattern_does(codec, texts):
-    pieces, offsets = codec.pretokenizer.split(pa.array(texts))
+    ((pieces, offsets),) = codec.pretokenizer.split(pa.array(texts))
     found = [[piece.decode() for piece in pieces[start:end].to_pylist()] for start, end in pairwise(offsets)]
     assert found == [regex.findall(PATTERN, text) for text in texts]
 
 
 @settings(deadline=None, database=None)
-@given(texts=TEXTS)
-def test_any_texts_get_the_tokens_of_the_libraries(counter, codec, library_count, library, texts):
-    assert counter.count(pa.array(texts)).to_pylist() == list(map(library_count, texts))
-    ids = codec.encode(pa.array(texts)).field("token_ids")
+@given(texts=TEXTS, stretch=st.sampled_from([3, 20, 10**6]))
+def test_any_texts_get_the_tokens_of_the_libraries(counter, codec, library_count, library, texts, stretch):
+    with patch("policyrisk.llm.pretokens.STRETCH_BYTES", stretch):
+        counts, ids = counter.count(pa.array(texts)), codec.encode(pa.array(texts)).field("token_ids")
+    assert counts.to_pylist() == list(map(library_count, texts))
     assert ids.to_pylist() == list(map(library.encode_ordinary, texts))
     assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
 
@@ -144,9 +146,14 @@ def test_no_rows_give_no_rows(spark, counter, codec):
     assert bpe.round_trip(count_tokens(documents(spark, []), counter), codec).collect() == []
 
 
+def test_the_operators_shuffle_nothing(spark, sample_dir, counter, codec, nodes):
+    docs = queries.read_table(spark, sample_dir, "documents")
+    assert not nodes(bpe.round_trip(count_tokens(docs, counter), codec), "Exchange")
+
+
 def test_counts_of_the_sample_take_one_pass(spark, sample_dir, library_count, nodes):
     counted = queries.token_counts(spark, sample_dir)
-    assert len(nodes(counted, "ArrowEvalPython|Exchange")) == 1
+    assert len(nodes(counted, "ArrowEvalPython")) == 1
     assert sorted(counted.collect()) == [
         (doc["doc_id"], len(doc["text"].encode()), n, n > 1024)
         for doc in sample_rows(sample_dir, "documents")
@@ -159,7 +166,7 @@ def test_digests_of_the_sample_take_one_pass(spark, sample_dir, library, nodes):
         return sha256(text.encode()).hexdigest()
 
     encoded = queries.encoded_documents(spark, sample_dir)
-    (step,) = nodes(encoded, "ArrowEvalPython|Exchange")
+    (step,) = nodes(encoded, "ArrowEvalPython")
     assert step.count("over_slices") == 1
     assert sorted(encoded.collect()) == [
         (doc["doc_id"], len(ids), digest(" ".join(map(str, ids))), digest(doc["text"]))
