@@ -5,6 +5,8 @@ other side is usually an aggregate on the join key, which rules that out, so hot
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ MAX_HOT_KEYS = 10_000
 # The keys of a stream cannot be counted beforehand, so all of them get this many slices.
 STREAM_SLICES = 16
 
+KEY_RANGES = 32
+
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 
@@ -97,6 +101,14 @@ class KeySet:
             return _in_order_of(rows, rows.join(F.broadcast(self.table), self.key, "left_semi"))
         return salted_join(rows, self.table, [self.key], "left_semi")
 
+    def pick_from_sorted(self, rows: DataFrame) -> DataFrame:
+        """``pick`` for files that are sorted by the key: the scan reads only a few ranges around the set."""
+        lowest, highest = self.table.agg(F.min(self.key), F.max(self.key)).first()
+        shift = (((highest or 0) - (lowest or 0)) // KEY_RANGES).bit_length()
+        ranges = self.table.groupBy(F.shiftright(self.key, shift)).agg(F.min(self.key), F.max(self.key))
+        in_ranges = (F.col(self.key).between(first, last) for _, first, last in ranges.collect())
+        return self.pick(rows.where(reduce(or_, in_ranges, F.lit(False))))
+
 
 class Lookup:
     """A table with one row per key that is usually small, though nothing guarantees it.

@@ -27,6 +27,8 @@ PREPARED, APPLIED = "prepared", "applied_transactions"
 
 # The history's files are sorted by this column: the month of booking within its century, or -1.
 BOOKING_MONTH = "booking_month"
+# The files of applied transactions are sorted by this column: the policy, with 0 for none.
+OWNER = "owner"
 
 
 def loads_by_time(rows: DataFrame, time: str, n_loads: int) -> list[DataFrame]:
@@ -82,28 +84,28 @@ def read_history(store: Store) -> DataFrame:
 def refresh_prepared(store: Store, rows: DataFrame) -> None:
     """Bring the stored prepared table up to date with further transactions.
 
-    Only the policies with new transactions are prepared again, from one scan of those applied so far.
-    Volumes grow by the pairs of policy and code that are new. The prepared table itself is read only
-    if that moves a tier, and then only the policies with such a code are rewritten.
+    Only the policies with new transactions are prepared again, from one scan of their ranges among
+    those applied so far. Volumes grow by the pairs of policy and code that are new. The prepared table
+    is read only if that moves a tier, and then only the policies with such a code are rewritten.
     """
     rows = conform(rows)
+    keyed = with_row_key(rows.distinct()).withColumn(OWNER, F.coalesce(POLICY, F.lit(0)))
     change = _update_prepared if store.has_table(PREPARED) else _start_prepared
-    _apply_once(store, PREPARED, rows, partial(change, with_row_key(rows.distinct())))
+    _apply_once(store, PREPARED, rows, partial(change, keyed))
     store.tidy(APPLIED)
 
 
 def _start_prepared(rows: DataFrame, load: Load) -> None:
-    arrived = load.append(APPLIED, rows)
+    arrived = load.append(APPLIED, rows.sortWithinPartitions(OWNER))
     load.replace(PREPARED, prepare_distinct(arrived, _store_volumes(load, partial(code_volumes, arrived))))
 
 
 def _update_prepared(rows: DataFrame, load: Load) -> None:
     store, rows = load.store, materialize(rows)
-    owner = F.coalesce(POLICY, F.lit(0))
-    mentioned = KeySet(rows.withColumn(POLICY, owner), POLICY)
-    known = materialize(mentioned.pick(store.read(APPLIED).withColumn(POLICY, owner)))
-    arrived = load.append(APPLIED, rows.join(known, ROW_KEY, "left_anti").to(rows.schema))
-    touched = KeySet(arrived.withColumn(POLICY, owner), POLICY)
+    known = materialize(KeySet(rows, OWNER).pick_from_sorted(store.read(APPLIED)))
+    fresh = rows.join(known, ROW_KEY, "left_anti").to(rows.schema)
+    arrived = load.append(APPLIED, fresh.sortWithinPartitions(OWNER))
+    touched = KeySet(arrived, OWNER)
     if touched.size == 0:
         return
     known = touched.pick(known)
@@ -115,11 +117,12 @@ def _update_prepared(rows: DataFrame, load: Load) -> None:
         return counts.groupBy(code).agg(F.sum("policies").alias("policies"))
 
     tiers = _store_volumes(load, grown_volumes)
-    replaced, rebuilt = known.select(POLICY).distinct(), prepare_distinct(known.unionByName(arrived), tiers)
+    replaced = known.select(OWNER).distinct().toDF(POLICY)
+    rebuilt = prepare_distinct(known.unionByName(arrived), tiers)
     if tiers.moved_since(store):
         stored = store.read(PREPARED)
-        outdated = merge_join(_with_outdated_tiers(stored, tiers), touched.table, POLICY, "left_anti")
-        moved = KeySet(outdated, POLICY)
+        outdated = _with_outdated_tiers(stored, tiers)
+        moved = KeySet(merge_join(outdated, touched.table.toDF(POLICY), POLICY, "left_anti"), POLICY)
         replaced = replaced.union(moved.table)
         rebuilt = rebuilt.unionByName(tiers.attach(moved.pick(stored).drop(*TIER_COLUMNS.values())))
     load.replace_keys(PREPARED, replaced, rebuilt)

@@ -8,6 +8,7 @@ from policyrisk.catalog import QUERIES
 from policyrisk.plans import incremental, preparation, transactions
 from policyrisk.sources.store import Store
 from policyrisk.sources.tables import read_feed, read_transactions
+from tests.tables import frame, transaction
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -54,6 +55,21 @@ def test_a_load_never_shuffles_the_stored_history(spark, awkward_dir, tmp_path,
     assert steps[0] == "BroadcastHashJoin"
 
 
+def test_a_refresh_reads_only_its_own_ranges_and_not_the_prepared_table(spark, tmp_path, nodes, written):
+    store = Store(spark, tmp_path)
+    incremental.refresh_prepared(store, frame(spark, [transaction(policy) for policy in range(1, 9)]))
+    (applied,), (prepared,) = store.folders(incremental.APPLIED), store.folders(incremental.PREPARED)
+    written.clear()
+    incremental.refresh_prepared(store, frame(spark, [transaction(7, loss=3)]))
+
+    def readers(folder):
+        return [plan for plan in written if any(folder in path for path in plan.inputFiles())]
+
+    (lookup,) = readers(applied)
+    assert "GreaterThanOrEqual(owner,7)" in nodes(lookup, "Scan")[0] and not nodes(lookup, "Exchange")
+    assert not readers(prepared)
+
+
 def test_numbering_needs_no_shuffle_of_its_own(spark, sample_dir, nodes):
     numbered = transactions.sorted_history(read_transactions(spark, sample_dir))
     assert sum(width(shuffle) > 20 for shuffle in nodes(numbered, "Exchange")) == 1
