@@ -116,7 +116,8 @@ class TrainingBlocks:
             self._blocks, self._pending = current.persist(StorageLevel.MEMORY_AND_DISK), []
         if is_checkpoint := self._n_passes % (PASSES_PER_REFRESH * REFRESHES_PER_CHECKPOINT) == 0:
             current.checkpoint()
-        sums = _total(current.mapPartitions(add_up), self._n_tasks, 16 * math.prod(shape))
+        sums = np.zeros(math.prod(shape), complex)
+        sums += _total(current.mapPartitions(add_up), self._n_tasks, sums.nbytes)
         if cached is not self._blocks:
             cached.unpersist()
         if is_checkpoint:
@@ -131,7 +132,7 @@ class TrainingBlocks:
 
 
 def _total(arrays: RDD, n_arrays: int, n_bytes: int) -> np.ndarray:
-    """Add up one array from each partition, in as many steps as their size requires."""
+    """Add up one array from each partition, in as many steps as their size requires; 0 for none."""
     at_once = min(max(MAX_GATHERED_BYTES // n_bytes, 2), MAX_GATHERED_RESULTS)
     while n_arrays > at_once:
         n_arrays = math.ceil(n_arrays / at_once)
