@@ -1,6 +1,8 @@
 """Evaluating the models: on held-out policies, on later years, and against a plain baseline."""
 
 from collections.abc import Sequence
+from datetime import date
+from functools import partial, reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
@@ -14,9 +16,18 @@ from policyrisk.operators.encoding import FEATURES
 from policyrisk.operators.joins import merge_join
 from policyrisk.operators.metrics import classifier_metrics, surprise
 from policyrisk.plans import history
-from policyrisk.plans.preparation import policy_values
+from policyrisk.plans.preparation import (
+    booked_until,
+    collapse,
+    join_policies,
+    policy_values,
+    with_row_features,
+)
+from policyrisk.plans.tiers import Tiers
 from policyrisk.plans.training import TrainingSet, learn_encoding, needed_by, training_label
-from policyrisk.schema import POLICY
+from policyrisk.plans.transactions import opens_term, standardize
+from policyrisk.schema import POLICY, REQUIRED_COLUMNS
+from policyrisk.session import concurrently
 from policyrisk.sources.scratch import materialize
 from policyrisk.sources.tables import small_table
 
@@ -80,6 +91,40 @@ def out_of_time_backtest(raw: DataFrame, settings: Settings = Settings()) -> Dat
     )
 
 
+def point_in_time_backtest(
+    raw: DataFrame, days: Sequence[date], settings: Settings = Settings()
+) -> DataFrame:
+    """For each day, how well models that were fitted on it would have scored the policies sold later.
+
+    Unlike in ``out_of_time_backtest``, nothing booked after the day reaches a model: no late label, no
+    tier and no level. A later policy is scored from the opening rows of its first booking day alone, and
+    judged by the label that its whole history gives it.
+    """
+    models = (rules.CLAIM_MODEL.excluding(*rules.HINDSIGHT, name="claim"), rules.ENDORSEMENT_MODEL)
+    labels = [model.label for model in models]
+    openings = standardize(raw, *REQUIRED_COLUMNS).where(opens_term())
+    sales = openings.groupBy(POLICY).agg(F.min("policy_transaction_date").alias("sold_on"))
+    sales = merge_join(sales, history.reported_policies(raw).select(POLICY, *labels), POLICY)
+    at_sale = join_policies(openings, sales, raw).where("policy_transaction_date = sold_on")
+    second_line = F.when(F.isnotnull("garaging_address_2"), 1)
+    at_sale = materialize(at_sale.withColumn("has_garaging_address_2", second_line))
+
+    def scored_as_of(day: date) -> DataFrame:
+        known = booked_until(raw, day)
+        tiers = Tiers.learn(known)
+        data = TrainingSet(policy_values(known, tiers), tiers, models, eligible=F.lit(False))
+        ensembles = data.fit(settings).ensembles
+        later = collapse(with_row_features(at_sale.where(F.col("sold_on") > day), tiers))
+        chances = {model: prediction.probability(ensembles[model.name]) for model in models}
+        scored = _one_row_per_model(data.encoding.encode(later), chances)
+        return scored.withColumns({"as_of": F.lit(day), "n_train": F.lit(data.policies.count()).cast("long")})
+
+    tables = concurrently(raw.sparkSession, *(partial(scored_as_of, day) for day in sorted(set(days))))
+    key = ["as_of", "model_name", "n_train"]
+    measured = classifier_metrics(reduce(DataFrame.union, tables), key, rules.DECISION_THRESHOLD)
+    return measured.selectExpr(*key, "n AS n_test", "positives AS test_positives", "auc", "log_loss")
+
+
 def _earlier_years(policies: DataFrame, models: Sequence[rules.ModelSpec]) -> list[tuple]:
     """Per model and start year but the first: the policies and the events of all earlier years."""
     events = (F.sum(model.label).alias(model.name) for model in models)

@@ -81,11 +81,13 @@ def prepare(raw: DataFrame, tiers: Tiers | None = None) -> DataFrame:
 
 
 def prepare_as_of(raw: DataFrame, day: date) -> DataFrame:
-    """The prepared table as it stood on a day, tiers included, from the rows booked until then.
+    """The prepared table as it stood on a day, tiers included."""
+    return prepare(booked_until(raw, day))
 
-    Only the booking date decides, and a row without a valid one never counts.
-    """
-    return prepare(raw.where(parse_date("policy_transaction_date") <= day))
+
+def booked_until(raw: DataFrame, day: date) -> DataFrame:
+    """The rows known on a day. Only the booking date decides, and a row without a valid one never counts."""
+    return raw.where(parse_date("policy_transaction_date") <= day)
 
 
 def prepare_distinct(raw: DataFrame, tiers: Tiers) -> DataFrame:

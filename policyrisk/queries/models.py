@@ -1,10 +1,14 @@
 """Queries that split the policies and fit, tune, apply or evaluate the models."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from policyrisk.plans import evaluation, history, promotion, training
 from policyrisk.plans.models import RiskModels
 from policyrisk.plans.training import TrainingSet
+from policyrisk.queries.preparation import YEAR_ENDS
 from policyrisk.rules import CLAIM_MODEL, ENDORSEMENT_MODEL, MODELS, ModelSpec
 from policyrisk.schema import POLICY
 from policyrisk.sources.scratch import new_folder
@@ -85,6 +89,13 @@ def out_of_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.out_of_time_backtest(read_transactions(spark, data_dir))
 
 
+def point_in_time_backtest(
+    spark: SparkSession, data_dir: str, *, days: Sequence[date] = YEAR_ENDS[:-1]
+) -> DataFrame:
+    """Fit both models on only what was booked by each day, and measure them on the policies sold later."""
+    return evaluation.point_in_time_backtest(read_transactions(spark, data_dir), days)
+
+
 def boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the endorsement model's loss as trees are added, to see how many are worth having."""
     return evaluation.boosting_curve(read_transactions(spark, data_dir))

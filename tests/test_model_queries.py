@@ -4,6 +4,7 @@ import csv
 import math
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from itertools import pairwise
 from pathlib import Path
 
@@ -246,6 +247,24 @@ def test_backtest_trains_on_all_earlier_years(sample_dir, result):
     assert all(0.6 < row.auc < 0.85 for row in rows if row.test_positives >= 100)
 
 
+def test_a_model_as_of_a_day_learns_nothing_from_later_bookings(spark):
+    rows = []
+    for policy in range(1, 101):
+        sold, method = (0 if policy <= 60 else 50), ("Paper" if policy % 2 else "App")
+        rows.append(transaction(policy, booked=sold, start=sold, signing_method=method))
+        if method == "Paper":
+            rows.append(transaction(policy, "Endorsement", booked=sold + 3, start=sold, endorsed=sold + 3))
+            rows.append(transaction(policy, booked=sold + 30, start=sold, loss=sold + 2))
+    early, late = date(2019, 1, 20), date(2019, 2, 10)
+    measured = evaluation.point_in_time_backtest(frame(spark, rows), [early, late], Settings(n_estimators=3))
+    assert [row[:6] for row in sorted(measured.collect())] == [
+        (early, "claim", 60, 40, 20, 0.5),
+        (early, "endorsement", 60, 40, 20, 1.0),
+        (late, "claim", 60, 40, 20, 1.0),
+        (late, "endorsement", 60, 40, 20, 1.0),
+    ]
+
+
 def test_importance_covers_each_models_own_features(result, matrix):
     indicators = {name for row in matrix.values() for name in row["indicators"]}
     features = {}
