@@ -25,6 +25,29 @@ ROW_OVERHEAD_BYTES = 8
 QUANTISATION_STEPS = 256
 RECIPE = mixing.Recipe(weights=(5, 2, 1), total_share=1.5, max_repeats=2)
 
+# What ``exact_top_scores`` computes, in DuckDB SQL that aims to be obviously right, not to scale.
+EXACT_TOP_SCORES_SQL = """
+WITH quantised AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)::BIGINT) AS steps
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+),
+scored AS (
+    SELECT
+        q.vec_id AS query_id,
+        other.vec_id,
+        coalesce(list_sum([pair[1] * pair[2] FOR pair IN list_zip(q.steps, other.steps)]), 0)::BIGINT AS score
+    FROM quantised AS q JOIN quantised AS other ON q.vec_id % 50 = 0 AND q.vec_id <> other.vec_id
+)
+SELECT
+    query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+    vec_id,
+    score
+FROM scored
+QUALIFY rank <= 5
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of the corpus tables."""

@@ -4,6 +4,7 @@ import random
 from itertools import product
 from math import floor
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -43,6 +44,12 @@ def recall(found, expected):
     return len({(hit[0], hit[2]) for hit in found} & {(hit[0], hit[2]) for hit in expected}) / len(expected)
 
 
+def top_scores_in_sql(files):
+    connection = duckdb.connect()
+    connection.read_parquet(files).create("embeddings")
+    return sorted(connection.sql(queries.EXACT_TOP_SCORES_SQL).fetchall())
+
+
 def sample_vectors(sample_dir):
     return {row["vec_id"]: row["embedding"] for row in sample_rows(sample_dir, "embeddings")}
 
@@ -112,6 +119,7 @@ def test_exact_scores_of_the_sample(spark, sample_dir):
     steps = {key: [floor(256 * x) for x in own] for key, own in sample_vectors(sample_dir).items()}
     expected = brute_force(steps, range(0, len(steps), 50), 5, dense_product)
     assert sorted(queries.exact_top_scores(spark, sample_dir).collect()) == expected
+    assert top_scores_in_sql(f"{sample_dir}/embeddings.parquet") == expected
 
 
 def test_zero_vectors_take_part_in_the_exact_search_but_broken_ones_do_not(spark, tmp_path):
@@ -120,6 +128,7 @@ def test_zero_vectors_take_part_in_the_exact_search_but_broken_ones_do_not(spark
     small_table(spark, rows, VECTORS).write.parquet(str(tmp_path / "embeddings.parquet"))
     expected = brute_force({0: [-1, 256], 50: [0, 0], 1: [256, -256], 2: []}, [0, 50], 5, dense_product)
     assert sorted(queries.exact_top_scores(spark, str(tmp_path)).collect()) == expected
+    assert top_scores_in_sql(f"{tmp_path}/embeddings.parquet/*.parquet") == expected
 
 
 @pytest.mark.parametrize("postings_per_shard", [40, 10**6])
