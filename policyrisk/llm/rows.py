@@ -39,6 +39,8 @@ def repeat_rows(rows: DataFrame, key: Column, copies: DataFrame) -> DataFrame:
     is wanted very often is dealt out again, so that no task reads or writes all its copies.
     """
     wanted = materialize(copies.where("copies > 0").groupBy("key").agg(F.sum("copies").alias("copies")))
+    # Without the very same type on both sides, the join would cast the key and shuffle the rows again.
+    key = key.cast(wanted.schema["key"].dataType).alias("key")
     distinct = rows.select(key, carried(rows)).dropDuplicates(["key"])
     is_hot = F.col("copies") > COPIES_PER_SLICE
     slices = merge_join(distinct, wanted.where(~is_hot), "key")

@@ -98,6 +98,11 @@ def test_the_copies_of_one_hot_row_are_written_by_many_tasks(spark, monkeypatch)
     assert max(Counter(task for _, task in mixed).values()) < 200
 
 
+def test_texts_are_shuffled_once(spark, sample_dir, nodes):
+    mixed = mixing.mix(queries.read_table(spark, sample_dir, "documents"), queries.RECIPE)
+    assert sum("first#" in shuffle or "row#" in shuffle for shuffle in nodes(mixed, "Exchange")) == 1
+
+
 def test_no_rows_give_no_rows(spark):
     assert mixing.mix(documents(spark, []), queries.RECIPE).collect() == []
 
