@@ -108,7 +108,11 @@ def _sample(vectors: DataFrame, n: int, seed: int) -> pa.Table:
 
 
 def _places(rows: DataFrame, queries: DataFrame, curves: Curves, width: int) -> DataFrame:
-    """For each row and query, how many rows precede it on each curve. Only keys and ids are sorted."""
+    """For each row and query, how many rows precede it on each curve. Only keys and ids are sorted.
+
+    A query stands before all rows with its key. However many copies of a vector there are, it is then
+    next to those with the smallest ids, which win the ties.
+    """
 
     def keyed(vectors: DataFrame, are_queries: bool) -> DataFrame:
         def keys(batch: pa.Array) -> pa.Array:
@@ -120,7 +124,8 @@ def _places(rows: DataFrame, queries: DataFrame, curves: Curves, width: int) ->
 
     is_row = (~F.col("is_query")).cast("long")
     both = keyed(rows, False).unionByName(keyed(queries, True))
-    ordered = running_totals(materialize(both), ["curve"], ["key", "id", "is_query"], {"n_rows": is_row})
+    order = ["key", F.desc("is_query"), "id"]
+    ordered = running_totals(materialize(both), ["curve"], order, {"n_rows": is_row})
     by_curve = F.array_sort(F.collect_list(F.struct("curve", (F.col("n_rows") - is_row).alias("place"))))
     return materialize(ordered.groupBy("is_query", "id").agg(by_curve["place"].alias("places")))
 
@@ -155,8 +160,12 @@ def _top_products(block: pa.Table, queries: pa.Table, k: int, width: int) -> Hit
 
     The last digits of a matrix product depend on a row's place in the matrix. So the product only
     picks the contenders, whose scores are then summed in a fixed order, the same in every tile.
+    Of equal vectors only the first ``k`` can win, or one more where the query is among them.
     """
-    ids, rows = block["id"].to_numpy(), _matrix(block["vector"], width).T.copy()
+    ids, rows = block["id"].to_numpy(), _matrix(block["vector"], width)
+    _, original = np.unique(rows.view(f"V{rows[0].nbytes}").ravel(), return_inverse=True)
+    can_win = _first_of_each(original, [ids], k + 1)
+    ids, rows = ids[can_win], rows[can_win].T.copy()
     longest = np.linalg.norm(rows, axis=0).max()
     found = []
     for some in queries.combine_chunks().to_batches(max(1, SCORES_AT_ONCE // len(ids))):
@@ -170,7 +179,13 @@ def _top_products(block: pa.Table, queries: pa.Table, k: int, width: int) -> Hit
         scores = np.zeros(len(query))
         for own, other in zip(vectors.T, rows):
             scores += own[query] * other[row]
-        order = np.lexsort((ids[row], -scores, query))
-        best = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
+        best = _first_of_each(query, [-scores, ids[row]], k)
         found.append((query_ids[query[best]], ids[row[best]], scores[best]))
     return tuple(map(np.concatenate, zip(*found)))
+
+
+def _first_of_each(groups: np.ndarray, order: list[np.ndarray], n: int) -> np.ndarray:
+    """The positions of each group's first ``n`` members."""
+    positions = np.lexsort([*reversed(order), groups])
+    groups = groups[positions]
+    return positions[np.arange(len(groups)) - np.searchsorted(groups, groups) < n]

@@ -71,19 +71,22 @@ def test_neighbours_of_the_sample_have_exact_scores_and_high_recall(spark, sampl
     assert found == sorted(found, key=lambda hit: (hit.query_id, -hit.score, hit.vec_id))
 
 
-def test_clustered_vectors_need_narrow_windows_also_for_queries_outside_the_trial(spark, monkeypatch):
+@pytest.mark.parametrize("copies", [range(0), range(0, 3000, 3)])
+def test_clustered_vectors_need_narrow_windows_also_if_a_third_are_copies(spark, monkeypatch, copies):
     rng = np.random.default_rng(1)
     points = np.repeat(rng.normal(size=(150, 24)), 20, axis=0) + 0.1 * rng.normal(size=(3000, 24))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     vectors = dict(enumerate(rng.permutation(points).astype(np.float32).tolist()))
+    vectors |= dict.fromkeys(copies, vectors[0])
     reaches, measure = [], neighbours._needed_reach
     monkeypatch.setattr(neighbours, "_needed_reach", lambda *a: reaches.append(measure(*a)) or reaches[0])
 
     table = small_table(spark, list(vectors.items()), VECTORS)
     few_trials = neighbours.CurveSettings(trial_queries=20, fit_rows=200)
-    asked = table.where("vec_id < 150")
+    asked = table.where("vec_id % 20 = 0")
     found = neighbours.nearest_neighbours(table, asked, 10, settings=few_trials).collect()
-    assert reaches[0] < 30 and recall(found, brute_force(vectors, range(150), 10, dense_product)) >= 0.9
+    expected = brute_force(vectors, range(0, 3000, 20), 10, dense_product)
+    assert reaches[0] < 30 and recall(found, expected) >= 0.9
 
 
 def test_long_vectors_win_over_near_ones(spark):
