@@ -11,9 +11,10 @@ until all cells are small; so no work grows with the square of a group. A task p
 forest of the links that it finds, not all of them.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
-from itertools import batched, pairwise, repeat
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +30,13 @@ from policyrisk.sources.scratch import materialize
 
 BITS = 64
 HASH_SEED = 42
-SHINGLES_AT_ONCE = 2**15
 CELL_SIZE = 256
 MAX_DISTANCE = 9
 COMPARISONS_AT_ONCE = 2**20
 
+# A text is worked off in stretches of 64 kB, each extended to the end of its last word.
+STRETCH = re.compile(rb".{1,65536}\S*", re.DOTALL)
+
 
 def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
     """The SimHash of a whole text, as a bigint.
@@ -51,16 +54,25 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[i:] for i in range(min(shingle_words, len(words))))))
     n_set, n_shingles = np.zeros(BITS, np.int64), 0
-    for some in batched(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), SHINGLES_AT_ONCE):
-        bits = np.unpackbits(np.fromiter(some, np.uint64, len(some)).view(np.uint8))
-        n_set += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
-        n_shingles += len(some)
+    for shingles in _shingles_by_stretch(text, shingle_words):
+        hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED)), np.uint64)
+        n_set += np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
+        n_shingles += len(hashes)
     return np.packbits(2 * n_set > n_shingles).tobytes()
 
 
+def _shingles_by_stretch(text: bytes, shingle_words: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    """The shingles that end in each stretch, so that the words of a long text are never all held at once."""
+    words = []
+    for stretch in STRETCH.finditer(text):
+        if new_words := stretch[0].lower().split():
+            words = words[max(0, len(words) + 1 - shingle_words) :] + new_words
+            yield zip(*(words[i:] for i in range(shingle_words)))
+    if 0 < len(words) < shingle_words:
+        yield [words]
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:

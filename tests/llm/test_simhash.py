@@ -5,6 +5,8 @@ import re
 from itertools import combinations
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
 
 from policyrisk.llm import queries, simhash
@@ -40,6 +42,13 @@ def signed(value):
     return value - (value >> 63 << 64)
 
 
+@given(st.text("aB \n\x0b\x1cÄ", max_size=40), st.integers(1, 9))
+def test_a_fingerprint_does_not_depend_on_where_stretches_end(text, stretch_bytes):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(simhash, "STRETCH", re.compile(rb".{1,%d}\S*" % stretch_bytes, re.DOTALL))
+        assert int.from_bytes(simhash._fingerprint(text.encode(), 3), "little") == plain_fingerprint(text)
+
+
 def test_the_sample_has_the_components_of_all_pairs(spark, sample_dir):
     expected = expected_rows([tuple(doc.values()) for doc in sample_rows(sample_dir, "documents")])
     assert sorted(queries.near_duplicates(spark, sample_dir).collect()) == [
