@@ -17,9 +17,11 @@ from policyrisk.llm.rows import column
 from policyrisk.llm.texts import cut_bytes, map_texts
 from policyrisk.llm.weak_labels import LABELLERS, Labeller, LabelModel, sigmoid, votes_of
 from policyrisk.llm.words import KIND_BITS, Words
+from policyrisk.sources.scratch import materialize, scratch_scope
 
 BUCKET_BITS = 16
 TRAINING_DOCUMENTS = 10_000
+TRAINING_FEATURES = 2**24
 TRAINING_STEPS = 60_000
 LEARNING_RATE = 4.0
 
@@ -49,13 +51,16 @@ class QualityModel:
         text: str = "text",
         labellers: Sequence[Labeller] = LABELLERS,
         training_documents: int = TRAINING_DOCUMENTS,
+        training_features: int = TRAINING_FEATURES,
         seed: int = 0,
     ) -> "QualityModel":
         """Fit the label model on all documents, and the scorer on at most ``training_documents``.
 
-        Those are the ones whose ids have the lowest hashes. Rows that share an id all vote, but give
-        the scorer one text. Texts without words teach it nothing, and a model that saw no other accepts
-        every text that has words.
+        Those are the ones whose ids have the lowest hashes. Long texts fill many buckets, so the sample
+        also ends with the text that brings it to ``training_features`` of them, at 8 bytes each.
+
+        Rows that share an id all vote, but give the scorer one text. Texts without words teach it
+        nothing, and a model that saw no other accepts every text that has words.
         """
         if not 0 < len(labellers) <= MAX_LABELLERS:
             raise ValueError(f"Give from 1 to {MAX_LABELLERS} labellers.")
@@ -71,16 +76,16 @@ class QualityModel:
         last = lowest.agg(F.max("draw")).first()[0]
         examples = map_texts("text", example, "label double, buckets array<int>, shares array<float>")
         chosen = drawn.where(F.col("draw") <= last).groupBy("draw").agg(F.min("text").alias("text"))
-        sample = chosen.select("draw", examples.alias("example"))
-        return cls(labels, _train(sample.select("draw", "example.*").toArrow(), seed))
+        sample = chosen.select("draw", examples.alias("example")).select("draw", "example.*")
+        return cls(labels, _train(_first_examples(sample, training_features), seed))
 
     def score(self, text: Column | str = "text") -> Column:
         """The probability that a whole text is good; 0 for a null text or one without words."""
+        weights, neutral = self.weights, NEUTRAL_WORDS * self.labels.prior_log_odds
 
         def compute(texts: pa.Array) -> pa.Array:
             words = Words(texts)
-            totals = np.bincount(words.text, self.weights[_buckets(words)].sum(axis=0), len(texts))
-            neutral = NEUTRAL_WORDS * self.labels.prior_log_odds
+            totals = np.bincount(words.text, weights[_buckets(words)].sum(axis=0), len(texts))
             log_odds = (totals + neutral) / (words.per_text + NEUTRAL_WORDS)
             return pa.array(np.where(words.per_text > 0, sigmoid(log_odds), 0.0))
 
@@ -128,6 +133,17 @@ def _features(words: Words) -> list[pa.ListArray]:
     return [pa.ListArray.from_arrays(offsets, flat) for flat in (np.int32(buckets), np.float32(shares))]
 
 
+def _first_examples(sample: DataFrame, n_features: int) -> pa.Table:
+    """The examples with the lowest draws, up to the one that reaches ``n_features`` in all."""
+    with scratch_scope(sample.sparkSession):
+        sample = materialize(sample)
+        sizes = sample.select("draw", F.size("buckets").alias("size")).toArrow().sort_by("draw")
+        last = np.searchsorted(sizes["size"].to_numpy().cumsum(), n_features)
+        if last < len(sizes):
+            sample = sample.where(F.col("draw") <= sizes["draw"][last].as_py())
+        return sample.toArrow()
+
+
 def _train(sample: pa.Table, seed: int) -> np.ndarray:
     """Logistic regression on soft labels, by stochastic gradient descent with a falling rate."""
     sample = sample.sort_by("draw")

@@ -20,6 +20,9 @@ PRIOR_GOOD_SHARE = 0.8
 PRIOR_TEXTS = 4
 MAX_ITERATIONS = 500
 
+# Vocabularies level off, so a longer text need not have more different words than one of this length.
+BOOK_WORDS = 50_000
+
 
 @dataclass(frozen=True)
 class Labeller:
@@ -51,7 +54,7 @@ def _words_in_capitals(words: Words) -> np.ndarray:
 
 def _vocabulary_growth(words: Words) -> np.ndarray:
     """The exponent of Heaps' law, which unlike the share of distinct words hardly depends on length."""
-    return np.log(words.count(words.is_new).clip(1)) / np.log(words.per_text.clip(2))
+    return np.log(words.count(words.is_new).clip(1)) / np.log(words.per_text.clip(2, BOOK_WORDS))
 
 
 LABELLERS = (

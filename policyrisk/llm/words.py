@@ -32,7 +32,8 @@ class Words:
 
     ``text`` is the number of its text and ``length`` that of its characters. ``kinds`` has the kinds
     of all its characters, ``first`` that of the first and ``last`` that of the last. ``is_echo``
-    says that it equals the word before it, and ``is_stale`` that the two have met before in the text.
+    says that it equals the word before it, and ``is_stale`` that it ends three words which the text has
+    had in that order already. Two would not do: in a long book, most pairs of words are repeats.
     """
 
     def __init__(self, texts: pa.Array):
@@ -58,7 +59,8 @@ class Words:
         self.own_number, self.is_new = _number_by_appearance(self.text * len(self.distinct) + self.number)
         before = np.append(-1, self.own_number)[:-1]
         self.is_echo = self.own_number == before
-        self.is_stale = ~_number_by_appearance(before * len(before) + self.own_number)[1]
+        pair, _ = _number_by_appearance(before * len(before) + self.own_number)
+        self.is_stale = ~_number_by_appearance(np.append(-1, pair)[:-1] * len(pair) + self.own_number)[1]
 
     def count(self, chosen: np.ndarray) -> np.ndarray:
         """For each text, how many of its words are chosen."""

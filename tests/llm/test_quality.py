@@ -4,9 +4,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from policyrisk.llm import queries
+from policyrisk.llm import quality, queries
 from policyrisk.llm.quality import QualityModel
-from policyrisk.llm.weak_labels import ABSTAIN, LabelModel
+from policyrisk.llm.weak_labels import ABSTAIN, BAD, LABELLERS, LabelModel, votes_of
 from policyrisk.llm.words import Words
 from policyrisk.sources.tables import small_table
 from tests.comparing import assert_same_rows
@@ -40,10 +40,22 @@ def test_word_statistics_stay_within_their_own_text():
     assert words.per_text.tolist() == [5, 0, 2, 1]
     assert words.count(words.is_new).tolist() == [2, 0, 2, 1]
     assert words.count(words.is_echo).tolist() == [2, 0, 0, 0]
-    assert words.count(words.is_stale).tolist() == [1, 0, 0, 0]
     assert words.top_share().tolist() == [0.8, 0, 0.5, 1]
 
 
+def test_a_phrase_is_stale_when_its_own_text_repeats_three_words():
+    words = Words(pa.array(["a b c a b c a", "a b c", "a b x a b y", ""]))
+    assert words.count(words.is_stale).tolist() == [2, 0, 0, 0]
+
+
+def test_no_labeller_takes_a_long_book_for_a_repetitive_text():
+    # The book is made up for the test: its words are drawn by Zipf's law.
+    vocabulary = list(dict.fromkeys(prose(1, 200_000).split()))
+    odds = np.arange(1, len(vocabulary) + 1) ** -1.1
+    book = " ".join(np.random.default_rng(0).choice(vocabulary, 1_500_000, p=odds / odds.sum()))
+    assert BAD not in votes_of(Words(pa.array([book])), LABELLERS)
+
+
 def test_accuracies_are_recovered_from_votes_alone():
     rng = np.random.default_rng(6)
     accuracy = np.array([[0.9, 0.5, 0.8, 0.6, 0.5], [0.95, 0.99, 0.8, 0.6, 0.5]])
@@ -78,6 +90,14 @@ def test_the_model_does_not_depend_on_the_layout(mixed_docs, model):
     np.testing.assert_array_equal(again.weights, model.weights)
 
 
+def test_the_training_sample_is_bounded_in_features_too(spark, monkeypatch):
+    samples = []
+    monkeypatch.setattr(quality, "_train", lambda sample, seed: samples.append(sample))
+    QualityModel.fit(documents(spark, [prose(i, 1000) for i in range(30)]), training_features=5000)
+    sizes = [len(buckets) for buckets in samples[0].sort_by("draw")["buckets"]]
+    assert sum(sizes[:-1]) < 5000 <= sum(sizes)
+
+
 def test_a_clean_corpus_loses_nothing(spark):
     docs = documents(spark, [prose(i, n_words=3 + i) for i in range(200)])
     assert QualityModel.fit(docs).keep_good(docs).count() == 200
