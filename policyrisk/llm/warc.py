@@ -56,8 +56,9 @@ def page_chunks(
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the largest id is a
     response, and the others are revisits of it and store no payload. A null page has an empty payload,
-    and a null URL becomes ``about:blank``. A repeated row is written again. A page without an id is
-    always a response, named after its payload. Other columns are ignored.
+    and a null URL becomes ``about:blank``. A repeated row is written again, and different pages that
+    share an id are different records. A page without an id is always a response, named after its
+    payload. Other columns are ignored.
     """
     payload = F.coalesce(column(html).cast("binary"), F.lit(b""))
     pages = pages.select(
@@ -93,12 +94,14 @@ def page_chunks(
 
 
 def _record_of(page_id: str) -> Column:
-    return F.concat(F.lit(PAGE_RECORD), F.col(page_id).cast("string"))
+    """A record's name ends in a hash of its payload, so a revisit is unambiguous even if page ids repeat."""
+    short_hash = F.hex(F.substring("content", 1, 8))
+    return F.concat(F.lit(PAGE_RECORD), F.col(page_id).cast("string"), F.lit(":"), short_hash)
 
 
 def page_of(record_id: Column | str) -> Column:
     """The id of the page that ``page_chunks`` named a record after, or null."""
-    return F.regexp_extract(record_id, f"^{PAGE_RECORD}(.*)", 1).try_cast("long")
+    return F.regexp_extract(record_id, f"^{PAGE_RECORD}([^:]*)", 1).try_cast("long")
 
 
 def _base32(sha1_hex: str) -> Column:

@@ -5,7 +5,7 @@ import io
 import random
 import tracemalloc
 from base64 import b32encode
-from hashlib import sha1
+from hashlib import sha1, sha256
 
 import pytest
 from pyspark import TaskContext
@@ -69,6 +69,16 @@ def test_copies_revisit_the_last_page_also_among_awkward_rows(spark, tmp_path, m
     assert_same_rows(listed.collect(), expected)
 
 
+def test_a_revisit_finds_its_own_payload_among_pages_that_share_an_id(spark, tmp_path):
+    rows = [(1, "u", "old"), (2, "u", "a later version"), (3, "u", "old"), (3, "u", "a later version")]
+    small_table(spark, rows, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
+    expected = [
+        (i, len(html), digest(html.encode()), *(("response", None) if i == 3 else ("revisit", 3)))
+        for i, _, html in rows
+    ]
+    assert_same_rows(queries.archived_pages(spark, str(tmp_path)).collect(), expected)
+
+
 def test_records_are_written_as_the_standard_spells_them(spark, tmp_path):
     rows = [(1, "u", "hello"), (2, "http://example.org/", "hello"), (3, "u", "x"), (4, "u", "x")]
     chunks = warc.page_chunks(small_table(spark, rows, PAGES), DATE, min_revisit_bytes=2, chunk_bytes=2)
@@ -76,14 +86,14 @@ def test_records_are_written_as_the_standard_spells_them(spark, tmp_path):
     with gzip.open(archive) as stream:
         _, revisit, response, *small = stream.read().decode().split("WARC/1.1\r\n")
 
-    http = warc.HTML_HEADER.decode()
+    http, record_id = warc.HTML_HEADER.decode(), f"urn:x-page:2:{sha256(b'hello').hexdigest()[:16].upper()}"
     assert response == (
-        f"WARC-Type: response\r\nWARC-Record-ID: <urn:x-page:2>\r\nWARC-Date: {DATE}\r\n"
+        f"WARC-Type: response\r\nWARC-Record-ID: <{record_id}>\r\nWARC-Date: {DATE}\r\n"
         f"WARC-Target-URI: http://example.org/\r\nWARC-Payload-Digest: sha1:{digest(b'hello')}\r\n"
         f"Content-Type: application/http; msgtype=response\r\nContent-Length: {len(http) + 5}\r\n\r\n"
         f"{http}hello\r\n\r\n"
     )
-    assert "WARC-Refers-To: <urn:x-page:2>" in revisit
+    assert f"WARC-Refers-To: <{record_id}>" in revisit
     assert revisit.endswith(f"Content-Length: {len(http)}\r\n\r\n{http}\r\n\r\n")
     assert n_records == 4 and all(record.startswith("WARC-Type: response") for record in small)
     assert [path.name for path in tmp_path.iterdir()] == ["part-000000.warc.gz"]
