@@ -89,17 +89,18 @@ class Page:
 
         position = 0
         while markup := MARKUP.search(html, position):
-            self._add_text(html[position : markup.start()])
+            if (start := markup.start()) > position:
+                self._add_text(html[position:start])
             position = markup.end()
-            tag = (markup["tag"] or "").lower()
-            if tag in ("", "html", "head", "body"):
+            closing, tag, attributes = markup.groups("")
+            if (tag := tag.lower()) in ("", "html", "head", "body"):
                 continue
-            if markup["closing"]:
+            if closing:
                 self._end(tag)
-            elif tag in RAW_TAGS and not markup["attributes"].endswith("/"):
+            elif tag in RAW_TAGS and not attributes.endswith("/"):
                 position = RAW_ENDS[tag].search(html, position).start()
             else:
-                self._start(tag, markup["attributes"])
+                self._start(tag, attributes)
         self._add_text(html[position:])
         self._close_down_to(1)
         self._end_block()
@@ -114,6 +115,8 @@ class Page:
                 self._link_runs.append(text)
 
     def _end_block(self) -> None:
+        if not self._runs:
+            return
         if words := "".join(self._runs).split():
             text = " ".join(words)
             in_links = sum(map(len, "".join(self._link_runs).split()))
@@ -137,7 +140,7 @@ class Page:
         if tag in VOID_TAGS or (source.endswith("/") and tag not in BLOCK_TAGS and tag != "a"):
             return
 
-        attributes = {name.lower(): "".join(values) for name, *values in ATTRIBUTE.findall(source)}
+        attributes = _attributes(source) if source else {}
         outer, depth = self._open[-1], len(self._open)
         is_link = outer.is_link or (tag == "a" and "href" in attributes)
         is_unseen = outer.is_unseen or tag in UNSEEN_TAGS or _is_hidden(attributes)
@@ -170,6 +173,11 @@ class Page:
             self._depths[self._open.pop().tag].pop()
 
 
+def _attributes(source: str) -> dict[str, str]:
+    found = ATTRIBUTE.findall(source)
+    return {name.lower(): in_double or in_single or bare for name, in_double, in_single, bare in found}
+
+
 def _decode(source: str) -> str:
     if "&" not in source:
         return source

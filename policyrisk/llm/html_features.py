@@ -179,13 +179,16 @@ class _Layout:
 
 
 def _name_words(element: Element) -> set[str]:
+    if not element.attributes:
+        return set()
     names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}".split()
     naming = " ".join(name for name in names if not name.startswith(DESCRIBING))
     return {word.lower() for word in NAME_WORD.findall(naming)}
 
 
 def _is_article(element: Element) -> bool:
-    attributes = element.attributes
+    if not (attributes := element.attributes):
+        return element.tag == "article"
     return "article" in (element.tag, attributes.get("role")) or attributes.get("itemprop") == "articleBody"
 
 

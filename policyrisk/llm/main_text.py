@@ -26,9 +26,9 @@ def fit_block_classifier(
     pages = labelled.select(or_empty("html").alias("html"), or_empty("main_text").alias("main_text"))
     features, labels = [np.empty((0, len(FEATURES)))], []
     for html, main_text in pages.orderBy(F.xxhash64("html", "main_text")).limit(training_pages).collect():
-        page, lines = Page(html), set(main_text.split("\n"))
-        features.append(block_features(page))
-        labels += [block.text in lines for block in page.blocks]
+        (texts, own_features), lines = _blocks(html), set(main_text.split("\n"))
+        features.append(own_features)
+        labels += [text in lines for text in texts]
     return DecisionTree(np.concatenate(features), np.array(labels, bool), max_depth, min_leaf)
 
 
@@ -40,9 +40,15 @@ def extract_main_text(pages: DataFrame, classifier: DecisionTree, html: Column |
     """
 
     def extract(sources: pa.Array) -> pa.Array:
-        parsed = [Page(source) for source in sources.to_pylist()]
-        answers = iter(classifier.predict(np.concatenate([block_features(page) for page in parsed])))
-        kept = (compress(page.blocks, list(islice(answers, len(page.blocks)))) for page in parsed)
-        return pa.array(["\n".join(block.text for block in blocks) for blocks in kept], pa.string())
+        texts, features = zip(*map(_blocks, sources.to_pylist()))
+        answers = iter(classifier.predict(np.concatenate(features)).tolist())
+        kept = (compress(own, list(islice(answers, len(own)))) for own in texts)
+        return pa.array(["\n".join(own) for own in kept], pa.string())
 
     return pages.withColumn("text", map_texts(html, extract, "string"))
+
+
+def _blocks(html: str) -> tuple[list[str], np.ndarray]:
+    """The texts and features of a page's blocks, so that a task holds the elements of one page only."""
+    page = Page(html)
+    return [block.text for block in page.blocks], block_features(page)
