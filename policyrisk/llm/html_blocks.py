@@ -17,6 +17,10 @@ RAW_TAGS = frozenset("iframe noembed noframes noscript script style textarea tit
 UNSEEN_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
+# Inline elements that serve as slots for adverts, and the classes that mark them as such.
+SLOT_TAGS = frozenset("ins span".split())
+SLOT_CLASSES = frozenset("ad ads adsbygoogle advert advertisement".split())
+
 # The open elements that a start tag ends, innermost first. Any block also ends a paragraph.
 IMPLIED_ENDS = {
     "li": ("li",),
@@ -76,7 +80,8 @@ class Page:
     """The ``blocks`` of a page in order, and its ``elements``, each after its parent.
 
     Character references are decoded and white space becomes one space. A line break is white space,
-    and two in a row end a block. Scripts, styles, comments, controls and hidden elements give no text.
+    and two in a row end a block. Scripts, styles, comments, controls, hidden elements and inline slots
+    for adverts give no text.
     """
 
     def __init__(self, html: str):
@@ -143,7 +148,8 @@ class Page:
         attributes = _attributes(source) if source else {}
         outer, depth = self._open[-1], len(self._open)
         is_link = outer.is_link or (tag == "a" and "href" in attributes)
-        is_unseen = outer.is_unseen or tag in UNSEEN_TAGS or _is_hidden(attributes)
+        is_slot = tag in SLOT_TAGS and not SLOT_CLASSES.isdisjoint(attributes.get("class", "").split())
+        is_unseen = outer.is_unseen or tag in UNSEEN_TAGS or is_slot or _is_hidden(attributes)
         opened = _OpenTag(tag, outer.element, outer.element_depth, is_link, is_unseen)
         if tag in BLOCK_TAGS:
             opened.element = Element(tag, attributes, outer.element, len(self.blocks))
@@ -175,7 +181,10 @@ class Page:
 
 def _attributes(source: str) -> dict[str, str]:
     found = ATTRIBUTE.findall(source)
-    return {name.lower(): in_double or in_single or bare for name, in_double, in_single, bare in found}
+    attributes = {name.lower(): in_double or in_single or bare for name, in_double, in_single, bare in found}
+    if "role" in attributes:
+        attributes["role"] = attributes["role"].lower()
+    return attributes
 
 
 def _decode(source: str) -> str:

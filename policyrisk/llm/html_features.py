@@ -58,6 +58,9 @@ DISCUSSION_TITLE = re.compile(
 # A headline stands at most so many blocks, such as a byline and a date, before its story.
 HEADLINE_REACH = 3
 
+# From so many words outside links on, a part of a page can be running text.
+SECTION_WORDS = 40
+
 
 def block_features(page: Page) -> np.ndarray:
     """One row of ``FEATURES`` for each block."""
@@ -84,7 +87,8 @@ class _Layout:
         self.words = [block.n_words * (1 - block.link_density) for block in page.blocks]
         self.words_before = [0, *accumulate(self.words)]
         self.titles = [at for at, block in enumerate(page.blocks) if block.element.tag == "h1"]
-        self.names = {element: _name_words(element) for element in page.elements}
+        self.names = {element: self._name_words(element) for element in page.elements}
+        self.has_menu = any(block.link_density == 1 for block in page.blocks)
 
         self.around_article, self.around_hint = set(), set()
         for element in reversed(page.elements):
@@ -94,11 +98,40 @@ class _Layout:
             is_hint = _is_article(element) or (self.names[element] and self.names[element] <= STORY_WORDS)
             if element in self.around_hint or is_hint:
                 self.around_hint.add(element.parent)
-        self.furniture = set()
+        self.furniture, self.article = set(), {None: None}
         for element in page.elements:
-            if element.parent in self.furniture or self._is_furniture(element):
+            own_article = element if _is_article(element) else None
+            self.article[element] = self.article[element.parent] or own_article
+            if element.parent in self.furniture or self._is_furniture(element) or self._is_reply(element):
                 self.furniture.add(element)
 
+    def _name_words(self, element: Element) -> set[str]:
+        if not element.attributes:
+            return set()
+        names = element.attributes.get("class", "").split()
+        if "id" in element.attributes and not self._is_anchor(element):
+            names.append(element.attributes["id"])
+        return _words_in(" ".join(name for name in names if not name.startswith(DESCRIBING)))
+
+    def _is_anchor(self, element: Element) -> bool:
+        """Whether the id, such as ``related-work``, only spells the heading that the element opens with."""
+        if element.tag != "section" or element.first == element.end:
+            return element.tag in HEADINGS
+        opening, words = self.page.blocks[element.first], _words_in(element.attributes["id"])
+        is_own_heading = opening.element.tag in HEADINGS and opening.element.parent is element
+        is_topic = not (words <= FURNITURE_WORDS or words & DISCUSSION_WORDS)
+        n_words = self.words_before[element.end] - self.words_before[element.first + 1]
+        return is_own_heading and is_topic and n_words >= SECTION_WORDS and words == _words_in(opening.text)
+
+    def _is_reply(self, element: Element) -> bool:
+        """An article far down in another is a comment on it, as the HTML standard has it, or a teaser."""
+        outer = self.article[element.parent]
+        if element.tag != "article" or outer is None or STORY_WORDS & self.names[element]:
+            return False
+        n_words = self.words_before[element.first] - self.words_before[outer.first]
+        is_far_down = element.first - outer.first > HEADLINE_REACH and n_words >= SECTION_WORDS
+        return is_far_down and self._has_title(outer) and not self._has_title(element)
+
     def _has_title(self, element: Element, reach: int = 0) -> bool:
         return bisect_left(self.titles, element.first - reach) < bisect_left(self.titles, element.end)
 
@@ -112,23 +145,24 @@ class _Layout:
         if is_landmark:
             return not (element in self.around_article and has_most_words)
         is_hinted = element in self.around_hint and not DISCUSSION_WORDS & self.names[element]
-        is_wrapper = has_most_words and (is_hinted or self._has_title(element))
+        has_all_blocks = element.end - element.first == len(self.words)
+        holds_page = element.tag == "form" and has_all_blocks and self.has_menu and n_words >= SECTION_WORDS
+        is_wrapper = has_most_words and (is_hinted or holds_page or self._has_title(element))
         return not (element in self.around_article or is_wrapper)
 
     def find_story(self) -> Element:
         """The container with the most running text close below it, or the article around that one."""
         root = self.page.elements[0]
-        container, article = {root: root}, {root: None}
+        container = {root: root}
         for element in self.page.elements[1:]:
             is_marked = _is_article(element) or _is_main(element)
             holds_blocks = is_marked or (element.tag in CONTAINER_TAGS and element.end - element.first > 1)
             container[element] = element if holds_blocks else container[element.parent]
-            article[element] = article[element.parent] or (element if _is_article(element) else None)
 
         own = Counter()
         for block, n_words in zip(self.page.blocks, self.words):
             if block.element not in self.furniture:
-                own[article[block.element] or container[block.element]] += n_words
+                own[self.article[block.element] or container[block.element]] += n_words
         credit = own.copy()
         for element, n_words in own.items():
             if element is not root:
@@ -178,12 +212,8 @@ class _Layout:
         return next((at for at in unmarked if DISCUSSION_TITLE.fullmatch(blocks[at].text)), len(blocks))
 
 
-def _name_words(element: Element) -> set[str]:
-    if not element.attributes:
-        return set()
-    names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}".split()
-    naming = " ".join(name for name in names if not name.startswith(DESCRIBING))
-    return {word.lower() for word in NAME_WORD.findall(naming)}
+def _words_in(name: str) -> set[str]:
+    return {word.lower() for word in NAME_WORD.findall(name)}
 
 
 def _is_article(element: Element) -> bool:

@@ -48,6 +48,13 @@ LAYOUTS = {
     "wrapped in a form": f"""<form id=all><div class=menu>{LINKS}</div>
         <div id=story><h1>Title</h1><p>{A}</p><p>Yes.</p>
         <p>{B}</p></div><div class=footer>{C}</div></form>""",
+    "a form around all": f"""<form><div>{LINKS}</div><div><h2>Title</h2><p>{A}<p>Yes.<p>{B}</div>
+        <div class=footer>{C}</div></form>""",
+    "unnamed replies": f"""<article><h1>Title</h1><p>{A}<p>Yes.<p>{B}</p>
+        <section><article><p>{OTHER}</article><article><p>{C}</article></section></article>""",
+    "body in an inner article": f"<article><h1>Title</h1><article><p>{A}<p>Yes.<p>{B}</article></article>",
+    "inline adverts": f"""<div><h1>Title</h1><p>{A}</p><ins class=adsbygoogle>{C}</ins><p>Yes.</p>
+        <div ROLE=Alert>{C}</div><p>{B} <span class="wide advert">Buy now</span></p></div>""",
     "unclosed menu": f"<nav>{LINKS}<article><h1>Title</h2><p><b>{A}<p>Yes.<p>{B}</article><footer>{C}",
     "sections": f"""<nav>{LINKS}</nav><div><h1>Title</h1><section><p>{A}</p><p>Yes.</p></section>
         <section><p>{B}</p></section></div><footer>{C}</footer>""",
@@ -111,6 +118,15 @@ def test_the_article_is_found_in_common_layouts(classifier, layout):
     assert main_blocks(classifier, LAYOUTS[layout]) == ["Title", A, "Yes.", B]
 
 
+def test_an_id_that_spells_a_heading_does_not_make_it_furniture(classifier):
+    html = f"""<article><h1>Title</h1><h2 id=binary-search>Binary search</h2><p>{A}</p>
+        <section id=related-work><h2>Related work</h2><p>{B}</p></section>
+        <section id=related-posts><h2>Related posts</h2>{LINKS}</section>
+        <section id=newsletter><h2>Newsletter</h2><p>{OTHER}</p></section>
+        <section id=your-comments><h2>Your comments</h2><p>{OTHER}</p></section></article>"""
+    assert main_blocks(classifier, html) == ["Title", "Binary search", A, "Related work", B]
+
+
 def test_held_out_examples_are_classified_well(spark, classifier):
     right = total = 0
     for html, main_text in labelled_pages(spark, n_pages=140, seed=1).collect():
@@ -136,6 +152,7 @@ def test_awkward_pages_all_get_a_text(spark, classifier):
         None: "",
         "": "",
         f"<nav>{LINKS}</nav><footer>{C}</footer>": "",
+        f"<form><p>{OTHER}</p><input></form>": "",
         A: A,
         "<div>" * 20_000 + A + "</i>" * 20_000 + "<a b='" * 20_000: A,
         "<article>" + f"<p>{A}" * 5000: "\n".join([A] * 5000),
