@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from policyrisk.llm.hilbert import Curves
 from policyrisk.llm.rows import column
+from policyrisk.llm.samples import hash_sample
 from policyrisk.llm.tiles import HIT_COLUMNS, Hits, best_hits, one_per_id, search_tiles
 from policyrisk.operators.joins import merge_join
 from policyrisk.operators.ranking import running_totals
@@ -104,7 +105,7 @@ def nearest_neighbours(
 
 
 def _sample(vectors: DataFrame, n: int, seed: int) -> pa.Table:
-    return vectors.orderBy(F.xxhash64(F.lit(seed), "id")).limit(n).toArrow()
+    return hash_sample(vectors, "id", n, seed).toArrow().sort_by("draw")
 
 
 def _places(rows: DataFrame, queries: DataFrame, curves: Curves, width: int) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policyrisk.llm.rows import column
+from policyrisk.llm.samples import hash_sample
 from policyrisk.llm.texts import cut_bytes, map_texts
 from policyrisk.llm.weak_labels import LABELLERS, Labeller, LabelModel, sigmoid, votes_of
 from policyrisk.llm.words import KIND_BITS, Words
@@ -71,11 +72,10 @@ class QualityModel:
             posterior = pa.array(labels.posterior(votes_of(words, labellers)))
             return pa.StructArray.from_arrays([posterior, *_features(words)], ["label", "buckets", "shares"])
 
-        drawn = docs.select(F.xxhash64(F.lit(seed), doc_id).alias("draw"), column(text).alias("text"))
-        lowest = drawn.select("draw").distinct().orderBy("draw").limit(training_documents)
-        last = lowest.agg(F.max("draw")).first()[0]
+        narrow = docs.select(column(doc_id).alias("id"), column(text).alias("text"))
+        drawn = hash_sample(narrow, "id", training_documents, seed)
         examples = map_texts("text", example, "label double, buckets array<int>, shares array<float>")
-        chosen = drawn.where(F.col("draw") <= last).groupBy("draw").agg(F.min("text").alias("text"))
+        chosen = drawn.groupBy("draw").agg(F.min("text").alias("text"))
         sample = chosen.select("draw", examples.alias("example")).select("draw", "example.*")
         return cls(labels, _train(_first_examples(sample, training_features), seed))
 
