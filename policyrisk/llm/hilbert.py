@@ -50,6 +50,9 @@ class Curves:
         self.width = GRID_WIDTH * ((points - self.centre) @ self.projections).std() or 1.0
         self.shifts = 0.5 + random.uniform(-1, 1, (n_curves, shape[2])) / 2**BITS
 
+    def __len__(self) -> int:
+        return len(self.projections)
+
     def keys(self, vectors: np.ndarray, are_queries: bool) -> np.ndarray:
         """Each vector's key on each curve."""
         points = (self._on_sphere(vectors, are_queries) - self.centre) / self.width

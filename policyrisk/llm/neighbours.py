@@ -8,6 +8,9 @@ How wide a window must be depends on the data, so it is measured: a bounded samp
 answered by brute force, and the width is the one that would have found the wanted share of their
 true neighbours. Windows are narrow where vectors cluster. For vectors without any structure they
 grow to a good part of the table, and the search is no cheaper than brute force.
+
+Each further curve narrows the windows, but shuffles all vectors once more. The trial gives the width
+for every number of curves, and the search takes the number that reaches the recall at the least cost.
 """
 
 import logging
@@ -35,21 +38,31 @@ log = logging.getLogger(__name__)
 MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 64, 16_384
 SCORES_AT_ONCE = 2**21
 
+# Shuffling a vector to a task takes about as long as scoring it against so many others.
+SCORES_PER_MOVE = 500
+
 
 @dataclass(frozen=True)
 class CurveSettings:
-    """``fit_rows`` rows set the grid, and ``trial_queries`` queries the window that reaches ``recall``."""
+    """``fit_rows`` rows set the grid, and ``trial_queries`` queries the curves and window for ``recall``."""
 
-    curves: int = 8
+    min_curves: int = 3
+    max_curves: int = 8
     recall: float = 0.95
     fit_rows: int = 4096
     trial_queries: int = 256
     seed: int = 0
 
+    def __post_init__(self):
+        if not (0 < self.min_curves <= self.max_curves and 0 < self.recall <= 1):
+            raise ValueError("Give a range of curves from 1 up, and a recall above 0 and at most 1.")
+
 
 def is_finite(vector: Column) -> Column:
     """Whether no component is null, NaN or infinite."""
-    return F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    # Looking for a value gives null, not false, where the array lacks it but holds a null.
+    nan, high, low = (F.array_contains(vector, F.lit(name).cast("float")) for name in ("nan", "inf", "-inf"))
+    return (nan | high | low).eqNullSafe(False)
 
 
 def nearest_neighbours(
@@ -71,11 +84,11 @@ def nearest_neighbours(
     """
     spark = rows.sparkSession
     vector = column(vector)
-    usable = F.when(is_finite(vector) & F.exists(vector, lambda x: x != 0), vector)
+    usable = F.when(is_finite(vector) & ((F.array_max(vector) > 0) | (F.array_min(vector) < 0)), vector)
     sides = (partial(one_per_id, side, row_id, usable) for side in (rows, queries))
     rows, queries = concurrently(spark, *sides)
 
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
     n_rows, width, longest = rows.agg(F.count("*"), F.max(F.size("vector")), F.max(length)).first()
     trial = _sample(queries, settings.trial_queries, settings.seed)
     if n_rows == 0 or trial.num_rows == 0:
@@ -83,20 +96,22 @@ def nearest_neighbours(
         return best_hits(hits, k).withColumnRenamed("id", row_id)
 
     sample = _matrix(_sample(rows, settings.fit_rows, settings.seed)["vector"], width)
-    places = _places(rows, queries, Curves(sample, longest, settings.curves, settings.seed), width)
+    places = _places(rows, queries, Curves(sample, longest, settings.max_curves, settings.seed), width)
     search = partial(_top_products, k=k, width=width)
-    reach = max(k, _needed_reach(rows, trial, places, search, k, settings.recall))
-    log.info("A recall of %s needs %d of %d rows on either side of a query.", settings.recall, reach, n_rows)
+    reaches = _needed_reaches(rows, trial, places, search, k, settings)
+    n_curves = _cheapest(reaches, n_rows, queries.count())
+    reach = max(k, reaches[n_curves])
+    log.info("Searching %d curves, %d of %d rows on either side of a query.", n_curves, reach, n_rows)
 
     block_rows = min(max(reach // 2, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
     first = F.greatest(F.lit(0), F.least(F.col("place") - reach, F.lit(n_rows - 1 - 2 * reach)))
     last = F.least(first + 2 * reach, F.lit(n_rows - 1))
 
     def in_blocks(vectors: DataFrame, own_places: DataFrame, start: Column, end: Column) -> DataFrame:
-        placed = merge_join(vectors, own_places, "id")
+        placed = merge_join(vectors, own_places.withColumn("places", F.slice("places", 1, n_curves)), "id")
         on_curves = placed.select("id", "vector", F.posexplode("places").alias("curve", "place"))
         stretch = F.sequence(F.floor(start / block_rows), F.floor(end / block_rows))
-        blocks = F.transform(stretch, lambda number: number * settings.curves + F.col("curve"))
+        blocks = F.transform(stretch, lambda number: number * n_curves + F.col("curve"))
         return on_curves.select(F.explode(blocks).alias("block"), "id", "vector")
 
     indexed = in_blocks(rows, places.where("NOT is_query"), F.col("place"), F.col("place"))
@@ -127,12 +142,15 @@ def _places(rows: DataFrame, queries: DataFrame, curves: Curves, width: int) ->
     both = keyed(rows, False).unionByName(keyed(queries, True))
     order = ["key", F.desc("is_query"), "id"]
     ordered = running_totals(materialize(both), ["curve"], order, {"n_rows": is_row})
-    by_curve = F.array_sort(F.collect_list(F.struct("curve", (F.col("n_rows") - is_row).alias("place"))))
-    return materialize(ordered.groupBy("is_query", "id").agg(by_curve["place"].alias("places")))
+    place = F.col("n_rows") - is_row
+    by_curve = F.array(*(F.max(F.when(F.col("curve") == curve, place)) for curve in range(len(curves))))
+    return materialize(ordered.groupBy("is_query", "id").agg(by_curve.alias("places")))
 
 
-def _needed_reach(rows: DataFrame, trial: pa.Table, places: DataFrame, search, k: int, recall: float) -> int:
-    """How far to look on either side for ``recall`` of the trial queries' true neighbours."""
+def _needed_reaches(
+    rows: DataFrame, trial: pa.Table, places: DataFrame, search, k: int, settings: CurveSettings
+) -> dict[int, int]:
+    """By the number of curves, how far to look on either side for the trial queries to reach the recall."""
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,9 +160,20 @@ def _needed_reach(rows: DataFrame, trial: pa.Table, places: DataFrame, search, k
     truth = best_hits(rows.mapInArrow(brute_force, "query_id long, id long, score double"), k)
     found = places.where("NOT is_query").join(F.broadcast(truth), "id")
     found = found.select(F.col("query_id").alias("id"), F.col("places").alias("found"))
-    gap = F.array_min(F.zip_with("places", "found", lambda own, other: F.abs(own - other)))
+    gaps = F.zip_with("places", "found", lambda own, other: F.abs(own - other))
     pairs = places.where("is_query").join(F.broadcast(found), "id")
-    return pairs.agg(F.ceil(F.percentile(gap, recall))).first()[0] or 0
+    choices = range(settings.min_curves, settings.max_curves + 1)
+    needed = (F.ceil(F.percentile(F.array_min(F.slice(gaps, 1, n)), settings.recall)) for n in choices)
+    return {n_curves: reach or 0 for n_curves, reach in zip(choices, pairs.agg(*needed).first())}
+
+
+def _cheapest(reaches: dict[int, int], n_rows: int, n_queries: int) -> int:
+    """The number of curves for which moving the rows and scoring the windows cost least together."""
+
+    def cost(n_curves: int) -> int:
+        return n_curves * (n_rows * SCORES_PER_MOVE + n_queries * min(2 * reaches[n_curves], n_rows))
+
+    return min(reaches, key=cost)
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:

@@ -78,15 +78,29 @@ def test_clustered_vectors_need_narrow_windows_also_if_a_third_are_copies(spark,
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     vectors = dict(enumerate(rng.permutation(points).astype(np.float32).tolist()))
     vectors |= dict.fromkeys(copies, vectors[0])
-    reaches, measure = [], neighbours._needed_reach
-    monkeypatch.setattr(neighbours, "_needed_reach", lambda *a: reaches.append(measure(*a)) or reaches[0])
+    reaches, measure = {}, neighbours._needed_reaches
+    monkeypatch.setattr(neighbours, "_needed_reaches", lambda *a: reaches.update(measure(*a)) or reaches)
 
     table = small_table(spark, list(vectors.items()), VECTORS)
     few_trials = neighbours.CurveSettings(trial_queries=20, fit_rows=200)
     asked = table.where("vec_id % 20 = 0")
     found = neighbours.nearest_neighbours(table, asked, 10, settings=few_trials).collect()
     expected = brute_force(vectors, range(0, 3000, 20), 10, dense_product)
-    assert reaches[0] < 30 and recall(found, expected) >= 0.9
+    assert reaches[neighbours._cheapest(reaches, 3000, 150)] < 30 and recall(found, expected) >= 0.9
+
+
+def test_a_further_curve_is_taken_only_if_its_narrower_windows_repay_its_shuffle():
+    reaches = {3: 90_000, 4: 20_000, 5: 19_000}
+    assert neighbours._cheapest(reaches, n_rows=10**9, n_queries=1000) == 3
+    assert neighbours._cheapest(reaches, n_rows=10**9, n_queries=10**8) == 4
+
+
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_a_vector_is_finite_only_if_all_its_components_are(spark, kind):
+    vectors = [[], [0.0, -3e38], None, [1.0, None], [None, NAN], [1.0, NAN], [INF], [-INF, 1.0]]
+    table = small_table(spark, [(vector,) for vector in vectors], f"vector array<{kind}>")
+    found = [row[0] for row in table.select(neighbours.is_finite(table.vector)).collect()]
+    assert found == [True] * 2 + [False] * 6
 
 
 def test_long_vectors_win_over_near_ones(spark):
