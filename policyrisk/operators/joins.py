@@ -126,12 +126,17 @@ class Lookup:
         else:
             self.table = materialize(table)
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Append the table's other columns to ``rows``; they are null for an unknown key."""
+    def attach(
+        self, rows: DataFrame, census: DataFrame | None = None, census_rows: Column | None = None
+    ) -> DataFrame:
+        """Append the table's other columns to ``rows``; they are null for an unknown key.
+
+        If the table is large, a ``census`` saves reading the rows twice (see ``salted_join``).
+        """
         if self.is_small:
             return _in_order_of(rows, rows.join(F.broadcast(self.table), self.key, "left"))
         if not rows.isStreaming:
-            return salted_join(rows, self.table, self.key, "left")
+            return salted_join(rows, self.table, self.key, "left", census, census_rows)
         sliced = rows.withColumn("_slice", F.spark_partition_id() % STREAM_SLICES)
         repeated = self.table.withColumn("_slice", F.explode(F.lit(list(range(STREAM_SLICES)))))
         return _in_order_of(rows, sliced.join(repeated, [*self.key, "_slice"], "left").drop("_slice"))
