@@ -66,10 +66,9 @@ def page_chunks(
     )
     # Payloads with the same SHA-1 can be made on purpose, so equality rests on SHA-256.
     pages = pages.withColumn("content", F.unhex(F.sha2("payload", 256)))
-    copies = pages.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
-    originals = copies.agg(F.max("id").alias("original"), F.min("id").alias("first"))
-    originals = originals.where("first < original")
-    pages = Lookup(originals.drop("first"), ["content"]).attach(pages)
+    original = F.max(F.when(F.length("payload") >= min_revisit_bytes, F.col("id"))).alias("original")
+    copied = materialize(pages.groupBy("content").agg(original, F.count("*").alias("n")).where("n > 1"))
+    pages = Lookup(copied.drop("n"), ["content"]).attach(pages, census=copied, census_rows=F.col("n"))
 
     is_revisit = F.col("id") < F.col("original")
     records = pages.select(

@@ -79,6 +79,20 @@ def test_a_revisit_finds_its_own_payload_among_pages_that_share_an_id(spark, tmp
     assert_same_rows(queries.archived_pages(spark, str(tmp_path)).collect(), expected)
 
 
+def test_pages_are_read_twice_even_if_too_many_have_copies_for_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    pages = small_table(spark, [(i, "u", str(i % 5)) for i in range(20)], PAGES).mapInArrow(counting, PAGES)
+    assert [row.record_type for row in warc.page_chunks(pages, DATE).collect()].count("revisit") == 15
+    assert n_read.value == 2 * 20
+
+
 def test_records_are_written_as_the_standard_spells_them(spark, tmp_path):
     rows = [(1, "u", "hello"), (2, "http://example.org/", "hello"), (3, "u", "x"), (4, "u", "x")]
     chunks = warc.page_chunks(small_table(spark, rows, PAGES), DATE, min_revisit_bytes=2, chunk_bytes=2)
