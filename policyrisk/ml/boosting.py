@@ -71,7 +71,8 @@ def _fit_together(rows: DataFrame, encoding: Encoding, fits: Sequence[Fit], max_
     source = np.array(encoding.sources)[bins.feature]
     growers = [_Grower(fit.settings, bins, np.isin(source, list(fit.inputs))) for fit in fits]
 
-    blocks = TrainingBlocks(rows, bins, n_rows, len(fits))
+    max_passes = max(fit.settings.n_estimators * fit.settings.max_depth for fit in fits)
+    blocks = TrainingBlocks(rows, bins, n_rows, len(fits), max_passes)
     try:
         while wanted := {i: grower.wanted() for i, grower in enumerate(growers) if not grower.is_done()}:
             for i, histograms in blocks.histograms(wanted).items():

@@ -32,6 +32,10 @@ MAX_ROWS_PER_TASK = 2_000_000
 MAX_GATHERED_BYTES = 64 * 2**20
 MAX_GATHERED_RESULTS = 64
 
+# Collecting the tasks' own histograms saves a pass its second stage. The passes share this allowance
+# for that; where a share is too small, the executors add up the histograms and send only their total.
+MAX_PARTIAL_BYTES = 256 * 2**20
+
 
 class TrainingBlocks:
     """The training rows, cached on the executors with their log odds under each fit.
@@ -41,7 +45,7 @@ class TrainingBlocks:
     recomputed from the last checkpoint.
     """
 
-    def __init__(self, rows: DataFrame, bins: Bins, n_rows: int, n_fits: int):
+    def __init__(self, rows: DataFrame, bins: Bins, n_rows: int, n_fits: int, max_passes: int):
         n_columns, bin_type = len(bins.first), bins.first.dtype
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,6 +71,7 @@ class TrainingBlocks:
         self._blocks.checkpoint()
         self._bins = bins
         self._n_passes = 0
+        self._allowance = MAX_PARTIAL_BYTES // max_passes
         self._pending: list[tuple[int, list[int], list[float]]] = []
 
     def add_tree(self, fit: int, splits: list[int], leaves: list[float]) -> None:
@@ -117,7 +122,7 @@ class TrainingBlocks:
         if is_checkpoint := self._n_passes % (PASSES_PER_REFRESH * REFRESHES_PER_CHECKPOINT) == 0:
             current.checkpoint()
         sums = np.zeros(math.prod(shape), complex)
-        sums += _total(current.mapPartitions(add_up), self._n_tasks, sums.nbytes)
+        sums += _total(current.mapPartitions(add_up), self._n_tasks, sums.nbytes, self._allowance)
         if cached is not self._blocks:
             cached.unpersist()
         if is_checkpoint:
@@ -131,10 +136,13 @@ class TrainingBlocks:
         remove_checkpoint(self._spark, self._checkpointed)
 
 
-def _total(arrays: RDD, n_arrays: int, n_bytes: int) -> np.ndarray:
-    """Add up one array from each partition, in as many steps as their size requires; 0 for none."""
+def _total(arrays: RDD, n_arrays: int, n_bytes: int, allowance: int) -> np.ndarray:
+    """Add up one array from each partition, in as many steps as their size requires; 0 for none.
+
+    Several arrays are collected only if together they have at most ``allowance`` bytes.
+    """
     at_once = min(max(MAX_GATHERED_BYTES // n_bytes, 2), MAX_GATHERED_RESULTS)
-    while n_arrays > at_once:
+    while n_arrays > min(at_once, max(allowance // n_bytes, 1)):
         n_arrays = math.ceil(n_arrays / at_once)
         keyed = arrays.mapPartitionsWithIndex(lambda index, own: ((index // at_once, array) for array in own))
         arrays = keyed.reduceByKey(np.add, n_arrays, partitionFunc=int).values()

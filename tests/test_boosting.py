@@ -111,6 +111,25 @@ def test_few_bytes_are_collected_at_ten_thousand_levels(spark, monkeypatch):
     assert "kind_9999" in [encoding.features[feature] for feature in ensembles[0].feature[0]]
 
 
+def test_collected_bytes_do_not_grow_with_the_number_of_tasks(spark, monkeypatch):
+    gathered, collect = [], RDD.collect
+
+    def measuring(rdd):
+        results = collect(rdd)
+        gathered.append(sum(result.nbytes for result in results))
+        raise InterruptedError
+
+    monkeypatch.setattr(RDD, "collect", measuring)
+    encoding = Encoding(("a",), ())
+    rows = encoding.encode(spark.range(1000).selectExpr("id % 250 AS a"))
+    fits = [Fit(F.expr("int(a > 99)"), ["a"], Settings(300, max_depth=4)) for _ in range(40)]
+    for rows_per_task in (500, 100):
+        monkeypatch.setattr(passes, "MAX_ROWS_PER_TASK", rows_per_task)
+        with pytest.raises(InterruptedError):
+            fit_boosted_trees(rows, encoding, fits)
+    assert gathered == [40 * 251 * 16] * 2
+
+
 def test_every_leaf_is_a_newton_step_from_all_earlier_trees(arrays, model):
     features, labels = (part[:N_TRAIN] for part in arrays)
     log_odds = np.zeros(N_TRAIN)
