@@ -1,5 +1,6 @@
 """The bins into which training rows are sorted, one per source column, and the splits between them."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -38,6 +39,7 @@ class Bins:
         self.column, self.feature, self.threshold = map(np.array, zip(*bins))
         self.is_split = self.threshold > -np.inf
         self.first = np.flatnonzero(~self.is_split).astype(np.min_scalar_type(len(bins)))
+        self.widths = np.bincount(self.column).tolist()
         is_level = self.column > len(cuts)
         last_of_column = np.append(self.first[1:], len(bins))[self.column] - 1
         self.last_right = np.where(is_level, np.arange(len(bins)), last_of_column).astype(self.first.dtype)
@@ -54,6 +56,45 @@ class Bins:
         return bins
 
 
+class Bundles:
+    """Columns taken together, with a cell for each combination of their bins, all under one numbering.
+
+    Most columns have few bins. A row is then added into one cell per bundle, not into one bin per
+    column, and the sums of the bins follow from those of the cells. A bundle of several columns has
+    at most ``max_cells`` cells.
+    """
+
+    def __init__(self, widths: Sequence[int], max_cells: int):
+        self.widths = list(widths)
+        self.members: list[list[int]] = []
+        for column in sorted(range(len(widths)), key=lambda column: -widths[column]):
+            roomy = (own for own in self.members if self._size(own) * widths[column] <= max_cells)
+            if (bundle := next(roomy, None)) is None:
+                self.members.append(bundle := [])
+            bundle.append(column)
+        *self.starts, self.n_cells = np.cumsum([0, *map(self._size, self.members)]).tolist()
+
+    def cells_of(self, by_column: np.ndarray) -> np.ndarray:
+        """The rows' cells in each bundle, from their bins in each column, counted from its first."""
+        cells = [
+            start + np.ravel_multi_index(tuple(by_column[own]), [self.widths[column] for column in own])
+            for start, own in zip(self.starts, self.members)
+        ]
+        return np.array(cells, np.min_scalar_type(self.n_cells))
+
+    def by_bin(self, by_cell: np.ndarray) -> np.ndarray:
+        """Sums by node and cell as sums by node and bin."""
+        parts = {}
+        for own, joint in zip(self.members, np.split(by_cell, self.starts[1:], axis=1)):
+            for column in own:
+                joint = joint.reshape(len(by_cell), self.widths[column], -1)
+                parts[column], joint = joint.sum(axis=2), joint.sum(axis=1)
+        return np.hstack([parts[column] for column in range(len(self.widths))])
+
+    def _size(self, columns: Sequence[int]) -> int:
+        return math.prod(self.widths[column] for column in columns)
+
+
 def find_cuts(rows: DataFrame, n_numbers: int, max_bins: int) -> tuple[list[list[float]], int]:
     """For each number, the values at which its bins end; and the number of rows.
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
-from policyrisk.ml.bins import Bins
+from policyrisk.ml.bins import Bins, Bundles
 from policyrisk.ml.trees import Batch, descend, logistic
 from policyrisk.operators.encoding import CODES
 from policyrisk.sources.scratch import remove_checkpoint, shared_folder
@@ -24,7 +24,11 @@ GRADIENT_STEP = 2.0**-20
 PASSES_PER_REFRESH = 12
 REFRESHES_PER_CHECKPOINT = 8
 
-BLOCK_ROWS = 4096
+# A bundle's cells are to fit the processor's cache, and to be far fewer than the rows added into them.
+MAX_CELLS_PER_BUNDLE = 2048
+MIN_ROWS_PER_CELL = 32
+
+BLOCK_ROWS = 30_000
 MIN_ROW_FITS_PER_TASK = 40_000
 MAX_ROWS_PER_TASK = 2_000_000
 
@@ -40,36 +44,52 @@ MAX_PARTIAL_BYTES = 256 * 2**20
 class TrainingBlocks:
     """The training rows, cached on the executors with their log odds under each fit.
 
-    A block is (the bins of its rows, labels, log odds). Blocks form an RDD because a pass is so short
+    A block is (its rows' bins, cells, labels, log odds). Blocks form an RDD because a pass is so short
     that planning a query for it would double its time. Blocks that are lost with an executor are
     recomputed from the last checkpoint.
     """
 
     def __init__(self, rows: DataFrame, bins: Bins, n_rows: int, n_fits: int, max_passes: int):
-        n_columns, bin_type = len(bins.first), bins.first.dtype
+        n_columns, bin_type = len(bins.first), np.min_scalar_type(max(bins.widths) - 1)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for start in range(0, len(batch), BLOCK_ROWS):
                     codes, labels = batch.slice(start, BLOCK_ROWS).columns
-                    parts = {"bins": bins.of(Batch(codes)), "labels": labels.flatten().to_numpy()}
+                    binned = (bins.of(Batch(codes)) - bins.first).astype(bin_type)
+                    parts = {"bins": binned, "labels": labels.flatten().to_numpy()}
                     yield pa.record_batch({name: [part.tobytes()] for name, part in parts.items()})
 
-        def to_block(row):
-            binned = np.frombuffer(row.bins, bin_type).reshape(-1, n_columns)
-            labels = np.frombuffer(row.labels, np.int8).reshape(-1, n_fits).T.copy()
-            return binned, labels, np.zeros(labels.shape, np.float32)
+        def to_block(pieces):
+            binned, labels = map(b"".join, zip(*pieces))
+            by_column = np.frombuffer(binned, bin_type).reshape(-1, n_columns).T.copy()
+            labels = np.frombuffer(labels, np.int8).reshape(-1, n_fits).T.copy()
+            log_odds = np.zeros(labels.shape, np.float32)
+            return by_column, bundles.cells_of(by_column), dict(enumerate(labels)), dict(enumerate(log_odds))
+
+        def to_blocks(packed):
+            pieces = []
+            for piece in packed:
+                pieces.append(piece)
+                if sum(len(own.labels) for own in pieces) >= BLOCK_ROWS * n_fits:
+                    yield to_block(pieces)
+                    pieces = []
+            if pieces:
+                yield to_block(pieces)
 
         self._spark = rows.sparkSession
         cores = self._spark.sparkContext.defaultParallelism
         worthwhile = min(cores, math.ceil(n_rows * n_fits / MIN_ROW_FITS_PER_TASK))
         self._n_tasks = max(worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK), 2)
+        max_cells = min(n_rows // self._n_tasks // MIN_ROWS_PER_CELL, MAX_CELLS_PER_BUNDLE)
+        bundles = Bundles(bins.widths, max_cells)
         dealt = rows.select(CODES, LABELS).repartition(self._n_tasks)
         packed = dealt.mapInArrow(pack, "bins binary, labels binary")
         shared_folder(self._spark)
-        self._blocks = self._checkpointed = packed.rdd.map(to_block).persist(StorageLevel.MEMORY_AND_DISK)
+        blocks = packed.rdd.mapPartitions(to_blocks)
+        self._blocks = self._checkpointed = blocks.persist(StorageLevel.MEMORY_AND_DISK)
         self._blocks.checkpoint()
-        self._bins = bins
+        self._bins, self._bundles = bins, bundles
         self._n_passes = 0
         self._allowance = MAX_PARTIAL_BYTES // max_passes
         self._pending: list[tuple[int, list[int], list[float]]] = []
@@ -83,37 +103,39 @@ class TrainingBlocks:
 
         For each fit, the result is indexed by those nodes and by bin. Its real part is the sum of the
         gradients and its imaginary part that of the Hessians, so that one addition does for both.
+        A fit that is not wanted is finished, and leaves the cache.
         """
-        pending, column, last_right = list(self._pending), self._bins.column, self._bins.last_right
+        bundles = self._bundles
+        pending = [
+            (fit, self._ranges(splits), np.float32(leaves))
+            for fit, splits, leaves in self._pending
+            if fit in wanted
+        ]
+        growing = {fit: (self._ranges(splits), list(nodes)) for fit, (splits, nodes) in wanted.items()}
         ends = np.cumsum([len(nodes) for _, nodes in wanted.values()]).tolist()
-        shape = (ends[-1], len(column))
-
-        def nodes_below(splits: list[int], by_column: np.ndarray) -> np.ndarray:
-            splits = np.array(splits, last_right.dtype)
-            own = by_column[column[splits]]
-            return descend((own >= splits[:, None]) & (own <= last_right[splits, None])) - len(splits)
+        shape = (ends[-1], len(self._bins.column))
 
         def catch_up(block):
-            binned, labels, log_odds = block
-            by_column, log_odds = binned.T.copy(), log_odds.copy()
-            for fit, splits, leaves in pending:
-                log_odds[fit] += np.float32(leaves).take(nodes_below(splits, by_column))
-            return binned, labels, log_odds
+            by_column, cells, *by_fit = block
+            labels, log_odds = ({fit: own[fit] for fit in growing} for own in by_fit)
+            for fit, ranges, leaves in pending:
+                log_odds[fit] = log_odds[fit] + leaves.take(_nodes_below(ranges, by_column))
+            return by_column, cells, labels, log_odds
 
         def add_up(blocks):
-            sums = np.zeros(math.prod(shape), complex)
-            for binned, labels, log_odds in blocks:
-                by_column = binned.T.copy()
-                for (fit, (splits, nodes)), end in zip(wanted.items(), ends):
-                    start_of = np.full(len(splits) + 1, -1)
-                    start_of[nodes] = np.arange(end - len(nodes), end) * shape[1]
-                    starts = start_of.take(nodes_below(splits, by_column))
-                    rows = np.flatnonzero((starts >= 0) & (labels[fit] >= 0))
-                    p = logistic(log_odds[fit].take(rows).astype(float))
-                    slopes = np.rint((p - labels[fit].take(rows) + 1j * p * (1 - p)) / GRADIENT_STEP)
-                    places = binned.take(rows, axis=0) + starts.take(rows)[:, None]
-                    np.add.at(sums, places.ravel(), slopes.repeat(binned.shape[1]))
-            yield sums
+            sums = np.zeros(ends[-1] * bundles.n_cells, complex)
+            for by_column, cells, labels, log_odds in blocks:
+                for (fit, (ranges, nodes)), end in zip(growing.items(), ends):
+                    reached = _nodes_below(ranges, by_column)
+                    is_wanted = np.logical_or.reduce([reached == node for node in nodes])
+                    rows = np.flatnonzero(is_wanted & (labels[fit] >= 0))
+                    start_of = np.zeros(len(ranges) + 1, np.intp)
+                    start_of[nodes] = np.arange(end - len(nodes), end) * bundles.n_cells
+                    starts = start_of.take(reached.take(rows))
+                    slopes = _slopes(log_odds[fit].take(rows), labels[fit].take(rows))
+                    for own in cells:
+                        np.add.at(sums, starts + own.take(rows), slopes)
+            yield bundles.by_bin(sums.reshape(-1, bundles.n_cells)).ravel()
 
         self._n_passes += 1
         cached, current = self._blocks, self._blocks.map(catch_up)
@@ -135,6 +157,31 @@ class TrainingBlocks:
         self._blocks.unpersist()
         remove_checkpoint(self._spark, self._checkpointed)
 
+    def _ranges(self, splits: list[int]) -> list[list[int]]:
+        """For each split, its column, and the lowest and highest of that column's bins that go right."""
+        splits = np.array(splits, int)
+        columns = self._bins.column[splits]
+        first = self._bins.first[columns]
+        return np.column_stack([columns, splits - first, self._bins.last_right[splits] - first]).tolist()
+
+
+def _nodes_below(ranges: Sequence[Sequence[int]], by_column: np.ndarray) -> np.ndarray:
+    """The node that each row reaches below a tree's top levels, counted from the left."""
+    goes_right = np.empty((len(ranges), by_column.shape[1]), bool)
+    for outcome, (column, lowest, highest) in zip(goes_right, ranges):
+        # A range of several bins always runs to the end of its column.
+        (np.equal if lowest == highest else np.greater_equal)(by_column[column], lowest, out=outcome)
+    return descend(goes_right) - len(ranges)
+
+
+def _slopes(log_odds: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Gradients as real parts and Hessians as imaginary ones, in whole ``GRADIENT_STEP``s."""
+    p = logistic(log_odds.astype(float))
+    slopes = np.empty(len(p), complex)
+    slopes.real = np.rint((p - labels) * (1 / GRADIENT_STEP))
+    slopes.imag = np.rint(p * (1 - p) * (1 / GRADIENT_STEP))
+    return slopes
+
 
 def _total(arrays: RDD, n_arrays: int, n_bytes: int, allowance: int) -> np.ndarray:
     """Add up one array from each partition, in as many steps as their size requires; 0 for none.

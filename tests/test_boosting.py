@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from policyrisk.ml import passes, prediction
-from policyrisk.ml.bins import find_cuts
+from policyrisk.ml.bins import Bundles, find_cuts
 from policyrisk.ml.boosting import Fit, Settings, fit_boosted_trees
 from policyrisk.ml.search import Search, tune
 from policyrisk.ml.trees import Batch, logistic
@@ -130,6 +130,18 @@ def test_collected_bytes_do_not_grow_with_the_number_of_tasks(spark, monkeypatch
     assert gathered == [40 * 251 * 16] * 2
 
 
+@pytest.mark.parametrize("max_cells, n_bundles", [(0, 8), (16, 4), (2048, 2)])
+def test_bundles_give_the_sums_of_all_bins_from_fewer_additions(max_cells, n_bundles):
+    rng, widths = np.random.default_rng(2), [1, 2, 300, 2, 3, 5, 2, 7]
+    by_column = np.array([rng.integers(0, width, 500) for width in widths], np.uint16)
+    weights, bundles = rng.integers(-99, 99, 500), Bundles(widths, max_cells)
+    cells = bundles.cells_of(by_column)
+    assert len(cells) == n_bundles
+    by_cell = sum(np.bincount(own, weights, bundles.n_cells) for own in cells)
+    expected = np.hstack([np.bincount(own, weights, width) for own, width in zip(by_column, widths)])
+    np.testing.assert_array_equal(bundles.by_bin(by_cell[None])[0], expected)
+
+
 def test_every_leaf_is_a_newton_step_from_all_earlier_trees(arrays, model):
     features, labels = (part[:N_TRAIN] for part in arrays)
     log_odds = np.zeros(N_TRAIN)
