@@ -23,7 +23,7 @@ class Batch:
         self.n_rows = len(codes)
         self.numbers = numbers.flatten().to_numpy().reshape(self.n_rows, -1).T.copy()
         features = levels.flatten().to_numpy() + len(self.numbers)
-        order = np.argsort(features, kind="stable")
+        order = np.argsort(features.astype(np.min_scalar_type(features.max(initial=0))), kind="stable")
         self.set_features = features[order]
         self.set_rows = np.repeat(np.arange(self.n_rows), levels.value_lengths().to_numpy())[order]
 
@@ -57,7 +57,7 @@ class Ensemble(NamedTuple):
         """The batch's log odds after each of the given numbers of trees."""
         total, reached = 0.0, {}
         for tree, leaves in enumerate(self.first(max(stages))._leaves(batch)):
-            total = total + self.value[tree, leaves]
+            total = total + self.value[tree].take(leaves)
             if tree + 1 in stages:
                 reached[tree + 1] = total
         return np.stack([reached[stage] for stage in stages])
@@ -86,9 +86,12 @@ class Ensemble(NamedTuple):
 def descend(goes_right: np.ndarray) -> np.ndarray:
     """Given each row's outcome at all nodes of a tree's top levels, the node below them that it reaches."""
     n_nodes, n_rows = goes_right.shape
-    node, rows = np.zeros(n_rows, np.int64), np.arange(n_rows)
-    for _ in range(n_nodes.bit_length()):
-        node = 2 * node + 1 + goes_right.take(node * n_rows + rows)
+    node = np.zeros(n_rows, np.min_scalar_type(2 * n_nodes))
+    for level in range(n_nodes.bit_length()):
+        right = np.zeros(n_rows, bool)
+        for own in range(2**level - 1, 2 ** (level + 1) - 1):
+            right |= (node == own) & goes_right[own]
+        node = node + node + 1 + right.view(np.uint8)
     return node
 
 

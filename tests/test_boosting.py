@@ -11,7 +11,7 @@ from policyrisk.ml import passes, prediction
 from policyrisk.ml.bins import Bundles, find_cuts
 from policyrisk.ml.boosting import Fit, Settings, fit_boosted_trees
 from policyrisk.ml.search import Search, tune
-from policyrisk.ml.trees import Batch, logistic
+from policyrisk.ml.trees import Batch, descend, logistic
 from policyrisk.operators.encoding import CODES, FEATURES, Encoding
 from policyrisk.operators.sampling import stratified_fold
 from policyrisk.sources.scratch import materialize
@@ -142,6 +142,16 @@ def test_bundles_give_the_sums_of_all_bins_from_fewer_additions(max_cells, n_bun
     np.testing.assert_array_equal(bundles.by_bin(by_cell[None])[0], expected)
 
 
+@pytest.mark.parametrize("depth, n_bytes", [(0, 1), (4, 1), (7, 1), (8, 2)])
+def test_rows_descend_in_the_narrowest_numbers_that_name_all_nodes(depth, n_bytes):
+    goes_right = np.random.default_rng(depth).random((2**depth - 1, 200)) < 0.8
+    expected = np.zeros(200, int)
+    for _ in range(depth):
+        expected = 2 * expected + 1 + goes_right[expected, np.arange(200)]
+    reached = descend(goes_right)
+    assert reached.tolist() == expected.tolist() and reached.itemsize == n_bytes
+
+
 def test_every_leaf_is_a_newton_step_from_all_earlier_trees(arrays, model):
     features, labels = (part[:N_TRAIN] for part in arrays)
     log_odds = np.zeros(N_TRAIN)
