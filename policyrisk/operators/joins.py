@@ -46,6 +46,7 @@ def salted_join(
     how: str = "inner",
     census: DataFrame | None = None,
     census_rows: Column | None = None,
+    min_tasks: int = 1,
 ) -> DataFrame:
     """Join ``rows``, where a key can be hot, to ``other``, where none is.
 
@@ -53,7 +54,8 @@ def salted_join(
     into slices, and only that key's rows of ``other`` are repeated for each slice. Keys are counted
     in ``census``, if there is a table with about the same keys that is cheaper to read than
     ``rows``; each of its rows stands for ``census_rows``, or for one. The counts affect the speed,
-    never the result. Columns keep their order.
+    never the result. Columns keep their order. ``min_tasks`` replaces the session's number of shuffle
+    partitions where that is lower.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot be {how!r}")
@@ -65,6 +67,8 @@ def salted_join(
     every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
     left = rows.join(hot, key, "left").withColumn("_slice", own_slice).drop("_slices")
     right = other.join(hot, key, "left").withColumn("_slice", every_slice).drop("_slices")
+    if min_tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        left, right = (side.repartition(min_tasks, *key, "_slice") for side in (left, right))
     return _in_order_of(rows, left.join(right, [*key, "_slice"], how).drop("_slice"))
 
 

@@ -1,6 +1,7 @@
 """From raw transactions to the prepared table, and to one row of model columns per policy.
 
-Whole rows are shuffled twice: to drop copies, and to meet their policy's summary. Filters on a row's
+Whole rows are shuffled to meet their policy's summary, and those that may have a copy once before.
+``prepare`` reads whole rows only once, and so shuffles all that it keeps twice. Filters on a row's
 own values reach the scan, so only the rows that are kept are moved. The summary, which also tells
 the hot policies, and the tiers come from separate scans of a few columns, over all rows.
 """
@@ -25,6 +26,7 @@ from policyrisk.plans.transactions import (
     with_term_values,
 )
 from policyrisk.schema import POLICY, REQUIRED_COLUMNS, TRANSACTION_COLUMNS, conform, require_columns
+from policyrisk.session import sorting_tasks
 from policyrisk.sources.scratch import materialize
 
 ENRICHED_COLUMNS = (
@@ -77,7 +79,8 @@ def prepare(raw: DataFrame, tiers: Tiers | None = None) -> DataFrame:
 
     Tiers are learnt from ``raw`` unless those of another history are given.
     """
-    return _prepare(clean(raw), raw, tiers or Tiers.learn(raw)).selectExpr(*PREPARED_COLUMNS)
+    cleaned = clean(raw, one_scan=True)
+    return _prepare(cleaned, raw, tiers or Tiers.learn(raw)).selectExpr(*PREPARED_COLUMNS)
 
 
 def prepare_as_of(raw: DataFrame, day: date) -> DataFrame:
@@ -111,7 +114,10 @@ def _prepare(cleaned: DataFrame, raw: DataFrame, tiers: Tiers, more: DataFrame |
 
 def _join_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:
     summary = materialize(summary)
-    return salted_join(rows, summary.drop("n_rows"), [POLICY], census=summary, census_rows=F.col("n_rows"))
+    n_tasks = sorting_tasks(rows.sparkSession, summary.agg(F.sum("n_rows")).first()[0] or 0)
+    return salted_join(
+        rows, summary.drop("n_rows"), [POLICY], census=summary, census_rows=F.col("n_rows"), min_tasks=n_tasks
+    )
 
 
 def with_row_features(rows: DataFrame, tiers: Tiers) -> DataFrame:

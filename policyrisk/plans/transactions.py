@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from policyrisk import rules
 from policyrisk.functions.values import band, fingerprint, flag, group_of, written_premium
 from policyrisk.operators import cleaning
+from policyrisk.operators.copies import drop_copies
 from policyrisk.operators.ranking import number_rows
 from policyrisk.schema import DATE_COLUMNS, POLICY, TRANSACTION_TYPES, conform
 
@@ -41,9 +42,14 @@ def standardize(raw: DataFrame, *columns: str, strict: bool = False) -> DataFram
     return relabel_claims(rows) if "transaction_type" in rows.columns else rows
 
 
-def clean(raw: DataFrame, strict: bool = False) -> DataFrame:
-    """Drop exact copies, then standardize. Rows that only cleaning makes equal all stay."""
-    return standardize(conform(raw).distinct(), strict=strict)
+def clean(raw: DataFrame, strict: bool = False, one_scan: bool = False) -> DataFrame:
+    """Drop exact copies, then standardize. Rows that only cleaning makes equal all stay.
+
+    Only rows that may have a copy are shuffled. With ``one_scan``, ``raw`` is read once instead of
+    three times, and all rows that pass the caller's filters are shuffled.
+    """
+    rows = conform(raw)
+    return standardize(rows.distinct() if one_scan else drop_copies(rows), strict=strict)
 
 
 def report_invalid_dates(raw: DataFrame) -> dict[str, int]:

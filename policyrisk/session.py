@@ -1,5 +1,6 @@
 """Getting a Spark session, and running several of its actions at once."""
 
+import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -16,6 +17,10 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# So many whole transactions take about 200 MB in a sort. Fewer than the least are not worth a task.
+MAX_SORTED_ROWS_PER_TASK = 250_000
+MIN_SORTED_ROWS_PER_TASK = 10_000
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master, memory and partition counts are left to spark-submit."""
@@ -28,6 +33,12 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def sorting_tasks(spark: SparkSession, n_rows: int) -> int:
+    """Among how many tasks to deal wide rows, so that each sorts its share in memory."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, n_rows // MIN_SORTED_ROWS_PER_TASK)
+    return max(worthwhile, math.ceil(n_rows / MAX_SORTED_ROWS_PER_TASK), 1)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions side by side, so that one's last tasks do not idle the cluster."""
     with ThreadPoolExecutor(len(actions)) as pool:
