@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from policyrisk.functions.names import quoted
 from policyrisk.functions.parsing import parse_date
+from policyrisk.operators.copies import drop_copies
 from policyrisk.operators.joins import KeySet, merge_join
+from policyrisk.operators.sorting import sort_in_runs
 from policyrisk.plans import score_log
 from policyrisk.plans.preparation import prepare_distinct
 from policyrisk.plans.tiers import TIER_COLUMNS, Tiers, code_volumes
@@ -27,7 +29,7 @@ PREPARED, APPLIED = "prepared", "applied_transactions"
 
 # The history's files are sorted by this column: the month of booking within its century, or -1.
 BOOKING_MONTH = "booking_month"
-# The files of applied transactions are sorted by this column: the policy, with 0 for none.
+# The files of applied transactions are sorted in runs by this column: the policy, with 0 for none.
 OWNER = "owner"
 
 
@@ -89,22 +91,26 @@ def refresh_prepared(store: Store, rows: DataFrame) -> None:
     is read only if that moves a tier, and then only the policies with such a code are rewritten.
     """
     rows = conform(rows)
-    keyed = with_row_key(rows.distinct()).withColumn(OWNER, F.coalesce(POLICY, F.lit(0)))
     change = _update_prepared if store.has_table(PREPARED) else _start_prepared
-    _apply_once(store, PREPARED, rows, partial(change, keyed))
+    _apply_once(store, PREPARED, rows, partial(change, rows))
     store.tidy(APPLIED)
 
 
+def _with_owner(rows: DataFrame) -> DataFrame:
+    """The distinct rows with their key and ``OWNER``."""
+    return with_row_key(drop_copies(rows)).withColumn(OWNER, F.coalesce(POLICY, F.lit(0)))
+
+
 def _start_prepared(rows: DataFrame, load: Load) -> None:
-    arrived = load.append(APPLIED, rows.sortWithinPartitions(OWNER))
+    arrived = load.append(APPLIED, sort_in_runs(_with_owner(rows), OWNER))
     load.replace(PREPARED, prepare_distinct(arrived, _store_volumes(load, partial(code_volumes, arrived))))
 
 
 def _update_prepared(rows: DataFrame, load: Load) -> None:
-    store, rows = load.store, materialize(rows)
+    store, rows = load.store, materialize(_with_owner(rows))
     known = materialize(KeySet(rows, OWNER).pick_from_sorted(store.read(APPLIED)))
     fresh = rows.join(known, ROW_KEY, "left_anti").to(rows.schema)
-    arrived = load.append(APPLIED, fresh.sortWithinPartitions(OWNER))
+    arrived = load.append(APPLIED, sort_in_runs(fresh, OWNER))
     touched = KeySet(arrived, OWNER)
     if touched.size == 0:
         return

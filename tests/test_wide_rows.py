@@ -4,7 +4,7 @@ import pytest
 
 from policyrisk import session
 from policyrisk.catalog import QUERIES
-from policyrisk.operators import copies
+from policyrisk.operators import copies, sorting
 from policyrisk.plans import preparation
 from policyrisk.sources.tables import read_transactions, small_table
 from tests.comparing import assert_same_rows
@@ -57,3 +57,16 @@ def test_enriching_compares_only_copies_and_joins_in_bounded_tasks(
     (shuffle,) = [node for node in nodes(enriched, "Exchange") if width(node) > 20 and "_slice" in node]
     assert ", 14)" in shuffle
     assert_same_rows(enriched.collect(), expected)
+
+
+def test_runs_are_sorted_where_they_lie(spark, nodes, settings, monkeypatch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 10})
+    monkeypatch.setattr(sorting, "RUN_BYTES", 40 * 8)
+    runs = sorting.sort_in_runs(spark.range(99, -1, -1, 1), "id")
+    assert [row.id for row in runs.collect()] == [*range(60, 100), *range(20, 60), *range(20)]
+    assert not nodes(runs, "Exchange|Sort")
+
+
+def test_a_first_refresh_compares_only_copies(spark, data_dir, compared):
+    assert QUERIES["refresh_prepared_policies"](spark, data_dir).count() == 40
+    assert sum(compared) == 3
