@@ -9,9 +9,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from policyrisk.session import sorting_tasks
 from policyrisk.sources.scratch import materialize
 
 RANGE = "_range"
+SAMPLES_PER_RANGE = 100
 
 
 def split_into_ranges(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
@@ -24,17 +26,43 @@ def split_into_ranges(rows: DataFrame, order: Sequence[Column | str]) -> tuple[D
     return ranged, (ranged.agg(F.max(RANGE)).first()[0] or 0) + 1
 
 
+def mark_ranges(rows: DataFrame, key: Column) -> tuple[DataFrame, int]:
+    """``split_into_ranges`` along one ascending ``key``, which may be a struct, without a shuffle.
+
+    The borders come from a sample of the keys, and each row finds its range by bisection.
+    """
+    rows = materialize(rows).withColumn("_key", key)
+    n_rows = rows.count()
+    n_ranges = sorting_tasks(rows.sparkSession, n_rows)
+    ranged = rows.withColumn(RANGE, F.lit(0))
+    if n_ranges > 1:
+        sample = rows.select("_key").sample(min(SAMPLES_PER_RANGE * n_ranges / n_rows, 1.0), seed=0)
+        keys = sample.agg(F.sort_array(F.collect_list("_key")).alias("keys"))
+        nth = f"get(keys, int(i * size(keys) DIV {n_ranges}))"
+        borders = materialize(keys.selectExpr(f"transform(sequence(1L, {n_ranges - 1}), i -> {nth}) AS ends"))
+        ranged = ranged.withColumn("_borders", borders.scalar())
+        for power in reversed(range((n_ranges - 1).bit_length())):
+            is_beyond = f"_key > get(_borders, {RANGE} + {2**power - 1})"
+            ranged = ranged.withColumn(RANGE, F.expr(f"{RANGE} + IF({is_beyond}, {2**power}, 0)"))
+    return ranged.drop("_key", "_borders"), n_ranges
+
+
 def running_totals(
     rows: DataFrame,
     group: Sequence[str],
     order: Sequence[Column | str],
     amounts: Mapping[str, Column],
+    sort_key: Column | None = None,
 ) -> DataFrame:
     """Add, under each name, the sum of a non-null amount over the group's rows up to this one.
 
-    The result is sorted by group and order, within and across its partitions.
+    The result is sorted by group and order, within and across its partitions. A ``sort_key``, one
+    value that rises exactly as group and order do, saves one of the two shuffles of the rows.
     """
-    ranged, n_ranges = split_into_ranges(rows, [*group, *order])
+    if sort_key is None:
+        ranged, n_ranges = split_into_ranges(rows, [*group, *order])
+    else:
+        ranged, n_ranges = mark_ranges(rows, sort_key)
     ranged = ranged.withColumn("_piece", F.struct(RANGE, *group))
 
     earlier = Window.partitionBy(*group).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
@@ -63,10 +91,14 @@ def running_totals(
 
 
 def number_rows(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    name: str,
+    sort_key: Column | None = None,
 ) -> DataFrame:
     """Number each group's rows from 1, as a bigint. The result is sorted by group and number."""
-    return running_totals(rows, group, order, {name: F.lit(1)})
+    return running_totals(rows, group, order, {name: F.lit(1)}, sort_key)
 
 
 def top_rows(

@@ -128,6 +128,8 @@ def event_day_offsets(raw: DataFrame) -> DataFrame:
 
 def sorted_history(raw: DataFrame) -> DataFrame:
     """All cleaned rows sorted by policy and ``seq_no``: by booking date, then type, nulls last."""
-    rows = standardize(conform(raw).distinct().withColumn("_tie", F.xxhash64("*")))
-    order = [F.asc_nulls_last("policy_transaction_date"), F.asc_nulls_last("transaction_type")]
-    return number_rows(rows, [POLICY], [*order, "_tie"], "seq_no").drop("_tie")
+    rows = standardize(drop_copies(conform(raw)).withColumn("_tie", F.xxhash64("*")))
+    names = ["policy_transaction_date", "transaction_type"]
+    order = [*map(F.asc_nulls_last, names), "_tie"]
+    key = F.struct(POLICY, *(part for name in names for part in (F.isnull(name), name)), "_tie")
+    return number_rows(rows, [POLICY], order, "seq_no", key).drop("_tie")

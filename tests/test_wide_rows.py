@@ -5,10 +5,10 @@ import pytest
 from policyrisk import session
 from policyrisk.catalog import QUERIES
 from policyrisk.operators import copies, sorting
-from policyrisk.plans import preparation
+from policyrisk.plans import preparation, transactions
 from policyrisk.sources.tables import read_transactions, small_table
 from tests.comparing import assert_same_rows
-from tests.tables import transaction, write_tables
+from tests.tables import frame, transaction, write_tables
 from tests.test_plans import width
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -70,3 +70,20 @@ def test_runs_are_sorted_where_they_lie(spark, nodes, settings, monkeypatch):
 def test_a_first_refresh_compares_only_copies(spark, data_dir, compared):
     assert QUERIES["refresh_prepared_policies"](spark, data_dir).count() == 40
     assert sum(compared) == 3
+
+
+def test_a_policy_is_numbered_across_ranges_without_a_second_shuffle(spark, nodes, written, monkeypatch):
+    monkeypatch.setattr(session, "MAX_SORTED_ROWS_PER_TASK", 10)
+    rows = [
+        transaction(policy) | {"policy_transaction_date": day, "transaction_type": kind, "term": term}
+        for policy, n_terms in ((3, 1), (None, 1), (2, 10))
+        for day in (None, "2/1/2023", "12/1/2022")
+        for kind in ("Renewal", None, "cancel")
+        for term in range(n_terms)
+    ]
+    numbered = transactions.sorted_history(frame(spark, rows)).collect()
+    assert not any("rangepartitioning" in node for plan in written for node in nodes(plan, "Exchange"))
+    expected = [(policy, i + 1) for policy, n_rows in ((0, 9), (2, 90), (3, 9)) for i in range(n_rows)]
+    assert [(row.policy_id, row.seq_no) for row in numbered] == expected
+    keys = [(r.policy_id, str(r.policy_transaction_date or "~"), r.transaction_type or "~") for r in numbered]
+    assert keys == sorted(keys)
