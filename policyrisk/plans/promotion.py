@@ -39,6 +39,7 @@ class Registry:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.store = spark, Store(spark, path)
+        self._prepared: list[tuple[DataFrame, Tiers, DataFrame]] = []
 
     def current_versions(self) -> dict[str, str]:
         """The current version by model name; none before the first models are installed."""
@@ -67,10 +68,19 @@ class Registry:
             load.replace(CURRENT, small_table(self.spark, list((old | winners).items()), CURRENT_SCHEMA))
         return list(winners)
 
+    def policies(self, raw: DataFrame, tiers: Tiers) -> DataFrame:
+        """``policy_values``, computed once for all models that have the same tiers."""
+        for own_raw, own_tiers, policies in self._prepared:
+            if own_raw is raw and own_tiers.same_as(tiers):
+                return policies
+        policies = materialize(policy_values(raw, tiers))
+        self._prepared.append((raw, tiers, policies))
+        return policies
+
     def score(self, raw: DataFrame, name: str) -> DataFrame:
         """Each policy's chance, as column ``name``, under each current model, reloaded with its own tiers."""
         models = map(self.model, self.current_versions().values())
-        return reduce(DataFrame.union, (_chances(own, policy_values(raw, own.tiers), name) for own in models))
+        return reduce(DataFrame.union, (_chances(own, self.policies(raw, own.tiers), name) for own in models))
 
     def _save(self, models: RiskModels) -> dict[str, str]:
         versions = {name: f"{name}-{uuid.uuid4().hex[:12]}" for name in models.ensembles}
@@ -100,7 +110,7 @@ def retrain_and_promote(
     def fit_successors() -> tuple[TrainingSet, RiskModels]:
         tiers = Tiers.learn(everything)
         known_ids = standardize(known, POLICY).distinct().withColumn("is_new", F.lit(False))
-        policies = merge_join(policy_values(everything, tiers), known_ids, POLICY, "left")
+        policies = merge_join(registry.policies(everything, tiers), known_ids, POLICY, "left")
         data = TrainingSet(policies.fillna({"is_new": True}), tiers, rules.MODELS, eligible=F.col("is_new"))
         return data, data.fit(settings)
 

@@ -70,6 +70,11 @@ class Tiers:
                 return True
         return False
 
+    def same_as(self, other: "Tiers") -> bool:
+        """Whether both know the same codes, and give each the same tier."""
+        pairs = (lookup.table.union(other.lookups[code].table) for code, lookup in self.lookups.items())
+        return all(both.groupBy(*both.columns).count().where("count <> 2").isEmpty() for both in pairs)
+
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the tiers of each cleaned row's codes; null for a null or unknown code."""
         for lookup in self.lookups.values():

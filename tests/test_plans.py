@@ -6,6 +6,8 @@ import pytest
 
 from policyrisk.catalog import QUERIES
 from policyrisk.plans import incremental, preparation, transactions
+from policyrisk.plans.promotion import Registry
+from policyrisk.plans.tiers import Tiers
 from policyrisk.sources.store import Store
 from policyrisk.sources.tables import read_feed, read_transactions
 from tests.tables import frame, transaction
@@ -84,3 +86,13 @@ def test_a_record_is_split_once_however_many_checks_it_gets(spark, sample_dir, n
     rejected = QUERIES["rejected_extract_records"](spark, sample_dir)
     assert sum(node.count("regexp_extract_all") for node in nodes(rejected, r"\w+")) == 1
     assert not any("hashpartitioning" in shuffle for shuffle in nodes(rejected, "Exchange"))
+
+
+def test_models_with_the_same_tiers_share_their_prepared_policies(spark, tmp_path):
+    raw = frame(spark, [transaction(policy, territory_code=min(policy, 2)) for policy in range(1, 5)])
+    registry = Registry(spark, tmp_path)
+    first = registry.policies(raw, Tiers.learn(raw))
+    assert registry.policies(raw, Tiers.learn(raw)) is first
+    other = registry.policies(raw, Tiers.learn(raw.where("policy_id < 3")))
+    assert {row.territory_group for row in first.collect()} == {"decile_1", "decile_5"}
+    assert {row.territory_group for row in other.collect()} == {"decile_3"}
