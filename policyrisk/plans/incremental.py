@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from policyrisk.functions.names import quoted
 from policyrisk.functions.parsing import parse_date
-from policyrisk.operators.copies import drop_copies
+from policyrisk.operators.copies import CopySieve, drop_copies
 from policyrisk.operators.joins import KeySet, merge_join
 from policyrisk.operators.sorting import sort_in_runs
 from policyrisk.plans import score_log
@@ -69,13 +69,17 @@ def merge_transactions(store: Store, rows: DataFrame) -> None:
     message = "message_id" if "message_id" in rows.columns else "bigint(NULL) AS message_id"
     rows = conform(rows, message)
     first_message = F.min("message_id").alias("first_message_id")
-    distinct = rows.groupBy(*map(F.expr, TRANSACTION_COLUMNS)).agg(first_message)
     month = F.coalesce(F.date_format(parse_date("policy_transaction_date"), "yyMM").cast("int"), F.lit(-1))
-    keyed = with_row_key(distinct).withColumn(BOOKING_MONTH, month)
     earliness = F.struct(F.isnull("first_message_id"), F.bitwise_not("first_message_id"))
-    _apply_once(
-        store, HISTORY, rows, lambda load: load.merge(HISTORY, keyed, [ROW_KEY], earliness, BOOKING_MONTH)
-    )
+
+    def merge(load: Load) -> None:
+        sieve = CopySieve(rows, TRANSACTION_COLUMNS)
+        repeated = sieve.suspects(rows).groupBy(*map(F.expr, TRANSACTION_COLUMNS)).agg(first_message)
+        distinct = sieve.alone(rows).withColumnRenamed("message_id", "first_message_id").unionByName(repeated)
+        keyed = with_row_key(distinct).withColumn(BOOKING_MONTH, month)
+        load.merge(HISTORY, keyed, [ROW_KEY], earliness, BOOKING_MONTH)
+
+    _apply_once(store, HISTORY, rows, merge)
 
 
 def read_history(store: Store) -> DataFrame:

@@ -87,3 +87,8 @@ def test_a_policy_is_numbered_across_ranges_without_a_second_shuffle(spark, node
     assert [(row.policy_id, row.seq_no) for row in numbered] == expected
     keys = [(r.policy_id, str(r.policy_transaction_date or "~"), r.transaction_type or "~") for r in numbered]
     assert keys == sorted(keys)
+
+
+def test_building_a_compacted_history_compares_only_copies(spark, data_dir, compared):
+    assert QUERIES["compact_stored_history"](spark, data_dir).count() == 40
+    assert sum(compared) == 3
