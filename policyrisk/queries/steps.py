@@ -11,6 +11,7 @@ from policyrisk.operators.joins import Lookup
 from policyrisk.plans import history, matrices, preparation, tiers, transactions
 from policyrisk.plans.training import TrainingSet
 from policyrisk.schema import DATE_COLUMNS, POLICY, conform
+from policyrisk.session import sorting_tasks
 from policyrisk.sources.csv_files import read_csv, write_csv
 from policyrisk.sources.scratch import materialize, new_folder
 from policyrisk.sources.tables import read_feed, read_transactions
@@ -67,7 +68,9 @@ def keep_opening_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned transactions in order of policy and booking date, unknown dates last."""
     order = [POLICY, F.asc_nulls_last("policy_transaction_date"), "_tie"]
-    return _cleaned(spark, data_dir).withColumn("_tie", F.xxhash64("*")).orderBy(*order).drop("_tie")
+    rows = materialize(_cleaned(spark, data_dir)).withColumn("_tie", F.xxhash64("*"))
+    ranges = rows.repartitionByRange(sorting_tasks(spark, rows.count()), *order)
+    return ranges.sortWithinPartitions(*order).drop("_tie")
 
 
 def day_difference(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,3 +92,10 @@ def test_a_policy_is_numbered_across_ranges_without_a_second_shuffle(spark, node
 def test_building_a_compacted_history_compares_only_copies(spark, data_dir, compared):
     assert QUERIES["compact_stored_history"](spark, data_dir).count() == 40
     assert sum(compared) == 3
+
+
+def test_the_history_is_sorted_in_as_many_tasks_as_its_rows_need(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(session, "MAX_SORTED_ROWS_PER_TASK", 4)
+    ordered = QUERIES["sort_history"](spark, data_dir)
+    assert [row.policy_id for row in ordered.collect()] == list(range(1, 41))
+    assert ordered.rdd.getNumPartitions() == 10
