@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from policyrisk import rules
 from policyrisk.functions.parsing import has_invalid_date
 from policyrisk.functions.values import flag
+from policyrisk.operators.copies import CopySieve
 from policyrisk.operators.joins import merge_join
 from policyrisk.operators.profiling import as_cells, frequent_values
 from policyrisk.plans import history, matrices
@@ -49,10 +50,17 @@ def _distinct_rows(raw: DataFrame) -> DataFrame:
 
 def duplicate_rows(raw: DataFrame) -> DataFrame:
     """Policies with exact copies, which cleaning drops, or near copies, which it only makes equal."""
-    rows = _distinct_rows(raw)
+    cleaned = standardize(conform(raw).withColumn("as_stored", F.struct("*")))
+    hashed = cleaned.select(POLICY, F.xxhash64(*TRANSACTION_COLUMNS).alias("content"), "as_stored")
+    hashes = materialize(hashed.drop("as_stored"))
+    # A row that is alone even after cleaning has neither kind of copy, and is only counted.
+    sieve = CopySieve(hashes, ["content"])
+    rows = _distinct_rows(sieve.suspects(hashed).select("as_stored.*"))
     return (
         rows.groupBy(*(F.expr(name) for name in rows.columns if name != "copies"))
         .agg(F.sum("copies").alias("copies"), F.count("*").alias("spellings"))
+        .select(POLICY, "copies", "spellings")
+        .union(sieve.alone(hashes).selectExpr(POLICY, "1L", "1L"))
         .groupBy(POLICY)
         .agg(
             F.sum("copies").alias("raw_rows"),

@@ -5,7 +5,7 @@ import pytest
 from policyrisk import session
 from policyrisk.catalog import QUERIES
 from policyrisk.operators import copies, sorting
-from policyrisk.plans import preparation, transactions
+from policyrisk.plans import audits, preparation, transactions
 from policyrisk.sources.tables import read_transactions, small_table
 from tests.comparing import assert_same_rows
 from tests.tables import frame, transaction, write_tables
@@ -99,3 +99,10 @@ def test_the_history_is_sorted_in_as_many_tasks_as_its_rows_need(spark, data_dir
     ordered = QUERIES["sort_history"](spark, data_dir)
     assert [row.policy_id for row in ordered.collect()] == list(range(1, 41))
     assert ordered.rdd.getNumPartitions() == 10
+
+
+def test_the_audit_compares_only_exact_and_near_copies(spark, compared):
+    cities = ["Miami", "Miami", "MIAMI", "Tampa", "Ocala"]
+    rows = [transaction(1, garaging_city=city) for city in cities] + [transaction(2), transaction(3)]
+    assert audits.duplicate_rows(frame(spark, rows)).collect() == [(1, 5, 4, 3, 1, 1)]
+    assert compared == [3]
