@@ -27,7 +27,7 @@ from policyrisk.sources.store import Load, Store
 HISTORY, LATEST_SCORES = "history", "latest_scores"
 PREPARED, APPLIED = "prepared", "applied_transactions"
 
-# The history's files are sorted by this column: the month of booking within its century, or -1.
+# The history's files are sorted in runs by this column: the month of booking within its century, or -1.
 BOOKING_MONTH = "booking_month"
 # The files of applied transactions are sorted in runs by this column: the policy, with 0 for none.
 OWNER = "owner"

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policyrisk.operators.joins import MAX_BROADCAST_BYTES, KeySet, salted_join
+from policyrisk.operators.sorting import sort_in_runs
 from policyrisk.sources.files import Files
 from policyrisk.sources.scratch import materialize
 
@@ -161,7 +162,7 @@ class Load:
         """Add the rows whose key is new, and those whose ``rank`` beats the stored row's in its place.
 
         ``rows`` has one row per key. ``cluster`` names a column with few values that follows from the
-        key. Files are sorted by it, so that a load reads only their stretches with its own values.
+        key. Files are sorted by it in runs, so that a load reads only their stretches with its own values.
         """
         replaced = rows.select(*key).limit(0)
         if self.store.has_table(table):
@@ -172,7 +173,7 @@ class Load:
             ranked = rows.select("*", _as_one(key)).join(rivals, "_key", "left")
             replaced = ranked.where(rank > F.col("_stored_rank")).select(*key)
             rows = ranked.where(F.coalesce(rank > F.col("_stored_rank"), F.lit(True))).to(rows.schema)
-        return self.replace_keys(table, replaced, rows.sortWithinPartitions(cluster) if cluster else rows)
+        return self.replace_keys(table, replaced, sort_in_runs(rows, cluster) if cluster else rows)
 
     def folder(self, table: str, kind: str = FULL) -> str:
         """Where this load puts its part of a table; also for output that is not Parquet."""

@@ -5,7 +5,8 @@ import pytest
 from policyrisk import session
 from policyrisk.catalog import QUERIES
 from policyrisk.operators import copies, sorting
-from policyrisk.plans import audits, preparation, transactions
+from policyrisk.plans import audits, incremental, preparation, transactions
+from policyrisk.sources.store import Store
 from policyrisk.sources.tables import read_transactions, small_table
 from tests.comparing import assert_same_rows
 from tests.tables import frame, transaction, write_tables
@@ -106,3 +107,10 @@ def test_the_audit_compares_only_exact_and_near_copies(spark, compared):
     rows = [transaction(1, garaging_city=city) for city in cities] + [transaction(2), transaction(3)]
     assert audits.duplicate_rows(frame(spark, rows)).collect() == [(1, 5, 4, 3, 1, 1)]
     assert compared == [3]
+
+
+def test_a_first_merge_sorts_no_whole_partition_of_transactions(spark, data_dir, nodes, written, tmp_path):
+    store = Store(spark, tmp_path)
+    incremental.merge_transactions(store, read_transactions(spark, data_dir))
+    assert not any(nodes(plan, "Sort") for plan in written)
+    assert incremental.read_history(store).count() == 40
