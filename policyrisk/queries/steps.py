@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from policyrisk import rules
 from policyrisk.functions.values import reaches
 from policyrisk.operators import cleaning, encoding
+from policyrisk.operators.copies import drop_copies
 from policyrisk.operators.joins import Lookup
 from policyrisk.plans import history, matrices, preparation, tiers, transactions
 from policyrisk.plans.training import TrainingSet
@@ -26,7 +27,7 @@ def csv_sink(spark: SparkSession, data_dir: str, *, output: str | None = None) -
 
 def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions without exact copies."""
-    return read_transactions(spark, data_dir).distinct()
+    return drop_copies(read_transactions(spark, data_dir))
 
 
 def fill_numeric_nulls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,3 +114,9 @@ def test_a_first_merge_sorts_no_whole_partition_of_transactions(spark, data_dir,
     incremental.merge_transactions(store, read_transactions(spark, data_dir))
     assert not any(nodes(plan, "Sort") for plan in written)
     assert incremental.read_history(store).count() == 40
+
+
+@pytest.mark.parametrize("name", ["dedup_rows", "clean_transactions", "day_difference", "calendar_names"])
+def test_only_copies_are_held_for_comparison(spark, data_dir, compared, name):
+    assert QUERIES[name](spark, data_dir).count() == 40
+    assert compared == [3]
