@@ -120,3 +120,10 @@ def test_a_first_merge_sorts_no_whole_partition_of_transactions(spark, data_dir,
 def test_only_copies_are_held_for_comparison(spark, data_dir, compared, name):
     assert QUERIES[name](spark, data_dir).count() == 40
     assert compared == [3]
+
+
+def test_a_report_compares_only_copies(spark, data_dir, compared):
+    scores = small_table(spark, [(7, 0.5)], "policy_id long, chance double")
+    rows = preparation.prepare_with(read_transactions(spark, data_dir), scores).collect()
+    assert len(rows) == 40 and [row.policy_id for row in rows if row.chance] == [7]
+    assert compared == [3]
