@@ -33,7 +33,8 @@ def mark_ranges(rows: DataFrame, key: Column) -> tuple[DataFrame, int]:
     """
     rows = materialize(rows).withColumn("_key", key)
     n_rows = rows.count()
-    n_ranges = sorting_tasks(rows.sparkSession, n_rows)
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_ranges = max(sorting_tasks(rows.sparkSession, n_rows), min(configured, n_rows))
     ranged = rows.withColumn(RANGE, F.lit(0))
     if n_ranges > 1:
         sample = rows.select("_key").sample(min(SAMPLES_PER_RANGE * n_ranges / n_rows, 1.0), seed=0)
