@@ -95,6 +95,32 @@ class Bundles:
         return math.prod(self.widths[column] for column in columns)
 
 
+class Slots:
+    """Deals the rows of a task's cells into slots of at most ``capacity`` rows, whose sums stay small.
+
+    A cell's first slot has the cell's number. Further ones follow after all those, and ``spare`` tells
+    the cell of each.
+    """
+
+    def __init__(self, n_cells: int, capacity: int):
+        self.capacity = capacity
+        self.spare: list[int] = []
+        self._current, self._room = np.arange(n_cells), np.full(n_cells, capacity)
+
+    def of(self, cells: np.ndarray) -> np.ndarray:
+        """The slots of the task's next rows, from their cells."""
+        n_cells, slots = len(self._current), self._current.take(cells)
+        self._room -= np.bincount(cells.ravel(), minlength=n_cells)
+        for cell in np.flatnonzero(self._room < 0).tolist():
+            excess = np.flatnonzero(cells == cell)[self._room[cell] :]
+            for start in range(0, len(excess), self.capacity):
+                self._current[cell] = n_cells + len(self.spare)
+                self._room[cell] += self.capacity
+                self.spare.append(cell)
+                slots.put(excess[start : start + self.capacity], self._current[cell])
+        return slots.astype(np.min_scalar_type(n_cells + len(self.spare)))
+
+
 def find_cuts(rows: DataFrame, n_numbers: int, max_bins: int) -> tuple[list[list[float]], int]:
     """For each number, the values at which its bins end; and the number of rows.
 

@@ -2,13 +2,14 @@
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
+from operator import methodcaller
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
-from policyrisk.ml.bins import Bins, Bundles
+from policyrisk.ml.bins import Bins, Bundles, Slots
 from policyrisk.ml.trees import Batch, descend, logistic
 from policyrisk.operators.encoding import CODES
 from policyrisk.sources.scratch import remove_checkpoint, shared_folder
@@ -20,6 +21,14 @@ LABELS = "_labels"
 # however the rows are partitioned.
 GRADIENT_STEP = 2.0**-20
 
+# A gradient and its Hessian share a 64-bit integer, so that one addition does for both. The Hessian has
+# the lowest bits, and neither part can overflow in a sum over so many rows.
+HESSIAN_BITS = 30
+ROWS_PER_SLOT = 4095
+
+# Blocks are bytes already. Any other level would have Spark unpack them again in every pass.
+CACHE_LEVEL = StorageLevel.MEMORY_AND_DISK_DESER
+
 # Cached log odds catch up with the finished trees every few passes, and are checkpointed now and then.
 PASSES_PER_REFRESH = 12
 REFRESHES_PER_CHECKPOINT = 8
@@ -28,6 +37,9 @@ REFRESHES_PER_CHECKPOINT = 8
 MAX_CELLS_PER_BUNDLE = 2048
 MIN_ROWS_PER_CELL = 32
 
+# A node's rows are copied out of a block only if they lie in more runs than this.
+MAX_RUNS = 4
+
 BLOCK_ROWS = 30_000
 MIN_ROW_FITS_PER_TASK = 40_000
 MAX_ROWS_PER_TASK = 2_000_000
@@ -44,9 +56,9 @@ MAX_PARTIAL_BYTES = 256 * 2**20
 class TrainingBlocks:
     """The training rows, cached on the executors with their log odds under each fit.
 
-    A block is (its rows' bins, cells, labels, log odds). Blocks form an RDD because a pass is so short
-    that planning a query for it would double its time. Blocks that are lost with an executor are
-    recomputed from the last checkpoint.
+    A block is (its rows' bins, their slots, the spare slots' cells, labels, log odds). Blocks form an RDD
+    because a pass is so short that planning a query for it would double its time. Blocks that are lost
+    with an executor are recomputed from the last checkpoint.
     """
 
     def __init__(self, rows: DataFrame, bins: Bins, n_rows: int, n_fits: int, max_passes: int):
@@ -60,22 +72,26 @@ class TrainingBlocks:
                     parts = {"bins": binned, "labels": labels.flatten().to_numpy()}
                     yield pa.record_batch({name: [part.tobytes()] for name, part in parts.items()})
 
-        def to_block(pieces):
+        def to_block(pieces, slots):
             binned, labels = map(b"".join, zip(*pieces))
-            by_column = np.frombuffer(binned, bin_type).reshape(-1, n_columns).T.copy()
-            labels = np.frombuffer(labels, np.int8).reshape(-1, n_fits).T.copy()
+            labels = np.frombuffer(labels, np.int8).reshape(-1, n_fits)
+            # Rows that the same fits skip, such as those of one fold, become neighbours.
+            order = np.lexsort(labels.T < 0)
+            by_column = np.frombuffer(binned, bin_type).reshape(-1, n_columns)[order].T.copy()
+            labels = labels[order].T.copy()
             log_odds = np.zeros(labels.shape, np.float32)
-            return by_column, bundles.cells_of(by_column), dict(enumerate(labels)), dict(enumerate(log_odds))
+            own, spare = slots.of(bundles.cells_of(by_column)), np.array(slots.spare, np.intp)
+            return by_column, own, spare, dict(enumerate(labels)), dict(enumerate(log_odds))
 
         def to_blocks(packed):
-            pieces = []
+            pieces, slots = [], Slots(bundles.n_cells, ROWS_PER_SLOT)
             for piece in packed:
                 pieces.append(piece)
                 if sum(len(own.labels) for own in pieces) >= BLOCK_ROWS * n_fits:
-                    yield to_block(pieces)
+                    yield to_block(pieces, slots)
                     pieces = []
             if pieces:
-                yield to_block(pieces)
+                yield to_block(pieces, slots)
 
         self._spark = rows.sparkSession
         cores = self._spark.sparkContext.defaultParallelism
@@ -87,7 +103,7 @@ class TrainingBlocks:
         packed = dealt.mapInArrow(pack, "bins binary, labels binary")
         shared_folder(self._spark)
         blocks = packed.rdd.mapPartitions(to_blocks)
-        self._blocks = self._checkpointed = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        self._blocks = self._checkpointed = blocks.persist(CACHE_LEVEL)
         self._blocks.checkpoint()
         self._bins, self._bundles = bins, bundles
         self._n_passes = 0
@@ -102,7 +118,7 @@ class TrainingBlocks:
         """One pass. ``wanted`` has, for each fit, the splits of its tree so far and some nodes below them.
 
         For each fit, the result is indexed by those nodes and by bin. Its real part is the sum of the
-        gradients and its imaginary part that of the Hessians, so that one addition does for both.
+        gradients and its imaginary part that of the Hessians.
         A fit that is not wanted is finished, and leaves the cache.
         """
         bundles = self._bundles
@@ -116,31 +132,28 @@ class TrainingBlocks:
         shape = (ends[-1], len(self._bins.column))
 
         def catch_up(block):
-            by_column, cells, *by_fit = block
+            by_column, slots, spare, *by_fit = block
             labels, log_odds = ({fit: own[fit] for fit in growing} for own in by_fit)
             for fit, ranges, leaves in pending:
-                log_odds[fit] = log_odds[fit] + leaves.take(_nodes_below(ranges, by_column))
-            return by_column, cells, labels, log_odds
+                log_odds[fit] = log_odds[fit] + leaves.take(_nodes_below(ranges, by_column), mode="clip")
+            return by_column, slots, spare, labels, log_odds
 
         def add_up(blocks):
-            sums = np.zeros(ends[-1] * bundles.n_cells, complex)
-            for by_column, cells, labels, log_odds in blocks:
-                for (fit, (ranges, nodes)), end in zip(growing.items(), ends):
-                    reached = _nodes_below(ranges, by_column)
-                    is_wanted = np.logical_or.reduce([reached == node for node in nodes])
-                    rows = np.flatnonzero(is_wanted & (labels[fit] >= 0))
-                    start_of = np.zeros(len(ranges) + 1, np.intp)
-                    start_of[nodes] = np.arange(end - len(nodes), end) * bundles.n_cells
-                    starts = start_of.take(reached.take(rows))
-                    slopes = _slopes(log_odds[fit].take(rows), labels[fit].take(rows))
-                    for own in cells:
-                        np.add.at(sums, starts + own.take(rows), slopes)
-            yield bundles.by_bin(sums.reshape(-1, bundles.n_cells)).ravel()
+            sums, spare = np.zeros((ends[-1], bundles.n_cells), np.int64), np.zeros(0, np.intp)
+            for by_column, slots, spare, labels, log_odds in blocks:
+                if sums.shape[1] < bundles.n_cells + len(spare):
+                    sums = np.pad(sums, [(0, 0), (0, max(len(spare), MAX_CELLS_PER_BUNDLE))])
+                slots, node_sums = slots.astype(np.intp), iter(sums)
+                for fit, (ranges, nodes) in growing.items():
+                    for node in nodes:
+                        chosen = _reaching(node, ranges, by_column, labels[fit] >= 0)
+                        _add_rows(next(node_sums), chosen, slots, log_odds[fit], labels[fit])
+            yield _by_bin(sums, spare, bundles).ravel()
 
         self._n_passes += 1
         cached, current = self._blocks, self._blocks.map(catch_up)
         if self._n_passes % PASSES_PER_REFRESH == 0:
-            self._blocks, self._pending = current.persist(StorageLevel.MEMORY_AND_DISK), []
+            self._blocks, self._pending = current.persist(CACHE_LEVEL), []
         if is_checkpoint := self._n_passes % (PASSES_PER_REFRESH * REFRESHES_PER_CHECKPOINT) == 0:
             current.checkpoint()
         sums = np.zeros(math.prod(shape), complex)
@@ -165,22 +178,65 @@ class TrainingBlocks:
         return np.column_stack([columns, splits - first, self._bins.last_right[splits] - first]).tolist()
 
 
+def _goes_right(by_column: np.ndarray, column: int, lowest: int, highest: int) -> np.ndarray:
+    # A range of several bins always runs to the end of its column.
+    return by_column[column] == lowest if lowest == highest else by_column[column] >= lowest
+
+
 def _nodes_below(ranges: Sequence[Sequence[int]], by_column: np.ndarray) -> np.ndarray:
-    """The node that each row reaches below a tree's top levels, counted from the left."""
-    goes_right = np.empty((len(ranges), by_column.shape[1]), bool)
-    for outcome, (column, lowest, highest) in zip(goes_right, ranges):
-        # A range of several bins always runs to the end of its column.
-        (np.equal if lowest == highest else np.greater_equal)(by_column[column], lowest, out=outcome)
-    return descend(goes_right) - len(ranges)
+    """The leaf that each row reaches below a tree's splits, counted from the left."""
+    return descend(np.array([_goes_right(by_column, *own) for own in ranges])) - len(ranges)
+
+
+def _reaching(
+    node: int, ranges: Sequence[Sequence[int]], by_column: np.ndarray, among: np.ndarray
+) -> np.ndarray:
+    """Which of the rows marked in ``among`` reach a node below a tree's top levels, counted from the left."""
+    node += len(ranges)
+    while node:
+        node, is_right = divmod(node - 1, 2)
+        outcome = _goes_right(by_column, *ranges[node])
+        among = among & (outcome if is_right else ~outcome)
+    return among
+
+
+def _add_rows(
+    sums: np.ndarray, chosen: np.ndarray, slots: np.ndarray, log_odds: np.ndarray, labels: np.ndarray
+) -> None:
+    """Add the chosen rows into one node's sums by slot. A run of neighbours is read where it lies."""
+    edges = np.flatnonzero(np.diff(chosen, prepend=False, append=False))
+    if len(edges) <= 2 * MAX_RUNS:
+        parts = [(slots[:, a:b], log_odds[a:b], labels[a:b]) for a, b in edges.reshape(-1, 2)]
+    else:
+        pick = methodcaller("take", np.flatnonzero(chosen), mode="clip")
+        parts = [(map(pick, slots), pick(log_odds), pick(labels))]
+    for by_bundle, *own in parts:
+        slopes = _slopes(*own)
+        for places in by_bundle:
+            np.add.at(sums, places, slopes)
 
 
 def _slopes(log_odds: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Gradients as real parts and Hessians as imaginary ones, in whole ``GRADIENT_STEP``s."""
+    """Each row's gradient and Hessian in whole ``GRADIENT_STEP``s, packed into one integer."""
     p = logistic(log_odds.astype(float))
-    slopes = np.empty(len(p), complex)
-    slopes.real = np.rint((p - labels) * (1 / GRADIENT_STEP))
-    slopes.imag = np.rint(p * (1 - p) * (1 / GRADIENT_STEP))
-    return slopes
+    gradients, hessians = p - labels, 1 - p
+    hessians *= p
+    for part in (gradients, hessians):
+        part *= 1 / GRADIENT_STEP
+        np.rint(part, out=part)
+    gradients *= 2**HESSIAN_BITS
+    gradients += hessians
+    return gradients.astype(np.int64)
+
+
+def _by_bin(by_slot: np.ndarray, spare: np.ndarray, bundles: Bundles) -> np.ndarray:
+    """Packed sums by node and slot as complex sums by node and bin."""
+    parts = []
+    for part in (by_slot >> HESSIAN_BITS, by_slot & (2**HESSIAN_BITS - 1)):
+        by_cell, further = np.split(part[:, : bundles.n_cells + len(spare)], [bundles.n_cells], axis=1)
+        np.add.at(by_cell, (slice(None), spare), further.copy())
+        parts.append(bundles.by_bin(by_cell))
+    return parts[0] + 1j * parts[1]
 
 
 def _total(arrays: RDD, n_arrays: int, n_bytes: int, allowance: int) -> np.ndarray:

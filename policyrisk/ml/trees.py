@@ -6,11 +6,15 @@ splitting sends every row right.
 """
 
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
+# The trees of a model repeat their splits, so a batch's outcomes at this many of them are kept.
+REMEMBERED_SPLITS = 1024
+
 
 class Batch:
     """Rows with encoded features: their whole numbers, and the codes of the levels that they have.
@@ -79,20 +83,29 @@ class Ensemble(NamedTuple):
         return gains / (gains.sum() or 1.0)
 
     def _leaves(self, batch: Batch) -> Iterator[np.ndarray]:
-        for feature, threshold in zip(self.feature, self.threshold):
-            yield descend(batch[feature] > threshold[:, None])
+        @lru_cache(REMEMBERED_SPLITS)
+        def goes_right(feature: int, threshold: float) -> np.ndarray:
+            return batch[np.array([feature])][0] > threshold
+
+        for features, thresholds in zip(self.feature.tolist(), self.threshold.tolist()):
+            yield descend(np.array(list(map(goes_right, features, thresholds))))
 
 
 def descend(goes_right: np.ndarray) -> np.ndarray:
     """Given each row's outcome at all nodes of a tree's top levels, the node below them that it reaches."""
     n_nodes, n_rows = goes_right.shape
     node = np.zeros(n_rows, np.min_scalar_type(2 * n_nodes))
+    turns = []
     for level in range(n_nodes.bit_length()):
-        right = np.zeros(n_rows, bool)
-        for own in range(2**level - 1, 2 ** (level + 1) - 1):
-            right |= (node == own) & goes_right[own]
-        node = node + node + 1 + right.view(np.uint8)
-    return node
+        # Each earlier turn picks the half of this level's outcomes that the row can still meet.
+        outcomes = goes_right[2**level - 1 : 2 ** (level + 1) - 1]
+        for turn in turns:
+            left, right = outcomes[: len(outcomes) // 2], outcomes[len(outcomes) // 2 :]
+            outcomes = left ^ (turn & (left ^ right))
+        turns.append(outcomes[0])
+        node += node
+        node += outcomes[0].view(np.uint8)
+    return node + n_nodes
 
 
 def logistic(log_odds: np.ndarray) -> np.ndarray:
