@@ -53,18 +53,28 @@ class Fit:
     settings: Settings = Settings()
 
 
-def fit_boosted_trees(rows: DataFrame, encoding: Encoding, fits: Sequence[Fit]) -> list[Ensemble]:
-    """Fit all classifiers, together where their ``max_bins`` agree. ``rows`` have been encoded."""
+def fit_boosted_trees(
+    rows: DataFrame, encoding: Encoding, fits: Sequence[Fit], variants: bool = False
+) -> list[Ensemble]:
+    """Fit all classifiers, together where their ``max_bins`` agree. ``rows`` have been encoded.
+
+    With ``variants``, fits that hold the same ``label`` object also share their log odds and histograms
+    for as long as their trees agree. The models are the same either way.
+    """
     fitted = {}
     for max_bins in {fit.settings.max_bins for fit in fits}:
         alike = [fit for fit in fits if fit.settings.max_bins == max_bins]
-        fitted.update(zip(alike, _fit_together(rows, encoding, alike, max_bins)))
+        fitted.update(zip(alike, _fit_together(rows, encoding, alike, max_bins, variants)))
     return [fitted[fit] for fit in fits]
 
 
-def _fit_together(rows: DataFrame, encoding: Encoding, fits: Sequence[Fit], max_bins: int) -> list[Ensemble]:
+def _fit_together(
+    rows: DataFrame, encoding: Encoding, fits: Sequence[Fit], max_bins: int, variants: bool
+) -> list[Ensemble]:
+    keys = [id(fit.label) if variants else i for i, fit in enumerate(fits)]
+    distinct = {key: fit.label for key, fit in zip(keys, fits)}
     skipped = F.lit(-1)
-    labels = F.array(*(F.coalesce(fit.label, skipped) for fit in fits)).cast("array<tinyint>")
+    labels = F.array(*(F.coalesce(label, skipped) for label in distinct.values())).cast("array<tinyint>")
     rows = rows.withColumn(LABELS, labels).where(F.array_max(LABELS) >= 0)
     cuts, n_rows = find_cuts(rows, len(encoding.numbers), max_bins)
     bins = Bins(encoding, cuts)
@@ -72,7 +82,7 @@ def _fit_together(rows: DataFrame, encoding: Encoding, fits: Sequence[Fit], max_
     growers = [_Grower(fit.settings, bins, np.isin(source, list(fit.inputs))) for fit in fits]
 
     max_passes = max(fit.settings.n_estimators * fit.settings.max_depth for fit in fits)
-    blocks = TrainingBlocks(rows, bins, n_rows, len(fits), max_passes)
+    blocks = TrainingBlocks(rows, bins, n_rows, [list(distinct).index(key) for key in keys], max_passes)
     try:
         while wanted := {i: grower.wanted() for i, grower in enumerate(growers) if not grower.is_done()}:
             for i, histograms in blocks.histograms(wanted).items():

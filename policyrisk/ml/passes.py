@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import count
 from operator import methodcaller
 
 import numpy as np
@@ -14,7 +15,7 @@ from policyrisk.ml.trees import Batch, descend, logistic
 from policyrisk.operators.encoding import CODES
 from policyrisk.sources.scratch import remove_checkpoint, shared_folder
 
-# The column with a row's label for each fit: 0, 1, or -1 where the fit skips the row.
+# The column with a row's labels: 0, 1, or -1 where the fits of that label skip the row.
 LABELS = "_labels"
 
 # Gradients are rounded to multiples of this. Their sums are then exact, so the model is the same
@@ -59,9 +60,13 @@ class TrainingBlocks:
     A block is (its rows' bins, their slots, the spare slots' cells, labels, log odds). Blocks form an RDD
     because a pass is so short that planning a query for it would double its time. Blocks that are lost
     with an executor are recomputed from the last checkpoint.
+
+    ``label_of`` has each fit's place in ``LABELS``. Log odds are kept by state: a number that stands for
+    a label and the trees finished for it. Fits in the same state share their log odds and histograms.
     """
 
-    def __init__(self, rows: DataFrame, bins: Bins, n_rows: int, n_fits: int, max_passes: int):
+    def __init__(self, rows: DataFrame, bins: Bins, n_rows: int, label_of: Sequence[int], max_passes: int):
+        n_fits, n_labels = len(label_of), max(label_of) + 1
         n_columns, bin_type = len(bins.first), np.min_scalar_type(max(bins.widths) - 1)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +79,7 @@ class TrainingBlocks:
 
         def to_block(pieces, slots):
             binned, labels = map(b"".join, zip(*pieces))
-            labels = np.frombuffer(labels, np.int8).reshape(-1, n_fits)
+            labels = np.frombuffer(labels, np.int8).reshape(-1, n_labels)
             # Rows that the same fits skip, such as those of one fold, become neighbours.
             order = np.lexsort(labels.T < 0)
             by_column = np.frombuffer(binned, bin_type).reshape(-1, n_columns)[order].T.copy()
@@ -87,7 +92,7 @@ class TrainingBlocks:
             pieces, slots = [], Slots(bundles.n_cells, ROWS_PER_SLOT)
             for piece in packed:
                 pieces.append(piece)
-                if sum(len(own.labels) for own in pieces) >= BLOCK_ROWS * n_fits:
+                if sum(len(own.labels) for own in pieces) >= BLOCK_ROWS * n_labels:
                     yield to_block(pieces, slots)
                     pieces = []
             if pieces:
@@ -108,11 +113,14 @@ class TrainingBlocks:
         self._bins, self._bundles = bins, bundles
         self._n_passes = 0
         self._allowance = MAX_PARTIAL_BYTES // max_passes
-        self._pending: list[tuple[int, list[int], list[float]]] = []
+        self._label_of, self._state_of = list(label_of), list(label_of)
+        self._new_states = count(n_labels)
+        self._pending: dict[tuple[int, tuple[int, ...], tuple[float, ...]], int] = {}
 
     def add_tree(self, fit: int, splits: list[int], leaves: list[float]) -> None:
         """Count a finished tree into the fit's log odds from the next pass on."""
-        self._pending.append((fit, splits, leaves))
+        step = self._state_of[fit], tuple(splits), tuple(leaves)
+        self._state_of[fit] = self._pending.setdefault(step, next(self._new_states))
 
     def histograms(self, wanted: Mapping[int, tuple[list[int], Sequence[int]]]) -> dict[int, np.ndarray]:
         """One pass. ``wanted`` has, for each fit, the splits of its tree so far and some nodes below them.
@@ -123,20 +131,26 @@ class TrainingBlocks:
         """
         bundles = self._bundles
         pending = [
-            (fit, self._ranges(splits), np.float32(leaves))
-            for fit, splits, leaves in self._pending
-            if fit in wanted
+            (before, after, self._ranges(splits), np.float32(leaves))
+            for (before, splits, leaves), after in self._pending.items()
         ]
-        growing = {fit: (self._ranges(splits), list(nodes)) for fit, (splits, nodes) in wanted.items()}
-        ends = np.cumsum([len(nodes) for _, nodes in wanted.values()]).tolist()
+        request_of = {
+            fit: (self._label_of[fit], self._state_of[fit], tuple(splits), tuple(nodes))
+            for fit, (splits, nodes) in wanted.items()
+        }
+        requests = list(dict.fromkeys(request_of.values()))
+        growing = [(label, state, self._ranges(splits), nodes) for label, state, splits, nodes in requests]
+        ends = np.cumsum([len(nodes) for *_, nodes in requests]).tolist()
         shape = (ends[-1], len(self._bins.column))
 
         def catch_up(block):
-            by_column, slots, spare, *by_fit = block
-            labels, log_odds = ({fit: own[fit] for fit in growing} for own in by_fit)
-            for fit, ranges, leaves in pending:
-                log_odds[fit] = log_odds[fit] + leaves.take(_nodes_below(ranges, by_column), mode="clip")
-            return by_column, slots, spare, labels, log_odds
+            by_column, slots, spare, labels, log_odds = block
+            log_odds = dict(log_odds)
+            for before, after, ranges, leaves in pending:
+                log_odds[after] = leaves.take(_nodes_below(ranges, by_column), mode="clip")
+                log_odds[after] += log_odds[before]
+            labels = {label: labels[label] for label, *_ in growing}
+            return by_column, slots, spare, labels, {state: log_odds[state] for _, state, *_ in growing}
 
         def add_up(blocks):
             sums, spare = np.zeros((ends[-1], bundles.n_cells), np.int64), np.zeros(0, np.intp)
@@ -144,16 +158,16 @@ class TrainingBlocks:
                 if sums.shape[1] < bundles.n_cells + len(spare):
                     sums = np.pad(sums, [(0, 0), (0, max(len(spare), MAX_CELLS_PER_BUNDLE))])
                 slots, node_sums = slots.astype(np.intp), iter(sums)
-                for fit, (ranges, nodes) in growing.items():
+                for label, state, ranges, nodes in growing:
                     for node in nodes:
-                        chosen = _reaching(node, ranges, by_column, labels[fit] >= 0)
-                        _add_rows(next(node_sums), chosen, slots, log_odds[fit], labels[fit])
+                        chosen = _reaching(node, ranges, by_column, labels[label] >= 0)
+                        _add_rows(next(node_sums), chosen, slots, log_odds[state], labels[label])
             yield _by_bin(sums, spare, bundles).ravel()
 
         self._n_passes += 1
         cached, current = self._blocks, self._blocks.map(catch_up)
         if self._n_passes % PASSES_PER_REFRESH == 0:
-            self._blocks, self._pending = current.persist(CACHE_LEVEL), []
+            self._blocks, self._pending = current.persist(CACHE_LEVEL), {}
         if is_checkpoint := self._n_passes % (PASSES_PER_REFRESH * REFRESHES_PER_CHECKPOINT) == 0:
             current.checkpoint()
         sums = np.zeros(math.prod(shape), complex)
@@ -163,7 +177,8 @@ class TrainingBlocks:
         if is_checkpoint:
             remove_checkpoint(self._spark, self._checkpointed)
             self._checkpointed = current
-        return dict(zip(wanted, np.split(sums.reshape(shape) * GRADIENT_STEP, ends)))
+        answers = dict(zip(requests, np.split(sums.reshape(shape) * GRADIENT_STEP, ends)))
+        return {fit: answers[request] for fit, request in request_of.items()}
 
     def release(self) -> None:
         """Free the executors' cache and the checkpoint."""

@@ -184,14 +184,16 @@ def column_ablation(
     """For each input column, by how much held-out log loss rises when the model is fitted without it.
 
     Unlike the gain of splits, this gives nothing to a column that others can stand in for or that
-    only fits noise. All the fits share their passes over the policies.
+    only fits noise. All the fits share their passes over the policies, and a fit has no work of its own
+    until the full model first splits on the column that it lacks.
     """
     data = TrainingSet.of(raw, model)
     variants = [model.inputs, *(rules.without(model.inputs, name) for name in model.inputs)]
-    fits = [Fit(training_label(model), inputs, settings) for inputs in variants]
+    label = training_label(model)
+    fits = [Fit(label, inputs, settings) for inputs in variants]
     full, *reduced = (
         _log_loss(prediction.probability(ensemble), model)
-        for ensemble in fit_boosted_trees(data.policies, data.encoding, fits)
+        for ensemble in fit_boosted_trees(data.policies, data.encoding, fits, variants=True)
     )
     losses = data.policies.where("is_holdout").select(full, *reduced).toDF("full", *model.inputs)
     increase = F.col("loss") - F.col("full")
