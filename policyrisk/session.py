@@ -1,9 +1,11 @@
 """Getting a Spark session, and running several of its actions at once."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -21,6 +23,12 @@ DEFAULTS = {
 MAX_SORTED_ROWS_PER_TASK = 250_000
 MIN_SORTED_ROWS_PER_TASK = 10_000
 
+# The JVM compiles no method with more bytes than this, but interprets it for every row.
+METHOD_LIMIT_SETTING, MAX_COMPILED_METHOD = "spark.sql.codegen.hugeMethodLimit", 8000
+
+_limited_sessions: list[SparkSession] = []
+_limit_lock = Lock()
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master, memory and partition counts are left to spark-submit."""
@@ -39,6 +47,26 @@ def sorting_tasks(spark: SparkSession, n_rows: int) -> int:
     return max(worthwhile, math.ceil(n_rows / MAX_SORTED_ROWS_PER_TASK), 1)
 
 
+@contextmanager
+def compiled_stages(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a stage too wide to be compiled as one method runs operator by operator.
+
+    A limit that the session has set itself is kept. Blocks may overlap in several threads.
+    """
+    with _limit_lock:
+        if is_own := spark in _limited_sessions or spark.conf.get(METHOD_LIMIT_SETTING, None) is None:
+            spark.conf.set(METHOD_LIMIT_SETTING, MAX_COMPILED_METHOD)
+            _limited_sessions.append(spark)
+    try:
+        yield
+    finally:
+        with _limit_lock:
+            if is_own:
+                _limited_sessions.remove(spark)
+                if spark not in _limited_sessions:
+                    spark.conf.unset(METHOD_LIMIT_SETTING)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions side by side, so that one's last tasks do not idle the cluster."""
     with ThreadPoolExecutor(len(actions)) as pool:

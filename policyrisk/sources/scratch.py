@@ -9,7 +9,7 @@ from contextvars import ContextVar
 from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
-from policyrisk.session import is_local
+from policyrisk.session import compiled_stages, is_local
 from policyrisk.sources.files import Files
 
 _SCOPE_FOLDER: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -60,7 +60,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
+    with compiled_stages(spark):
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
