@@ -30,13 +30,27 @@ def first_values(rows: DataFrame, key: str, date: str, columns: Sequence[str]) -
     Rows without a date come last, and ties take the smallest value. This is a plain aggregate, so
     each task sends one row per key, however many it read.
     """
-    dated = rows.withColumn("_day", F.coalesce(F.unix_date(date), F.lit(2**31 - 1)))
-    return dated.groupBy(key).agg(
-        *(
-            F.expr(f"(min(struct(_day, {c} AS value)) FILTER (WHERE {c} IS NOT NULL)).value AS {c}")
-            for c in map(quoted, columns)
-        )
+    dated = rows.withColumn("_day", F.coalesce(F.unix_date(date), F.lit(2**31 - 1)).cast("bigint"))
+    dated = dated.withColumns(
+        {
+            "_day_text": F.expr(f"lpad(hex(_day + {2**31}), 8, '0')"),
+            "_day_bits": F.expr(f"shiftleft(_day, 32) + {2**31}"),
+        }
     )
+    kinds = dict(rows.dtypes)
+    return dated.groupBy(key).agg(*(_earliest(quoted(name), kinds[name]).alias(name) for name in columns))
+
+
+def _earliest(value: str, kind: str) -> Column:
+    """Aggregate: the value of the least pair of day and non-null value.
+
+    Where the type allows, the pair is one text or number, far cheaper to compare and move than a struct.
+    """
+    if kind == "string":
+        return F.expr(f"substring(min(concat(_day_text, {value})), 9)")
+    if kind == "int":
+        return F.expr(f"int((min(_day_bits + {value}) & {2**32 - 1}) - {2**31})")
+    return F.expr(f"(min(struct(_day, {value} AS value)) FILTER (WHERE {value} IS NOT NULL)).value")
 
 
 def fill_and_truncate(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
