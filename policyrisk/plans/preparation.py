@@ -100,7 +100,8 @@ def prepare_distinct(raw: DataFrame, tiers: Tiers) -> DataFrame:
 
 def prepare_with(raw: DataFrame, policies: DataFrame) -> DataFrame:
     """``prepare``, left-joined to a table with one row per policy at the cost of no further shuffle."""
-    rows = _prepare(clean(raw), raw, Tiers.learn(raw), policies)
+    may_open = conform(raw).where(F.lower("transaction_type").isin(*rules.OPENING_TYPES))
+    rows = _prepare(clean(may_open), raw, Tiers.learn(raw), policies)
     return rows.selectExpr(*PREPARED_COLUMNS, *policies.drop(POLICY).columns)
 
 

@@ -127,3 +127,11 @@ def test_a_report_compares_only_copies(spark, data_dir, compared):
     rows = preparation.prepare_with(read_transactions(spark, data_dir), scores).collect()
     assert len(rows) == 40 and [row.policy_id for row in rows if row.chance] == [7]
     assert compared == [3]
+
+
+def test_a_report_looks_for_copies_only_among_rows_of_an_opening_type(spark, compared):
+    endorsement = transaction(1) | {"transaction_type": "Endorsement"}
+    raw = frame(spark, [transaction(1), endorsement] * 2)
+    scores = small_table(spark, [(1, 0.5)], "policy_id long, chance double")
+    assert preparation.prepare_with(raw, scores).count() == 1
+    assert compared == [2]
