@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from policyrisk.functions.names import quoted
+from policyrisk.functions.names import literal_array, quoted
 
 
 def flag(condition: Column) -> Column:
@@ -20,13 +20,20 @@ def reaches(value: Column, threshold: float) -> Column:
 
 def band(value: Column, ends: Mapping[str, float], last: str) -> Column:
     """The first band whose end lies above the value, or ``last``, also for null."""
-    return F.coalesce(*(F.when(value < end, label) for label, end in ends.items()), F.lit(last))
+    bands = F.when(F.lit(False), last)
+    for label, end in ends.items():
+        bands = bands.when(value < end, label)
+    return bands.otherwise(last)
 
 
 def group_of(value: Column, members: Mapping[str, Sequence[str]], other: str) -> Column:
-    """The group that lists the value, or ``other``, also for null."""
-    matches = (F.when(value.isin(*names), label) for label, names in members.items())
-    return F.coalesce(*matches, F.lit(other))
+    """The first group that lists the value, or ``other``, also for null.
+
+    One lookup makes far less code than a comparison per name, so a wide stage can still be compiled whole.
+    """
+    labels = {name: label for label, names in reversed(list(members.items())) for name in names}
+    lookup = F.expr(f"map_from_arrays({literal_array(labels)}, {literal_array(labels.values())})")
+    return F.coalesce(lookup[value], F.lit(other))
 
 
 def written_premium(total: Column, change: Column) -> Column:

@@ -41,6 +41,9 @@ MIN_ROWS_PER_CELL = 32
 # A node's rows are copied out of a block only if they lie in more runs than this.
 MAX_RUNS = 4
 
+# Rows are binned where they lie, and dealt to the tasks in pieces of at most this many.
+PIECE_ROWS = 500
+
 BLOCK_ROWS = 30_000
 MIN_ROW_FITS_PER_TASK = 40_000
 MAX_ROWS_PER_TASK = 2_000_000
@@ -74,8 +77,8 @@ class TrainingBlocks:
                 for start in range(0, len(batch), BLOCK_ROWS):
                     codes, labels = batch.slice(start, BLOCK_ROWS).columns
                     binned = (bins.of(Batch(codes)) - bins.first).astype(bin_type)
-                    parts = {"bins": binned, "labels": labels.flatten().to_numpy()}
-                    yield pa.record_batch({name: [part.tobytes()] for name, part in parts.items()})
+                    labels = labels.flatten().to_numpy().reshape(-1, n_labels)
+                    yield pa.record_batch({"bins": _pieces(binned), "labels": _pieces(labels)})
 
         def to_block(pieces, slots):
             binned, labels = map(b"".join, zip(*pieces))
@@ -104,10 +107,9 @@ class TrainingBlocks:
         self._n_tasks = max(worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK), 2)
         max_cells = min(n_rows // self._n_tasks // MIN_ROWS_PER_CELL, MAX_CELLS_PER_BUNDLE)
         bundles = Bundles(bins.widths, max_cells)
-        dealt = rows.select(CODES, LABELS).repartition(self._n_tasks)
-        packed = dealt.mapInArrow(pack, "bins binary, labels binary")
+        packed = rows.select(CODES, LABELS).mapInArrow(pack, "bins binary, labels binary")
         shared_folder(self._spark)
-        blocks = packed.rdd.mapPartitions(to_blocks)
+        blocks = packed.repartition(self._n_tasks).rdd.mapPartitions(to_blocks)
         self._blocks = self._checkpointed = blocks.persist(CACHE_LEVEL)
         self._blocks.checkpoint()
         self._bins, self._bundles = bins, bundles
@@ -193,6 +195,10 @@ class TrainingBlocks:
         return np.column_stack([columns, splits - first, self._bins.last_right[splits] - first]).tolist()
 
 
+def _pieces(by_row: np.ndarray) -> list[bytes]:
+    return [by_row[start : start + PIECE_ROWS].tobytes() for start in range(0, len(by_row), PIECE_ROWS)]
+
+
 def _goes_right(by_column: np.ndarray, column: int, lowest: int, highest: int) -> np.ndarray:
     # A range of several bins always runs to the end of its column.
     return by_column[column] == lowest if lowest == highest else by_column[column] >= lowest

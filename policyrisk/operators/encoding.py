@@ -19,6 +19,9 @@ LEVEL_ORDER = ("level_number", "level_value")
 # early. This session setting raises the limit. Indicator lists and stored matrices have none.
 MAX_LEVELS_SETTING, MAX_LEVELS = "spark.policyrisk.maxLevels", 10_000
 
+# Up to so many levels, comparing a row's values with them is cheaper than naming and hashing its indicators.
+MAX_COMPARED_LEVELS = 500
+
 
 class TooManyLevels(ValueError):
     """The categories have more levels than there may be features."""
@@ -142,9 +145,12 @@ class Encoding:
         Its size does not grow with the vocabulary. Works on streams too.
         """
         numbers = F.array(*map(whole_number, self.numbers)).cast("array<double>")
-        levels = F.unwrap_udt("_one_hot")["indices"] if self.levels else F.array().cast("array<int>")
+        if len(self.levels) > MAX_COMPARED_LEVELS:
+            rows, levels = self._with_one_hot(rows), F.unwrap_udt("_one_hot")["indices"]
+        else:
+            levels = self._level_places()
         codes = F.struct(numbers.alias("numbers"), levels.alias("levels"))
-        return self._with_one_hot(rows).withColumn(CODES, codes).drop("_one_hot")
+        return rows.withColumn(CODES, codes).drop("_one_hot")
 
     def assemble(self, rows: DataFrame) -> DataFrame:
         """Add the features as an MLlib vector named ``FEATURES``. Works on streams too."""
@@ -153,6 +159,14 @@ class Encoding:
         assembler = VectorAssembler(inputCols=inputs, outputCol=FEATURES)
         return assembler.transform(self._with_one_hot(rows).withColumns(parts)).drop(*inputs)
 
+    def _level_places(self) -> Column:
+        """The places of a row's levels in ascending order, each found among those of its own column."""
+        entries: dict[str, list[str]] = {}
+        for place, (column, value) in enumerate(self.levels):
+            entries.setdefault(quoted(column), []).append(f"{literal(value)}, {place}")
+        places = (f"map({', '.join(own)})[string({column})]" for column, own in entries.items())
+        return F.expr(f"sort_array(array_compact(CAST(array({', '.join(places)}) AS array<int>)))")
+
     def _with_one_hot(self, rows: DataFrame) -> DataFrame:
         """Add the indicators, if there are any, as a sparse vector. Each level is looked up by its hash."""
         if not self.levels:
